@@ -120,7 +120,12 @@ def _row_finding(table: LandingTable) -> Column:
 
 
 def undated_root(document: Column) -> list[Column]:
-    return [Fault.MISSING.when(document["file_timestamp"].isNull(), "the root has no timestamp")]
+    """The faults of a feed whose root must be dated, even in a file without records."""
+    sent = document["file_timestamp"]
+    return [
+        Fault.MISSING.when(sent.isNull(), "the root has no timestamp"),
+        Fault.BAD_VALUE.when(as_time(sent).isNull(), "the root's timestamp is no time"),
+    ]
 
 
 def numbered(documents: DataFrame, items: Column, *shared: Column | str) -> DataFrame:

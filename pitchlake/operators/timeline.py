@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchlake.operators.joins import attach
@@ -77,16 +77,18 @@ def has_hot_group(rows: DataFrame, group: Sequence[str], at_most: int | None = N
     This counts `rows` unless `at_most`, a known bound on the group size, already settles it. Pass
     the cheapest frame whose groups are no smaller than those to be ordered, such as the raw input.
     """
-    conf = rows.sparkSession.conf
-    fixed = conf.get(HOT_GROUP_SETTING, None)
+    fixed = rows.sparkSession.conf.get(HOT_GROUP_SETTING, None)
     small = SMALL_GROUP_ROWS if fixed is None else int(fixed)
     if at_most is not None and at_most <= small:
         return False
     largest, n_rows = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
     if largest is None or largest <= small:
         return False
-    tasks = max(int(conf.get("spark.sql.shuffle.partitions")), rows.sparkSession.sparkContext.defaultParallelism)
-    return fixed is not None or largest > n_rows / tasks
+    return fixed is not None or largest > n_rows / _task_count(rows.sparkSession)
+
+
+def _task_count(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ class Timeline:
         """Order `rows`. Take `split` from `has_hot_group`."""
         if split:
             # Range bounds are sampled, so the stretches are written down before anything relies on them.
-            ranges = rows.repartitionByRange(*group, *order)
+            ranges = rows.repartitionByRange(_task_count(rows.sparkSession), *group, *order)
             rows = materialize(ranges.withColumn(_STRETCH, F.spark_partition_id()))
         return cls(rows, group, order, split)
 

@@ -17,6 +17,8 @@ from pitchlake.queries import files, football, loads, merges, quality, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_SQL = resources.files(__name__) / "sql"
+
 
 def catalog() -> dict[str, Query]:
     """All queries by name."""
@@ -30,8 +32,10 @@ def catalog() -> dict[str, Query]:
 
 def equivalent_sql(name: str) -> str | None:
     """One statement that returns what the query does, apart from generated keys; None if there is none."""
-    folder = resources.files(__name__) / "sql"
-    if not (folder / f"{name}.sql").is_file():
-        return None
-    shared, own = ((folder / file).read_text() for file in ("current_rows.sql", f"{name}.sql"))
-    return f"{shared}SELECT * FROM (\n{own})\n"
+    file = _SQL / f"{name}.sql"
+    return with_shared_sql(file.read_text()) if file.is_file() else None
+
+
+def with_shared_sql(statement: str) -> str:
+    """Put the shared definitions, such as `current_events`, in front of a statement."""
+    return f"{(_SQL / 'current_rows.sql').read_text()}SELECT * FROM (\n{statement}\n)"

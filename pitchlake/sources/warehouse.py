@@ -37,7 +37,8 @@ MAX_PARTS = 16
 FOLD_RATIO = 4
 
 # Narrowing a smaller table to the keys of a batch costs more than it saves.
-NARROW_ABOVE_BYTES = 64 << 20
+LARGE_TABLE_SETTING = "spark.pitchlake.largeTableBytes"
+LARGE_TABLE_BYTES = 64 << 20
 
 
 class Part(TypedDict):
@@ -119,7 +120,8 @@ class Snapshot:
         return [part for part in state["parts"] if part["bytes"]] if state else []
 
     def _is_large(self, table: Table) -> bool:
-        return sum(part["bytes"] for part in self._parts(table)) > NARROW_ABOVE_BYTES
+        limit = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(LARGE_TABLE_BYTES)))
+        return sum(part["bytes"] for part in self._parts(table)) > limit
 
     def _narrowed(self, table: Table, near: DataFrame | None) -> DataFrame:
         rows = self.versions(table)
