@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.feeds.feed import ROOT_TAG, Feed, holds, numbered, undated_root
-from pitchlake.functions.arrays import descend, flat_map, or_blank
+from pitchlake.feeds.feed import ROOT_TAG, Feed, holds, typed, undated_root
+from pitchlake.functions.arrays import descend, flat_map, offsets, or_blank
 from pitchlake.functions.conversions import null_if
 from pitchlake.schemas.landing import GAME_FIELDS, LANDED_EVENTS
 from pitchlake.schemas.table import names
@@ -35,24 +37,46 @@ LAYOUT = Element(ROOT_TAG, "document", {"timestamp": "file_timestamp"}, (_GAME,)
 
 
 def _flatten(documents: DataFrame) -> DataFrame:
-    """One row per qualifier, and one per event that has none."""
-
-    def rows_of(game: Column, event: Column) -> Column:
-        parents = game.dropFields("events").alias("game"), event.dropFields("qualifiers").alias("event")
-        return F.transform(or_blank(event["qualifiers"]), lambda each: F.struct(*parents, each.alias("qualifier")))
-
-    items = flat_map(F.col("document.games"), lambda game: flat_map(game["events"], lambda each: rows_of(game, each)))
-    return (
-        numbered(documents, items, "document.file_timestamp")
-        .selectExpr(
-            "* EXCEPT (item)",
-            f"item IS NOT NULL AS {holds(LANDED_EVENTS)}",
-            "item.game.*",
-            "item.event.*",
-            "item.qualifier.*",
-        )
+    """One row per qualifier, and one per event that has none.
+
+    Each level learns how many rows lie before it from its siblings' sizes, so rows are numbered
+    without a shuffle. An event's values are typed once, before they are repeated for its qualifiers.
+    """
+
+    def rows_per_event(events: Column) -> Column:
+        return F.transform(events, lambda event: F.greatest(F.array_size(event["qualifiers"]), F.lit(1)))
+
+    def rows_per_game(games: Column) -> Column:
+        return F.transform(games, lambda game: F.aggregate(rows_per_event(game["events"]), F.lit(0), lambda a, b: a + b))
+
+    def with_offsets(items: Column, sizes: Callable[[Column], Column]) -> Column:
+        return F.inline_outer(F.arrays_zip(items, offsets(sizes(items))))
+
+    games = F.filter("document.games", lambda game: game["events"].isNotNull())
+    rows = documents.withColumn("n_sole_keys", _sole_keys(F.col("document"))).select(
+        *("delivery_id", "file_name", "finding", "n_sole_keys", "document.file_timestamp"),
+        with_offsets(games, rows_per_game).alias("game", "before_game"),
+    )
+    rows = (
+        rows.selectExpr("* EXCEPT (game)", "game.*")
+        .select("*", with_offsets(F.col("events"), rows_per_event).alias("event", "before_event"))
+        .selectExpr("* EXCEPT (events, event)", f"event IS NOT NULL AS {holds(LANDED_EVENTS)}", "event.*")
         .withColumn("last_modified", null_if("last_modified", NEVER_MODIFIED))
     )
+    rows = typed(rows, LANDED_EVENTS, ["file_timestamp", *_EVENT.attributes.values()])
+
+    first_row = F.expr("coalesce(before_game + before_event, 0) + 1")
+    qualifiers = F.transform(or_blank(F.col("qualifiers")), lambda each, place: F.struct(each, first_row + place))
+    rows = rows.select("*", F.inline(qualifiers).alias("qualifier", "row_no")).select("*", "qualifier.*")
+    return typed(rows, LANDED_EVENTS, _QUALIFIER.attributes.values())
+
+
+def _sole_keys(document: Column) -> Column:
+    """The number of events, if no event id and no qualifier id comes twice. That holds for nearly every file."""
+    e_uids = flat_map(document["games"], lambda game: game["events"]["e_uid"])
+    q_uids = flat_map(document["games"], lambda game: flat_map(game["events"], lambda each: each["qualifiers"]["q_uid"]))
+    e_unique, q_unique = (F.size(F.array_distinct(uids)) == F.size(uids) for uids in (e_uids, q_uids))
+    return F.when(e_unique & q_unique, F.size(e_uids))
 
 
 def record_counts(document: Column) -> dict[str, Column]:

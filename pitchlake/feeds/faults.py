@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.conversions import as_integer
-from pitchlake.operators.rows import union_all, without_nulls
+from pitchlake.operators.rows import count_once, union_all, without_nulls
 from pitchlake.schemas.landing import FILE_TIMESTAMP, LANDED_TEAMS, Entity, Landed, LandingTable
 from pitchlake.schemas.table import Field, names
 
@@ -32,24 +32,26 @@ class Fault(IntEnum):
         return F.when(condition, f"{self.value}|{self.label}|{message}")
 
 
-def gravest(findings: Iterable[Column]) -> Column:
-    return F.least(F.lit(None), *findings)
+def missing_values(columns: Iterable[str], prefix: str = "") -> list[Column]:
+    return [Fault.MISSING.when(F.isnull(prefix + name), f"a row has no {name}") for name in columns]
 
 
-def missing_values(table: LandingTable, prefix: str = "") -> list[Column]:
-    return [Fault.MISSING.when(F.isnull(prefix + name), f"a row has no {name}") for name in table.required]
+def unreadable_value(field: Field, prefix: str) -> Column:
+    """The finding for a value that is there under `prefix`, but was lost in its conversion."""
+    was_lost = F.expr(f"{prefix}{field.name} IS NOT NULL AND {field.name} IS NULL")
+    return Fault.BAD_VALUE.when(was_lost, f"{field.name} cannot be read as {field.type}")
 
 
-def bad_codes(table: LandingTable) -> list[Column]:
+def bad_codes(columns: Iterable[str]) -> list[Column]:
     return [
-        Fault.BAD_VALUE.when(F.isnotnull(name) & as_integer(F.col(name)).isNull(), f"a {name} is no integer")
-        for name in table.code_columns
+        Fault.BAD_VALUE.when(F.isnotnull(name) & as_integer(F.col(name)).isNull(), f"{name} is no integer")
+        for name in columns
     ]
 
 
 def overlong_values(fields: Iterable[Field]) -> list[Column]:
     return [
-        Fault.TOO_LONG.when(F.expr(f"length({f.name}) > {f.limit}"), f"a {f.name} exceeds {f.limit} characters")
+        Fault.TOO_LONG.when(F.expr(f"length({f.name}) > {f.limit}"), f"{f.name} exceeds {f.limit} characters")
         for f in fields
         if f.limit
     ]
@@ -61,9 +63,10 @@ def conflict_findings(table: LandingTable, rows: DataFrame) -> list[DataFrame]:
 
 
 def _conflicts(table: LandingTable, entity: Entity, rows: DataFrame) -> DataFrame:
-    variants = without_nulls(rows, entity.key).select("delivery_id", entity.key, *names(entity.fields)).distinct()
-    per_key = variants.groupBy("delivery_id", entity.key).count()
-    finding = F.concat(Fault.CONFLICT.when(F.col("count") > 1, f"rows disagree about {entity.key} "), entity.key)
+    contents = f"struct({', '.join(names(entity.fields))})"
+    differs = f"min({contents}) != max({contents})" if entity.fields else "false"
+    per_key = without_nulls(rows, entity.key).groupBy(entity.key, "delivery_id").agg(F.expr(f"{differs} AS differs"))
+    finding = F.concat(Fault.CONFLICT.when(F.col("differs"), f"rows disagree about {entity.key} "), entity.key)
     is_record = entity is table.entity and table is not LANDED_TEAMS
     return (
         per_key.groupBy("delivery_id")
@@ -101,15 +104,12 @@ def landed_verdicts(landed: Landed, check_faults: bool = True) -> DataFrame:
     """The verdict on every delivery of the landing tables. Rows appended twice count once."""
     findings = []
     for table, rows in landed.items():
-        dated = "min_by(file_timestamp, row_no)" if FILE_TIMESTAMP in table.fields else "CAST(NULL AS TIMESTAMP_NTZ)"
-        of_feed = rows.withColumn("feed", F.lit(table.feed))
-        findings.append(
-            of_feed.groupBy("feed", "delivery_id").agg(
-                F.count_distinct("row_no").alias(row_count_name(table)), F.expr(dated).alias("file_tms")
-            )
-        )
+        of_feed, delivery = rows.withColumn("feed", F.lit(table.feed)), ["feed", "delivery_id"]
+        dated = F.col("file_timestamp") if FILE_TIMESTAMP in table.fields else F.lit(None).cast(FILE_TIMESTAMP.type)
+        file_tms = F.when(F.col("row_no") == 1, dated)
+        findings.append(count_once(of_feed, delivery, "row_no", row_count_name(table), file_tms=file_tms))
         if check_faults:
-            finding = gravest([*missing_values(table), *bad_codes(table), *overlong_values(table.fields)])
-            findings.append(without_nulls(of_feed.select("feed", "delivery_id", finding.alias("finding")), "finding"))
+            checks = *missing_values(table.required), *bad_codes(table.code_columns), *overlong_values(table.fields)
+            findings.append(without_nulls(of_feed.select(*delivery, F.coalesce(*checks).alias("finding")), "finding"))
             findings.extend(conflict_findings(table, rows))
     return verdicts(findings, Fault.CONFLICT if check_faults else None)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchlake.feeds import faults
 from pitchlake.feeds.faults import Fault
 from pitchlake.functions.conversions import as_date, as_integer, as_number, as_time
-from pitchlake.functions.names import feed_of
+from pitchlake.functions.names import is_of_feed
 from pitchlake.schemas.landing import FILE_NAME, Landed, LandingTable
 from pitchlake.schemas.table import DATE, INTEGER, LONG, NUMBER, TEXT, TIME, names
 from pitchlake.sources.xml import read_documents, spread
@@ -19,6 +19,7 @@ from pitchlake.sources.xml_layout import Element
 
 ROOT_TAG = "Feed"
 
+Conversion = Callable[[Column], Column]
 _CONVERSIONS = {INTEGER: as_integer, LONG: as_integer, NUMBER: as_number, TIME: as_time, DATE: as_date}
 
 
@@ -31,10 +32,11 @@ def holds(table: LandingTable) -> str:
 class Feed:
     """A kind of file.
 
-    `flatten` turns documents into rows with `delivery_id`, `file_name`, `row_no`, `finding`, the
-    text of each landing column and one `holds` flag per table. Every file gives at least one row,
-    so that an empty or broken file is still heard of. `structure_faults` judges a whole document.
-    `conversions` names the columns that are not written in the usual form of their type.
+    `flatten` turns documents into rows with `delivery_id`, `file_name`, `row_no`, one `holds` flag
+    per table, and the landing columns and `finding` as `typed` leaves them. Every file gives at
+    least one row, so that an empty or broken file is still heard of. A feed that can tell that a
+    file repeats no key may add `n_sole_keys`, its number of records; such a file cannot hold a
+    conflict and is spared that check. `structure_faults` judges a whole document.
     """
 
     name: str
@@ -42,14 +44,13 @@ class Feed:
     tables: tuple[LandingTable, ...]
     flatten: Callable[[DataFrame], DataFrame]
     structure_faults: Callable[[Column], list[Column]]
-    conversions: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
     def documents(self, files: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """This feed's files, each with its parsed `document`; null if malformed.
 
         With `only`, files whose `delivery_id` it does not list are left out before they are parsed.
         """
-        own = spread(files.where(feed_of(F.col("file_name")) == self.name))
+        own = spread(files.where(is_of_feed(F.col("file_name"), self.name)))
         return read_documents(own if only is None else own.join(only, "delivery_id", "left_semi"), self.layout)
 
     def stage(self, files: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -59,33 +60,18 @@ class Feed:
         """
         document = F.col("document")
         malformed = Fault.MALFORMED.when(document.isNull(), f"no well-formed XML with the root {self.layout.tag}")
-        finding = F.coalesce(malformed, *self.structure_faults(document))
-        judged = self.documents(files, only).withColumn("finding", finding)
-
-        payload = [column for table in self.tables for column in table.payload]
-        typed = {
-            column.name: self.conversions.get(column.name, _CONVERSIONS[column.type])(F.col(column.name)).cast(
-                column.type
-            )
-            for column in payload
-            if column.type != TEXT
-        }
-        checked = {name for table in self.tables for name in table.required} | typed.keys()
-        rows = self.flatten(judged).selectExpr("*", *(f"{name} AS sent_{name}" for name in sorted(checked)))
-
-        findings = [F.col("finding"), *faults.overlong_values([FILE_NAME]), *map(_row_finding, self.tables)]
-        return (
-            rows.withColumns(typed)
-            .withColumn("finding", faults.gravest(findings))
-            .selectExpr("delivery_id", "row_no", "file_name", "finding", *map(holds, self.tables), *names(payload))
+        finding = F.coalesce(malformed, *self.structure_faults(document), *faults.overlong_values([FILE_NAME]))
+        rows = self.flatten(self.documents(files, only).withColumn("finding", finding))
+        return rows.selectExpr(
+            *("delivery_id", "row_no", "file_name", "finding", *map(holds, self.tables)),
+            "n_sole_keys" if "n_sole_keys" in rows.columns else "int(NULL) AS n_sole_keys",
+            *(name for table in self.tables for name in names(table.payload)),
         )
 
     def landed(self, staged: DataFrame) -> Landed:
         """The staged rows by landing table, those of faulty files included."""
-        return {
-            table: staged.where(holds(table)).selectExpr("delivery_id", "row_no", "file_name", *names(table.payload))
-            for table in self.tables
-        }
+        origin = "delivery_id", "row_no", "file_name"
+        return {table: staged.where(holds(table)).selectExpr(*origin, *names(table.payload)) for table in self.tables}
 
     def findings(self, staged: DataFrame, up_to: Fault = Fault.CONFLICT) -> list[DataFrame]:
         """What `faults.verdicts` needs to judge the staged files."""
@@ -93,30 +79,36 @@ class Feed:
             staged.groupBy("delivery_id", "finding")
             .agg(
                 F.expr("max(IF(row_no = 1, file_timestamp, NULL)) AS file_tms"),
+                F.expr("max(IF(row_no = 1, n_sole_keys, NULL)) AS n_keys"),
                 *(F.count_if(holds(table)).alias(faults.row_count_name(table)) for table in self.tables),
             )
             .withColumn("feed", F.lit(self.name))
         ]
         if up_to >= Fault.CONFLICT:
-            for table, rows in self.landed(staged).items():
+            for table, rows in self.landed(staged.where("n_sole_keys IS NULL")).items():
                 found.extend(faults.conflict_findings(table, rows))
         return found
 
 
-def _row_finding(table: LandingTable) -> Column:
-    # A date that is not real is no fault: it lands as null.
-    unreadable = [
-        Fault.BAD_VALUE.when(F.expr(f"sent_{f.name} IS NOT NULL AND {f.name} IS NULL"), f"a {f.name} is no {f.type}")
-        for f in table.payload
-        if f.type not in (TEXT, DATE)
-    ]
+def typed(rows: DataFrame, table: LandingTable, columns: Collection[str] = (), **special: Conversion) -> DataFrame:
+    """Convert the text of `table`'s `columns`, by default all, and add their faults to `finding`.
+
+    `special` names the columns that are not written in the usual form of their type.
+    """
+    fields = [field for field in table.payload if not columns or field.name in columns]
+    converted = [field for field in fields if field.type != TEXT]
+    values = {f.name: special.get(f.name, _CONVERSIONS[f.type])(F.col(f.name)).cast(f.type) for f in converted}
+    required = [name for name in table.required if name in names(fields)]
     in_order_of_gravity = [
-        *faults.missing_values(table, prefix="sent_"),
-        *unreadable,
-        *faults.bad_codes(table),
-        *faults.overlong_values(table.payload),
+        *faults.missing_values(required, prefix="sent_"),
+        # A date that is not real is no fault: it lands as null.
+        *(faults.unreadable_value(field, prefix="sent_") for field in converted if field.type != DATE),
+        *faults.bad_codes(name for name in table.code_columns if name in names(fields)),
+        *faults.overlong_values(fields),
     ]
-    return F.when(F.col(holds(table)), F.coalesce(*in_order_of_gravity))
+    as_sent = {f"sent_{name}": F.col(name) for name in (*required, *values)}
+    finding = F.least("finding", F.when(F.col(holds(table)), F.coalesce(*in_order_of_gravity)))
+    return rows.withColumns(as_sent | values).withColumn("finding", finding).drop(*as_sent)
 
 
 def undated_root(document: Column) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.feeds.faults import Fault
-from pitchlake.feeds.feed import ROOT_TAG, Feed, holds, numbered
+from pitchlake.feeds.feed import ROOT_TAG, Feed, holds, numbered, typed
 from pitchlake.functions.arrays import descend, flat_map, last_where, or_blank
 from pitchlake.functions.conversions import as_hyphenated_time, null_if
 from pitchlake.schemas.landing import LANDED_MATCHES, LANDED_TEAMS
@@ -154,7 +154,7 @@ def _flatten(documents: DataFrame) -> DataFrame:
         *(f"item.fixture.{part}.*" for part in ("section", "match", "info", "labels")),
         "item.team.*",
     )
-    return rows.withColumns(
+    rows = rows.withColumns(
         {
             "match_date": F.get("dates", 0)["text"],
             "match_tz": F.get("zones", 0)["text"],
@@ -165,6 +165,7 @@ def _flatten(documents: DataFrame) -> DataFrame:
             **{id_name: null_if(id_name, "") for id_name in TIMING_LISTS},
         }
     )
+    return typed(typed(rows, LANDED_MATCHES, file_timestamp=as_hyphenated_time), LANDED_TEAMS)
 
 
 def _structure_faults(document: Column) -> list[Column]:
@@ -180,14 +181,7 @@ def _structure_faults(document: Column) -> list[Column]:
     ]
 
 
-RESULTS = Feed(
-    "results",
-    LAYOUT,
-    (LANDED_MATCHES, LANDED_TEAMS),
-    _flatten,
-    _structure_faults,
-    {"file_timestamp": as_hyphenated_time},
-)
+RESULTS = Feed("results", LAYOUT, (LANDED_MATCHES, LANDED_TEAMS), _flatten, _structure_faults)
 
 
 def record_counts(document: Column) -> dict[str, Column]:

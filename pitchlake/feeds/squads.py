@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchlake.feeds.feed import ROOT_TAG, Feed, holds, numbered, undated_root
+from pitchlake.feeds.feed import ROOT_TAG, Feed, holds, numbered, typed, undated_root
 from pitchlake.functions.arrays import descend
 from pitchlake.functions.conversions import null_if
 from pitchlake.schemas.landing import LANDED_PLAYERS, TEAM_FIELDS
@@ -73,7 +73,29 @@ def _team_value(column: str) -> str:
 
 
 def _flatten(documents: DataFrame) -> DataFrame:
-    """One row per player and file. The windows stay within a file, so they are no larger than it."""
+    """One row per player and file. All windows share one shuffle, and none is larger than a file."""
+    # Teams without players sort last, where they neither take a row number nor lend their fields.
+    in_document_order = F.desc(holds(LANDED_PLAYERS)), "team_no", "player_no"
+
+    def within(*columns: str) -> WindowSpec:
+        return Window.partitionBy("delivery_id", *columns).orderBy(*in_document_order)
+
+    def filled(name: str) -> Column:
+        so_far = within("t_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.when(F.isnull("t_id"), F.col(name)).otherwise(F.last(name, ignorenulls=True).over(so_far))
+
+    first_listings = (
+        _listed_players(documents)
+        .repartition("delivery_id")
+        .withColumn("listing_no", F.row_number().over(within("p_id")))
+        .where("listing_no = 1")
+    )
+    completed = {"row_no": F.row_number().over(within()), **{name: filled(name) for name in names(TEAM_FIELDS)}}
+    return typed(first_listings.withColumns(completed), LANDED_PLAYERS)
+
+
+def _listed_players(documents: DataFrame) -> DataFrame:
+    """One row per Player element, with its stats as columns, its team, and the file's first document."""
     sections = F.col("document.sections")
     header = F.get(sections, 0).dropFields("teams").alias("header")
     teams = (
@@ -86,7 +108,7 @@ def _flatten(documents: DataFrame) -> DataFrame:
             *(f"IF({_IS_PLACEHOLDER}, NULL, {_team_value(name)}) AS {name}" for name in TEAM_COLUMNS.values()),
         )
     )
-    players = (
+    return (
         teams.selectExpr("* EXCEPT (players)", "posexplode_outer(players) AS (player_no, player)")
         .selectExpr("*", "reverse(player.stats.type) AS stat_types", "reverse(player.stats.text) AS stat_texts")
         .selectExpr(
@@ -102,24 +124,6 @@ def _flatten(documents: DataFrame) -> DataFrame:
         .withColumns({name: null_if(name, UNKNOWN_MEASURE) for name in ("weight", "height")})
     )
 
-    # Teams without players sort last, where they neither take a row number nor lend their fields.
-    in_document_order = F.desc(holds(LANDED_PLAYERS)), "team_no", "player_no"
-
-    def within(*columns: str) -> Window:
-        return Window.partitionBy("delivery_id", *columns).orderBy(*in_document_order)
-
-    def filled(name: str) -> Column:
-        so_far = F.last(name, ignorenulls=True).over(within_team)
-        return F.when(F.isnull("t_id"), F.col(name)).otherwise(so_far)
-
-    within_team = within("t_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        players.repartition("delivery_id")
-        .withColumn("listing_no", F.row_number().over(within("p_id")))
-        .where("listing_no = 1")
-        .withColumns({"row_no": F.row_number().over(within()), **{name: filled(name) for name in names(TEAM_FIELDS)}})
-    )
-
 
 SQUADS = Feed("squads", LAYOUT, (LANDED_PLAYERS,), _flatten, undated_root)
 

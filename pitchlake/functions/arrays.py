@@ -26,6 +26,12 @@ def or_blank(items: Column) -> Column:
     return F.when(F.size(items) > 0, items).otherwise(F.array(F.lit(None)))
 
 
+def offsets(sizes: Column) -> Column:
+    """For positive sizes, the sum of those before each, in linear time: [2, 1, 3] gives [0, 2, 3]."""
+    places = F.flatten(F.transform(sizes, lambda size: F.sequence(F.lit(1), size)))
+    return F.array_compact(F.transform(places, lambda place, position: F.when(place == 1, position)))
+
+
 def last_where(items: Column, test: Callable[[Column], Column]) -> Column:
     """The last item that passes `test`, else null."""
     return F.try_element_at(F.filter(items, test), F.lit(-1))

@@ -15,8 +15,13 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def is_of_feed(file_name: Column, feed: str) -> Column:
+    """Whether a file is named `<feed>-*.xml`. Case matters. A scan can use this test to skip data."""
+    return file_name.startswith(f"{feed}-") & file_name.endswith(".xml")
+
+
 def feed_of(file_name: Column) -> Column:
-    """The feed of a file named `<feed>-*.xml`, else null. Case matters."""
+    """The feed that a file's name gives, else null."""
     word = F.substring_index(file_name, "-", 1)
     return F.when(word.isin(*FEED_NAMES) & file_name.endswith(".xml"), word)
 

@@ -10,53 +10,49 @@ from pitchlake.model.load import Load, Merge
 from pitchlake.schemas import model
 from pitchlake.schemas.landing import LANDED_EVENTS, LANDED_MATCHES, LANDED_PLAYERS, LANDED_TEAMS, LandingTable
 from pitchlake.schemas.table import Table
-from pitchlake.session import in_parallel
+from pitchlake.session import in_dependency_order
 
 
 class _Step(NamedTuple):
-    table: Table
+    """`builds_on` are tables whose writes the step needs; `links_to` are only waited for if they are written."""
+
     run: Merge
     fed_by: tuple[LandingTable, ...]
     builds_on: tuple[Table, ...] = ()
+    links_to: tuple[Table, ...] = ()
 
 
-# Parents come before their children. The steps of one wave do not depend on each other.
-_WAVES = (
-    (
-        _Step(model.COUNTRY, dimensions.merge_countries, (LANDED_PLAYERS,)),
-        _Step(model.COMPETITION, dimensions.merge_competitions, (LANDED_MATCHES,)),
-    ),
-    (
-        _Step(model.TEAM, dimensions.merge_teams, (LANDED_TEAMS, LANDED_PLAYERS), (model.COUNTRY,)),
-        _Step(model.PLAYER, dimensions.merge_players, (LANDED_PLAYERS,), (model.COUNTRY,)),
-    ),
-    (
-        _Step(model.PLAYER_TEAM, dimensions.merge_memberships, (LANDED_PLAYERS,), (model.PLAYER, model.TEAM)),
-        _Step(model.MATCH, dimensions.merge_matches, (LANDED_MATCHES,), (model.TEAM, model.COMPETITION)),
-    ),
-    (
-        _Step(model.EVENT, facts.merge_events, (LANDED_EVENTS,)),
-        _Step(model.EVENT_EDITION, facts.record_editions, (LANDED_EVENTS,)),
-    ),
-    (
-        _Step(model.QUALIFIER, facts.merge_qualifiers, (LANDED_EVENTS,), (model.EVENT,)),
-        _Step(model.ORPHAN_LEDGER, orphans.record_orphans, (LANDED_EVENTS,), (model.EVENT,)),
-    ),
-)
+# Parents are listed before their children.
+_STEPS = {
+    model.COUNTRY: _Step(dimensions.merge_countries, (LANDED_PLAYERS,)),
+    model.COMPETITION: _Step(dimensions.merge_competitions, (LANDED_MATCHES,)),
+    model.TEAM: _Step(dimensions.merge_teams, (LANDED_TEAMS, LANDED_PLAYERS), (model.COUNTRY,)),
+    model.PLAYER: _Step(dimensions.merge_players, (LANDED_PLAYERS,), (model.COUNTRY,)),
+    model.PLAYER_TEAM: _Step(dimensions.merge_memberships, (LANDED_PLAYERS,), (model.PLAYER, model.TEAM)),
+    model.MATCH: _Step(dimensions.merge_matches, (LANDED_MATCHES,), (model.TEAM, model.COMPETITION)),
+    model.EVENT: _Step(facts.merge_events, (LANDED_EVENTS,), links_to=(model.TEAM, model.PLAYER, model.MATCH)),
+    model.EVENT_EDITION: _Step(facts.record_editions, (LANDED_EVENTS,)),
+    model.QUALIFIER: _Step(facts.merge_qualifiers, (LANDED_EVENTS,), (model.EVENT,)),
+    model.ORPHAN_LEDGER: _Step(orphans.record_orphans, (LANDED_EVENTS,), (model.EVENT,)),
+}
 
 
 def merge_into(*tables: Table) -> Merge:
     """A merge that maintains only `tables` and those they build on, for a partial copy of the model."""
     wanted = set(tables)
-    for wave in reversed(_WAVES):
-        wanted.update(parent for step in wave if step.table in wanted for parent in step.builds_on)
+    for table, step in reversed(_STEPS.items()):
+        if table in wanted:
+            wanted.update(step.builds_on)
 
     def merge(load: Load) -> None:
-        for wave in _WAVES:
-            due = [step for step in wave if step.table in wanted and load.landed.keys() & set(step.fed_by)]
-            in_parallel(load.tables.spark, [partial(step.run, load) for step in due])
+        due = {table: step for table, step in _STEPS.items() if table in wanted and load.landed.keys() & step.fed_by}
+        in_dependency_order(
+            load.tables.spark,
+            {table: partial(step.run, load) for table, step in due.items()},
+            after={table: step.builds_on + step.links_to for table, step in due.items()},
+        )
 
     return merge
 
 
-merge_all = merge_into(*(step.table for wave in _WAVES for step in wave))
+merge_all = merge_into(*_STEPS)

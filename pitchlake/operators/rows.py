@@ -33,6 +33,21 @@ def _top_row(rows: DataFrame, key: Sequence[str], order: list[Column]) -> DataFr
     return without_nulls(rows, *key).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def count_once(rows: DataFrame, group: Sequence[str], number: str, name: str, **maxima: Column) -> DataFrame:
+    """Per group, count the distinct values of the integer column `number`, and take the `maxima`.
+
+    Each value sets one bit of a 64-bit word, so running numbers shuffle a 64th of the rows that an
+    ordinary distinct count does. The count is exact.
+    """
+    words = rows.groupBy(*group, F.expr(f"shiftright({number}, 6)")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {number} & 63)) AS _word"),
+        *(F.max(value).alias(column) for column, value in maxima.items()),
+    )
+    return words.groupBy(*group).agg(
+        F.sum(F.bit_count("_word")).alias(name), *(F.max(column).alias(column) for column in maxima)
+    )
+
+
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """Like `dropna`, but as a filter that reaches the scan."""
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

@@ -25,6 +25,7 @@ _EXPORTS = {
     model.AUDIT: (inputs.RUN_LOG, migrate.exported_runs),
     model.ORPHAN_LEDGER: (inputs.STORED_LEDGER, model.ORPHAN_LEDGER.conform),
 }
+EXPORTED_TABLES = (*LINKED_DIMENSIONS, *_EXPORTS)
 
 
 def exported(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 DEFAULT_SETTINGS = {
@@ -19,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load generates more classes than the default cache holds, and a stream repeats them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -63,14 +66,28 @@ def materialize(rows: DataFrame, folder: str | None = None, spark: SparkSession
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions together, so that small ones do not leave the cluster idle.
+def in_dependency_order(
+    spark: SparkSession, actions: Mapping[K, Callable[[], T]], after: Mapping[K, Iterable[K]]
+) -> dict[K, T]:
+    """Submit each Spark action as soon as the earlier ones that it comes `after` have succeeded.
 
-    Every action has ended, well or badly, by the time this returns or raises.
+    Small jobs then do not leave the cluster idle. Every action has ended, or was skipped for a
+    failure before it, by the time this returns or raises.
     """
-    actions = list(actions)
-    if len(actions) <= 1:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+
+    def run(action: Callable[[], T], prerequisites: list[Future]) -> T:
+        for prerequisite in prerequisites:
+            prerequisite.result()
+        return action()
+
+    futures: dict[K, Future] = {}
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        for name, action in actions.items():
+            prerequisites = [futures[other] for other in after.get(name, ()) if other in actions]
+            futures[name] = pool.submit(inheritable_thread_target(spark)(run), action, prerequisites)
+    return {name: future.result() for name, future in futures.items()}
+
+
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions together."""
+    return list(in_dependency_order(spark, dict(enumerate(actions)), {}).values())

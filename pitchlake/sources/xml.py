@@ -58,11 +58,12 @@ def read_documents(files: DataFrame, layout: Element) -> DataFrame:
     def rewritten(texts: pa.Array) -> pa.Array:
         return pa.array([text and rewrite_plain(text, layout) for text in texts.to_pylist()], pa.string())
 
-    text = F.try_validate_utf8("xml_text")
+    text = F.col("xml_text")
+    is_plain = F.is_valid_utf8(text) & text.rlike(plain_pattern(layout))
     # Python receives a null in place of each plain file.
-    plain_text = F.coalesce(rewritten(F.when(~text.rlike(plain_pattern(layout)), text)), text)
+    plain_text = F.coalesce(rewritten(F.when(~is_plain, F.coalesce(F.try_validate_utf8(text), F.lit("")))), text)
     parsed = F.from_xml(
-        F.when(F.col("xml_text") != "", F.col("xml_text")),
+        F.when(text != "", text),
         schema_of(layout, as_sent=True).add(_CORRUPT, StringType()),
         _READER_OPTIONS,
     ).cast(schema_of(layout).add("corrupt", StringType()))

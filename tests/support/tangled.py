@@ -239,12 +239,14 @@ class XmlWriter:
 
         def match() -> str:
             stats = dice.some(3, lambda: self._text("Stat", self._word(), Type=dice.choice(["Venue", "City", "city"])))
-            content = info() * dice.choice([1, 1, 1, 2, 0]) + stats + dice.some(3, side) + dice.some(2, crew)
+            infos = info() * dice.choice([1, 1, 1, 2, 0]) + (info() if dice.chance(self.faultiness * 2) else "")
+            content = infos + stats + dice.some(3, side) + dice.some(2, crew)
             ids = {name: dice.choice(["1", "2", "", None]) for name in ("detail_id", "timing_id")}
             return self._tag("MatchData", content, uID=self._usually(f"g{g_ids.pop()}"), **ids)
 
         def team() -> str:
             names = self._text("Name", self._word()) * dice.randint(0, 2)
+            names += self._text("Name", "Other") if dice.chance(self.faultiness * 2) else ""
             return self._tag("Team", names, uID=self._usually(f"t{t_ids.pop()}"))
 
         def labels(outer: str, inner: str, name: str) -> str:
