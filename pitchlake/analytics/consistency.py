@@ -30,7 +30,8 @@ def score_checks(landed_events: DataFrame, landed_matches: DataFrame) -> DataFra
 
     results = current_matches(landed_matches).select("g_id", "match_period", "match_winner")
     lead = F.col("counted_home") - F.col("counted_away")
-    winner = F.when(lead > 0, linked_uid(TEAM_LINK, "home_team_id")).when(lead < 0, linked_uid(TEAM_LINK, "away_team_id"))
+    home, away = linked_uid(TEAM_LINK, "home_team_id"), linked_uid(TEAM_LINK, "away_team_id")
+    winner = F.when(lead > 0, home).when(lead < 0, away)
     return lookup(stated, results, g_id=linked_uid(MATCH_LINK)).select(
         *stated.columns,
         F.when(
@@ -80,8 +81,8 @@ def unregistered_players(landed_events: DataFrame, landed_players: DataFrame) ->
         .join(landed_players.select(*spell).distinct(), spell, "left_anti")
     )
     known = landed_players.selectExpr("p_id", "'no_squad' AS if_known").distinct()
-    signed = without_nulls(landed_players, "t_id").selectExpr("p_id", "season_id", "'other_team' AS if_signed").distinct()
-    explained = lookup(lookup(unlisted, known, p_id="p_id"), signed, p_id="p_id", season_id="season_id")
+    signed = without_nulls(landed_players, "t_id").selectExpr("p_id", "season_id", "'other_team' AS if_signed")
+    explained = lookup(lookup(unlisted, known, p_id="p_id"), signed.distinct(), p_id="p_id", season_id="season_id")
     return explained.selectExpr(
         *spell, "coalesce(if_signed, if_known, 'unknown_player') AS reason", "n_events", "n_matches"
     )

@@ -48,7 +48,9 @@ def dangling_keys(name: str, rows: DataFrame, row_key: str, parents: Mapping[str
         rows = lookup(rows, keys.toDF("key").withColumn(f"has_{column}", F.lit(True)), key=column)
     cases = ", ".join(f"'{column}', IF(has_{column}, NULL, {column})" for column in parents)
     found = rows.selectExpr(
-        f"'{name}' AS child_table", f"{row_key} AS row_key", f"stack({len(parents)}, {cases}) AS (key_column, missing_key)"
+        f"'{name}' AS child_table",
+        f"{row_key} AS row_key",
+        f"stack({len(parents)}, {cases}) AS (key_column, missing_key)",
     )
     return without_nulls(found, "missing_key")
 
@@ -59,7 +61,7 @@ def dangling_model_keys(tables: Snapshot) -> DataFrame:
     return union_all(
         dangling_keys(table.name, tables.read(table), table.surrogate or table.key[0], parents)
         for table in MODEL_TABLES
-        if (parents := {field.name: keys[field.parent] for field in table.fields if field.parent})
+        if (parents := {field.name: keys[field.parent] for field in table.fields if field.parent in keys})
     )
 
 

@@ -85,7 +85,7 @@ def _qualifier_changes(landed_events: DataFrame, resends: DataFrame) -> DataFram
         .agg(F.collect_list("resend").alias("resends"))
     )
     sides = lookup(without_nulls(landed_events, "q_uid"), roles, e_uid="e_uid", edition="delivery_id").selectExpr(
-        "e_uid", "q_uid", "delivery_id", "row_no", "struct(qualifier_id, q_value) AS content", "explode(resends) AS resend"
+        "*", "struct(qualifier_id, q_value) AS content", "explode(resends) AS resend"
     )
     paired = sides.groupBy("e_uid", "resend", "q_uid").agg(
         F.expr("max_by(content, IF(delivery_id = resend, row_no, NULL)) AS new"),
@@ -159,12 +159,10 @@ def replay_groups(landed_events: DataFrame) -> DataFrame:
         .agg(F.min("delivery_id").alias("first"), F.max("delivery_id").alias("last"))
         .where("first < last")
     )
-    roots = component_roots(lookup(carried, shared, uid="uid").where("first < delivery_id").select("delivery_id", "first"))
+    links = lookup(carried, shared, uid="uid").where("first < delivery_id").select("delivery_id", "first")
 
-    deliveries = landed_events.select("delivery_id").distinct()
-    grouped = materialize(
-        lookup(deliveries, roots, node="delivery_id").selectExpr("delivery_id", "coalesce(root, delivery_id) AS group_id")
-    )
+    rooted = lookup(landed_events.select("delivery_id").distinct(), component_roots(links), node="delivery_id")
+    grouped = materialize(rooted.selectExpr("delivery_id", "coalesce(root, delivery_id) AS group_id"))
     in_order = Timeline.of(grouped, ["group_id"], ["delivery_id"], has_hot_group(grouped, ["group_id"]))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return attach(in_order.look_back(n_earlier=total(F.lit(1))).rows, sizes, ["group_id"]).selectExpr(

@@ -17,7 +17,7 @@ from pitchlake.queries import catalog
 from pitchlake.queries.workspace import EXPORTED_TABLES, exported
 from pitchlake.schemas.inputs import FEED_CODES, FEED_FILES, FILE_NOTICES, RUN_LOG
 from pitchlake.schemas.landing import LANDED_EVENTS, LANDING_TABLES
-from pitchlake.schemas.model import BOOKKEEPING_TABLES, MODEL_TABLES
+from pitchlake.schemas.model import BOOKKEEPING_TABLES, CODE, EVENT_DETAILS, MODEL_TABLES
 from pitchlake.session import build_session
 from pitchlake.sources.database import Database
 from pitchlake.sources.dataset import read_landed, read_table
@@ -29,6 +29,7 @@ ALL_TABLES = (
     *MODEL_TABLES,
     *BOOKKEEPING_TABLES,
     *LANDING_TABLES,
+    EVENT_DETAILS,
     match_changes.MATCH_CHANGE,
     live_totals.MATCH_TOTALS,
     monitors.NOTICE_WINDOW,
@@ -37,6 +38,8 @@ ALL_TABLES = (
 
 _OPTIONS = {
     "feed": {"choices": FEED_NAMES, "help": "handle this feed only"},
+    "pattern": {"help": "the names of the feed's files, if not FEED-*.xml"},
+    "root": {"metavar": "TAG", "help": "the root element of the files, if not Feed"},
     "tranches": {"type": int, "help": "commit this many times along the way"},
     "once": {"action": "store_true", "help": "stop when everything that has arrived is done"},
     "from_export": {"metavar": "DATA_DIR", "help": "fill the new tables from this export of a model"},
@@ -58,9 +61,14 @@ class Commands:
         """Replace the event and qualifier codes by the Parquet table at CODE_LIST."""
         maintenance.replace_codes(self._at(model), self._spark.read.schema(FEED_CODES.ddl).parquet(code_list))
 
-    def ingest(self, folder: str, model: str, feed: str | None = None) -> int:
+    def ingest(
+        self, folder: str, model: str, feed: str | None = None, pattern: str | None = None, root: str | None = None
+    ) -> int:
         """Load the new XML files below FOLDER."""
-        return ingest.ingest_folder(self._spark, folder, model, _feeds(feed))
+        if pattern and not feed:
+            raise SystemExit("--pattern needs --feed")
+        feeds = [each.configured(pattern, root) for each in _feeds(feed)]
+        return ingest.ingest_folder(self._spark, folder, model, feeds)
 
     def backfill(self, folder: str, model: str, tranches: int = 1) -> int:
         """Load a backlog of XML files of all feeds, then repair late links."""
@@ -92,6 +100,11 @@ class Commands:
         tables = self._at(landing_area).snapshot()
         return export.export_landed({table: tables.read(table) for table in LANDING_TABLES}, Database(jdbc_url))
 
+    def publish(self, data_dir: str, model: str) -> None:
+        """Replace the analysts' table of event details by one made from the landed rows of DATA_DIR."""
+        warehouse = self._at(model)
+        export.publish_event_details(warehouse, read_landed(self._spark, data_dir), warehouse.snapshot().read(CODE))
+
     def compact(self, location: str) -> None:
         """Rewrite each table as a single part, which is fastest to read."""
         maintenance.compact(self._at(location), ALL_TABLES)

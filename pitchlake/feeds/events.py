@@ -47,7 +47,7 @@ def _flatten(documents: DataFrame) -> DataFrame:
         return F.transform(events, lambda event: F.greatest(F.array_size(event["qualifiers"]), F.lit(1)))
 
     def rows_per_game(games: Column) -> Column:
-        return F.transform(games, lambda game: F.aggregate(rows_per_event(game["events"]), F.lit(0), lambda a, b: a + b))
+        return F.transform(games, lambda game: F.aggregate(rows_per_event(game["events"]), F.lit(0), _add))
 
     def with_offsets(items: Column, sizes: Callable[[Column], Column]) -> Column:
         return F.inline_outer(F.arrays_zip(items, offsets(sizes(items))))
@@ -71,10 +71,15 @@ def _flatten(documents: DataFrame) -> DataFrame:
     return typed(rows, LANDED_EVENTS, _QUALIFIER.attributes.values())
 
 
+def _add(left: Column, right: Column) -> Column:
+    return left + right
+
+
 def _sole_keys(document: Column) -> Column:
     """The number of events, if no event id and no qualifier id comes twice. That holds for nearly every file."""
-    e_uids = flat_map(document["games"], lambda game: game["events"]["e_uid"])
-    q_uids = flat_map(document["games"], lambda game: flat_map(game["events"], lambda each: each["qualifiers"]["q_uid"]))
+    games = document["games"]
+    e_uids = flat_map(games, lambda game: game["events"]["e_uid"])
+    q_uids = flat_map(games, lambda game: flat_map(game["events"], lambda each: each["qualifiers"]["q_uid"]))
     e_unique, q_unique = (F.size(F.array_distinct(uids)) == F.size(uids) for uids in (e_uids, q_uids))
     return F.when(e_unique & q_unique, F.size(e_uids))
 
@@ -88,4 +93,4 @@ def record_counts(document: Column) -> dict[str, Column]:
     }
 
 
-EVENTS = Feed("events", LAYOUT, (LANDED_EVENTS,), _flatten, undated_root)
+EVENTS = Feed("events", "events-*.xml", LAYOUT, (LANDED_EVENTS,), _flatten, undated_root)

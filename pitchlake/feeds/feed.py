@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchlake.feeds import faults
 from pitchlake.feeds.faults import Fault
 from pitchlake.functions.conversions import as_date, as_integer, as_number, as_time
-from pitchlake.functions.names import is_of_feed
+from pitchlake.functions.names import matches_glob
 from pitchlake.schemas.landing import FILE_NAME, Landed, LandingTable
 from pitchlake.schemas.table import DATE, INTEGER, LONG, NUMBER, TEXT, TIME, names
 from pitchlake.sources.xml import read_documents, spread
@@ -40,17 +40,26 @@ class Feed:
     """
 
     name: str
+    file_pattern: str
     layout: Element
     tables: tuple[LandingTable, ...]
     flatten: Callable[[DataFrame], DataFrame]
     structure_faults: Callable[[Column], list[Column]]
 
+    def configured(self, file_pattern: str | None = None, root_tag: str | None = None) -> Feed:
+        """The same feed from a provider who names the files, or their root element, otherwise."""
+        layout = replace(self.layout, tag=root_tag or self.layout.tag)
+        return replace(self, file_pattern=file_pattern or self.file_pattern, layout=layout)
+
+    def claims(self, file_name: Column) -> Column:
+        return matches_glob(file_name, self.file_pattern)
+
     def documents(self, files: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """This feed's files, each with its parsed `document`; null if malformed.
 
         With `only`, files whose `delivery_id` it does not list are left out before they are parsed.
         """
-        own = spread(files.where(is_of_feed(F.col("file_name"), self.name)))
+        own = spread(files.where(self.claims(F.col("file_name"))))
         return read_documents(own if only is None else own.join(only, "delivery_id", "left_semi"), self.layout)
 
     def stage(self, files: DataFrame, only: DataFrame | None = None) -> DataFrame:

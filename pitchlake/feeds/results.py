@@ -181,7 +181,7 @@ def _structure_faults(document: Column) -> list[Column]:
     ]
 
 
-RESULTS = Feed("results", LAYOUT, (LANDED_MATCHES, LANDED_TEAMS), _flatten, _structure_faults)
+RESULTS = Feed("results", "results-*.xml", LAYOUT, (LANDED_MATCHES, LANDED_TEAMS), _flatten, _structure_faults)
 
 
 def record_counts(document: Column) -> dict[str, Column]:

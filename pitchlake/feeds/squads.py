@@ -125,7 +125,7 @@ def _listed_players(documents: DataFrame) -> DataFrame:
     )
 
 
-SQUADS = Feed("squads", LAYOUT, (LANDED_PLAYERS,), _flatten, undated_root)
+SQUADS = Feed("squads", "squads-*.xml", LAYOUT, (LANDED_PLAYERS,), _flatten, undated_root)
 
 
 def record_counts(document: Column) -> dict[str, Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,13 +17,13 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def is_of_feed(file_name: Column, feed: str) -> Column:
-    """Whether a file is named `<feed>-*.xml`. Case matters. A scan can use this test to skip data."""
-    return file_name.startswith(f"{feed}-") & file_name.endswith(".xml")
+def matches_glob(file_name: Column, pattern: str) -> Column:
+    """Whether a name fits a pattern in which `*` stands for any text. Case matters."""
+    return file_name.like(re.sub(r"[%_\\]", r"\\\g<0>", pattern).replace("*", "%"))
 
 
 def feed_of(file_name: Column) -> Column:
-    """The feed that a file's name gives, else null."""
+    """The feed of a file with the usual name `<feed>-*.xml`, else null."""
     word = F.substring_index(file_name, "-", 1)
     return F.when(word.isin(*FEED_NAMES) & file_name.endswith(".xml"), word)
 

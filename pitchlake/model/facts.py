@@ -15,9 +15,11 @@ from pitchlake.model.codes import EVENT_TYPE, QUALIFIER_TYPE, with_code
 from pitchlake.model.load import Load, to_model
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import last_rows, without_nulls
+from pitchlake.operators.skipping import covering_filter
 from pitchlake.schemas.landing import LANDED_EVENTS
 from pitchlake.schemas.model import CODE, EVENT, EVENT_EDITION, EVENT_LINKS, QUALIFIER
 from pitchlake.schemas.table import Table
+from pitchlake.session import materialize
 from pitchlake.sources.warehouse import DELETED
 
 # Landing columns and the model columns that they fill.
@@ -56,10 +58,9 @@ def merge_events(load: Load) -> None:
     events = offered.join(stored, "src_event_uid", "left").where(_IS_NEWER)
     events = with_code(events, tables.read(CODE), EVENT_TYPE, "src_type_id", "code_id AS type_id")
     for link in EVENT_LINKS:
-        dimension = link.dimension
-        keys = tables.read(dimension).selectExpr(
-            f"{dimension.key[0]} AS uid", f"{dimension.surrogate} AS {link.key_column}"
-        )
+        (uid,), surrogate = link.dimension.key, link.dimension.surrogate
+        known = tables.read(link.dimension, near=landed.select(linked_uid(link).alias(uid)))
+        keys = known.selectExpr(f"{uid} AS uid", f"{surrogate} AS {link.key_column}")
         events = lookup(events, keys, uid=linked_uid(link, link.sent_column))
     _insert(load, EVENT, events)
 
@@ -71,30 +72,36 @@ def merge_qualifiers(load: Load) -> None:
     as deleted, with that delivery, so that an older file that is loaded later cannot bring it back.
     """
     tables, landed = load.tables, load.landed[LANDED_EVENTS]
-    events = tables.written(EVENT)
-    replaced = without_nulls(events, "replaced_event_id").selectExpr("replaced_event_id AS event_id")
-
-    affected = landed.selectExpr("q_uid AS src_qualifier_uid").union(
-        tables.versions(QUALIFIER).join(replaced, "event_id", "left_semi").select("src_qualifier_uid")
-    )
-    stored = lookup(
-        tables.read(QUALIFIER, near=affected, with_deleted=True),
-        replaced.withColumn("lost_event", F.lit(True)),
-        event_id="event_id",
-    ).selectExpr("src_qualifier_uid", "last_delivery AS stored_delivery", "lost_event")
-
     offered = last_rows(landed, ["q_uid"]).selectExpr(
-        *to_model(QUALIFIER_COLUMNS), "e_uid", "audit_id AS insert_audit_id"
+        *to_model(QUALIFIER_COLUMNS), "e_uid AS src_event_uid", "audit_id AS insert_audit_id"
     )
-    changed = offered.join(stored, "src_qualifier_uid", "full").where(f"{_IS_NEWER} OR lost_event")
+    changed = offered.join(_stored_qualifiers(load), "src_qualifier_uid", "full").where(f"{_IS_NEWER} OR lost_event")
     attached = lookup(
         changed,
-        events.select("src_event_uid", "last_delivery", "event_id"),
-        src_event_uid=F.expr(f"IF({_IS_NEWER}, e_uid, NULL)"),
+        tables.written(EVENT).select("src_event_uid", "last_delivery", "event_id"),
+        src_event_uid=F.expr(f"IF({_IS_NEWER}, src_event_uid, NULL)"),
         last_delivery="last_delivery",
     ).withColumns({DELETED: F.isnull("event_id"), "last_delivery": F.greatest("last_delivery", "stored_delivery")})
-    codes = tables.read(CODE)
-    _insert(load, QUALIFIER, with_code(attached, codes, QUALIFIER_TYPE, "src_qualifier_id", "code_id AS qualifier_code_id"))
+    coded = with_code(attached, tables.read(CODE), QUALIFIER_TYPE, "src_qualifier_id", "code_id AS qualifier_code_id")
+    _insert(load, QUALIFIER, coded)
+
+
+def _stored_qualifiers(load: Load) -> DataFrame:
+    """At least the qualifiers that the load carries or whose event it replaced, which are marked `lost_event`."""
+    tables = load.tables
+    replacing = without_nulls(tables.written(EVENT), "replaced_event_id")
+    replaced = replacing.selectExpr("replaced_event_id AS event_id", "true AS lost_event")
+
+    affected = None
+    if tables.is_large(QUALIFIER):
+        # Migrated qualifiers do not know their event's uid, and so can never be skipped by it.
+        may_be_theirs = covering_filter(replacing, "src_event_uid") | F.isnull("src_event_uid")
+        nearby = tables.versions(QUALIFIER).where(may_be_theirs)
+        carried = load.landed[LANDED_EVENTS].selectExpr("q_uid AS src_qualifier_uid")
+        bereft = nearby.join(replaced, "event_id", "left_semi").select("src_qualifier_uid")
+        affected = materialize(carried.union(bereft), tables.scratch_folder())
+    stored = lookup(tables.read(QUALIFIER, near=affected, with_deleted=True), replaced, event_id="event_id")
+    return stored.selectExpr("src_qualifier_uid", "last_delivery AS stored_delivery", "lost_event")
 
 
 def record_editions(load: Load) -> None:

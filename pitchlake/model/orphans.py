@@ -80,7 +80,9 @@ def _targets(tables: Snapshot) -> DataFrame:
     """One row per event with a resolvable entry, holding the key that each of its entries names."""
     known = union_all(
         tables.read(link.dimension).selectExpr(
-            f"'{link.ledger_column}' AS link", f"{link.dimension.key[0]} AS uid", f"{link.dimension.surrogate} AS target"
+            f"'{link.ledger_column}' AS link",
+            f"{link.dimension.key[0]} AS uid",
+            f"{link.dimension.surrogate} AS target",
         )
         for link in EVENT_LINKS
     )

@@ -155,15 +155,14 @@ def natural_keys(tables: Snapshot) -> DataFrame:
 
 def delivery_outcomes(tables: Snapshot) -> DataFrame:
     """The settled run of each delivery, with how many of its records were new and how many resent."""
-    first_editions = tables.read(model.EVENT_EDITION).groupBy("src_event_uid").agg(
-        F.min("delivery_id").alias("first_delivery")
-    )
-    records = {"events": first_editions, "results": tables.read(model.MATCH), "squads": tables.read(model.PLAYER)}
-    introduced = (
-        union_all(rows.selectExpr(f"'{feed}' AS feed", "first_delivery AS delivery_id") for feed, rows in records.items())
-        .groupBy("feed", "delivery_id")
-        .agg(F.count("*").alias("n_new"))
-    )
+    editions = tables.read(model.EVENT_EDITION)
+    records = {
+        "events": editions.groupBy("src_event_uid").agg(F.min("delivery_id").alias("first_delivery")),
+        "results": tables.read(model.MATCH),
+        "squads": tables.read(model.PLAYER),
+    }
+    debuts = (rows.selectExpr(f"'{feed}' AS feed", "first_delivery AS delivery_id") for feed, rows in records.items())
+    introduced = union_all(debuts).groupBy("feed", "delivery_id").agg(F.count("*").alias("n_new"))
     runs = settled_runs(tables).join(introduced, ["feed", "delivery_id"], "left").fillna(0, "n_new")
     return runs.withColumn("n_resent", F.col("n_keys") - F.col("n_new"))
 

@@ -1,0 +1,49 @@
+"""Letting a small batch skip most of a large table.
+
+A join cannot be pushed into a Parquet scan, but a list of ranges can. Providers number their records
+as they happen, so the keys of a batch lie in a few narrow ranges, and the minimum and maximum that
+Parquet keeps for each page and row group rule out nearly everything else. Only speed depends on that.
+"""
+
+from __future__ import annotations
+
+from itertools import pairwise
+from os.path import commonprefix
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Keys that differ only in this many last characters are neighbours.
+NEIGHBOURHOOD_CHARACTERS = 4
+
+# A batch with more neighbourhoods than this touches the whole table anyway.
+MAX_NEIGHBOURHOODS = 10_000
+
+MAX_RANGES = 64
+
+
+def covering_filter(keys: DataFrame, column: str) -> Column:
+    """A cheap condition that holds for every value of `column` in `keys`, and perhaps for others."""
+    value = F.col(column)
+    if dict(keys.dtypes)[column] not in ("string", "bigint"):
+        return F.lit(True)
+    neighbourhood = F.expr(f"left(string(`{column}`), length(`{column}`) - {NEIGHBOURHOOD_CHARACTERS})")
+    found = keys.groupBy(neighbourhood).agg(F.min(value), F.max(value)).take(MAX_NEIGHBOURHOODS + 1)
+    if len(found) > MAX_NEIGHBOURHOODS:
+        return F.lit(True)
+    spans = sorted((low, high) for _, low, high in found if low is not None)
+    condition = value.isNull() if len(spans) < len(found) else F.lit(False)
+    for low, high in _joined(spans):
+        condition |= value.between(low, high)
+    return condition
+
+
+def _joined(spans: list[tuple]) -> list[tuple]:
+    """Cover sorted spans by few ranges, keeping the widest gaps: those whose sides share the shortest prefix."""
+
+    def shared_prefix(at: int) -> int:
+        return len(commonprefix([str(spans[at - 1][1]), str(spans[at][0])]))
+
+    by_width = sorted(range(1, len(spans)), key=shared_prefix)
+    cuts = [0, *sorted(by_width[: MAX_RANGES - 1]), len(spans)] if spans else []
+    return [(spans[start][0], max(high for _, high in spans[start:end])) for start, end in pairwise(cuts)]

@@ -75,7 +75,8 @@ def merge_trusted(tables: Transaction, run: Run, landed: Landed, merge: Merge) -
     """Merge whole deliveries, unchecked, as the work of a single run."""
     n_deliveries = union_all(rows.select("delivery_id") for rows in landed.values()).distinct().count()
     if n_deliveries:
-        stamped = {table: rows.withColumn("audit_id", F.lit(run.audit_id).cast("bigint")) for table, rows in landed.items()}
+        audit_id = F.lit(run.audit_id).cast("bigint")
+        stamped = {table: rows.withColumn("audit_id", audit_id) for table, rows in landed.items()}
         merge(Load(tables, stamped, n_deliveries, run.now))
 
 

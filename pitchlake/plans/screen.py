@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.feeds import FEEDS
-from pitchlake.functions.names import feed_of
+from pitchlake.feeds import FEEDS, Feed
 from pitchlake.functions.times import utc_now
 from pitchlake.model.audit import close_runs, settled_runs
 from pitchlake.operators.rows import union_all, without_nulls
-from pitchlake.plans.staging import Staged, quarantine_files
+from pitchlake.plans.staging import Staged, quarantine_files, routed
 from pitchlake.schemas.model import AUDIT, QUARANTINED_FILES
 from pitchlake.sources.drop_folder import read_drop_folder
 from pitchlake.sources.warehouse import Snapshot, Warehouse
@@ -18,7 +19,7 @@ from pitchlake.sources.warehouse import Snapshot, Warehouse
 UNROUTED = "unrouted"
 
 
-def screen_files(warehouse: Warehouse, files: DataFrame) -> int:
+def screen_files(warehouse: Warehouse, files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> int:
     """Quarantine the new files that cannot be loaded, and return their number.
 
     A refused file of a feed also gets a failed audit run, so that no later load tries it. A file
@@ -26,9 +27,8 @@ def screen_files(warehouse: Warehouse, files: DataFrame) -> int:
     """
     started = utc_now()
     with warehouse.transaction() as tables:
-        listing = files.select("delivery_id", "file_name", feed_of(F.col("file_name")).alias("feed"))
-        new = listing.join(_dealt_with(tables), "delivery_id", "left_anti")
-        staged = Staged.of(tables, files, FEEDS, new)
+        new = routed(files, feeds, keep_others=True).join(_dealt_with(tables), "delivery_id", "left_anti")
+        staged = Staged.of(tables, files, feeds, new)
         if staged.by_feed:
             refused = new.join(without_nulls(staged.verdicts(), "fault"), ["feed", "delivery_id"])
             close_runs(tables, tables.with_new_keys(AUDIT, refused.withColumn("start_tms", F.lit(started))))

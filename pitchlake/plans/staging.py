@@ -11,22 +11,22 @@ from pyspark.sql import functions as F
 
 from pitchlake.feeds import Feed, faults
 from pitchlake.feeds.faults import Fault
-from pitchlake.functions.names import feed_of
 from pitchlake.operators.rows import without_nulls
 from pitchlake.schemas.landing import Landed
 from pitchlake.schemas.model import QUARANTINED_FILES
 from pitchlake.session import in_parallel, materialize
 from pitchlake.sources.warehouse import Transaction
 
-# Up to this many delivery ids, a few tens of megabytes, are sent to every executor so that the XML
-# text they select stays where it is. Beyond it Spark picks the join.
-BROADCAST_DELIVERIES = 2_000_000
+# A list of up to this many deliveries, some tens of megabytes, is sent to every executor so that the
+# XML text it selects stays where it is. Beyond that Spark picks the join.
+BROADCAST_DELIVERIES = 1_000_000
 
 
-def routed(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The `delivery_id`, `file_name` and `feed` of the files that belong to one of `feeds`."""
-    listing = files.select("delivery_id", "file_name", feed_of(F.col("file_name")).alias("feed"))
-    return listing.where(F.col("feed").isin([feed.name for feed in feeds]))
+def routed(files: DataFrame, feeds: Sequence[Feed], keep_others: bool = False) -> DataFrame:
+    """The `delivery_id` and `file_name` of each file, with the first `feed` that claims its name."""
+    feed = F.coalesce(*(F.when(feed.claims(F.col("file_name")), feed.name) for feed in feeds))
+    listing = files.select("delivery_id", "file_name", feed.alias("feed"))
+    return listing if keep_others else without_nulls(listing, "feed")
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,7 @@ class Staged:
 
         def stage(feed: Feed) -> DataFrame:
             low, high, count = spans[feed.name]
-            only = due.where(F.col("feed") == feed.name).select("delivery_id")
-            only = F.broadcast(only) if count <= BROADCAST_DELIVERIES else only
+            only = _sent_to_the_files(due.where(F.col("feed") == feed.name).select("delivery_id"), count)
             rows = feed.stage(files.where(F.col("delivery_id").between(low, high)), only)
             return materialize(rows, tables.scratch_folder())
 
@@ -64,6 +63,11 @@ class Staged:
 def quarantine_files(tables: Transaction, files: DataFrame, verdicts: DataFrame) -> None:
     """Keep an unchanged copy of each file whose verdict has a fault."""
     refused = without_nulls(verdicts, "fault").select("delivery_id", "feed", "fault", "message")
-    low, high = refused.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-    if low is not None:
-        tables.write(QUARANTINED_FILES, files.where(F.col("delivery_id").between(low, high)).join(refused, "delivery_id"))
+    low, high, count = refused.agg(F.min("delivery_id"), F.max("delivery_id"), F.count("*")).first()
+    if count:
+        in_range = files.where(F.col("delivery_id").between(low, high))
+        tables.write(QUARANTINED_FILES, in_range.join(_sent_to_the_files(refused, count), "delivery_id"))
+
+
+def _sent_to_the_files(deliveries: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(deliveries) if count <= BROADCAST_DELIVERIES else deliveries

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake.analytics import competitions, events, models, play, squads
 from pitchlake.feeds.results import scoresheets
 from pitchlake.model.codes import from_code_list
-from pitchlake.plans.export import publish_by_season
+from pitchlake.plans import export
+from pitchlake.queries.workspace import new_warehouse
 from pitchlake.schemas.inputs import FEED_CODES, FEED_FILES
 from pitchlake.schemas.landing import LANDED_EVENTS, LANDED_MATCHES, LANDED_PLAYERS, LANDED_TEAMS
-from pitchlake.session import scratch_folder
+from pitchlake.schemas.model import EVENT_DETAILS
 from pitchlake.sources.dataset import read_landed, read_table, read_tables
 
 
@@ -22,8 +23,9 @@ def team_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_event_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one wide, readable row per event as a table with a folder per season, and read it back."""
-    details = events.event_details(read_landed(spark, data_dir), from_code_list(read_table(spark, data_dir, FEED_CODES)))
-    return publish_by_season(details, scratch_folder(spark, "event_details"))
+    warehouse, codes = new_warehouse(spark), from_code_list(read_table(spark, data_dir, FEED_CODES))
+    export.publish_event_details(warehouse, read_landed(spark, data_dir), codes)
+    return warehouse.snapshot().read(EVENT_DETAILS)
 
 
 def pivot_pass_qualifiers(spark: SparkSession, data_dir: str) -> DataFrame:

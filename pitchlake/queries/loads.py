@@ -119,9 +119,10 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     resume.resume(warehouse, landed, run_log, merge)
 
     tables = warehouse.snapshot()
-    rows = [views.events(tables).select("delivery_id", "e_uid"), views.qualifiers(tables).select("delivery_id", "q_uid")]
     survivors = (
-        union_all(rows).groupBy("delivery_id").agg(F.count("e_uid").alias("n_events"), F.count("q_uid").alias("n_qualifiers"))
+        union_all([views.events(tables), views.qualifiers(tables)])
+        .groupBy("delivery_id")
+        .agg(F.count("e_uid").alias("n_events"), F.count("q_uid").alias("n_qualifiers"))
     )
     return deliveries.join(survivors, "delivery_id", "left").fillna(0)
 
@@ -135,7 +136,9 @@ def create_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     migrate.create_model(new_warehouse(spark), contents)
     return union_all(
         spark.table(table.name).selectExpr(
-            f"'{table.name}' AS model_table", "count(1) AS n_rows", f"bigint(max({table.surrogate or 'NULL'})) AS max_key"
+            f"'{table.name}' AS model_table",
+            "count(1) AS n_rows",
+            f"bigint(max({table.surrogate or 'NULL'})) AS max_key",
         )
         for table in MODEL_TABLES
     )

@@ -21,10 +21,11 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys of the stored events and qualifiers that point at no row."""
-    events, qualifiers, keys, codes = read_tables(spark, data_dir, STORED_EVENTS, STORED_QUALIFIERS, STORED_KEYS, FEED_CODES)
-    of_events = {"type_key": codes.select("code_id")} | {
-        f"{table.name}_key": keys.where(F.col("dim_name") == table.name).select("dim_key") for table in LINKED_DIMENSIONS
-    }
+    events, qualifiers = read_tables(spark, data_dir, STORED_EVENTS, STORED_QUALIFIERS)
+    keys, codes = read_tables(spark, data_dir, STORED_KEYS, FEED_CODES)
+    of_events = {"type_key": codes.select("code_id")}
+    for table in LINKED_DIMENSIONS:
+        of_events[f"{table.name}_key"] = keys.where(F.col("dim_name") == table.name).select("dim_key")
     of_qualifiers = {"code_key": codes.select("code_id"), "event_key": events.select("event_key")}
     return constraints.dangling_keys(STORED_EVENTS.name, events, "event_key", of_events).union(
         constraints.dangling_keys(STORED_QUALIFIERS.name, qualifiers, "qualifier_key", of_qualifiers)
@@ -39,9 +40,10 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the log of status changes into the audit table, and return its one row per run."""
     runs = warehouse_with(spark, data_dir, AUDIT).snapshot().read(AUDIT)
+    times = [instant_to_utc(name).alias(name) for name in ("start_tms", "end_tms")]
     return (
-        runs.selectExpr("audit_id", "status AS run_status", "delivery_id", "file_name", "file_tms", "message AS error_text", "start_tms", "end_tms")
-        .withColumns({name: instant_to_utc(name) for name in ("start_tms", "end_tms")})
+        runs.select("audit_id", "status", "delivery_id", "file_name", "file_tms", "message", *times)
+        .withColumnsRenamed({"status": "run_status", "message": "error_text"})
         .withColumn("run_seconds", seconds_between("start_tms", "end_tms"))
     )
 

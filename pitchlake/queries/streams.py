@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.feeds import EVENTS, RESULTS, Feed
-from pitchlake.functions.names import feed_of
 from pitchlake.model import views
 from pitchlake.model.audit import SUCCESS, settled_runs
 from pitchlake.model.merge import merge_into
@@ -30,7 +29,7 @@ def _history(spark: SparkSession, data_dir: str, table: Table, by: str) -> list[
 
 
 def _file_history(spark: SparkSession, data_dir: str, feed: Feed) -> list[dict[Table, DataFrame]]:
-    files = read_table(spark, data_dir, FEED_FILES).where(feed_of(F.col("file_name")) == feed.name)
+    files = read_table(spark, data_dir, FEED_FILES).where(feed.claims(F.col("file_name")))
     return in_tranches({FEED_FILES: files}, TRANCHES)
 
 
@@ -89,7 +88,7 @@ def stream_squad_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     replay(
         spark,
-        _history(spark, data_dir, LANDED_PLAYERS, "delivery_id"),
+        in_tranches(loads.merged_columns(read_landed(spark, data_dir, LANDED_PLAYERS)), TRANCHES),
         lambda streams, trigger: loads.stream_landed(streams, warehouse, trigger=trigger),
     )
     tables = warehouse.snapshot()
@@ -114,7 +113,7 @@ def stream_late_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, merge = new_warehouse(spark), merge_into(*LINKED_DIMENSIONS, ORPHAN_LEDGER)
     replay(
         spark,
-        in_tranches(read_landed(spark, data_dir), TRANCHES),
+        in_tranches(loads.merged_columns(read_landed(spark, data_dir)), TRANCHES),
         lambda streams, trigger: loads.stream_landed(streams, warehouse, merge, trigger),
     )
     return views.link_states(warehouse.snapshot())
@@ -146,7 +145,8 @@ def stream_notice_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unanswered_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announced files that were not loaded within fifteen minutes, and what went wrong."""
     warehouse = new_warehouse(spark)
-    notices, entries = _history(spark, data_dir, FILE_NOTICES, "notice_id"), _history(spark, data_dir, RUN_LOG, "entry_id")
+    notices = _history(spark, data_dir, FILE_NOTICES, "notice_id")
+    entries = _history(spark, data_dir, RUN_LOG, "entry_id")
     replay(
         spark,
         [sent | logged for sent, logged in zip(notices, entries, strict=True)],

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pitchlake.schemas.table import DATE, INTEGER, LONG, NUMBER, TEXT, TIME, Field, Table, fields_of
+from pitchlake.schemas.table import DATE, INTEGER, LONG, NUMBER, TEXT, TIME, Field, Table, fields_of, names
 
 
 @dataclass(frozen=True)
@@ -20,12 +20,17 @@ class Entity:
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class LandingTable(Table):
-    """Rows as one feed delivered them. `(delivery_id, row_no)` identifies and orders them."""
+    """Rows as one feed delivered them. `(delivery_id, row_no)` identifies and orders them.
+
+    `required` columns must not be null, `code_columns` must hold integers, and no model table takes
+    anything from the `landed_only` columns.
+    """
 
     feed: str
     entities: tuple[Entity, ...]
     required: tuple[str, ...]
     code_columns: tuple[str, ...] = ()
+    landed_only: tuple[str, ...] = ()
 
     @property
     def entity(self) -> Entity:
@@ -83,6 +88,7 @@ LANDED_EVENTS = LandingTable(
     ),
     required=("e_uid", "file_timestamp"),
     code_columns=("type_id", "qualifier_id"),
+    landed_only=("event_time", "last_modified", *names(GAME_FIELDS)),
 )
 
 MATCH_FIELDS = (
@@ -104,6 +110,10 @@ COMPETITION_FIELDS = (
     Field("competition_name", limit=100),
     Field("season_name", limit=25),
 )
+_MATCH_EXTRAS = (
+    *("game_system_id", "venue_id", "first_leg_id", "last_modified"),
+    *("detail_id", "timestamp_accuracy_id", "timing_id"),
+)
 
 LANDED_MATCHES = LandingTable(
     "landed_matches",
@@ -113,12 +123,12 @@ LANDED_MATCHES = LandingTable(
         Field("g_id", limit=25),
         *MATCH_FIELDS,
         *COMPETITION_FIELDS,
-        *fields_of(TEXT, "game_system_id", "venue_id", "first_leg_id", "last_modified"),
-        *fields_of(TEXT, "detail_id", "timestamp_accuracy_id", "timing_id"),
+        *fields_of(TEXT, *_MATCH_EXTRAS),
     ),
     feed="results",
     entities=(Entity("match", "g_id", MATCH_FIELDS),),
     required=("g_id", "file_timestamp"),
+    landed_only=_MATCH_EXTRAS,
 )
 
 LANDED_TEAMS = LandingTable(
@@ -153,6 +163,7 @@ TEAM_FIELDS = (
     Field("region_name", limit=25),
     Field("team_founded", INTEGER),
 )
+_SQUAD_EXTRAS = ("region_id", "doc_type", "competition_code", "competition_id", "competition_name")
 
 LANDED_PLAYERS = LandingTable(
     "landed_players",
@@ -168,12 +179,13 @@ LANDED_PLAYERS = LandingTable(
         *TEAM_FIELDS,
         Field("country_id"),
         Field("country_iso", limit=2),
-        *fields_of(TEXT, "region_id", "doc_type", "competition_code", "competition_id", "competition_name"),
+        *fields_of(TEXT, *_SQUAD_EXTRAS),
         Field("season_id", INTEGER),
     ),
     feed="squads",
     entities=(Entity("player", "p_id", ()), Entity("squad_team", "t_id", TEAM_FIELDS)),
     required=("p_id", "file_timestamp", "season_id"),
+    landed_only=("on_loan_from", "country_id", *_SQUAD_EXTRAS),
 )
 
 LANDING_TABLES = (LANDED_EVENTS, LANDED_MATCHES, LANDED_TEAMS, LANDED_PLAYERS)

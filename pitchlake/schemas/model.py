@@ -31,9 +31,14 @@ STAMPS = (
     *_links("audit", "update_audit_id", "insert_audit_id"),
 )
 
-# Which deliveries carried and changed a dimension row. A late delivery is ranked against these.
+# The last delivery that carried a row. A delivery that is loaded late is ranked against it, and the
+# uploads of a drop folder are numbered above it.
+LAST_DELIVERY = Field("last_delivery", LONG, parent="upload")
+
+# Which deliveries carried and changed a dimension row.
 LINEAGE = (
-    *fields_of(LONG, "first_delivery", "last_delivery", "updated_by", "n_updates"),
+    LAST_DELIVERY,
+    *fields_of(LONG, "first_delivery", "updated_by", "n_updates"),
     Field("last_row_no", INTEGER),
 )
 
@@ -147,7 +152,8 @@ EVENT = Table(
         *fields_of(TEXT, "src_event_uid", "src_event_id"),
         *STAMPS,
         *fields_of(TEXT, "src_type_id", "src_team_id", "src_player_id", "src_match_id"),
-        *fields_of(LONG, "last_delivery", "replaced_event_id"),
+        LAST_DELIVERY,
+        Field("replaced_event_id", LONG),
     ),
     key=("src_event_uid",),
     surrogate="event_id",
@@ -161,7 +167,8 @@ QUALIFIER = Table(
         *fields_of(TEXT, "value", "src_qualifier_uid", "src_qualifier_id"),
         *_links("event", "event_id"),
         *STAMPS,
-        Field("last_delivery", LONG),
+        Field("src_event_uid"),
+        LAST_DELIVERY,
     ),
     key=("src_qualifier_uid",),
     surrogate="qualifier_id",
@@ -190,7 +197,8 @@ AUDIT = Table(
         *fields_of(INSTANT, "start_tms", "end_tms"),
         Field("file_tms", TIME),
         *fields_of(TEXT, "file_name", "message", "feed", "fault"),
-        *fields_of(LONG, "delivery_id", "n_rows", "n_team_rows", "n_keys"),
+        *_links("upload", "delivery_id"),
+        *fields_of(LONG, "n_rows", "n_team_rows", "n_keys"),
     ),
     key=("audit_id",),
     surrogate="audit_id",
@@ -202,7 +210,7 @@ MODEL_TABLES = (COUNTRY, COMPETITION, TEAM, PLAYER, PLAYER_TEAM, MATCH, EVENT, Q
 ORPHAN_LEDGER = Table(
     "orphan_ledger",
     (*fields_of(TEXT, "ref_table", "ref_column", "pk_value", "raw_value"), Field("delivery_id", LONG)),
-    key=("ref_table", "ref_column", "pk_value"),
+    key=("pk_value", "ref_table", "ref_column"),
 )
 
 # Every delivery that carried an event, including those whose values were replaced since.
@@ -230,6 +238,24 @@ QUARANTINED_ROWS = {
     table: Table(f"quarantined_{table.name}", (*table.fields, *VERDICT_FIELDS)) for table in LANDING_TABLES
 }
 
+# One wide, readable row per event, for analysts.
+EVENT_DETAILS = Table(
+    "event_details",
+    (
+        *fields_of(TEXT, "e_uid", "g_id", "t_id", "p_id", "period_id"),
+        *fields_of(INTEGER, "event_min", "event_sec"),
+        *fields_of(NUMBER, "x", "y"),
+        Field("outcome", INTEGER),
+        *fields_of(TEXT, "event_type", "team_name", "player_name"),
+        Field("match_date", TIME),
+        Field("competition_code"),
+        Field("season_id", INTEGER),
+        *fields_of(TEXT, "side", "opponent"),
+        Field("n_qualifiers", LONG),
+    ),
+    folders_by=("season_id",),
+)
+
 BOOKKEEPING_TABLES = (
     ORPHAN_LEDGER,
     EVENT_EDITION,

@@ -34,6 +34,7 @@ class Table:
     A table with a `key` holds one row per key, and a row written later replaces the earlier one.
     A table without one only grows. `surrogate` names the column of generated keys, if any.
     A table that `remembers_deletes` keeps the marks of deleted rows when it is compacted.
+    One with `folders_by` has a folder per value of these columns, and is only ever replaced whole.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Table:
     key: tuple[str, ...] = ()
     surrogate: str | None = None
     remembers_deletes: bool = False
+    folders_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

@@ -23,6 +23,7 @@ from typing import TypedDict
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchlake.operators.skipping import covering_filter
 from pitchlake.schemas.table import Table
 from pitchlake.session import scratch_root
 from pitchlake.sources.filesystem import OwnFolder, Path
@@ -77,6 +78,10 @@ class Snapshot:
         """Whether the table is known to be empty without reading it."""
         return not self._parts(table)
 
+    def is_large(self, table: Table) -> bool:
+        limit = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(LARGE_TABLE_BYTES)))
+        return sum(part["bytes"] for part in self._parts(table)) > limit
+
     def highest_key(self, table: Table) -> int:
         """The highest surrogate key that the table ever held or that any row ever pointed at."""
         states = list(self._manifest["tables"].values())
@@ -90,14 +95,14 @@ class Snapshot:
         """The table's rows. A table that was never written is empty.
 
         `near` holds values of some of the key columns and says that only these rows are needed.
-        A large table is then filtered while it is scanned, so that a small batch never shuffles it.
-        Other rows may still be returned.
+        Most of a large table is then skipped and the rest is filtered in the scan, so that a small
+        batch neither reads nor shuffles all of it. Other rows may still be returned.
         """
         parts = self._parts(table)
         if not table.key or len(parts) <= 1:
-            rows = self._narrowed(table, near)
-        elif near is not None and self._is_large(table):
-            rows = _newest(self._narrowed(table, near), table)
+            rows = self.versions(table, near)
+        elif near is not None and self.is_large(table):
+            rows = _newest(self.versions(table, near), table)
         else:
             # The first part is by far the largest and holds no key twice: it is only filtered.
             base, changes = self._scan(table, parts[:1]), self._scan(table, parts[1:])
@@ -106,9 +111,12 @@ class Snapshot:
         rows = rows.drop("write_no")
         return rows if with_deleted else rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
-    def versions(self, table: Table) -> DataFrame:
-        """Every stored version of every row. Use it to find keys by another column without a shuffle."""
-        return self._scan(table, self._parts(table))
+    def versions(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """Every stored version of every row, deleted ones included. `near` is as for `read`."""
+        rows = self._scan(table, self._parts(table))
+        if near is None or not self.is_large(table):
+            return rows
+        return _join_on(rows.where(covering_filter(near, near.columns[0])), near.distinct(), "left_semi")
 
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make the tables queryable by name in this session's SQL."""
@@ -119,14 +127,6 @@ class Snapshot:
         state = self._manifest["tables"].get(table.name)
         return [part for part in state["parts"] if part["bytes"]] if state else []
 
-    def _is_large(self, table: Table) -> bool:
-        limit = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(LARGE_TABLE_BYTES)))
-        return sum(part["bytes"] for part in self._parts(table)) > limit
-
-    def _narrowed(self, table: Table, near: DataFrame | None) -> DataFrame:
-        rows = self.versions(table)
-        return _join_on(rows, near.distinct(), "left_semi") if near is not None and self._is_large(table) else rows
-
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         if not parts:
             return table.empty(self.spark, f"false AS {DELETED}", "0L AS write_no")
@@ -200,12 +200,16 @@ class Transaction(Snapshot):
         self._manifest["batches"][stream_id] = batch_id
 
     def compact(self, table: Table, keep: int = 0) -> None:
-        """Rewrite all parts but the first `keep` as one, without the row versions they replaced."""
+        """Rewrite all parts but the first `keep` as one, without the row versions they replaced.
+
+        The new part is in key order, so that later searches by key can skip most of it.
+        """
         parts = self._parts(table)
-        if len(parts) - keep < 2:
+        if len(parts) - keep < (1 if table.key else 2):
             return
         rows = self._scan(table, parts[keep:])
-        rows = _newest(rows, table) if table.key else rows
+        if table.key:
+            rows = _newest(rows.repartitionByRange(*table.key), table)
         if keep == 0 and not table.remembers_deletes:
             rows = rows.where(f"{DELETED} IS NOT TRUE")
         self._set_parts(table, [*parts[:keep], self._write_part(table, rows)])
@@ -229,7 +233,7 @@ class Transaction(Snapshot):
         observation = Observation()
         folder = OwnFolder(self.spark, f"{self.location}/{table.name}")
         self._folders.append(folder)
-        rows.observe(observation, *map(F.expr, metrics)).write.parquet(folder.path)
+        rows.observe(observation, *map(F.expr, metrics)).write.parquet(folder.path, partitionBy=list(table.folders_by))
 
         seen = observation.get
         for column, owner in key_owners.items():

@@ -38,10 +38,10 @@ MINUTE_TOTALS = Table("minute_totals", (*_SIDE, _MINUTE, *_COUNTS), key=("g_uid"
 MATCH_TOTALS = Table("match_totals", (*_SIDE, *_COUNTS, Field("latest_minute", INTEGER)), key=("g_uid", "team_id"))
 
 
-def stream_match_totals(landed_events: DataFrame, warehouse: Warehouse, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
-    """Keep `match_totals` current. Rows may come in any order, twice, or split across batches."""
+def stream_match_totals(rows: DataFrame, warehouse: Warehouse, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
+    """Keep `match_totals` current from landed event rows, which may come in any order and more than once."""
     handle = exactly_once(warehouse, _update)
-    return start(landed_events.select(*INPUT_COLUMNS), warehouse, MATCH_TOTALS.name, handle, trigger)
+    return start(rows.select(*INPUT_COLUMNS), warehouse, MATCH_TOTALS.name, handle, trigger)
 
 
 def _update(tables: Transaction, batch: DataFrame) -> None:

@@ -36,7 +36,12 @@ DELIVERY_PROGRESS = Table(
 
 UNANSWERED = Table(
     "unanswered_delivery",
-    (Field("delivery_id", LONG), *fields_of(TIME, "first_sent_at", "deadline"), Field("n_runs", LONG), Field("problem")),
+    (
+        Field("delivery_id", LONG),
+        *fields_of(TIME, "first_sent_at", "deadline"),
+        Field("n_runs", LONG),
+        Field("problem"),
+    ),
     key=("delivery_id",),
 )
 
@@ -117,7 +122,8 @@ def _record_progress(tables: Transaction, signs: DataFrame) -> None:
     key, firsts = DELIVERY_PROGRESS.key, names(_FIRSTS)
     news = signs.groupBy(*key).agg(*(F.min(name).alias(f"new_{name}") for name in firsts))
     known = attach(news, tables.read(DELIVERY_PROGRESS, near=signs.select(*key)), key)
-    tables.write(DELIVERY_PROGRESS, known.selectExpr(*key, *(f"least({name}, new_{name}) AS {name}" for name in firsts)))
+    earliest = [f"least({name}, new_{name}) AS {name}" for name in firsts]
+    tables.write(DELIVERY_PROGRESS, known.selectExpr(*key, *earliest))
 
 
 def _judge_deliveries(tables: Transaction, grace_minutes: int) -> None:

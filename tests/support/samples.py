@@ -33,7 +33,9 @@ RESULTS = """<Feed>
   <SoccerDocument timestamp="2024-08-10 18-05-00" competition_code="NL1" competition_id="8"
                   competition_name="North League" season_id="2024">
     <MatchData uID="g100" detail_id="1" timing_id="1">
-      <MatchInfo MatchDay="1" MatchWinner="t1" Period="FullTime"><Date>2024-08-10 15:00:00</Date><TZ>BST</TZ></MatchInfo>
+      <MatchInfo MatchDay="1" MatchWinner="t1" Period="FullTime">
+        <Date>2024-08-10 15:00:00</Date><TZ>BST</TZ>
+      </MatchInfo>
       <Stat Type="Venue">Quay Park</Stat>
       <TeamData Side="Home" TeamRef="t1"/><TeamData Side="AWAY" TeamRef="t2"/>
     </MatchData>
@@ -64,7 +66,9 @@ EVENTS = """<Feed timestamp="2024-08-10T16:00:00">
 
 EVENTS_RESENT = """<Feed timestamp="2024-08-10T17:00:00">
   <Game id="100">
-    <Event id="1001" type_id="1" team_id="1" player_id="10" x="51.0"><Q id="5001" qualifier_id="1" value="13.0"/></Event>
+    <Event id="1001" type_id="1" team_id="1" player_id="10" x="51.0">
+      <Q id="5001" qualifier_id="1" value="13.0"/>
+    </Event>
     <Event id="1004" type_id="2" team_id="2" player_id="20"><Q id="5003" qualifier_id="1" value="3.0"/></Event>
   </Game>
 </Feed>"""

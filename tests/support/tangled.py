@@ -30,7 +30,7 @@ _GAMES = [str(number) for number in range(100, 170)]
 _EVENTS = [str(number) for number in range(600)]
 _QUALIFIERS = [str(number) for number in range(1500)]
 _DELIVERIES = [2**53 + step for step in range(1, 61)]
-_NAMES = ["events-1.xml", "results-1.xml", "squads-1.xml", "events-.xml", "Events-1.xml", "squads.xml", "results-1.xmlx"]
+_NAMES = ["events-1.xml", "results-1.xml", "squads-1.xml", "events-.xml", "Events-1.xml", "squads.xml", "squads-.xmlx"]
 _TIMES = [START + timedelta(seconds=seconds) for seconds in (0, 0.5, 20, 20.5, 41, 900, 901, 1800, 86400, 2e7)]
 
 _POOLS = {
@@ -158,7 +158,7 @@ class XmlWriter:
         if attributes and dice.chance(self.oddness):
             attributes[dice.choice([*(name.swapcase() for name in attributes), "_text", "_depth", "extra"])] = "decoy"
         if dice.chance(self.oddness):
-            content += dice.choice(["<!-- note -->", "<Extra a='1'>x</Extra>", "<Extra/>", f"<{tag.swapcase()}/>", "\n"])
+            content += dice.choice(["<!-- -->", "<Extra a='1'>x</Extra>", "<Extra/>", f"<{tag.swapcase()}/>", "\n"])
         written = "".join(f" {name}={quoteattr(value)}" for name, value in attributes.items() if value is not None)
         return f"<{tag}{written}>{content}</{tag}>" if content or dice.chance(0.3) else f"<{tag}{written}/>"
 

@@ -18,10 +18,10 @@ def run(spark, capsys):
 
 def test_from_a_drop_folder_to_sql(run, tmp_path):
     folder, model = tmp_path / "drop", tmp_path / "model"
-    upload(folder / "events-1.xml", samples.EVENTS, minute=0)
+    upload(folder / "live_1.xml", samples.EVENTS.replace("Feed", "Live"), minute=0)
     upload(folder / "squads-1.xml", samples.SQUADS, minute=1)
     run("init", model)
-    assert run("ingest", folder, model, "--feed", "events") == "1 handled\n"
+    assert run("ingest", folder, model, "--feed", "events", "--pattern", "live_*", "--root", "Live") == "1 handled\n"
     assert run("reconcile", model) == "0 handled\n"
     run("compact", model)
     assert "12.5" in run("sql", model, "SELECT value FROM event JOIN qualifier USING (event_id) WHERE min = 0")

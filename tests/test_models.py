@@ -54,7 +54,8 @@ def test_a_match_is_predicted_from_strictly_earlier_results(spark):
         history.append(match(number, home, away, winner, EARLY + timedelta(days=number)))
 
     def chances(winner: str) -> list[tuple]:
-        last_day = [match(900, "a", "f", winner, LATE), match(901, "f", "a", winner, LATE), match(902, "x", "y", None, LATE)]
+        last_day = [match(900, "a", "f", winner, LATE), match(901, "f", "a", winner, LATE)]
+        last_day.append(match(902, "x", "y", None, LATE))
         scored = match_chances(frame(spark, LANDED_MATCHES, landed(1, *history, *last_day)))
         return tuples(scored.where("data_split = 'test'"), "g_id", "p_home")
 

@@ -13,6 +13,7 @@ from pitchlake.operators.joins import attach, lookup
 from pitchlake.operators.propagation import TASK_GRAPH_SETTING, propagate
 from pitchlake.operators.ranking import rank_by_count
 from pitchlake.operators.rows import count_once, last_rows
+from pitchlake.operators.skipping import covering_filter
 from pitchlake.operators.timeline import Timeline, has_hot_group, latest, total, trail
 from pitchlake.operators.tranches import in_tranches
 from pitchlake.session import in_dependency_order
@@ -132,6 +133,19 @@ def test_tranches_are_consecutive_and_lose_nothing(spark, ids):
     assert sum(len(set(piece)) for piece in pieces) == len(set(ids))
 
 
+@pytest.mark.parametrize("key", ["id * 62710561 - 900000", "string(id * id * id)", "nullif(repeat('é', id % 9), 'é')"])
+@pytest.mark.parametrize("n_keys", [0, 300, 20_000])
+def test_a_covering_filter_loses_no_key(spark, key, n_keys):
+    keys = spark.range(n_keys).selectExpr(f"{key} AS key")
+    assert keys.where(covering_filter(keys, "key")).count() == n_keys
+
+
+def test_a_covering_filter_leaves_out_the_gaps_between_bursts_of_keys(spark):
+    table = spark.range(1_000_000, 3_000_000, 10).selectExpr("id", "string(id) AS key")
+    batch = table.where("id BETWEEN 1005000 AND 1025000 OR id > 2999000")
+    assert table.where(covering_filter(batch, "key")).count() == batch.count()
+
+
 def test_an_action_is_skipped_if_one_before_it_fails(spark):
     ran = []
     actions = {"broken": lambda: 1 / 0, "child": lambda: ran.append("child"), "other": lambda: ran.append("other")}
