@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -196,6 +197,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, session: Callable[[], SparkSession] = build_session) -> None:
     arguments = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     method, output = arguments.pop("method"), arguments.pop("output")
     result = method(Commands(session()), **arguments)
     if isinstance(result, StreamingQuery):

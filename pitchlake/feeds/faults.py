@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.conversions import as_integer
 from pitchlake.operators.rows import count_once, union_all, without_nulls
 from pitchlake.schemas.landing import FILE_TIMESTAMP, LANDED_TEAMS, Entity, Landed, LandingTable
-from pitchlake.schemas.table import Field, names
+from pitchlake.schemas.table import TEXT, TIME, Field, names
 
 
 class Fault(IntEnum):
@@ -80,7 +80,7 @@ def row_count_name(table: LandingTable) -> str:
     return "n_team_rows" if table is LANDED_TEAMS else "n_rows"
 
 
-def verdicts(findings: Iterable[DataFrame], up_to: Fault | None = Fault.CONFLICT) -> DataFrame:
+def verdicts(findings: Iterable[DataFrame], up_to: Fault = Fault.CONFLICT) -> DataFrame:
     """Combine partial findings into one verdict per feed and delivery, ignoring faults beyond `up_to`.
 
     A verdict has `fault` and `message`, both null for a sound delivery, and `n_rows`,
@@ -91,7 +91,7 @@ def verdicts(findings: Iterable[DataFrame], up_to: Fault | None = Fault.CONFLICT
         f"coalesce(sum({name if name in found.columns else '0'}), 0) AS {name}"
         for name in ("n_rows", "n_team_rows", "n_keys")
     ]
-    charged = f"min(finding) FILTER (WHERE left(finding, 1) <= '{up_to.value}')" if up_to else "string(NULL)"
+    charged = f"min(finding) FILTER (WHERE left(finding, 1) <= '{up_to.value}')"
     aggregates = [*counts, "max(file_tms) AS file_tms", f"split({charged}, '[|]', 3) AS finding"]
     return (
         found.groupBy("feed", "delivery_id")
@@ -104,12 +104,19 @@ def landed_verdicts(landed: Landed, check_faults: bool = True) -> DataFrame:
     """The verdict on every delivery of the landing tables. Rows appended twice count once."""
     findings = []
     for table, rows in landed.items():
-        of_feed, delivery = rows.withColumn("feed", F.lit(table.feed)), ["feed", "delivery_id"]
-        dated = F.col("file_timestamp") if FILE_TIMESTAMP in table.fields else F.lit(None).cast(FILE_TIMESTAMP.type)
-        file_tms = F.when(F.col("row_no") == 1, dated)
-        findings.append(count_once(of_feed, delivery, "row_no", row_count_name(table), file_tms=file_tms))
+        checks = *missing_values(table.required), *bad_codes(table.code_columns), *overlong_values(table.fields)
+        finding = F.coalesce(*checks) if check_faults else F.lit(None).cast(TEXT)
+        dated = F.col("file_timestamp") if FILE_TIMESTAMP in table.fields else F.lit(None).cast(TIME)
+        # Copies of a row show the same finding, so counting by finding still counts them once.
+        findings.append(
+            count_once(
+                rows.withColumns({"feed": F.lit(table.feed), "finding": finding}),
+                ["feed", "delivery_id", "finding"],
+                "row_no",
+                row_count_name(table),
+                file_tms=F.when(F.col("row_no") == 1, dated),
+            )
+        )
         if check_faults:
-            checks = *missing_values(table.required), *bad_codes(table.code_columns), *overlong_values(table.fields)
-            findings.append(without_nulls(of_feed.select(*delivery, F.coalesce(*checks).alias("finding")), "finding"))
             findings.extend(conflict_findings(table, rows))
-    return verdicts(findings, Fault.CONFLICT if check_faults else None)
+    return verdicts(findings)

@@ -78,7 +78,7 @@ class DeliveryRuns:
         now = utc_now()
         with warehouse.transaction() as tables:
             history = (
-                tables.read(AUDIT)
+                tables.read(AUDIT, near=deliveries.select("delivery_id"))
                 .groupBy("feed", "delivery_id")
                 .agg(
                     F.bool_or(is_settled()).alias("is_settled"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pitchlake.model.load import Load
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import union_all, without_nulls
 from pitchlake.schemas.model import EVENT, EVENT_LINKS, ORPHAN_LEDGER
+from pitchlake.schemas.table import Table
 from pitchlake.session import in_parallel, materialize
 from pitchlake.sources.warehouse import DELETED, Snapshot, Transaction
 
@@ -47,15 +49,16 @@ def record_orphans(load: Load) -> None:
     load.tables.write(ORPHAN_LEDGER, changes.withColumn(DELETED, F.isnull("raw_value")))
 
 
-def repair_orphans(tables: Transaction, audit_id: int, now: datetime) -> None:
+def repair_orphans(tables: Transaction, audit_id: int, now: datetime, only_written: bool = False) -> None:
     """Fill the null keys whose row now exists, and retire every entry that its event now satisfies.
 
     A key that is already set never changes. Only repaired events are rewritten and stamped, and the
-    event table is not read at all while no entry can be resolved.
+    event table is not read at all while no entry can be resolved. `only_written` looks no further
+    than the teams, players and matches of this transaction, which keeps a stream's repairs small.
     """
     if tables.is_blank(ORPHAN_LEDGER):
         return
-    targets = materialize(_targets(tables), tables.scratch_folder())
+    targets = materialize(_targets(tables, tables.written if only_written else tables.read), tables.scratch_folder())
     if targets.isEmpty():
         return
     events = tables.read(EVENT, near=targets.select("src_event_uid")).join(targets, "src_event_uid")
@@ -76,10 +79,10 @@ def repair_orphans(tables: Transaction, audit_id: int, now: datetime) -> None:
     in_parallel(tables.spark, [lambda: tables.write(EVENT, repaired), lambda: tables.write(ORPHAN_LEDGER, retired)])
 
 
-def _targets(tables: Snapshot) -> DataFrame:
+def _targets(tables: Snapshot, rows_of: Callable[[Table], DataFrame]) -> DataFrame:
     """One row per event with a resolvable entry, holding the key that each of its entries names."""
     known = union_all(
-        tables.read(link.dimension).selectExpr(
+        rows_of(link.dimension).selectExpr(
             f"'{link.ledger_column}' AS link",
             f"{link.dimension.key[0]} AS uid",
             f"{link.dimension.surrogate} AS target",

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ from pitchlake.schemas.table import Table
 from pitchlake.session import scratch_root
 from pitchlake.sources.filesystem import OwnFolder, Path
 
+_log = logging.getLogger(__name__)
+
 # Rows written with this column set to true delete their key.
 DELETED = "is_deleted"
 
@@ -94,9 +97,9 @@ class Snapshot:
     def read(self, table: Table, near: DataFrame | None = None, with_deleted: bool = False) -> DataFrame:
         """The table's rows. A table that was never written is empty.
 
-        `near` holds values of some of the key columns and says that only these rows are needed.
-        Most of a large table is then skipped and the rest is filtered in the scan, so that a small
-        batch neither reads nor shuffles all of it. Other rows may still be returned.
+        `near` holds values of columns that never change for a key, and says that only these rows
+        are needed. Most of a large table is then skipped and the rest is filtered in the scan, so
+        that a small batch neither reads nor shuffles all of it. Other rows may still be returned.
         """
         parts = self._parts(table)
         if not table.key or len(parts) <= 1:
@@ -293,6 +296,8 @@ class Warehouse:
         if not self._commit_file(transaction.version).publish_text(json.dumps(transaction._manifest)):
             transaction._discard()
             raise ConcurrentWriteError(f"another job wrote version {transaction.version} of {self.location}")
+        written = {table.name: n_rows for table, (_, n_rows) in transaction._last_write.items()}
+        _log.info("committed version %d of %s, rows written: %s", transaction.version, self.location, written)
 
     def _commit_file(self, version: int) -> Path:
         return Path(self.spark, f"{self.location}/_commits/{version:012}.json")

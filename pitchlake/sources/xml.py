@@ -59,9 +59,8 @@ def read_documents(files: DataFrame, layout: Element) -> DataFrame:
         return pa.array([text and rewrite_plain(text, layout) for text in texts.to_pylist()], pa.string())
 
     text = F.col("xml_text")
-    is_plain = F.is_valid_utf8(text) & text.rlike(plain_pattern(layout))
     # Python receives a null in place of each plain file.
-    plain_text = F.coalesce(rewritten(F.when(~is_plain, F.coalesce(F.try_validate_utf8(text), F.lit("")))), text)
+    unusual = F.when(~_is_plain(text, layout), F.coalesce(F.try_validate_utf8(text), F.lit("")))
     parsed = F.from_xml(
         F.when(text != "", text),
         schema_of(layout, as_sent=True).add(_CORRUPT, StringType()),
@@ -69,7 +68,7 @@ def read_documents(files: DataFrame, layout: Element) -> DataFrame:
     ).cast(schema_of(layout).add("corrupt", StringType()))
     document = F.col("document")
     return (
-        files.withColumn("xml_text", plain_text)
+        files.withColumn("xml_text", F.coalesce(rewritten(unusual), text))
         .withColumn("document", _once(parsed))
         .withColumn("document", F.when(document["corrupt"].isNull(), document))
         .drop("xml_text")
@@ -90,6 +89,12 @@ def read_path_counts(files: DataFrame, root_tag: str) -> DataFrame:
     return files.select("*", counts).drop("xml_text")
 
 
+def _is_plain(text: Column, layout: Element) -> Column:
+    # XML forbids these two characters, but Spark's reader lets them pass.
+    is_clean = F.is_valid_utf8(text) & ~text.contains("\ufffe") & ~text.contains("\uffff")
+    return is_clean & text.rlike(plain_pattern(layout))
+
+
 def _once(expensive: Column) -> Column:
     """Hide an expression in a generator, so that the optimizer cannot copy it into a filter."""
     return F.explode(F.array(expensive))

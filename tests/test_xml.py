@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from random import Random
+from xml.etree import ElementTree
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ UNUSUAL = {
     "<Feed><Item> </Item><Item>&#9;</Item></Feed>": [(None, " ", None), (None, "\t", None)],
     "<Feed><Item><![CDATA[ ]]></Item><Item>a<!-- -->b</Item></Feed>": [(None, " ", None), (None, "ab", None)],
     '<Feed xmlns:n="urn:x"><n:Item/><Item n:id="1"/></Feed>': [(None,) * 3],
-    "﻿<!DOCTYPE Feed [<!ENTITY e 'z'>]><Feed><Item id='a&#10;b'>&e;</Item></Feed><?x y?>": [("a\nb", "z", None)],
+    "\ufeff<!DOCTYPE Feed [<!ENTITY e 'z'>]><Feed><Item id='a&#10;b'>&e;</Item></Feed><?x y?>": [("a\nb", "z", None)],
     "<Feed>" + "<W>" * 5000 + "<Item/>" + "</W>" * 5000 + "</Feed>": [(None, None, "5000")],
 }
 MALFORMED = [
@@ -88,3 +91,28 @@ def test_random_files_land_and_fail_as_in_plain_python(spark, feed):
     for table, rows in feed.landed(staged).items():
         wanted = [row for each in expected for row in each.tables.get(table.name.removeprefix("landed_"), [])]
         assert_same_rows([row for row in dicts(rows) if row["delivery_id"] in can_land], wanted)
+
+
+def damaged(text: str, dice: Random) -> str:
+    """The text with a few characters cut out or put in."""
+    splinters = [*"<>/&;\"'= \n\r\t:-_?!]aZ\x0b\x85\u2028\ufffe"]
+    splinters += ["<!--", "-->", "<![CDATA[", "]]>", "&lt;", "&#32;", "<a/>"]
+    for _ in range(dice.randint(1, 2)):
+        at = dice.randrange(len(text))
+        text = text[:at] + dice.choice(["", *splinters]) + text[at + dice.choice([0, 0, 1, 2]) :]
+    return text
+
+
+def test_damaged_files_are_read_as_a_tree_parser_reads_them(spark):
+    def items(text: str) -> list[tuple] | None:
+        try:
+            root = ElementTree.fromstring(text)
+        except ElementTree.ParseError:
+            return None
+        return [(item.get("id"), item.text) for item in root.iter("Item")] if root.tag == "Feed" else None
+
+    dice, short = Random(5), [text for text in PLAIN if len(text) < 200]
+    files = list({damaged(dice.choice(short), dice): None for _ in range(40_000)})
+    documents = [row["document"] for row in dicts(read_documents(texts(spark, files), LAYOUT))]
+    read = [each and [(item["id"], item["text"]) for item in each["items"] or []] for each in documents]
+    assert [(text, got) for text, got in zip(files, read, strict=True) if got != items(text)] == []
