@@ -84,13 +84,11 @@ def _sole_keys(document: Column) -> Column:
     return F.when(e_unique & q_unique, F.size(e_uids))
 
 
-def record_counts(document: Column) -> dict[str, Column]:
-    """Control totals of one document."""
-    events = descend(document["games"], "events")
-    return {
-        "n_events": F.size(events),
-        "n_event_rows": F.size(flat_map(events, lambda event: or_blank(event["qualifiers"]))),
-    }
+EVENTS = Feed("events", "events-*.xml", LAYOUT, (LANDED_EVENTS,), _flatten, undated_root)
 
 
-EVENTS = Feed("events", "events-*.xml", LAYOUT, (LANDED_EVENTS,), _flatten, undated_root)
+def record_counts(files: DataFrame) -> DataFrame:
+    """How many events each well-formed file holds, and how many rows they land."""
+    events = descend(F.col("document.games"), "events")
+    rows = flat_map(events, lambda event: or_blank(event["qualifiers"]))
+    return EVENTS.counted(files, ("games", "events", "qualifiers"), n_events=F.size(events), n_event_rows=F.size(rows))

@@ -12,6 +12,7 @@ from pitchlake.feeds import faults
 from pitchlake.feeds.faults import Fault
 from pitchlake.functions.conversions import as_date, as_integer, as_number, as_time
 from pitchlake.functions.names import matches_glob
+from pitchlake.operators.rows import without_nulls
 from pitchlake.schemas.landing import FILE_NAME, Landed, LandingTable
 from pitchlake.schemas.table import DATE, INTEGER, LONG, NUMBER, TEXT, TIME, names
 from pitchlake.sources.xml import read_documents, spread
@@ -54,15 +55,19 @@ class Feed:
     def claims(self, file_name: Column) -> Column:
         return matches_glob(file_name, self.file_pattern)
 
-    def documents(self, files: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        """This feed's files, each with its parsed `document`; null if malformed.
+    def documents(self, files: DataFrame, fields: Collection[str] = ()) -> DataFrame:
+        """This feed's files, each with its parsed `document`, or only these `fields` of it; null if malformed."""
+        return read_documents(spread(files.where(self.claims(F.col("file_name")))), self.layout, fields)
 
-        With `only`, files whose `delivery_id` it does not list are left out before they are parsed.
-        """
-        own = spread(files.where(self.claims(F.col("file_name"))))
-        return read_documents(own if only is None else own.join(only, "delivery_id", "left_semi"), self.layout)
+    def counted(self, files: DataFrame, fields: Collection[str], **counts: Column) -> DataFrame:
+        """One row per well-formed file, with `counts` that are taken from these `fields` of its document."""
+        return without_nulls(self.documents(files, fields=fields), "document").select(
+            "delivery_id",
+            F.lit(self.name).alias("feed"),
+            *(count.cast(LONG).alias(name) for name, count in counts.items()),
+        )
 
-    def stage(self, files: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    def stage(self, files: DataFrame) -> DataFrame:
         """Flatten, type and check this feed's files. `finding` is the gravest fault that a row shows.
 
         Write the result down before using it twice, so that the XML is parsed only once.
@@ -70,7 +75,7 @@ class Feed:
         document = F.col("document")
         malformed = Fault.MALFORMED.when(document.isNull(), f"no well-formed XML with the root {self.layout.tag}")
         finding = F.coalesce(malformed, *self.structure_faults(document), *faults.overlong_values([FILE_NAME]))
-        rows = self.flatten(self.documents(files, only).withColumn("finding", finding))
+        rows = self.flatten(self.documents(files).withColumn("finding", finding))
         return rows.selectExpr(
             *("delivery_id", "row_no", "file_name", "finding", *map(holds, self.tables)),
             "n_sole_keys" if "n_sole_keys" in rows.columns else "int(NULL) AS n_sole_keys",
@@ -79,8 +84,11 @@ class Feed:
 
     def landed(self, staged: DataFrame) -> Landed:
         """The staged rows by landing table, those of faulty files included."""
-        origin = "delivery_id", "row_no", "file_name"
-        return {table: staged.where(holds(table)).selectExpr(*origin, *names(table.payload)) for table in self.tables}
+        kept = set(staged.columns)
+        return {
+            table: staged.where(holds(table)).selectExpr(*(name for name in table.columns if name in kept))
+            for table in self.tables
+        }
 
     def findings(self, staged: DataFrame, up_to: Fault = Fault.CONFLICT) -> list[DataFrame]:
         """What `faults.verdicts` needs to judge the staged files."""

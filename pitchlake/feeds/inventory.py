@@ -11,24 +11,10 @@ from pitchlake.functions.names import feed_of
 from pitchlake.operators.rows import union_all, without_nulls
 from pitchlake.sources.xml import read_path_counts, spread
 
-_COUNTERS = {
-    events.EVENTS: events.record_counts,
-    results.RESULTS: results.record_counts,
-    squads.SQUADS: squads.record_counts,
-}
-
 
 def record_counts(files: DataFrame) -> DataFrame:
     """Control totals for each well-formed file. The counts of other feeds are 0."""
-    per_feed = [
-        without_nulls(feed.documents(files), "document").select(
-            "delivery_id",
-            F.lit(feed.name).alias("feed"),
-            *(count.cast("bigint").alias(name) for name, count in counter(F.col("document")).items()),
-        )
-        for feed, counter in _COUNTERS.items()
-    ]
-    return union_all(per_feed).fillna(0)
+    return union_all(feed.record_counts(files) for feed in (events, results, squads)).fillna(0)
 
 
 def field_profile(files: DataFrame) -> DataFrame:

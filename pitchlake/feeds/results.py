@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -183,21 +185,28 @@ def _structure_faults(document: Column) -> list[Column]:
 
 RESULTS = Feed("results", "results-*.xml", LAYOUT, (LANDED_MATCHES, LANDED_TEAMS), _flatten, _structure_faults)
 
+_SEASON = ("competition_code", "season_id")
+_DOWN_TO_GOALS = ("sections", "matches", "sides", "goals")
+_DOWN_TO_LABELS = ("sections", "timings", *TIMING_LISTS, "entries")
+
 
-def record_counts(document: Column) -> dict[str, Column]:
-    """Control totals of one document."""
+def record_counts(files: DataFrame) -> DataFrame:
+    """How many matches, team names, goals and timing labels each well-formed file holds."""
+    document = F.col("document")
     matches = descend(document["sections"], "matches")
-    return {
-        "n_matches": F.size(descend(matches, "infos")),
-        "n_team_names": F.size(descend(document["sections"], "teams", "names")),
-        "n_goals": F.size(descend(matches, "sides", "goals")),
-        "n_timing_entries": sum(F.size(_timing_entries(document, id_name)) for id_name in TIMING_LISTS),
-    }
+    return RESULTS.counted(
+        files,
+        (*_DOWN_TO_GOALS, *_DOWN_TO_LABELS, "infos", "teams", "names"),
+        n_matches=F.size(descend(matches, "infos")),
+        n_team_names=F.size(descend(document["sections"], "teams", "names")),
+        n_goals=F.size(descend(matches, "sides", "goals")),
+        n_timing_entries=sum(F.size(_timing_entries(document, id_name)) for id_name in TIMING_LISTS),
+    )
 
 
-def _listing(files: DataFrame, items: Column, number: str, *columns: str) -> DataFrame:
+def _listing(files: DataFrame, fields: Collection[str], items: Column, number: str, *columns: str) -> DataFrame:
     """One row per item of each well-formed file, numbered from 1 in document order."""
-    rows = RESULTS.documents(files).select("delivery_id", F.posexplode(items).alias("pos", "item"))
+    rows = RESULTS.documents(files, fields=fields).select("delivery_id", F.posexplode(items).alias("pos", "item"))
     return rows.selectExpr("delivery_id", f"pos + 1 AS {number}", *(f"item.{column}" for column in columns))
 
 
@@ -210,7 +219,8 @@ def goals(files: DataFrame) -> DataFrame:
 
     matches = descend(F.col("document.sections"), "matches")
     items = flat_map(matches, lambda match: flat_map(match["sides"], lambda side: goals_of(match, side)))
-    return _listing(files, items, "goal_no", "g_id", "team.*", "goal.*")
+    fields = *_DOWN_TO_GOALS, "g_id", *_SIDE.attributes.values(), *_GOAL.attributes.values()
+    return _listing(files, fields, items, "goal_no", "g_id", "team.*", "goal.*")
 
 
 def officials(files: DataFrame) -> DataFrame:
@@ -222,13 +232,14 @@ def officials(files: DataFrame) -> DataFrame:
         return F.transform(crew, lambda official: F.struct(*parents, official.alias("official")))
 
     items = flat_map(_matches(F.col("document")), officials_of)
-    return _listing(files, items, "official_no", "g_id", "official.*", "section.competition_code", "section.season_id")
+    fields = "sections", *_SEASON, "matches", "g_id", "crews", "officials", *_OFFICIAL.attributes.values()
+    return _listing(files, fields, items, "official_no", "g_id", "official.*", "section.*")
 
 
 def scoresheets(files: DataFrame) -> DataFrame:
     """Every match as sent, with its competition and the array of its `goals`."""
-    columns = "match.g_id", "section.competition_code", "section.season_id", "match.sides"
-    rows = _listing(files, _matches(F.col("document")), "row_no", *columns)
+    fields = *_DOWN_TO_GOALS, *_SEASON, "g_id", "p_id", "goal_type"
+    rows = _listing(files, fields, _matches(F.col("document")), "row_no", "match.*", "section.*")
     return rows.withColumn("goals", descend(F.col("sides"), "goals")).drop("sides")
 
 
@@ -239,4 +250,5 @@ def timing_labels(files: DataFrame) -> DataFrame:
         entries = _timing_entries(F.col("document"), id_name)
         return F.transform(entries, lambda entry: entry.withField("id_name", F.lit(id_name)))
 
-    return _listing(files, F.concat(*map(entries_of, TIMING_LISTS)), "entry_no", "id_name", "id", "label")
+    items = F.concat(*map(entries_of, TIMING_LISTS))
+    return _listing(files, (*_DOWN_TO_LABELS, "id", "label"), items, "entry_no", "id_name", "id", "label")

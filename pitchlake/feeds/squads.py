@@ -128,26 +128,25 @@ def _listed_players(documents: DataFrame) -> DataFrame:
 SQUADS = Feed("squads", "squads-*.xml", LAYOUT, (LANDED_PLAYERS,), _flatten, undated_root)
 
 
-def record_counts(document: Column) -> dict[str, Column]:
-    """Control totals of one document."""
-    players = descend(document["sections"], "teams", "players")
-    return {"n_players": F.size(F.array_distinct(F.array_compact(players["p_id"])))}
+def record_counts(files: DataFrame) -> DataFrame:
+    """How many different players each well-formed file holds."""
+    p_ids = F.array_compact(descend(F.col("document.sections"), "teams", "players")["p_id"])
+    return SQUADS.counted(files, ("sections", "teams", "players", "p_id"), n_players=F.size(F.array_distinct(p_ids)))
 
 
 def teams(files: DataFrame) -> DataFrame:
     """Every team of each well-formed file at any depth, with its fields merged but not masked or filled."""
+    shown = "t_id", "team_name", "team_founded", "symid", "country", "region_name"
+    fields = "sections", "teams", "players", *shown, *(f"{name}_children" for name in shown)
     listed = F.posexplode(descend(F.col("document.sections"), "teams")).alias("pos", "team")
     return (
-        SQUADS.documents(files)
+        SQUADS.documents(files, fields=fields)
         .select("delivery_id", listed)
         .selectExpr(
             "delivery_id",
             "pos + 1 AS team_no",
             "coalesce(int(team.n_wrappers), 0) AS n_wrappers",
-            *(
-                f"{_team_value(name)} AS {name}"
-                for name in ("t_id", "team_name", "team_founded", "symid", "country", "region_name")
-            ),
+            *(f"{_team_value(name)} AS {name}" for name in shown),
             f"{_IS_PLACEHOLDER} AS is_placeholder",
             "bigint(coalesce(array_size(team.players), 0)) AS n_players",
         )

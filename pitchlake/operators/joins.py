@@ -1,10 +1,10 @@
 """Many-to-one joins that survive a hot key.
 
-Nothing here forces a broadcast. Spark broadcasts the one-side when its measured size is under the
-threshold; otherwise both sides are shuffled and adaptive execution splits the oversized partitions.
-It can only do that when each side reads straight from its own shuffle, which is not so if the
-one-side was just grouped by the join key. Null-safe equality hashes other expressions than the
-grouping did, so both sides always get that shuffle.
+`lookup` and `attach` force no broadcast. Spark broadcasts the one-side when its measured size is under
+the threshold; otherwise both sides are shuffled and adaptive execution splits the oversized partitions.
+It can only do that when each side reads straight from its own shuffle, which is not so if the one-side
+was just grouped by the join key. Null-safe equality hashes other expressions than the grouping did, so
+both sides always get that shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators.rows import without_nulls
 
+# Some tens of megabytes of ids, paths or messages.
+BROADCAST_ROWS = 500_000
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, /, **on: Column | str) -> DataFrame:
     """Add the other columns of the matching `dimension` row, or nulls if there is none.
@@ -30,6 +33,19 @@ def attach(rows: DataFrame, per_group: DataFrame, group: Sequence[str]) -> DataF
     return _join_one(rows, per_group, {column: column for column in group})
 
 
+def broadcast_if_few(rows: DataFrame, counted: int) -> DataFrame:
+    """Send short rows to every executor if they were `counted` and are few, to keep a bulky other side in place."""
+    return F.broadcast(rows) if counted <= BROADCAST_ROWS else rows
+
+
+def keep_listed(bulky: DataFrame, listed: DataFrame, key: str, counted: int) -> DataFrame:
+    """A semi-join that does not shuffle `bulky` if either few of its keys are listed or few are not."""
+    if counted <= BROADCAST_ROWS:
+        return bulky.join(F.broadcast(listed.select(key)), key, "left_semi")
+    unlisted = bulky.select(key).join(listed, key, "left_anti")
+    return bulky.join(broadcast_if_few(unlisted, unlisted.count()), key, "left_anti")
+
+
 def _join_one(rows: DataFrame, one_side: DataFrame, on: Mapping[str, Column | str]) -> DataFrame:
     hidden = {column: f"_on_{column}" for column in on}
     condition = [

@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 
 from pitchlake.feeds import Feed, faults
 from pitchlake.feeds.faults import Fault
+from pitchlake.operators.joins import broadcast_if_few, keep_listed
 from pitchlake.operators.rows import without_nulls
 from pitchlake.schemas.landing import Landed
 from pitchlake.schemas.model import QUARANTINED_FILES
 from pitchlake.session import in_parallel, materialize
 from pitchlake.sources.warehouse import Transaction
 
-# A list of up to this many deliveries, some tens of megabytes, is sent to every executor so that the
-# XML text it selects stays where it is. Beyond that Spark picks the join.
-BROADCAST_DELIVERIES = 1_000_000
-
 
 def routed(files: DataFrame, feeds: Sequence[Feed], keep_others: bool = False) -> DataFrame:
     """The `delivery_id` and `file_name` of each file, with the first `feed` that claims its name."""
@@ -36,16 +33,22 @@ class Staged:
     by_feed: dict[Feed, DataFrame]
 
     @classmethod
-    def of(cls, tables: Transaction, files: DataFrame, feeds: Sequence[Feed], due: DataFrame) -> Staged:
-        """Parse, once, the files that `due` lists by `feed` and `delivery_id`."""
+    def of(
+        cls, tables: Transaction, files: DataFrame, feeds: Sequence[Feed], due: DataFrame, all_columns: bool = False
+    ) -> Staged:
+        """Parse, once, the files that `due` lists by `feed` and `delivery_id`.
+
+        Columns that no model table takes are checked, but kept only if `all_columns` is set.
+        """
         per_feed = due.groupBy("feed").agg(F.min("delivery_id"), F.max("delivery_id"), F.count("*"))
         spans = {name: span for name, *span in per_feed.collect()}
 
         def stage(feed: Feed) -> DataFrame:
             low, high, count = spans[feed.name]
-            only = _sent_to_the_files(due.where(F.col("feed") == feed.name).select("delivery_id"), count)
-            rows = feed.stage(files.where(F.col("delivery_id").between(low, high)), only)
-            return materialize(rows, tables.scratch_folder())
+            candidates = files.where(F.col("delivery_id").between(low, high) & feed.claims(F.col("file_name")))
+            rows = feed.stage(keep_listed(candidates, due.where(F.col("feed") == feed.name), "delivery_id", count))
+            unused = [] if all_columns else [name for table in feed.tables for name in table.landed_only]
+            return materialize(rows.drop(*unused), tables.scratch_folder())
 
         present = [feed for feed in feeds if feed.name in spans]
         staged = in_parallel(tables.spark, [partial(stage, feed) for feed in present])
@@ -66,8 +69,4 @@ def quarantine_files(tables: Transaction, files: DataFrame, verdicts: DataFrame)
     low, high, count = refused.agg(F.min("delivery_id"), F.max("delivery_id"), F.count("*")).first()
     if count:
         in_range = files.where(F.col("delivery_id").between(low, high))
-        tables.write(QUARANTINED_FILES, in_range.join(_sent_to_the_files(refused, count), "delivery_id"))
-
-
-def _sent_to_the_files(deliveries: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(deliveries) if count <= BROADCAST_DELIVERIES else deliveries
+        tables.write(QUARANTINED_FILES, in_range.join(broadcast_if_few(refused, count), "delivery_id"))

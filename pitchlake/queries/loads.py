@@ -20,6 +20,7 @@ from pitchlake.schemas.inputs import FEED_FILES, RUN_LOG
 from pitchlake.schemas.landing import LANDED_EVENTS, MATCH_FIELDS, PERSON_FIELDS, TEAM_FIELDS
 from pitchlake.schemas.model import AUDIT, CODE, EVENT, MODEL_TABLES, ORPHAN_LEDGER, QUALIFIER
 from pitchlake.schemas.table import names
+from pitchlake.session import materialize
 from pitchlake.sources.database import Database
 from pitchlake.sources.dataset import read_landed, read_table
 
@@ -113,7 +114,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed, run_log = read_landed(spark, data_dir, LANDED_EVENTS), read_table(spark, data_dir, RUN_LOG)
     warehouse, merge = new_warehouse(spark), merge_into(EVENT, QUALIFIER)
-    deliveries = resume.triage(landed, run_log)
+    deliveries = materialize(resume.triage(landed, run_log))
     done = lookup(landed[LANDED_EVENTS], deliveries, delivery_id="delivery_id").where(F.col("handling") == resume.DONE)
     process.bulk_merge(warehouse, {LANDED_EVENTS: done}, merge)
     resume.resume(warehouse, landed, run_log, merge)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -48,24 +50,26 @@ def schema_of(element: Element, as_sent: bool = False) -> StructType:
     )
 
 
-def read_documents(files: DataFrame, layout: Element) -> DataFrame:
+def read_documents(files: DataFrame, layout: Element, fields: Collection[str] = ()) -> DataFrame:
     """Replace `xml_text` by the struct `document`, which is null for a malformed file.
 
-    A file is malformed if it is null, not well-formed, or has another root than the layout.
+    A file is malformed if it is null, not well-formed, or has another root than the layout. Spark
+    does not prune an XML schema by itself, so name the `fields` and child lists if only some are used.
     """
+    read = layout.pruned(fields) if fields else layout
 
     @F.arrow_udf("string")
     def rewritten(texts: pa.Array) -> pa.Array:
-        return pa.array([text and rewrite_plain(text, layout) for text in texts.to_pylist()], pa.string())
+        return pa.array([text and rewrite_plain(text, read) for text in texts.to_pylist()], pa.string())
 
     text = F.col("xml_text")
     # Python receives a null in place of each plain file.
     unusual = F.when(~_is_plain(text, layout), F.coalesce(F.try_validate_utf8(text), F.lit("")))
     parsed = F.from_xml(
         F.when(text != "", text),
-        schema_of(layout, as_sent=True).add(_CORRUPT, StringType()),
+        schema_of(read, as_sent=True).add(_CORRUPT, StringType()),
         _READER_OPTIONS,
-    ).cast(schema_of(layout).add("corrupt", StringType()))
+    ).cast(schema_of(read).add("corrupt", StringType()))
     document = F.col("document")
     return (
         files.withColumn("xml_text", F.coalesce(rewritten(unusual), text))

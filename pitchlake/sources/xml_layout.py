@@ -10,9 +10,10 @@ This module uses only the standard library, because it is shipped to executors b
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from xml.etree import ElementTree
 
 # Attributes that only rewritten files have: an element's text, and how deeply it was wrapped.
@@ -24,6 +25,7 @@ _COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
 _NAME = r"[A-Za-z][A-Za-z0-9_.-]*+"
 _DECLARATION = r'<\?xml version="1\.0"(?: encoding="(?i:utf-8)")?(?: standalone="(?:yes|no)")? ?\?>'
 _SIMPLE_TEXT = rf"(?!{_SPACE}++<)(?:[^<&]++|&[a-z]++;|<!\[CDATA\[(?!{_SPACE}*+\])[^\]]*+\]\]>)*+"
+_UNSAFE_IN_ATTRIBUTE = re.compile(r'[&<"\t\r\n]')
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,14 @@ class Element:
     def tags(self) -> set[str]:
         return {self.tag}.union(*(child.tags() for child in self.children))
 
+    def pruned(self, names: Collection[str]) -> Element:
+        """The layout with only the fields and child lists that have one of `names`."""
+        return replace(
+            self,
+            attributes={sent: name for sent, name in self.attributes.items() if name in names},
+            children=tuple(child.pruned(names) for child in self.children if child.name in names),
+        )
+
 
 def same_names(*names: str) -> dict[str, str]:
     """Attributes that keep their names."""
@@ -78,33 +88,45 @@ def _parse(text: str | None, root_tag: str) -> ElementTree.Element | None:
     return root if root.tag == root_tag else None
 
 
-def _descendants(node: ElementTree.Element) -> Iterator[tuple[ElementTree.Element, int]]:
-    """Everything below `node` in document order, with the number of elements in between."""
-    pending = [(child, 0) for child in reversed(node)]
-    while pending:
-        child, depth = pending.pop()
-        yield child, depth
-        pending.extend((grandchild, depth + 1) for grandchild in reversed(child))
-
-
 def rewrite_plain(text: str, layout: Element) -> str:
     """A plain file with exactly the content that `layout` reads; '' if `text` is malformed."""
 
-    def copy(node: ElementTree.Element, element: Element, depth: int) -> ElementTree.Element:
-        kept = {name: value for name, value in node.items() if name in element.attributes}
+    def copy(node: ElementTree.Element, element: Element, depth: int) -> None:
+        pieces.append(f"<{element.tag}")
+        for name, value in node.items():
+            if name in element.attributes:
+                pieces.append(_attribute(name, value))
         if element.has_text and node.text:
-            kept[TEXT_ATTRIBUTE] = node.text
-        if depth:
-            kept[DEPTH_ATTRIBUTE] = str(depth)
-        plain = ElementTree.Element(element.tag, kept)
+            pieces.append(_attribute(TEXT_ATTRIBUTE, node.text))
+        pieces.append(f' {DEPTH_ATTRIBUTE}="{depth}">' if depth else ">")
         for wanted in element.children:
-            for child, wrappers in _descendants(node) if wanted.any_depth else ((each, 0) for each in node):
-                if child.tag == wanted.tag and not (wanted.childless and len(child)):
-                    plain.append(copy(child, wanted, wrappers))
-        return plain
-
-    root = _parse(text, layout.tag)
-    return "" if root is None else ElementTree.tostring(copy(root, layout, 0), encoding="unicode")
+            for child, wrappers in _find(node, wanted):
+                copy(child, wanted, wrappers)
+        pieces.append(f"</{element.tag}>")
+
+    pieces: list[str] = []
+    if (root := _parse(text, layout.tag)) is not None:
+        copy(root, layout, 0)
+    return "".join(pieces)
+
+
+def _attribute(name: str, value: str) -> str:
+    escaped = _UNSAFE_IN_ATTRIBUTE.sub(lambda found: f"&#{ord(found[0])};", value)
+    return f' {name}="{escaped}"'
+
+
+def _find(parent: ElementTree.Element, wanted: Element) -> Iterator[tuple[ElementTree.Element, int]]:
+    """The elements that `wanted` describes, in document order, each with the number of its wrappers."""
+    levels = [iter(parent)]
+    while levels:
+        for node in levels[-1]:
+            if node.tag == wanted.tag and not (wanted.childless and len(node)):
+                yield node, len(levels) - 1
+            if wanted.any_depth and len(node):
+                levels.append(iter(node))
+                break
+        else:
+            levels.pop()
 
 
 def count_paths(text: str | None, root_tag: str) -> list[tuple[str, int]]:

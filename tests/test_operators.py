@@ -8,8 +8,9 @@ from hypothesis import settings as search
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pitchlake.operators import joins
 from pitchlake.operators.components import component_roots
-from pitchlake.operators.joins import attach, lookup
+from pitchlake.operators.joins import attach, keep_listed, lookup
 from pitchlake.operators.propagation import TASK_GRAPH_SETTING, propagate
 from pitchlake.operators.ranking import rank_by_count
 from pitchlake.operators.rows import count_once, last_rows
@@ -53,6 +54,15 @@ def test_null_finds_nothing_in_a_lookup_but_is_a_group(spark):
     assert tuples(attach(rows, labels, ["key"]), "*") == [(None, "null"), ("", "empty"), ("a", None)]
 
 
+@pytest.mark.parametrize(("n_listed", "stays_in_place"), [(2, True), (50, False), (98, True)])
+def test_bulky_rows_stay_in_place_if_few_are_kept_or_few_are_left(spark, monkeypatch, n_listed, stays_in_place):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = keep_listed(spark.range(100), spark.range(n_listed), "id", n_listed)
+        assert ("BroadcastHashJoin" in final_plan(kept)) == stays_in_place
+    assert tuples(kept, "id") == [(number,) for number in range(n_listed)]
+
+
 def test_a_group_is_hot_if_it_is_large_and_above_its_share(spark):
     assert has_hot_group(with_hot_key(spark, 300_000), ["key"])
     assert not has_hot_group(with_hot_key(spark, 3_000), ["key"])
