@@ -15,7 +15,6 @@ from pitchlake.feeds import FEEDS, Feed
 from pitchlake.functions.names import FEED_NAMES
 from pitchlake.plans import export, ingest, landing, maintenance, migrate, process, reconcile, resume, screen
 from pitchlake.queries import catalog
-from pitchlake.queries.workspace import EXPORTED_TABLES, exported
 from pitchlake.schemas.inputs import FEED_CODES, FEED_FILES, FILE_NOTICES, RUN_LOG
 from pitchlake.schemas.landing import LANDED_EVENTS, LANDING_TABLES
 from pitchlake.schemas.model import BOOKKEEPING_TABLES, CODE, EVENT_DETAILS, MODEL_TABLES
@@ -55,7 +54,7 @@ class Commands:
 
     def init(self, model: str, from_export: str | None = None) -> None:
         """Create the model's tables, leaving those that exist."""
-        contents = exported(self._spark, from_export, *EXPORTED_TABLES) if from_export else {}
+        contents = migrate.read_export(self._spark, from_export) if from_export else {}
         migrate.create_model(self._at(model), contents)
 
     def set_codes(self, code_list: str, model: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,41 @@ from pitchlake.operators.timeline import Timeline, latest
 # Within one delivery, an offer without details goes before one with them.
 _ORDER = ("delivery_id", "has_details")
 
+# The stamps and lineage of a row, from what was stored and from the summary of its offers.
+_BOOKKEEPING = {
+    "insert_tms": "IF(stored IS NULL, now, stored.insert_tms)",
+    "insert_audit_id": "IF(stored IS NULL, first_offer.audit_id, stored.insert_audit_id)",
+    "update_tms": "IF(last_update IS NULL, stored.update_tms, now)",
+    "update_audit_id": "IF(last_update IS NULL, stored.update_audit_id, last_update.audit_id)",
+    "updated_by": "greatest(last_update.delivery_id, stored.updated_by)",
+    "n_updates": "n_new_updates + coalesce(stored.n_updates, 0)",
+    # A migrated row has no first delivery, and gets none: it was there before all of them.
+    "first_delivery": """IF(stored IS NULL OR first_offer.delivery_id < stored.first_delivery,
+                            first_offer.delivery_id, stored.first_delivery)""",
+    "last_delivery": "greatest(last_offer.delivery_id, stored.last_delivery)",
+    "last_row_no": "IF(last_offer.delivery_id <= stored.last_delivery, stored.last_row_no, last_offer.row_no)",
+}
+
+
+@dataclass(frozen=True)
+class _ColumnSet:
+    """Columns that are overwritten as one, by the offers for which `offered` holds.
+
+    `set_by` is the stored column that names the delivery which last did so.
+    """
+
+    name: str
+    columns: Sequence[str]
+    offered: str
+    set_by: str
+
+    def packed(self, prefix: str = "") -> str:
+        return "struct(" + ", ".join(f"{prefix}`{column}` AS `{column}`" for column in self.columns) + ")"
+
+    def in_effect(self) -> str:
+        """The offered values; null if there are none or if a later delivery's are already stored."""
+        return f"IF({self.offered} AND coalesce(delivery_id > stored.{self.set_by}, true), {self.packed()}, NULL)"
+
 
 def upsert(
     stored: DataFrame,
@@ -27,79 +63,59 @@ def upsert(
 ) -> DataFrame:
     """Apply many deliveries at once, with the outcome of applying them one by one.
 
-    `offers` has one row per key and delivery, with `delivery_id`, `row_no` and `audit_id`. An offer
-    overwrites the `values` columns, nulls included; it overwrites the `details` columns only if its
-    `has_details` is true. An offer that changes nothing is no update, and one that is older than
-    what is stored overwrites nothing. Set `split` if one key has too many offers for a task.
+    `offers` has one row per key, delivery and `has_details`, with its `row_no` and `audit_id`. An
+    offer overwrites the `values` columns, nulls included; it overwrites the `details` columns only
+    if it `has_details`. An offer that changes nothing is no update, and one that is older than what
+    is stored overwrites nothing. Set `split` if one key has too many offers for a task.
 
     Returns the new state of every offered key. Other stored columns, such as the surrogate key,
     are kept, and are null for new keys.
     """
-    # A part is a set of columns that is overwritten as one: its columns, the column that names the
-    # delivery that last set them, and the condition under which an offer carries them.
-    parts = {"values": (values, "last_delivery", "true"), "details": (details, "details_delivery", "has_details")}
-    parts = {part: spec for part, spec in parts.items() if spec[0]}
+    declared = (
+        _ColumnSet("values", values, offered="true", set_by="last_delivery"),
+        _ColumnSet("details", details, offered="has_details", set_by="details_delivery"),
+    )
+    sets = [each for each in declared if each.columns]
     if not details:
         offers = offers.withColumn("has_details", F.lit(False))
 
-    packed = stored.selectExpr(*key, "struct(*) AS stored")
-    steps = attach(offers, packed, key).selectExpr(
-        *key,
-        *_ORDER,
-        "row_no",
-        "audit_id",
-        "stored",
-        *(
-            f"IF({carried} AND coalesce(delivery_id > stored.{set_by}, true), {_struct(columns)}, NULL) AS new_{part}"
-            for part, (columns, set_by, carried) in parts.items()
-        ),
-    )
-    steps = Timeline.of(steps, key, _ORDER, split).look_back(
-        earlier_delivery=latest(F.col("delivery_id")),
-        **{f"old_{part}": latest(F.col(f"new_{part}")) for part in parts},
+    steps = attach(offers, stored.selectExpr(*key, "struct(*) AS stored"), key).selectExpr(
+        *key, *_ORDER, "row_no", "audit_id", "stored", *(f"{each.in_effect()} AS new_{each.name}" for each in sets)
     )
-
-    differs = " OR ".join(
-        f"new_{part} != coalesce(old_{part}, {_struct(columns, 'stored.')})"
-        for part, (columns, _, _) in parts.items()
-    )
-    is_update = f"(stored IS NOT NULL OR earlier_delivery IS NOT NULL) AND ({differs})"
-    aggregates = [
-        "any_value(stored) AS stored",
-        "min(struct(delivery_id, has_details, audit_id)) AS first_offer",
-        "max(struct(delivery_id, has_details, row_no)) AS last_offer",
-        f"max(struct(delivery_id, has_details, audit_id)) FILTER (WHERE {is_update}) AS last_update",
-        f"count_if({is_update}) AS n_updates",
-        *(
-            f"max(struct(delivery_id, has_details, new_{part} AS new)) FILTER (WHERE new_{part} IS NOT NULL)"
-            f" AS last_{part}"
-            for part in parts
-        ),
-    ]
-    outcome = steps.rows.groupBy(*key).agg(*map(F.expr, aggregates)).withColumn("now", utc_literal(now))
+    summary = _summarize(_mark_updates(Timeline.of(steps, key, _ORDER, split), sets), key, sets)
 
     state = {column: f"stored.`{column}`" for column in stored.columns} | {column: column for column in key}
-    for part, (columns, set_by, _) in parts.items():
-        state |= {c: f"IF(last_{part} IS NULL, stored.`{c}`, last_{part}.new.`{c}`)" for c in columns}
-        state[set_by] = f"coalesce(last_{part}.delivery_id, stored.{set_by})"
-    state |= _BOOKKEEPING
-    return outcome.selectExpr(*(f"{value} AS `{column}`" for column, value in state.items()))
+    for each in sets:
+        last = f"last_{each.name}"
+        state |= {column: f"IF({last} IS NULL, stored.`{column}`, {last}.new.`{column}`)" for column in each.columns}
+        state[each.set_by] = f"coalesce({last}.delivery_id, stored.{each.set_by})"
+    projections = [f"{value} AS `{column}`" for column, value in (state | _BOOKKEEPING).items()]
+    return summary.withColumn("now", utc_literal(now)).selectExpr(*projections)
 
 
-_BOOKKEEPING = {
-    "insert_tms": "IF(stored IS NULL, now, stored.insert_tms)",
-    "insert_audit_id": "IF(stored IS NULL, first_offer.audit_id, stored.insert_audit_id)",
-    "update_tms": "IF(last_update IS NULL, stored.update_tms, now)",
-    "update_audit_id": "IF(last_update IS NULL, stored.update_audit_id, last_update.audit_id)",
-    "updated_by": "greatest(last_update.delivery_id, stored.updated_by)",
-    "n_updates": "n_updates + coalesce(stored.n_updates, 0)",
-    # A migrated row has no first delivery, and gets none: it was there before all of them.
-    "first_delivery": "IF(stored IS NULL OR first_offer.delivery_id < stored.first_delivery,"
-    " first_offer.delivery_id, stored.first_delivery)",
-    "last_delivery": "greatest(last_offer.delivery_id, stored.last_delivery)",
-    "last_row_no": "IF(last_offer.delivery_id <= stored.last_delivery, stored.last_row_no, last_offer.row_no)",
-}
+def _mark_updates(steps: Timeline, sets: Sequence[_ColumnSet]) -> DataFrame:
+    """Add `is_update`: whether the row existed before the offer, and held other values then."""
+    compared = steps.look_back(
+        earlier_delivery=latest(F.col("delivery_id")),
+        **{f"old_{each.name}": latest(F.col(f"new_{each.name}")) for each in sets},
+    )
+    # Within structs, null equals null.
+    differs = " OR ".join(f"new_{each.name} != coalesce(old_{each.name}, {each.packed('stored.')})" for each in sets)
+    existed = "stored IS NOT NULL OR earlier_delivery IS NOT NULL"
+    return compared.rows.selectExpr("*", f"({existed}) AND ({differs}) AS is_update")
 
 
-def _struct(columns: Sequence[str], prefix: str = "") -> str:
-    return "struct(" + ", ".join(f"{prefix}`{column}` AS `{column}`" for column in columns) + ")"
+def _summarize(steps: DataFrame, key: Sequence[str], sets: Sequence[_ColumnSet]) -> DataFrame:
+    """Per key: its first and last offer, its updates, and the last values in effect of each set."""
+    order = ", ".join(_ORDER)
+    aggregates = [
+        "any_value(stored) AS stored",
+        f"min(struct({order}, audit_id)) AS first_offer",
+        f"max(struct({order}, row_no)) AS last_offer",
+        f"max(struct({order}, audit_id)) FILTER (WHERE is_update) AS last_update",
+        "count_if(is_update) AS n_new_updates",
+    ]
+    for each in sets:
+        new = f"new_{each.name}"
+        aggregates.append(f"max(struct({order}, {new} AS new)) FILTER (WHERE {new} IS NOT NULL) AS last_{each.name}")
+    return steps.groupBy(*key).agg(*map(F.expr, aggregates))

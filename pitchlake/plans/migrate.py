@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.operations import run_status
 from pitchlake.functions.names import feed_of
 from pitchlake.functions.times import utc_to_instant
+from pitchlake.model.codes import from_code_list
 from pitchlake.model.keys import supplied_uids
+from pitchlake.schemas import inputs, model
 from pitchlake.schemas.inputs import STORED_KEYS
 from pitchlake.schemas.landing import Landed
-from pitchlake.schemas.model import EVENT_LINKS, MODEL_TABLES
+from pitchlake.schemas.model import EVENT_LINKS, LINKED_DIMENSIONS, MODEL_TABLES
 from pitchlake.schemas.table import Table
 from pitchlake.session import in_parallel
+from pitchlake.sources.dataset import read_table
 from pitchlake.sources.warehouse import Warehouse
 
 
@@ -33,13 +36,30 @@ def create_model(warehouse: Warehouse, contents: Mapping[Table, DataFrame] | Non
     warehouse.snapshot().register_views(MODEL_TABLES)
 
 
+def read_export(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
+    """The rows that the export in `data_dir` holds for the given model tables, or for all that it covers."""
+    sources = {
+        **{table: (STORED_KEYS, partial(exported_dimension, table=table)) for table in LINKED_DIMENSIONS},
+        model.CODE: (inputs.FEED_CODES, from_code_list),
+        model.EVENT: (inputs.STORED_EVENTS, _exported_events),
+        model.QUALIFIER: (inputs.STORED_QUALIFIERS, _exported_qualifiers),
+        model.AUDIT: (inputs.RUN_LOG, _exported_runs),
+        model.ORPHAN_LEDGER: (inputs.STORED_LEDGER, model.ORPHAN_LEDGER.conform),
+    }
+    return {
+        table: convert(read_table(spark, data_dir, source))
+        for table, (source, convert) in sources.items()
+        if not tables or table in tables
+    }
+
+
 def exported_dimension(stored_keys: DataFrame, table: Table) -> DataFrame:
     """Teams, players or matches with only their key and uid, which is all that an export holds."""
     own = stored_keys.where(F.col("dim_name") == table.name)
     return own.selectExpr(f"dim_key AS {table.surrogate}", f"src_uid AS {table.key[0]}")
 
 
-def exported_events(stored_events: DataFrame) -> DataFrame:
+def _exported_events(stored_events: DataFrame) -> DataFrame:
     return stored_events.selectExpr(
         "* EXCEPT (event_id)",
         "event_key AS event_id",
@@ -53,7 +73,7 @@ def exported_events(stored_events: DataFrame) -> DataFrame:
     )
 
 
-def exported_qualifiers(stored_qualifiers: DataFrame) -> DataFrame:
+def _exported_qualifiers(stored_qualifiers: DataFrame) -> DataFrame:
     return stored_qualifiers.selectExpr(
         "* EXCEPT (qualifier_id)",
         "qualifier_key AS qualifier_id",
@@ -65,7 +85,7 @@ def exported_qualifiers(stored_qualifiers: DataFrame) -> DataFrame:
     )
 
 
-def exported_runs(run_log: DataFrame) -> DataFrame:
+def _exported_runs(run_log: DataFrame) -> DataFrame:
     """Audit rows from a log of status changes, whose times are taken to be UTC."""
     return run_status(run_log).withColumns(
         {

@@ -15,10 +15,10 @@ from pitchlake.model.orphans import event_entries
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import union_all
 from pitchlake.plans import export, ingest, landing, migrate, process, reconcile, resume
-from pitchlake.queries.workspace import LINKED_DIMENSIONS, exported, landing_copy, new_warehouse, warehouse_with
+from pitchlake.queries.workspace import landing_copy, new_warehouse, warehouse_with
 from pitchlake.schemas.inputs import FEED_FILES, RUN_LOG
 from pitchlake.schemas.landing import LANDED_EVENTS, MATCH_FIELDS, PERSON_FIELDS, TEAM_FIELDS
-from pitchlake.schemas.model import AUDIT, CODE, EVENT, MODEL_TABLES, ORPHAN_LEDGER, QUALIFIER
+from pitchlake.schemas.model import AUDIT, CODE, EVENT, LINKED_DIMENSIONS, MODEL_TABLES, ORPHAN_LEDGER, QUALIFIER
 from pitchlake.schemas.table import names
 from pitchlake.session import materialize
 from pitchlake.sources.database import Database
@@ -133,7 +133,7 @@ def create_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each table's size and highest key, as read back by name.
     """
-    contents = exported(spark, data_dir, CODE, *LINKED_DIMENSIONS, EVENT, QUALIFIER, AUDIT)
+    contents = migrate.read_export(spark, data_dir, CODE, *LINKED_DIMENSIONS, EVENT, QUALIFIER, AUDIT)
     migrate.create_model(new_warehouse(spark), contents)
     return union_all(
         spark.table(table.name).selectExpr(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pitchlake.analytics import consistency, constraints, operations, resends, sketches
 from pitchlake.functions.times import instant_to_utc, seconds_between
-from pitchlake.queries.workspace import LINKED_DIMENSIONS, warehouse_with
+from pitchlake.queries.workspace import warehouse_with
 from pitchlake.schemas.inputs import FEED_CODES, RUN_LOG, STORED_EVENTS, STORED_KEYS, STORED_QUALIFIERS
 from pitchlake.schemas.landing import LANDED_EVENTS, LANDED_MATCHES, LANDED_PLAYERS, LANDED_TEAMS
-from pitchlake.schemas.model import AUDIT
+from pitchlake.schemas.model import AUDIT, LINKED_DIMENSIONS
 from pitchlake.sources.dataset import read_landed, read_table, read_tables
 
 

@@ -14,10 +14,10 @@ from pitchlake.model import views
 from pitchlake.model.audit import SUCCESS, settled_runs
 from pitchlake.model.merge import merge_into
 from pitchlake.operators.tranches import in_tranches
-from pitchlake.queries.workspace import LINKED_DIMENSIONS, TRANCHES, new_warehouse, warehouse_with
+from pitchlake.queries.workspace import TRANCHES, new_warehouse, warehouse_with
 from pitchlake.schemas.inputs import FEED_FILES, FILE_NOTICES, RUN_LOG
 from pitchlake.schemas.landing import EVENT_FIELDS, LANDED_EVENTS, LANDED_PLAYERS, PERSON_FIELDS
-from pitchlake.schemas.model import CODE, EVENT_EDITION, ORPHAN_LEDGER
+from pitchlake.schemas.model import CODE, EVENT_EDITION, LINKED_DIMENSIONS, ORPHAN_LEDGER
 from pitchlake.schemas.table import Table, names
 from pitchlake.sources.dataset import read_landed, read_table, table_path
 from pitchlake.streaming import live_totals, loads, match_changes, monitors

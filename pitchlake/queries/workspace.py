@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from pitchlake.model.codes import from_code_list
 from pitchlake.plans import migrate
-from pitchlake.schemas import inputs, model
 from pitchlake.schemas.landing import LANDING_TABLES
 from pitchlake.schemas.table import Table
 from pitchlake.session import scratch_folder
@@ -16,29 +14,6 @@ from pitchlake.sources.warehouse import Warehouse
 # A backlog is worked off in this many commits: an initial load, then a merge into what it wrote.
 TRANCHES = 2
 
-LINKED_DIMENSIONS = (model.TEAM, model.PLAYER, model.MATCH)
-
-_EXPORTS = {
-    model.CODE: (inputs.FEED_CODES, from_code_list),
-    model.EVENT: (inputs.STORED_EVENTS, migrate.exported_events),
-    model.QUALIFIER: (inputs.STORED_QUALIFIERS, migrate.exported_qualifiers),
-    model.AUDIT: (inputs.RUN_LOG, migrate.exported_runs),
-    model.ORPHAN_LEDGER: (inputs.STORED_LEDGER, model.ORPHAN_LEDGER.conform),
-}
-EXPORTED_TABLES = (*LINKED_DIMENSIONS, *_EXPORTS)
-
-
-def exported(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
-    """The rows that the data folder holds for the given model tables."""
-
-    def rows(table: Table) -> DataFrame:
-        if table in LINKED_DIMENSIONS:
-            return migrate.exported_dimension(read_table(spark, data_dir, inputs.STORED_KEYS), table)
-        source, convert = _EXPORTS[table]
-        return convert(read_table(spark, data_dir, source))
-
-    return {table: rows(table) for table in tables}
-
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -47,7 +22,7 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 def warehouse_with(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse that starts with copies of the given model tables."""
     warehouse = new_warehouse(spark)
-    migrate.import_tables(warehouse, exported(spark, data_dir, *tables))
+    migrate.import_tables(warehouse, migrate.read_export(spark, data_dir, *tables))
     return warehouse
 
 

@@ -282,3 +282,4 @@ TEAM_LINK = EventLink(TEAM, "t", "team_id", "src_team_id", "event_team_id", "tea
 PLAYER_LINK = EventLink(PLAYER, "p", "player_id", "src_player_id", "event_player_id", "player_id")
 MATCH_LINK = EventLink(MATCH, "g", "g_uid", "src_match_id", "match_id", "match_id")
 EVENT_LINKS = (TEAM_LINK, PLAYER_LINK, MATCH_LINK)
+LINKED_DIMENSIONS = tuple(link.dimension for link in EVENT_LINKS)

@@ -3,30 +3,18 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 
 import numpy as np
 import pytest
 
-from pitchlake.operators.propagation import TASK_GRAPH_SETTING
-from pitchlake.operators.timeline import HOT_GROUP_SETTING
 from pitchlake.queries import catalog, equivalent_sql
-from pitchlake.sources.warehouse import LARGE_TABLE_SETTING
 from tests.support.plain_queries import BRUTE_FORCE, select
-from tests.support.rows import assert_same_rows, dicts, read_rows, run_sql
+from tests.support.rows import assert_same_rows, read_rows, run_sql
 
 QUERIES = catalog()
 
-# On the tangled data every operator takes the path that it would take on a very large input.
-AS_IF_LARGE = {
-    HOT_GROUP_SETTING: "1",
-    TASK_GRAPH_SETTING: "25",
-    LARGE_TABLE_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 # The columns whose values are the job's own choice. They are checked separately.
 FREE_COLUMNS = {
     "assign_surrogate_keys": "dim_key",
@@ -51,25 +39,9 @@ def of_queries(*names: str) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("name", names)
 
 
-@pytest.fixture(scope="module")
-def runs(request, spark, data_dirs) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected queries, run once each and side by side, since small jobs leave most cores idle."""
-
-    def run(name: str, data: str) -> list[dict]:
-        session = spark.newSession()
-        for setting, value in AS_IF_LARGE.items() if data == "tangled" else ():
-            session.conf.set(setting, value)
-        return dicts(QUERIES[name](session, data_dirs[data]))
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(run, *case) for case in dict.fromkeys((each["name"], each["data"]) for each in selected)}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.fixture
-def rows(runs, name, data) -> list[dict]:
-    return runs[name, data].result()
+def rows(query_runs, name, data) -> list[dict]:
+    return query_runs[name, data].result().rows
 
 
 @pytest.fixture
@@ -85,6 +57,11 @@ def test_returns_the_expected_rows(name, rows, data_dir):
     assert_same_rows(rows, expected, [FREE_COLUMNS.get(name)])
 
 
+@of_queries(*QUERIES)
+def test_plan_has_no_product_and_no_row_by_row_python(query_runs, name, data):
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", query_runs[name, data].result().plan)
+
+
 @of_queries(*(name for name, column in FREE_COLUMNS.items() if column != "detail"))
 def test_generated_keys_are_unique(name, rows):
     assert len({row[FREE_COLUMNS[name]] for row in rows} - {None}) == len(rows)
