@@ -8,7 +8,7 @@ from pitchlake.plans import migrate
 from pitchlake.schemas.landing import LANDING_TABLES
 from pitchlake.schemas.table import Table
 from pitchlake.session import scratch_folder
-from pitchlake.sources.dataset import read_table, table_path
+from pitchlake.sources.dataset import table_path
 from pitchlake.sources.warehouse import Warehouse
 
 # A backlog is worked off in this many commits: an initial load, then a merge into what it wrote.

@@ -21,7 +21,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A failed task is tried again, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, to show that no result depends on the session's zone.
