@@ -17,6 +17,7 @@ from pitchlake.sources.xml_layout import Element, same_names
 # What the feed sends as the modification time of an event that was never modified.
 NEVER_MODIFIED = "0000-00-00T00:00:00"
 
+# The file format: its elements, their attributes, and the landing column that each attribute fills.
 _QUALIFIER = Element("Q", "qualifiers", {"id": "q_uid", "qualifier_id": "qualifier_id", "value": "q_value"})
 _EVENT = Element(
     "Event",

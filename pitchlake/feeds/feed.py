@@ -139,5 +139,7 @@ def undated_root(document: Column) -> list[Column]:
 
 def numbered(documents: DataFrame, items: Column, *shared: Column | str) -> DataFrame:
     """One row per `item`, numbered from 1 in document order; a file without items keeps a null one."""
-    rows = documents.select("delivery_id", "file_name", "finding", *shared, F.posexplode_outer(items))
-    return rows.selectExpr("* EXCEPT (pos, col)", "coalesce(pos, 0) + 1 AS row_no", "col AS item")
+    # The shared columns are computed first. Beside the generator, they would drag the document into every row.
+    listed = documents.select("delivery_id", "file_name", "finding", *shared, items.alias("items"))
+    rows = listed.selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (place, item)")
+    return rows.selectExpr("* EXCEPT (place)", "coalesce(place, 0) + 1 AS row_no")

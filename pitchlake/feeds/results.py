@@ -21,6 +21,7 @@ TIMING_LISTS = {
     "timing_id": ("TimingType", "TimingType", "timing_type"),
 }
 
+# The file format: its elements, their attributes, and the landing column that each attribute fills.
 _INFO = Element(
     "MatchInfo",
     "infos",

@@ -37,6 +37,7 @@ STAT_COLUMNS = {
     **same_names("weight", "height", "preferred_foot", "on_loan_from"),
 }
 
+# The file format: its elements, their attributes, and the landing column that each attribute fills.
 _PLAYER = Element(
     "Player",
     "players",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 from xml.etree import ElementTree
 
@@ -71,10 +72,13 @@ def test_only_unusual_files_need_python(spark):
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
-def test_a_file_is_parsed_once(spark, feed):
+def test_a_file_is_parsed_once_and_not_copied_into_its_rows(spark, feed):
     files = materialize(frame(spark, FEED_FILES, samples.deliveries((f"{feed.name}-1.xml", "<Feed/>"))))
-    plan = feed.stage(files).where("finding IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+    plan = feed.stage(files).where("finding IS NULL")._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("from_xml") == plan.count("ArrowEvalPython") == 1
+    carried_along = re.findall(r"Generate .*, \[(.*)\], (?:true|false), \[", plan)
+    assert carried_along
+    assert not re.findall(r"(?:document|sections|games|\bevents|_extract_events)#", " ".join(carried_along))
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
