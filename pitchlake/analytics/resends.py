@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.times import seconds_between
 from pitchlake.model.keys import supplied_uids
 from pitchlake.operators.components import component_roots
-from pitchlake.operators.joins import attach, lookup
+from pitchlake.operators.joins import attach, lookup, match_large
 from pitchlake.operators.rows import editions, union_all, without_nulls
 from pitchlake.operators.timeline import Timeline, has_hot_group, previous, total
 from pitchlake.schemas.landing import (
@@ -84,9 +84,8 @@ def _qualifier_changes(landed_events: DataFrame, resends: DataFrame) -> DataFram
         .groupBy("e_uid", "edition")
         .agg(F.collect_list("resend").alias("resends"))
     )
-    sides = lookup(without_nulls(landed_events, "q_uid"), roles, e_uid="e_uid", edition="delivery_id").selectExpr(
-        "*", "struct(qualifier_id, q_value) AS content", "explode(resends) AS resend"
-    )
+    involved = match_large(without_nulls(landed_events, "q_uid"), roles, e_uid="e_uid", edition="delivery_id")
+    sides = involved.selectExpr("*", "struct(qualifier_id, q_value) AS content", "explode(resends) AS resend")
     paired = sides.groupBy("e_uid", "resend", "q_uid").agg(
         F.expr("max_by(content, IF(delivery_id = resend, row_no, NULL)) AS new"),
         F.expr("max_by(content, IF(delivery_id < resend, row_no, NULL)) AS old"),
@@ -159,7 +158,7 @@ def replay_groups(landed_events: DataFrame) -> DataFrame:
         .agg(F.min("delivery_id").alias("first"), F.max("delivery_id").alias("last"))
         .where("first < last")
     )
-    links = lookup(carried, shared, uid="uid").where("first < delivery_id").select("delivery_id", "first")
+    links = match_large(carried, shared, uid="uid").where("first < delivery_id").select("delivery_id", "first")
 
     rooted = lookup(landed_events.select("delivery_id").distinct(), component_roots(links), node="delivery_id")
     grouped = materialize(rooted.selectExpr("delivery_id", "coalesce(root, delivery_id) AS group_id"))

@@ -37,7 +37,7 @@ class Feed:
     per table, and the landing columns and `finding` as `typed` leaves them. Every file gives at
     least one row, so that an empty or broken file is still heard of. A feed that can tell that a
     file repeats no key may add `n_sole_keys`, its number of records; such a file cannot hold a
-    conflict and is spared that check. `structure_faults` judges a whole document.
+    conflict and is spared that check. `structure_faults` checks a whole document.
     """
 
     name: str
@@ -91,7 +91,7 @@ class Feed:
         }
 
     def findings(self, staged: DataFrame, up_to: Fault = Fault.CONFLICT) -> list[DataFrame]:
-        """What `faults.verdicts` needs to judge the staged files."""
+        """What `faults.verdicts` needs to know of the staged files."""
         found = [
             staged.groupBy("delivery_id", "finding")
             .agg(

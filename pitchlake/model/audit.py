@@ -105,20 +105,20 @@ class DeliveryRuns:
         return self.rows.join(verdicts, ["feed", "delivery_id"])
 
 
-def accepted_rows(landed: Landed, judged_runs: DataFrame) -> Landed:
+def accepted_rows(landed: Landed, checked_runs: DataFrame) -> Landed:
     """The landed rows of the runs without a fault, each with the `audit_id` of its run."""
 
     def accepted(feed: str, rows: DataFrame) -> DataFrame:
-        runs = judged_runs.where((F.col("feed") == feed) & F.isnull("fault")).select("delivery_id", "audit_id")
+        runs = checked_runs.where((F.col("feed") == feed) & F.isnull("fault")).select("delivery_id", "audit_id")
         return without_nulls(lookup(rows, runs, delivery_id="delivery_id"), "audit_id")
 
     return {table: accepted(table.feed, rows) for table, rows in landed.items()}
 
 
-def close_runs(tables: Transaction, judged_runs: DataFrame) -> None:
+def close_runs(tables: Transaction, checked_runs: DataFrame) -> None:
     """End each run by its verdict. A refused delivery keeps its row counts, but loaded no keys."""
     sound = F.isnull("fault")
-    closed = judged_runs.withColumn("n_keys", F.when(sound, F.col("n_keys")).otherwise(0))
+    closed = checked_runs.withColumn("n_keys", F.when(sound, F.col("n_keys")).otherwise(0))
     tables.write(AUDIT, _ended(closed, F.when(sound, SUCCESS).otherwise(FAIL)))
 
 

@@ -28,6 +28,16 @@ def lookup(rows: DataFrame, dimension: DataFrame, /, **on: Column | str) -> Data
     return _join_one(rows, without_nulls(dimension, *on), on)
 
 
+def match_large(rows: DataFrame, one_side: DataFrame, /, **on: Column | str) -> DataFrame:
+    """Like `lookup` for a one-side that grows with `rows`, keeping only the rows that find a partner.
+
+    Both sides are always shuffled. Left to itself, Spark may broadcast `rows` in an inner join, since
+    it estimates them by their compressed size on disk and before any generator.
+    """
+    marked = one_side.withColumn("_matched", F.lit(True)).hint("merge")
+    return lookup(rows, marked, **on).where("_matched").drop("_matched")
+
+
 def attach(rows: DataFrame, per_group: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add the columns computed for each row's group. Null is a group like any other."""
     return _join_one(rows, per_group, {column: column for column in group})
@@ -42,8 +52,9 @@ def keep_listed(bulky: DataFrame, listed: DataFrame, key: str, counted: int) ->
     """A semi-join that does not shuffle `bulky` if either few of its keys are listed or few are not."""
     if counted <= BROADCAST_ROWS:
         return bulky.join(F.broadcast(listed.select(key)), key, "left_semi")
-    unlisted = bulky.select(key).join(listed, key, "left_anti")
-    return bulky.join(broadcast_if_few(unlisted, unlisted.count()), key, "left_anti")
+    unlisted = bulky.select(key).distinct().join(listed, key, "left_anti")
+    marks = broadcast_if_few(unlisted.withColumn("_unlisted", F.lit(True)), unlisted.count())
+    return attach(bulky, marks, [key]).where("_unlisted IS NULL").drop("_unlisted")
 
 
 def _join_one(rows: DataFrame, one_side: DataFrame, on: Mapping[str, Column | str]) -> DataFrame:

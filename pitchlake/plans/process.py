@@ -11,7 +11,7 @@ from pitchlake.feeds.faults import landed_verdicts
 from pitchlake.model.audit import DeliveryRuns, Run, accepted_rows, close_runs, named_run, settled_runs
 from pitchlake.model.load import Load, Merge
 from pitchlake.model.merge import merge_all
-from pitchlake.operators.joins import lookup
+from pitchlake.operators.joins import keep_listed, lookup
 from pitchlake.operators.rows import union_all, without_nulls
 from pitchlake.operators.tranches import in_tranches
 from pitchlake.plans.landing import landed_rows, purge
@@ -43,11 +43,11 @@ def process_deliveries(
     if not runs.count:
         return 0
     with runs.transaction() as tables:
-        due = {table: rows.join(runs.rows, "delivery_id", "left_semi") for table, rows in landed.items()}
-        judged = materialize(runs.with_verdicts(landed_verdicts(due, check_faults)), tables.scratch_folder())
-        load = Load(tables, accepted_rows(landed, judged), runs.count, runs.now)
-        in_parallel(tables.spark, [lambda: merge(load), lambda: _quarantine_rows(tables, landed, judged)])
-        close_runs(tables, judged)
+        due = {table: keep_listed(rows, runs.rows, "delivery_id", runs.count) for table, rows in landed.items()}
+        checked = materialize(runs.with_verdicts(landed_verdicts(due, check_faults)), tables.scratch_folder())
+        load = Load(tables, accepted_rows(landed, checked), runs.count, runs.now)
+        in_parallel(tables.spark, [lambda: merge(load), lambda: _quarantine_rows(tables, landed, checked)])
+        close_runs(tables, checked)
     return runs.count
 
 
@@ -87,8 +87,8 @@ def _deliveries(landed: Landed) -> DataFrame:
     return named.distinct().groupBy("feed", "delivery_id").agg(F.min("file_name").alias("file_name"))
 
 
-def _quarantine_rows(tables: Transaction, landed: Landed, judged_runs: DataFrame) -> None:
-    refused = without_nulls(judged_runs, "fault").select("delivery_id", "feed", "fault", "message")
+def _quarantine_rows(tables: Transaction, landed: Landed, checked_runs: DataFrame) -> None:
+    refused = without_nulls(checked_runs, "fault").select("delivery_id", "feed", "fault", "message")
     feeds_with_faults = refused.agg(F.collect_set("feed")).first()[0]
     writes = []
     for table, rows in landed.items():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -32,7 +33,10 @@ class Database:
         if not is_local(spark):
             raise RuntimeError("executors cannot reach an embedded database; give a JDBC address")
         folder = urlparse(scratch_folder(spark, "database")).path
-        return cls(f"jdbc:derby:{folder};create=true")
+        os.makedirs(folder)
+        # Derby would otherwise write its log into the working directory.
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        return cls(f"jdbc:derby:{folder}/landing;create=true")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, creating the typed table if it is absent. Each task commits all or nothing."""

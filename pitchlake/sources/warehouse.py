@@ -134,7 +134,9 @@ class Snapshot:
         if not parts:
             return table.empty(self.spark, f"false AS {DELETED}", "0L AS write_no")
         paths = [part["path"] if ":" in part["path"] else f"{self.location}/{part['path']}" for part in parts]
-        return self.spark.read.schema(f"{table.ddl}, {DELETED} boolean, write_no bigint").parquet(*paths)
+        rows = self.spark.read.schema(f"{table.ddl}, {DELETED} boolean, write_no bigint").parquet(*paths)
+        # Spark moves the columns that it takes from folder names to the end.
+        return rows.select(*table.columns, DELETED, "write_no") if table.folders_by else rows
 
 
 class Transaction(Snapshot):

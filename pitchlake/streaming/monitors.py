@@ -106,7 +106,7 @@ def stream_unanswered(
 
     def update(tables: Transaction, batch: DataFrame) -> None:
         _record_progress(tables, batch)
-        _judge_deliveries(tables, grace_minutes)
+        _flag_deliveries(tables, grace_minutes)
 
     handle = exactly_once(warehouse, update)
     return start(without_nulls(signs, "delivery_id"), warehouse, UNANSWERED.name, handle, trigger)
@@ -126,7 +126,7 @@ def _record_progress(tables: Transaction, signs: DataFrame) -> None:
     tables.write(DELIVERY_PROGRESS, known.selectExpr(*key, *earliest))
 
 
-def _judge_deliveries(tables: Transaction, grace_minutes: int) -> None:
+def _flag_deliveries(tables: Transaction, grace_minutes: int) -> None:
     touched = tables.written(DELIVERY_PROGRESS).select("delivery_id")
     progress = tables.read(DELIVERY_PROGRESS, near=touched)
     deadlines = (

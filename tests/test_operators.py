@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators import joins
 from pitchlake.operators.components import component_roots
-from pitchlake.operators.joins import attach, keep_listed, lookup
+from pitchlake.operators.joins import attach, keep_listed, lookup, match_large
 from pitchlake.operators.propagation import TASK_GRAPH_SETTING, propagate
 from pitchlake.operators.ranking import rank_by_count
 from pitchlake.operators.rows import count_once, last_rows
@@ -34,7 +34,8 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
     assert tuples(rows.where("key = 0"), "id") == [(27,)]
 
 
-def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark):
+@pytest.mark.parametrize("join", [lookup, match_large])
+def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, join):
     rows = with_hot_key(spark, 60_000)
     like_a_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -44,7 +45,7 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     with settings(spark, like_a_cluster):
-        assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), key="key"))
+        assert "skew=true" in final_plan(join(rows, rows.groupBy("key").count(), key="key"))
 
 
 def test_null_finds_nothing_in_a_lookup_but_is_a_group(spark):
