@@ -42,7 +42,8 @@ def screen_files(warehouse: Warehouse, files: DataFrame, feeds: Sequence[Feed] =
 def screen_folder(spark: SparkSession, folder: str, location: str) -> int:
     """Run `screen_files` on all files below `folder`, for the model at `location`."""
     warehouse = Warehouse(spark, location)
-    return screen_files(warehouse, read_drop_folder(warehouse, folder, done=_dealt_with(warehouse.snapshot())))
+    with read_drop_folder(warehouse, folder, done=_dealt_with(warehouse.snapshot())) as files:
+        return screen_files(warehouse, files)
 
 
 def _dealt_with(tables: Snapshot) -> DataFrame:
