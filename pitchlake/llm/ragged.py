@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -54,3 +55,10 @@ def from_binary(rows: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[
     offsets = np.frombuffer(offsets, np.int64, len(rows) + 1, 8 * rows.offset)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold at most `limit` bytes of `column`, or one longer value."""
+    for batch in batches:
+        for span in bounded_spans(pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
+            yield batch[span]
