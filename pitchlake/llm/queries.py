@@ -11,9 +11,19 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.classifier import SubwordClassifier
 from pitchlake.llm.exact_dedup import find_copies
+from pitchlake.llm.extraction import extract_main_text
+from pitchlake.llm.packing import CAPACITY, pack
 from pitchlake.llm.quality import fit_quality
 from pitchlake.llm.simhash import find_near_copies
+from pitchlake.llm.token_shards import read_segments, write_token_shards
+from pitchlake.llm.tokens import cut_pieces, encode_documents
 from pitchlake.llm.toxicity import fit_toxicity
+from pitchlake.llm.vocabulary import Vocabulary
+from pitchlake.llm.warc import normalize_archives, read_index, read_records, write_archives
+from pitchlake.session import scratch_folder
+
+# A vocabulary that keeps every byte, and one of lower-case words.
+BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 # What `exact_copies` returns, in DuckDB's dialect.
 EXACT_COPIES_SQL = r"""
@@ -64,5 +74,48 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, without menus, adverts, comments and other furniture."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def token_shard_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as packed id matrices, and list each segment that reading the files back finds."""
+    documents, vocabulary = read_corpus_table(spark, data_dir, "documents"), Vocabulary.load(BYTE_VOCABULARY)
+    end_id = vocabulary.special_ids["<|endoftext|>"]
+    manifest = write_token_shards(documents, scratch_folder(spark, "shards"), vocabulary, end_id)
+    return _with_checksum(read_segments(manifest))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, each payload once, make the archives seekable, and describe the records found there."""
+    streams = write_archives(read_corpus_table(spark, data_dir, "pages"), scratch_folder(spark, "archives"))
+    records = read_records(read_index(normalize_archives(streams, scratch_folder(spark, "seekable-archives"))))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_documents(documents, Vocabulary.load(BYTE_VOCABULARY), with_decoded=True)
+    return encoded.selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of 2048 tokens."""
+    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+
+
+def packing_plan(documents: DataFrame) -> DataFrame:
+    """Pack lower-case word tokens, with id 0 after each document. A checksum stands for each piece's ids."""
+    return pack(_with_checksum(cut_pieces(documents, Vocabulary.load(WORD_VOCABULARY), CAPACITY, end_id=0))).placed
+
+
+def _with_checksum(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 def _in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
