@@ -13,14 +13,13 @@ from pitchlake.functions.names import linked_uid
 from pitchlake.functions.times import utc_literal
 from pitchlake.model.codes import EVENT_TYPE, QUALIFIER_TYPE, with_code
 from pitchlake.model.load import Load, to_model
-from pitchlake.operators.joins import lookup
+from pitchlake.operators.changes import DELETED
+from pitchlake.operators.joins import is_among, lookup
 from pitchlake.operators.rows import last_rows, without_nulls
-from pitchlake.operators.skipping import covering_filter
 from pitchlake.schemas.landing import LANDED_EVENTS
 from pitchlake.schemas.model import CODE, EVENT, EVENT_EDITION, EVENT_LINKS, QUALIFIER
 from pitchlake.schemas.table import Table
 from pitchlake.session import materialize
-from pitchlake.sources.warehouse import DELETED
 
 # Landing columns and the model columns that they fill.
 EVENT_COLUMNS = {
@@ -94,9 +93,7 @@ def _stored_qualifiers(load: Load) -> DataFrame:
 
     affected = None
     if tables.is_large(QUALIFIER):
-        # Migrated qualifiers do not know their event's uid, and so can never be skipped by it.
-        may_be_theirs = covering_filter(replacing, "src_event_uid") | F.isnull("src_event_uid")
-        nearby = tables.versions(QUALIFIER).where(may_be_theirs)
+        nearby = tables.scan(QUALIFIER, tables.parts(QUALIFIER)).where(is_among(replacing, "src_event_uid"))
         carried = load.landed[LANDED_EVENTS].selectExpr("q_uid AS src_qualifier_uid")
         bereft = nearby.join(replaced, "event_id", "left_semi").select("src_qualifier_uid")
         affected = materialize(carried.union(bereft), tables.scratch_folder())
@@ -111,4 +108,6 @@ def record_editions(load: Load) -> None:
 
 
 def _insert(load: Load, table: Table, rows: DataFrame) -> None:
-    load.tables.write(table, load.tables.with_new_keys(table, rows.withColumn("insert_tms", utc_literal(load.now))))
+    """Write in the order of the uids. A match's rows then lie together, and its resend reads few row groups."""
+    stamped = rows.withColumn("insert_tms", utc_literal(load.now)).orderBy(*table.key)
+    load.tables.write(table, load.tables.with_new_keys(table, stamped))

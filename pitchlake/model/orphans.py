@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.times import utc_literal
 from pitchlake.model.load import Load
+from pitchlake.operators.changes import DELETED
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import union_all, without_nulls
 from pitchlake.schemas.model import EVENT, EVENT_LINKS, ORPHAN_LEDGER
 from pitchlake.schemas.table import Table
 from pitchlake.session import in_parallel, materialize
-from pitchlake.sources.warehouse import DELETED, Snapshot, Transaction
+from pitchlake.sources.warehouse import Snapshot, Transaction
 
 _LEDGER_KEY = list(ORPHAN_LEDGER.key)
 

@@ -19,6 +19,9 @@ from pitchlake.operators.rows import without_nulls
 # Some tens of megabytes of ids, paths or messages.
 BROADCAST_ROWS = 500_000
 
+# Keys that are few enough to be spelled out in a filter.
+LISTED_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, /, **on: Column | str) -> DataFrame:
     """Add the other columns of the matching `dimension` row, or nulls if there is none.
@@ -48,8 +51,29 @@ def broadcast_if_few(rows: DataFrame, counted: int) -> DataFrame:
     return F.broadcast(rows) if counted <= BROADCAST_ROWS else rows
 
 
+def filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi-join or anti-join on all columns of `keys`, with null equal to null."""
+    condition = " AND ".join(f"`{column}` <=> `_key_{column}`" for column in keys.columns)
+    return rows.join(keys.toDF(*(f"_key_{column}" for column in keys.columns)), F.expr(condition), how)
+
+
+def is_among(keys: DataFrame, column: str) -> Column:
+    """An IN list of the texts or integers in `column`, which Spark pushes into a scan as it cannot a join.
+
+    For more than LISTED_KEYS values it is simply true, and the join has to do all the work.
+    """
+    values = [value for (value,) in keys.select(column).distinct().take(LISTED_KEYS + 1)]
+    if len(values) > LISTED_KEYS:
+        return F.lit(True)
+    literals = [f"string(X'{v.encode().hex()}')" if isinstance(v, str) else str(v) for v in values if v is not None]
+    listed = F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
+    return listed | F.isnull(column) if None in values else listed
+
+
 def keep_listed(bulky: DataFrame, listed: DataFrame, key: str, counted: int) -> DataFrame:
     """A semi-join that does not shuffle `bulky` if either few of its keys are listed or few are not."""
+    if counted <= LISTED_KEYS:
+        return bulky.where(is_among(without_nulls(listed, key), key))
     if counted <= BROADCAST_ROWS:
         return bulky.join(F.broadcast(listed.select(key)), key, "left_semi")
     unlisted = bulky.select(key).distinct().join(listed, key, "left_anti")

@@ -13,13 +13,14 @@ from pitchlake.functions.names import feed_of
 from pitchlake.functions.times import utc_to_instant
 from pitchlake.model.codes import from_code_list
 from pitchlake.model.keys import supplied_uids
+from pitchlake.operators.joins import lookup
 from pitchlake.schemas import inputs, model
 from pitchlake.schemas.inputs import STORED_KEYS
 from pitchlake.schemas.landing import Landed
 from pitchlake.schemas.model import EVENT_LINKS, LINKED_DIMENSIONS, MODEL_TABLES
 from pitchlake.schemas.table import Table
 from pitchlake.session import in_parallel
-from pitchlake.sources.dataset import read_table
+from pitchlake.sources.dataset import read_tables
 from pitchlake.sources.warehouse import Warehouse
 
 
@@ -39,16 +40,16 @@ def create_model(warehouse: Warehouse, contents: Mapping[Table, DataFrame] | Non
 def read_export(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
     """The rows that the export in `data_dir` holds for the given model tables, or for all that it covers."""
     sources = {
-        **{table: (STORED_KEYS, partial(exported_dimension, table=table)) for table in LINKED_DIMENSIONS},
-        model.CODE: (inputs.FEED_CODES, from_code_list),
-        model.EVENT: (inputs.STORED_EVENTS, _exported_events),
-        model.QUALIFIER: (inputs.STORED_QUALIFIERS, _exported_qualifiers),
-        model.AUDIT: (inputs.RUN_LOG, _exported_runs),
-        model.ORPHAN_LEDGER: (inputs.STORED_LEDGER, model.ORPHAN_LEDGER.conform),
+        **{table: (partial(exported_dimension, table=table), STORED_KEYS) for table in LINKED_DIMENSIONS},
+        model.CODE: (from_code_list, inputs.FEED_CODES),
+        model.EVENT: (_exported_events, inputs.STORED_EVENTS),
+        model.QUALIFIER: (_exported_qualifiers, inputs.STORED_QUALIFIERS, inputs.STORED_EVENTS),
+        model.AUDIT: (_exported_runs, inputs.RUN_LOG),
+        model.ORPHAN_LEDGER: (model.ORPHAN_LEDGER.conform, inputs.STORED_LEDGER),
     }
     return {
-        table: convert(read_table(spark, data_dir, source))
-        for table, (source, convert) in sources.items()
+        table: convert(*read_tables(spark, data_dir, *exported))
+        for table, (convert, *exported) in sources.items()
         if not tables or table in tables
     }
 
@@ -60,7 +61,7 @@ def exported_dimension(stored_keys: DataFrame, table: Table) -> DataFrame:
 
 
 def _exported_events(stored_events: DataFrame) -> DataFrame:
-    return stored_events.selectExpr(
+    return stored_events.orderBy("e_uid").selectExpr(
         "* EXCEPT (event_id)",
         "event_key AS event_id",
         "e_uid AS src_event_uid",
@@ -73,8 +74,10 @@ def _exported_events(stored_events: DataFrame) -> DataFrame:
     )
 
 
-def _exported_qualifiers(stored_qualifiers: DataFrame) -> DataFrame:
-    return stored_qualifiers.selectExpr(
+def _exported_qualifiers(stored_qualifiers: DataFrame, stored_events: DataFrame) -> DataFrame:
+    uids = stored_events.selectExpr("event_key", "e_uid AS src_event_uid")
+    in_order = lookup(stored_qualifiers, uids, event_key="event_key").orderBy("q_uid")
+    return in_order.selectExpr(
         "* EXCEPT (qualifier_id)",
         "qualifier_key AS qualifier_id",
         "q_uid AS src_qualifier_uid",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.feeds import Feed, faults
 from pitchlake.feeds.faults import Fault
-from pitchlake.operators.joins import broadcast_if_few, keep_listed
+from pitchlake.operators.joins import broadcast_if_few, is_among, keep_listed
 from pitchlake.operators.rows import without_nulls
 from pitchlake.schemas.landing import Landed
 from pitchlake.schemas.model import QUARANTINED_FILES
@@ -40,17 +40,15 @@ class Staged:
 
         Columns that no model table takes are checked, but kept only if `all_columns` is set.
         """
-        per_feed = due.groupBy("feed").agg(F.min("delivery_id"), F.max("delivery_id"), F.count("*"))
-        spans = {name: span for name, *span in per_feed.collect()}
+        counts = dict(due.groupBy("feed").count().collect())
 
         def stage(feed: Feed) -> DataFrame:
-            low, high, count = spans[feed.name]
-            candidates = files.where(F.col("delivery_id").between(low, high) & feed.claims(F.col("file_name")))
-            rows = feed.stage(keep_listed(candidates, due.where(F.col("feed") == feed.name), "delivery_id", count))
+            named, listed = files.where(feed.claims(F.col("file_name"))), due.where(F.col("feed") == feed.name)
+            rows = feed.stage(keep_listed(named, listed, "delivery_id", counts[feed.name]))
             unused = [] if all_columns else [name for table in feed.tables for name in table.landed_only]
             return materialize(rows.drop(*unused), tables.scratch_folder())
 
-        present = [feed for feed in feeds if feed.name in spans]
+        present = [feed for feed in feeds if feed.name in counts]
         staged = in_parallel(tables.spark, [partial(stage, feed) for feed in present])
         return cls(dict(zip(present, staged, strict=True)))
 
@@ -66,7 +64,6 @@ class Staged:
 def quarantine_files(tables: Transaction, files: DataFrame, verdicts: DataFrame) -> None:
     """Keep an unchanged copy of each file whose verdict has a fault."""
     refused = without_nulls(verdicts, "fault").select("delivery_id", "feed", "fault", "message")
-    low, high, count = refused.agg(F.min("delivery_id"), F.max("delivery_id"), F.count("*")).first()
-    if count:
-        in_range = files.where(F.col("delivery_id").between(low, high))
-        tables.write(QUARANTINED_FILES, in_range.join(broadcast_if_few(refused, count), "delivery_id"))
+    if count := refused.count():
+        listed = files.where(is_among(refused, "delivery_id"))
+        tables.write(QUARANTINED_FILES, listed.join(broadcast_if_few(refused, count), "delivery_id"))

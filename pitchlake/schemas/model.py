@@ -157,8 +157,10 @@ EVENT = Table(
     ),
     key=("src_event_uid",),
     surrogate="event_id",
+    searched_by=("src_event_uid",),
 )
 
+# A qualifier also keeps its event's uid, by which a resend of that event finds it.
 QUALIFIER = Table(
     "qualifier",
     (
@@ -173,6 +175,7 @@ QUALIFIER = Table(
     key=("src_qualifier_uid",),
     surrogate="qualifier_id",
     remembers_deletes=True,
+    searched_by=("src_qualifier_uid", "src_event_uid"),
 )
 
 CODE = Table(
@@ -211,6 +214,7 @@ ORPHAN_LEDGER = Table(
     "orphan_ledger",
     (*fields_of(TEXT, "ref_table", "ref_column", "pk_value", "raw_value"), Field("delivery_id", LONG)),
     key=("pk_value", "ref_table", "ref_column"),
+    searched_by=("pk_value",),
 )
 
 # Every delivery that carried an event, including those whose values were replaced since.

@@ -35,6 +35,7 @@ class Table:
     A table without one only grows. `surrogate` names the column of generated keys, if any.
     A table that `remembers_deletes` keeps the marks of deleted rows when it is compacted.
     One with `folders_by` has a folder per value of these columns, and is only ever replaced whole.
+    `searched_by` names the columns by which small batches look rows up in it.
     """
 
     name: str
@@ -43,6 +44,7 @@ class Table:
     surrogate: str | None = None
     remembers_deletes: bool = False
     folders_by: tuple[str, ...] = ()
+    searched_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -52,6 +54,15 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    @property
+    def parquet_options(self) -> dict[str, object]:
+        """Small row groups with Bloom filters for a searched table, so that Spark skips those without a wanted row."""
+        options = {"parquet.block.size": 8 << 20, "parquet.bloom.filter.adaptive.enabled": True}
+        for column in self.searched_by:
+            per_column = {"enabled": True, "fpp": 1e-5, "candidates.number": 10}
+            options |= {f"parquet.bloom.filter.{name}#{column}": value for name, value in per_column.items()}
+        return options if self.searched_by else {}
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Give `rows` this table's columns and types, then the `extra` expressions; gaps become null."""
         present = {name: f"`{name}`" for name in rows.columns}

@@ -1,9 +1,8 @@
-"""A set of Parquet tables that change together.
+"""A set of Parquet tables that become visible together.
 
-Plain Parquet cannot update rows, and rewriting a fact table for every file is out of the question.
-So a load writes only the rows it changes, each table's into a new folder, and then publishes one
-small manifest that lists the folders of all tables. Readers follow the newest manifest: they see
-all of a load or none of it, and a job that dies leaves nothing behind that they could see.
+A load appends its changed rows with Spark's writer, each table's into a new folder, and then publishes
+one small file that lists the folders of all tables. Readers follow the newest list: they see all of a
+load or none of it. Publishing reads and rewrites no data; `plans/maintenance.py` merges folders.
 
     <location>/_commits/<version>.json
     <location>/<table>/<part>/*.parquet
@@ -21,29 +20,24 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import TypedDict
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators.skipping import covering_filter
+from pitchlake.operators.changes import DELETED, newest, overlay
+from pitchlake.operators.joins import filter_by, is_among
 from pitchlake.schemas.table import Table
 from pitchlake.session import scratch_root
 from pitchlake.sources.filesystem import OwnFolder, Path
 
 _log = logging.getLogger(__name__)
 
-# Rows written with this column set to true delete their key.
-DELETED = "is_deleted"
-
-# A table with more parts than this has its newest parts folded together.
-MAX_PARTS = 16
-
-# A part is left out of a fold if it is this many times larger than all newer parts together.
-FOLD_RATIO = 4
-
 # Narrowing a smaller table to the keys of a batch costs more than it saves.
 LARGE_TABLE_SETTING = "spark.pitchlake.largeTableBytes"
 LARGE_TABLE_BYTES = 64 << 20
 
+# Followed by a table's name: the location whose table this session's SQL knows by that name.
+_VIEW_SETTING = "spark.pitchlake.view."
+
 
 class Part(TypedDict):
     path: str
@@ -79,11 +73,11 @@ class Snapshot:
 
     def is_blank(self, table: Table) -> bool:
         """Whether the table is known to be empty without reading it."""
-        return not self._parts(table)
+        return not self.parts(table)
 
     def is_large(self, table: Table) -> bool:
         limit = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(LARGE_TABLE_BYTES)))
-        return sum(part["bytes"] for part in self._parts(table)) > limit
+        return sum(part["bytes"] for part in self.parts(table)) > limit
 
     def highest_key(self, table: Table) -> int:
         """The highest surrogate key that the table ever held or that any row ever pointed at."""
@@ -97,40 +91,34 @@ class Snapshot:
     def read(self, table: Table, near: DataFrame | None = None, with_deleted: bool = False) -> DataFrame:
         """The table's rows. A table that was never written is empty.
 
-        `near` holds values of columns that never change for a key, and says that only these rows
-        are needed. Most of a large table is then skipped and the rest is filtered in the scan, so
-        that a small batch neither reads nor shuffles all of it. Other rows may still be returned.
+        `near` holds values of columns that never change for a key, and says that only these rows are
+        needed, so that a small batch neither reads nor shuffles a large table. Others may still be returned.
         """
-        parts = self._parts(table)
-        if not table.key or len(parts) <= 1:
-            rows = self.versions(table, near)
-        elif near is not None and self.is_large(table):
-            rows = _newest(self.versions(table, near), table)
-        else:
-            # The first part is by far the largest and holds no key twice: it is only filtered.
-            base, changes = self._scan(table, parts[:1]), self._scan(table, parts[1:])
-            rows = _join_on(base, changes.select(*table.key), "left_anti")
-            rows = rows.union(_newest(changes, table) if len(parts) > 2 else changes)
+        parts = self.parts(table)
+        rows, has_changes = self.scan(table, parts), table.key and len(parts) > 1
+        if near is not None and self.is_large(table):
+            rows = filter_by(rows.where(is_among(near, near.columns[0])), near.distinct(), "left_semi")
+            rows = newest(rows, table.key) if has_changes else rows
+        elif has_changes:
+            # The first part is by far the largest, so it is only filtered and not sorted.
+            later = self.scan(table, parts[1:])
+            rows = overlay(self.scan(table, parts[:1]), newest(later, table.key) if parts[2:] else later, table.key)
         rows = rows.drop("write_no")
         return rows if with_deleted else rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
-    def versions(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """Every stored version of every row, deleted ones included. `near` is as for `read`."""
-        rows = self._scan(table, self._parts(table))
-        if near is None or not self.is_large(table):
-            return rows
-        return _join_on(rows.where(covering_filter(near, near.columns[0])), near.distinct(), "left_semi")
-
     def register_views(self, tables: Iterable[Table]) -> None:
-        """Make the tables queryable by name in this session's SQL."""
+        """Make the tables queryable by name in this session's SQL. The session's own commits keep them current."""
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
+            self.spark.conf.set(_VIEW_SETTING + table.name, self.location)
 
-    def _parts(self, table: Table) -> list[Part]:
+    def parts(self, table: Table) -> list[Part]:
+        """The table's folders that hold rows, oldest first."""
         state = self._manifest["tables"].get(table.name)
         return [part for part in state["parts"] if part["bytes"]] if state else []
 
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+    def scan(self, table: Table, parts: list[Part]) -> DataFrame:
+        """All rows in some of the table's folders, replaced and deleted ones included."""
         if not parts:
             return table.empty(self.spark, f"false AS {DELETED}", "0L AS write_no")
         paths = [part["path"] if ":" in part["path"] else f"{self.location}/{part['path']}" for part in parts]
@@ -153,27 +141,23 @@ class Transaction(Snapshot):
         self._last_write: dict[Table, tuple[list[Part], int]] = {}
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. In a table with a key, each replaces or deletes the row with its key.
-
-        `rows` must hold no key twice.
-        """
-        part = self._write_part(table, rows, keep_empty=False)
-        if part["bytes"]:
-            self._set_parts(table, [*self._parts(table), part])
+        """Add rows, which must hold no key twice. Each replaces or deletes the row with its key."""
+        if added := self._write_part(table, rows):
+            self._state(table)["parts"] = self.parts(table) + added
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._set_parts(table, [self._write_part(table, rows)])
+    def replace(self, table: Table, rows: DataFrame, keep: int = 0) -> None:
+        """Make `rows` the whole table, apart from its first `keep` folders."""
+        self._state(table)["parts"] = self.parts(table)[:keep] + self._write_part(table, rows, keep_empty=True)
 
     def adopt(self, table: Table, path: str) -> None:
-        """Start the table as a copy-on-write clone of existing Parquet data, which is only ever read."""
+        """Start the table from existing Parquet data, which is only ever read."""
         source = Path(self.spark, path)
-        self._set_parts(table, [Part(path=source.qualified(), bytes=source.size(), write_no=0)])
+        self._state(table)["parts"] = [Part(path=source.qualified(), bytes=source.size(), write_no=0)]
 
     def written(self, table: Table) -> DataFrame:
         """The rows of this transaction's last write to the table, read back from their files."""
         parts, _ = self._last_write.get(table, ([], 0))
-        return self._scan(table, parts).where(f"NOT {DELETED}").drop(DELETED, "write_no")
+        return self.scan(table, parts).where(f"NOT {DELETED}").drop(DELETED, "write_no")
 
     def n_written(self, table: Table) -> int:
         """How many rows that write added, replaced or deleted."""
@@ -204,29 +188,11 @@ class Transaction(Snapshot):
     def mark_batch(self, stream_id: str, batch_id: int) -> None:
         self._manifest["batches"][stream_id] = batch_id
 
-    def compact(self, table: Table, keep: int = 0) -> None:
-        """Rewrite all parts but the first `keep` as one, without the row versions they replaced.
-
-        The new part is in key order, so that later searches by key can skip most of it.
-        """
-        parts = self._parts(table)
-        if len(parts) - keep < (1 if table.key else 2):
-            return
-        rows = self._scan(table, parts[keep:])
-        if table.key:
-            rows = _newest(rows.repartitionByRange(*table.key), table)
-        if keep == 0 and not table.remembers_deletes:
-            rows = rows.where(f"{DELETED} IS NOT TRUE")
-        self._set_parts(table, [*parts[:keep], self._write_part(table, rows)])
-
-    def _set_parts(self, table: Table, parts: list[Part]) -> None:
-        self._state(table)["parts"] = parts
-
     def _state(self, table: Table) -> TableState:
         return self._manifest["tables"].setdefault(table.name, {"parts": [], "highest": {}})
 
-    def _write_part(self, table: Table, rows: DataFrame, keep_empty: bool = True) -> Part:
-        write_no = 1 + max((part["write_no"] for part in self._parts(table)), default=0)
+    def _write_part(self, table: Table, rows: DataFrame, keep_empty: bool = False) -> list[Part]:
+        write_no = 1 + max((part["write_no"] for part in self.parts(table)), default=0)
         deleted = f"{DELETED} IS TRUE" if DELETED in rows.columns else "false"
         rows = table.conform(rows, f"{deleted} AS {DELETED}", f"{write_no}L AS write_no")
 
@@ -238,7 +204,8 @@ class Transaction(Snapshot):
         observation = Observation()
         folder = OwnFolder(self.spark, f"{self.location}/{table.name}")
         self._folders.append(folder)
-        rows.observe(observation, *map(F.expr, metrics)).write.parquet(folder.path, partitionBy=list(table.folders_by))
+        writer = rows.observe(observation, *map(F.expr, metrics)).write.options(**table.parquet_options)
+        writer.parquet(folder.path, partitionBy=list(table.folders_by))
 
         seen = observation.get
         for column, owner in key_owners.items():
@@ -246,21 +213,11 @@ class Transaction(Snapshot):
                 highest = self._state(table)["highest"]
                 highest[owner] = max(highest.get(owner, 0), seen[column])
         size = Path(self.spark, folder.path).size() if seen["n_rows"] else 0
-        if not size and not keep_empty:
+        added = [Part(path=f"{table.name}/{folder.name}", bytes=size, write_no=write_no)] if size or keep_empty else []
+        if not added:
             folder.remove()
-        part = Part(path=f"{table.name}/{folder.name}", bytes=size, write_no=write_no)
-        self._last_write[table] = ([part] if size else [], seen["n_rows"])
-        return part
-
-    def _fold_small_parts(self) -> None:
-        """Keep the number of parts bounded while rewriting each row only a logarithmic number of times."""
-        for table in list(self._last_write):
-            sizes = [part["bytes"] for part in self._parts(table)]
-            if len(sizes) > MAX_PARTS:
-                keep = len(sizes) - 2
-                while keep > 0 and sizes[keep - 1] < FOLD_RATIO * sum(sizes[keep:]):
-                    keep -= 1
-                self.compact(table, keep)
+        self._last_write[table] = (added, seen["n_rows"])
+        return added
 
     def _discard(self) -> None:
         for folder in self._folders:
@@ -268,11 +225,12 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """The tables at one location, which need not exist yet."""
+    """The tables at one location, which need not exist yet. `touched` are those written through this object."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.touched: set[Table] = set()
 
     def snapshot(self) -> Snapshot:
         """The newest committed state. It stays readable, unchanged, while later loads commit."""
@@ -286,18 +244,22 @@ class Warehouse:
         transaction = Transaction(self.snapshot())
         try:
             yield transaction
-            transaction._fold_small_parts()
         except BaseException:
             transaction._discard()
             raise
         finally:
             for folder in transaction._scratch:
                 folder.remove()
-        if transaction._manifest == transaction.base._manifest:
-            return
+        if transaction._manifest != transaction.base._manifest:
+            self._publish(transaction)
+
+    def _publish(self, transaction: Transaction) -> None:
         if not self._commit_file(transaction.version).publish_text(json.dumps(transaction._manifest)):
             transaction._discard()
             raise ConcurrentWriteError(f"another job wrote version {transaction.version} of {self.location}")
+        self.touched.update(transaction._last_write)
+        shown = {table: self.spark.conf.get(_VIEW_SETTING + table.name, None) for table in transaction._last_write}
+        transaction.register_views(table for table, location in shown.items() if location == self.location)
         written = {table.name: n_rows for table, (_, n_rows) in transaction._last_write.items()}
         _log.info("committed version %d of %s, rows written: %s", transaction.version, self.location, written)
 
@@ -311,14 +273,3 @@ class Warehouse:
             beyond *= 2
         candidates = range(beyond // 2 + 1, beyond)
         return beyond // 2 + bisect_left(candidates, True, key=lambda v: not self._commit_file(v).exists())
-
-
-def _newest(rows: DataFrame, table: Table) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("write_no")))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-
-
-def _join_on(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Filter `rows` by the columns of `keys`, with null equal to null."""
-    condition = " AND ".join(f"`{column}` <=> `_key_{column}`" for column in keys.columns)
-    return rows.join(keys.toDF(*(f"_key_{column}" for column in keys.columns)), F.expr(condition), how)

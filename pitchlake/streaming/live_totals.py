@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlake.functions.football import action_tests
+from pitchlake.operators.changes import DELETED
 from pitchlake.operators.joins import attach
 from pitchlake.operators.rows import ARRIVAL_ORDER, last_rows
 from pitchlake.schemas.table import INTEGER, LONG, TEXT, Field, Table, fields_of, names
-from pitchlake.sources.warehouse import DELETED, Transaction, Warehouse
+from pitchlake.sources.warehouse import Transaction, Warehouse
 from pitchlake.streaming.runner import KEEP_RUNNING, Trigger, exactly_once, start
 
 _SIDE = fields_of(TEXT, "g_uid", "team_id")

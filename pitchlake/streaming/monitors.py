@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchlake.functions.names import base_name, feed_or_other
 from pitchlake.functions.times import utc_literal
 from pitchlake.model.audit import FAIL, SUCCESS
+from pitchlake.operators.changes import DELETED
 from pitchlake.operators.joins import attach
 from pitchlake.operators.rows import union_all, without_nulls
 from pitchlake.schemas.table import LONG, TIME, Field, Table, fields_of, names
-from pitchlake.sources.warehouse import DELETED, Snapshot, Transaction, Warehouse
+from pitchlake.sources.warehouse import Snapshot, Transaction, Warehouse
 from pitchlake.streaming.runner import KEEP_RUNNING, Trigger, exactly_once, start
 
 NOTICE_WINDOW = Table(

@@ -103,3 +103,13 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after adaptive execution has run it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the Parquet scans under `rows` decode, after skipping what their filters rule out."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        rows = rows.select("*")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators import joins
 from pitchlake.operators.components import component_roots
-from pitchlake.operators.joins import attach, keep_listed, lookup, match_large
+from pitchlake.operators.joins import attach, is_among, keep_listed, lookup, match_large
 from pitchlake.operators.propagation import TASK_GRAPH_SETTING, propagate
 from pitchlake.operators.ranking import rank_by_count
 from pitchlake.operators.rows import count_once, last_rows
-from pitchlake.operators.skipping import covering_filter
 from pitchlake.operators.timeline import Timeline, has_hot_group, latest, total, trail
 from pitchlake.operators.tranches import in_tranches
 from pitchlake.session import in_dependency_order
-from tests.support.rows import final_plan, settings, tuples
+from tests.support.rows import final_plan, rows_scanned, settings, tuples
 
 few_examples = search(max_examples=6, deadline=None, derandomize=True, database=None)
 
@@ -58,6 +57,7 @@ def test_null_finds_nothing_in_a_lookup_but_is_a_group(spark):
 @pytest.mark.parametrize(("n_listed", "stays_in_place"), [(2, True), (50, False), (98, True)])
 def test_bulky_rows_stay_in_place_if_few_are_kept_or_few_are_left(spark, monkeypatch, n_listed, stays_in_place):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    monkeypatch.setattr(joins, "LISTED_KEYS", 1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         kept = keep_listed(spark.range(100), spark.range(n_listed), "id", n_listed)
         assert ("BroadcastHashJoin" in final_plan(kept)) == stays_in_place
@@ -146,15 +146,16 @@ def test_tranches_are_consecutive_and_lose_nothing(spark, ids):
 
 @pytest.mark.parametrize("key", ["id * 62710561 - 900000", "string(id * id * id)", "nullif(repeat('é', id % 9), 'é')"])
 @pytest.mark.parametrize("n_keys", [0, 300, 20_000])
-def test_a_covering_filter_loses_no_key(spark, key, n_keys):
+def test_a_list_of_keys_loses_none(spark, key, n_keys):
     keys = spark.range(n_keys).selectExpr(f"{key} AS key")
-    assert keys.where(covering_filter(keys, "key")).count() == n_keys
+    assert keys.where(is_among(keys, "key")).count() == n_keys
 
 
-def test_a_covering_filter_leaves_out_the_gaps_between_bursts_of_keys(spark):
-    table = spark.range(1_000_000, 3_000_000, 10).selectExpr("id", "string(id) AS key")
-    batch = table.where("id BETWEEN 1005000 AND 1025000 OR id > 2999000")
-    assert table.where(covering_filter(batch, "key")).count() == batch.count()
+def test_an_old_and_a_new_delivery_do_not_read_the_files_between_them(spark, tmp_path):
+    spark.range(0, 1000, 1, 10).toDF("delivery_id").write.parquet(str(tmp_path / "archive"))
+    listed = spark.range(0, 1000, 999).toDF("delivery_id")
+    due = keep_listed(spark.read.parquet(str(tmp_path / "archive")), listed, "delivery_id", 2)
+    assert (tuples(due, "delivery_id"), rows_scanned(due)) == ([(0,), (999,)], 200)
 
 
 def test_an_action_is_skipped_if_one_before_it_fails(spark):
