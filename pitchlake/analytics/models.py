@@ -39,6 +39,8 @@ PRIOR_MATCHES = 6
 # Distributed sums differ in their last bits from run to run. Rounding what is learned hides that.
 _DIGITS = 5
 
+_POINTS_PER_TASK = 200_000
+
 
 def shot_chances(landed_events: DataFrame, first_test_day: str = FIRST_TEST_DAY) -> DataFrame:
     """Expected goals: each shot's chance `p_goal`, from its distance, its view of the goal and headers."""
@@ -156,8 +158,8 @@ def _standardized(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
 def _fit_centres(rows: DataFrame, key: str, features: Sequence[Column], k: int, restarts: int) -> list[list[float]]:
     """The centres of the best of several seeded k-means runs, in ascending order."""
     spark = rows.sparkSession
-    # Seeded sampling only repeats itself if the rows lie in the same partitions and order each time.
-    arranged = rows.repartition(spark.sparkContext.defaultParallelism, key).sortWithinPartitions(key)
+    # Seeded sampling only repeats itself on the same partitions and order, so these follow from the rows alone.
+    arranged = rows.repartition(1 + rows.count() // _POINTS_PER_TASK, key).sortWithinPartitions(key)
     points = _as_vectors(arranged, features).select("features").persist()
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:

@@ -78,6 +78,17 @@ def test_planted_styles_are_found_the_same_way_each_time(spark):
     assert tuples(playing_styles(rows.repartition(3)), "left(player_id, 1)", "cluster_no") == found
 
 
+def test_styles_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    dice = Random(2)
+    actions = ({"type_id": dice.choice("1289"), "x": Decimal(dice.randrange(100))} for _ in range(3000))
+    events = (action | {"e_uid": str(n), "player_id": str(n % 300)} for n, action in enumerate(actions))
+    rows, groupings = frame(spark, LANDED_EVENTS, landed(1, *events)), []
+    for cores in (4, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        groupings.append(tuples(playing_styles(rows.repartition(cores)), "player_id", "cluster_no"))
+    assert groupings[0] == groupings[1]
+
+
 @pytest.mark.parametrize("positions", [[], [10], [10, 10], [10, 10, 90]], ids=str)
 def test_fewer_players_than_styles_are_grouped_by_equal_features(spark, positions):
     events = [
