@@ -7,7 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.analytics.current import current_events, current_qualifiers
+from pitchlake.functions.conversions import as_integer
 from pitchlake.functions.names import bare_id
+from pitchlake.model.codes import EVENT_TYPE, QUALIFIER_TYPE, with_code
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import union_all, without_nulls
 from pitchlake.schemas.landing import LANDED_MATCHES, Landed, LandingTable
@@ -81,3 +84,23 @@ def _overlong(table: LandingTable, rows: DataFrame) -> DataFrame:
         "row_no",
         f"stack({len(bounded)}, {lengths}) AS (field_name, max_length, actual_length)",
     ).where("actual_length > max_length")
+
+
+def unknown_codes(landed_events: DataFrame, codes: DataFrame) -> DataFrame:
+    """The type ids of current events and qualifiers that find no code, as sent, with how widely each is used."""
+    uses = {
+        EVENT_TYPE: current_events(landed_events).withColumnRenamed("type_id", "raw_id"),
+        QUALIFIER_TYPE: current_qualifiers(landed_events, "g_uid").withColumnRenamed("qualifier_id", "raw_id"),
+    }
+    unknown = union_all(
+        with_code(without_nulls(rows, "raw_id"), codes, code_type, "raw_id", "code_id")
+        .where("code_id IS NULL")
+        .select(F.lit(code_type).alias("code_type"), "raw_id", "g_uid", "delivery_id")
+        for code_type, rows in uses.items()
+    )
+    return unknown.groupBy("code_type", "raw_id").agg(
+        F.when(as_integer(F.col("raw_id")).isNull(), "not_integer").otherwise("unlisted").alias("reason"),
+        F.count("*").alias("n_rows"),
+        F.count_distinct("g_uid").alias("n_matches"),
+        F.max("delivery_id").alias("last_delivery"),
+    )

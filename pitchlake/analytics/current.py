@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.football import QUALIFIER_TYPES
+from pitchlake.operators.joins import match_large
 from pitchlake.operators.rows import last_rows
 
 
@@ -14,6 +15,13 @@ def current_events(landed_events: DataFrame) -> DataFrame:
     return last_rows(landed_events, ["e_uid"])
 
 
+def current_qualifiers(landed_events: DataFrame, *of_event: str) -> DataFrame:
+    """The last row of each qualifier, if it came with its event's last row, from which the columns `of_event` are."""
+    events = current_events(landed_events).select("e_uid", "delivery_id", *of_event)
+    qualifiers = last_rows(landed_events, ["q_uid"]).drop(*of_event)
+    return match_large(qualifiers, events, e_uid="e_uid", delivery_id="delivery_id")
+
+
 def current_matches(landed_matches: DataFrame) -> DataFrame:
     """The last row of each match."""
     return last_rows(landed_matches, ["g_id"])

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchlake.analytics.constraints import dangling_model_keys
 from pitchlake.feeds import FEEDS, Feed
 from pitchlake.functions.names import FEED_NAMES
+from pitchlake.model.clashes import refuse_clashing_matches
 from pitchlake.plans import export, ingest, landing, maintenance, migrate, process, reconcile, resume, screen
+from pitchlake.plans.archive import archive_uploads
+from pitchlake.plans.sync import sync_model
+from pitchlake.plans.withdraw import withdraw
 from pitchlake.queries import catalog
-from pitchlake.schemas.inputs import FEED_CODES, FEED_FILES, FILE_NOTICES, RUN_LOG
+from pitchlake.schemas.inputs import FEED_CODES, FEED_FILES, FEED_UPLOADS, FILE_NOTICES, RUN_LOG
 from pitchlake.schemas.landing import LANDED_EVENTS, LANDING_TABLES
 from pitchlake.schemas.model import BOOKKEEPING_TABLES, CODE, EVENT_DETAILS, MODEL_TABLES
 from pitchlake.session import build_session
@@ -40,6 +46,7 @@ _OPTIONS = {
     "feed": {"choices": FEED_NAMES, "help": "handle this feed only"},
     "pattern": {"help": "the names of the feed's files, if not FEED-*.xml"},
     "root": {"metavar": "TAG", "help": "the root element of the files, if not Feed"},
+    "refuse_clashes": {"action": "store_true", "help": "refuse files whose match ids clash without their prefix"},
     "tranches": {"type": int, "help": "commit this many times along the way"},
     "once": {"action": "store_true", "help": "stop when everything that has arrived is done"},
     "from_export": {"metavar": "DATA_DIR", "help": "fill the new tables from this export of a model"},
@@ -62,13 +69,20 @@ class Commands:
         maintenance.replace_codes(self._at(model), self._spark.read.schema(FEED_CODES.ddl).parquet(code_list))
 
     def ingest(
-        self, folder: str, model: str, feed: str | None = None, pattern: str | None = None, root: str | None = None
+        self,
+        folder: str,
+        model: str,
+        feed: str | None = None,
+        pattern: str | None = None,
+        root: str | None = None,
+        refuse_clashes: bool = False,
     ) -> int:
         """Load the new XML files below FOLDER."""
         if pattern and not feed:
             raise SystemExit("--pattern needs --feed")
         feeds = [each.configured(pattern, root) for each in _feeds(feed)]
-        return ingest.ingest_folder(self._spark, folder, model, feeds)
+        refuse = refuse_clashing_matches if refuse_clashes else None
+        return ingest.ingest_folder(self._spark, folder, model, feeds, refuse)
 
     def backfill(self, folder: str, model: str, tranches: int = 1) -> int:
         """Load a backlog of XML files of all feeds, then repair late links."""
@@ -91,6 +105,15 @@ class Commands:
         run_log = read_table(self._spark, data_dir, RUN_LOG)
         return resume.resume(self._at(model), read_landed(self._spark, data_dir), run_log)
 
+    def withdraw(self, delivery_ids: str, data_dir: str, model: str) -> int:
+        """Take the comma-separated event deliveries back out, restoring from the landed rows of DATA_DIR."""
+        deliveries = self._spark.createDataFrame([(int(each),) for each in delivery_ids.split(",")], "delivery_id long")
+        return withdraw(self._at(model), deliveries, read_table(self._spark, data_dir, LANDED_EVENTS))
+
+    def archive(self, uploads: str, location: str) -> int:
+        """Decode the new rows of the Parquet table of raw UPLOADS into the table archived_files."""
+        return archive_uploads(self._at(location), self._spark.read.schema(FEED_UPLOADS.ddl).parquet(uploads))
+
     def reconcile(self, model: str) -> int:
         """Link events to the teams, players and matches that came after them."""
         return reconcile.reconcile(self._at(model))
@@ -98,7 +121,12 @@ class Commands:
     def export(self, landing_area: str, jdbc_url: str) -> DataFrame:
         """Append the landed rows to a relational database."""
         tables = self._at(landing_area).snapshot()
-        return export.export_landed({table: tables.read(table) for table in LANDING_TABLES}, Database(jdbc_url))
+        landed = {table: tables.read(table) for table in LANDING_TABLES}
+        return export.export_landed(landed, Database.configured(self._spark, jdbc_url))
+
+    def sync(self, data_dir: str, jdbc_url: str) -> DataFrame:
+        """Make a relational database hold the current rows of the landing tables in DATA_DIR."""
+        return sync_model(read_landed(self._spark, data_dir), Database.configured(self._spark, jdbc_url))
 
     def publish(self, data_dir: str, model: str) -> None:
         """Replace the analysts' table of event details by one made from the landed rows of DATA_DIR."""
@@ -178,7 +206,7 @@ def _trigger(once: bool) -> Trigger:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pitchlake", description=__doc__)
-    parser.add_argument("--output", help="write a resulting table to this new Parquet folder and do not print it")
+    parser.add_argument("--output", help="write a resulting table to this new Parquet folder instead of printing CSV")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, method in vars(Commands).items():
         if name.startswith("_"):
@@ -205,6 +233,8 @@ def main(argv: Sequence[str] | None = None, session: Callable[[], SparkSession]
     elif isinstance(result, DataFrame) and output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):
-        result.show(truncate=False)
+        lines = csv.writer(sys.stdout, lineterminator="\n")
+        lines.writerow(result.columns)
+        lines.writerows(result.toLocalIterator())
     elif result is not None:
         print(f"{result} handled")

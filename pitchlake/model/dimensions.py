@@ -6,19 +6,33 @@ Each step says what a delivery offers for a key; the shared upsert does the rest
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.football import is_on_loan
+from pitchlake.functions.times import utc_literal
 from pitchlake.model.load import Load, to_model
-from pitchlake.operators.joins import lookup
+from pitchlake.operators.joins import attach, lookup
 from pitchlake.operators.rows import editions, union_all, without_nulls
 from pitchlake.operators.timeline import has_hot_group
 from pitchlake.operators.upsert import upsert
 from pitchlake.schemas.landing import LANDED_MATCHES, LANDED_PLAYERS, LANDED_TEAMS
-from pitchlake.schemas.model import COMPETITION, COUNTRY, MATCH, PLAYER, PLAYER_TEAM, TEAM
-from pitchlake.schemas.table import Table
+from pitchlake.schemas.model import (
+    COMPETITION,
+    COUNTRY,
+    MATCH,
+    PLAYER,
+    PLAYER_TEAM,
+    SENT_TEAMS,
+    SIGHTINGS,
+    TEAM,
+    UPLOAD,
+)
+from pitchlake.schemas.table import Table, names
+from pitchlake.session import in_parallel, materialize
+from pitchlake.sources.warehouse import Snapshot
 
 # Landing columns and the model columns that they fill. The *_LINKS ones are stored as surrogate keys.
 COMPETITION_KEY = {"competition_code": "code", "season_id": "season"}
@@ -72,10 +86,22 @@ MATCH_COLUMNS = {
     "timing_type": "timing_type",
 }
 MATCH_LINKS = {"home": "home_team_id", "away": "away_team_id", "match_winner": "winner_team_id"}
+MATCH_SENT = dict(zip(MATCH_LINKS, names(SENT_TEAMS), strict=True))
 
 _ORIGIN = ("delivery_id", "row_no", "audit_id")
 
 
+def read_dimension(tables: Snapshot, table: Table, near: DataFrame | None = None) -> DataFrame:
+    """A dimension with its lineage as of the last delivery. In the table itself it is as of the last change."""
+    rows, sightings = tables.read(table, near), SIGHTINGS[table]
+    if tables.is_blank(sightings):
+        return rows
+    tracked = [name for name in sightings.columns if name not in table.key]
+    seen = tables.read(sightings, near).select(*table.key, F.struct(*tracked).alias("seen"))
+    newer = {name: F.expr(f"IF(seen.n_updates = coalesce(n_updates, 0), seen.{name}, {name})") for name in tracked}
+    return attach(rows, seen, table.key).withColumns(newer).drop("seen")
+
+
 def merge_countries(load: Load) -> None:
     """Every name in the three country columns is a country. Only a team's can bring a code."""
     mentions = load.landed[LANDED_PLAYERS].selectExpr(
@@ -123,37 +149,83 @@ def merge_memberships(load: Load) -> None:
         .withColumn("on_loan", is_on_loan())
         .selectExpr(*_ORIGIN, "p_id", "t_id", "season_id AS src_season_id", *to_model(MEMBERSHIP_COLUMNS))
     )
-    # The same deliveries have just offered these players and teams, so their keys are at hand.
-    offers = lookup(offers, load.tables.written(PLAYER).select("src_player_uid", "player_id"), src_player_uid="p_id")
-    offers = lookup(offers, load.tables.written(TEAM).select("src_team_uid", "team_id"), src_team_uid="t_id")
+    for table, sent in ((PLAYER, "p_id"), (TEAM, "t_id")):
+        known = load.tables.read(table, near=load.landed[LANDED_PLAYERS].select(F.col(sent).alias(*table.key)))
+        offers = lookup(offers, known.select(F.col(*table.key).alias("uid"), table.surrogate), uid=sent)
     _apply(load, PLAYER_TEAM, offers, list(MEMBERSHIP_COLUMNS.values()))
 
 
 def merge_matches(load: Load) -> None:
-    """A match links the teams known at its delivery. A later team is linked when the match is resent."""
+    """A match links the teams that its own delivery or a lower one carried, in whatever order they are loaded.
+
+    A team of a higher delivery is linked when the match is resent.
+    """
+    teams = read_dimension(load.tables, TEAM).select("src_team_uid", "team_id", F.col("first_delivery").alias("debut"))
+    _link_late_teams(load, teams)
+    if LANDED_MATCHES not in load.landed:
+        return
     offers = editions(load.landed[LANDED_MATCHES], ["g_id"]).selectExpr(
-        *_ORIGIN, "g_id AS src_match_uid", *to_model(MATCH_COLUMNS), *MATCH_LINKS, *COMPETITION_KEY
+        *_ORIGIN, "g_id AS src_match_uid", *to_model(MATCH_COLUMNS | MATCH_SENT), *COMPETITION_KEY
     )
-    teams = load.tables.read(TEAM).select("src_team_uid", "team_id", "first_delivery")
-    for uid, link in MATCH_LINKS.items():
-        offers = lookup(offers, teams, src_team_uid=uid).selectExpr(
-            "* EXCEPT (team_id, first_delivery)", f"IF(first_delivery > delivery_id, NULL, team_id) AS {link}"
+    for role, link in MATCH_LINKS.items():
+        offers = lookup(offers, teams, src_team_uid=MATCH_SENT[role]).selectExpr(
+            "* EXCEPT (team_id, debut)", f"IF(debut > delivery_id, NULL, team_id) AS {link}"
         )
-    competitions = load.tables.written(COMPETITION).select("code", "season", "competition_id")
+    competitions = load.tables.read(COMPETITION).select("code", "season", "competition_id")
     offers = lookup(offers, competitions, code="competition_code", season="season_id")
-    _apply(load, MATCH, offers, [*(MATCH_COLUMNS | MATCH_LINKS).values(), "competition_id"])
+    _apply(load, MATCH, offers, [*(MATCH_COLUMNS | MATCH_LINKS).values(), "competition_id"], notes=names(SENT_TEAMS))
+
+
+def _link_late_teams(load: Load, teams: DataFrame) -> None:
+    """Fill the open links of stored matches whose team comes in a lower delivery. Loads in order skip this."""
+    tables = load.tables
+    listings = [load.landed[table].select(*_ORIGIN) for table in (LANDED_TEAMS, LANDED_PLAYERS) if table in load.landed]
+    if tables.is_blank(MATCH) or not listings:
+        return
+    newest = tables.highest_key(UPLOAD, among=[MATCH, SIGHTINGS[MATCH]])
+    late_run = union_all(listings).where(F.col("delivery_id") <= newest).agg(F.min("audit_id")).first()[0]
+    if late_run is None:
+        return
+    is_open = " OR ".join(f"{link} IS NULL AND {MATCH_SENT[role]} IS NOT NULL" for role, link in MATCH_LINKS.items())
+    matches = read_dimension(tables, MATCH).where(is_open).withColumn("is_linked", F.lit(False))
+    for role, link in MATCH_LINKS.items():
+        fits = f"{link} IS NULL AND debut <= last_delivery"
+        filled = {link: F.expr(f"IF({fits}, team_id, {link})"), "is_linked": F.expr(f"is_linked OR {fits}")}
+        matches = lookup(matches, teams, src_team_uid=MATCH_SENT[role]).withColumns(filled).drop("team_id", "debut")
+    stamps = {"update_tms": utc_literal(load.now), "update_audit_id": F.lit(late_run)}
+    tables.write(MATCH, matches.where("is_linked").withColumns(stamps | {"n_updates": F.col("n_updates") + 1}))
 
 
 def _with_countries(load: Load, rows: DataFrame, links: Mapping[str, str]) -> DataFrame:
-    countries = load.tables.written(COUNTRY)
+    countries = load.tables.read(COUNTRY)
     for name, link in links.items():
         rows = lookup(rows, countries.selectExpr("name", f"country_id AS {link}"), name=name)
     return rows
 
 
-def _apply(load: Load, table: Table, offers: DataFrame, values: Sequence[str], details: Sequence[str] = ()) -> None:
+def _apply(
+    load: Load,
+    table: Table,
+    offers: DataFrame,
+    values: Sequence[str],
+    details: Sequence[str] = (),
+    notes: Sequence[str] = (),
+) -> None:
+    """Write the new and changed rows whole, and of the others only that they were seen."""
     tables = load.tables
-    stored = tables.read(table, near=offers.select(*table.key))
+    stored = read_dimension(tables, table, near=offers.select(*table.key))
     split = has_hot_group(offers, table.key, at_most=2 * load.n_deliveries)
-    rows = upsert(stored, offers, table.key, values, details, load.now, split)
-    tables.write(table, tables.with_new_keys(table, rows) if table.surrogate else rows)
+    rows = upsert(stored, offers, table.key, values, details, load.now, split, notes)
+    if table.surrogate:
+        rows = tables.with_new_keys(table, rows)
+    if tables.is_blank(table):
+        tables.write(table, rows)
+        return
+    narrow = F.struct(*SIGHTINGS[table].columns)
+    sorted_out = rows.select(F.when(rows["is_changed"], F.struct("*")), F.when(~rows["is_changed"], narrow))
+    rows = materialize(sorted_out.toDF("changed", "seen"), tables.scratch_folder())
+    writes = {table: "changed", SIGHTINGS[table]: "seen"}
+    in_parallel(
+        tables.spark,
+        [partial(tables.write, to, without_nulls(rows, kind).select(f"{kind}.*")) for to, kind in writes.items()],
+    )

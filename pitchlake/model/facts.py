@@ -48,13 +48,21 @@ _IS_NEWER = "last_delivery IS NOT NULL AND coalesce(last_delivery > stored_deliv
 
 
 def merge_events(load: Load) -> None:
-    """Write each event's last edition under a new key. A link that cannot be made stays null."""
-    tables, landed = load.tables, load.landed[LANDED_EVENTS]
-    offered = last_rows(landed, ["e_uid"]).selectExpr(*to_model(EVENT_COLUMNS), "audit_id AS insert_audit_id")
-    stored = tables.read(EVENT, near=landed.selectExpr("e_uid AS src_event_uid")).selectExpr(
+    """Write each event's last edition under a new key."""
+    landed = load.landed[LANDED_EVENTS]
+    stored = load.tables.read(EVENT, near=landed.selectExpr("e_uid AS src_event_uid")).selectExpr(
         "src_event_uid", "event_id AS replaced_event_id", "last_delivery AS stored_delivery"
     )
-    events = offered.join(stored, "src_event_uid", "left").where(_IS_NEWER)
+    insert_events(load, offered_events(landed).join(stored, "src_event_uid", "left").where(_IS_NEWER))
+
+
+def offered_events(landed: DataFrame) -> DataFrame:
+    return last_rows(landed, ["e_uid"]).selectExpr(*to_model(EVENT_COLUMNS), "audit_id AS insert_audit_id")
+
+
+def insert_events(load: Load, events: DataFrame) -> None:
+    """Write events that were taken from the load's rows. A link that cannot be made stays null."""
+    tables, landed = load.tables, load.landed[LANDED_EVENTS]
     events = with_code(events, tables.read(CODE), EVENT_TYPE, "src_type_id", "code_id AS type_id")
     for link in EVENT_LINKS:
         (uid,), surrogate = link.dimension.key, link.dimension.surrogate
@@ -70,19 +78,28 @@ def merge_qualifiers(load: Load) -> None:
     A qualifier lives only while its last delivery is also its event's last. Otherwise it is stored
     as deleted, with that delivery, so that an older file that is loaded later cannot bring it back.
     """
-    tables, landed = load.tables, load.landed[LANDED_EVENTS]
-    offered = last_rows(landed, ["q_uid"]).selectExpr(
-        *to_model(QUALIFIER_COLUMNS), "e_uid AS src_event_uid", "audit_id AS insert_audit_id"
-    )
+    offered = offered_qualifiers(load.landed[LANDED_EVENTS])
     changed = offered.join(_stored_qualifiers(load), "src_qualifier_uid", "full").where(f"{_IS_NEWER} OR lost_event")
     attached = lookup(
         changed,
-        tables.written(EVENT).select("src_event_uid", "last_delivery", "event_id"),
+        load.tables.written(EVENT).select("src_event_uid", "last_delivery", "event_id"),
         src_event_uid=F.expr(f"IF({_IS_NEWER}, src_event_uid, NULL)"),
         last_delivery="last_delivery",
-    ).withColumns({DELETED: F.isnull("event_id"), "last_delivery": F.greatest("last_delivery", "stored_delivery")})
-    coded = with_code(attached, tables.read(CODE), QUALIFIER_TYPE, "src_qualifier_id", "code_id AS qualifier_code_id")
-    _insert(load, QUALIFIER, coded)
+    )
+    insert_qualifiers(load, attached.withColumn("last_delivery", F.greatest("last_delivery", "stored_delivery")))
+
+
+def offered_qualifiers(landed: DataFrame) -> DataFrame:
+    return last_rows(landed, ["q_uid"]).selectExpr(
+        *to_model(QUALIFIER_COLUMNS), "e_uid AS src_event_uid", "audit_id AS insert_audit_id"
+    )
+
+
+def insert_qualifiers(load: Load, qualifiers: DataFrame) -> None:
+    """Write qualifiers with their codes. One without an `event_id` is deleted."""
+    codes = load.tables.read(CODE)
+    coded = with_code(qualifiers, codes, QUALIFIER_TYPE, "src_qualifier_id", "code_id AS qualifier_code_id")
+    _insert(load, QUALIFIER, coded.withColumn(DELETED, F.isnull("event_id")))
 
 
 def _stored_qualifiers(load: Load) -> DataFrame:

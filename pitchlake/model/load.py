@@ -6,6 +6,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from pitchlake.schemas.landing import Landed
 from pitchlake.sources.warehouse import Transaction
 
@@ -25,6 +27,9 @@ class Load:
 
 Merge = Callable[[Load], None]
 
+# A further check of sound deliveries. It lists the `delivery_id`, `fault` and `message` of those to turn down.
+Refusal = Callable[[Load], DataFrame]
+
 
 def to_model(columns: Mapping[str, str]) -> list[str]:
     """Projections from landing names to model names, given a mapping of the former to the latter."""

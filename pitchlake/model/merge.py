@@ -29,7 +29,9 @@ _STEPS = {
     model.TEAM: _Step(dimensions.merge_teams, (LANDED_TEAMS, LANDED_PLAYERS), (model.COUNTRY,)),
     model.PLAYER: _Step(dimensions.merge_players, (LANDED_PLAYERS,), (model.COUNTRY,)),
     model.PLAYER_TEAM: _Step(dimensions.merge_memberships, (LANDED_PLAYERS,), (model.PLAYER, model.TEAM)),
-    model.MATCH: _Step(dimensions.merge_matches, (LANDED_MATCHES,), (model.TEAM, model.COMPETITION)),
+    model.MATCH: _Step(
+        dimensions.merge_matches, (LANDED_MATCHES, LANDED_TEAMS, LANDED_PLAYERS), (model.TEAM, model.COMPETITION)
+    ),
     model.EVENT: _Step(facts.merge_events, (LANDED_EVENTS,), links_to=(model.TEAM, model.PLAYER, model.MATCH)),
     model.EVENT_EDITION: _Step(facts.record_editions, (LANDED_EVENTS,)),
     model.QUALIFIER: _Step(facts.merge_qualifiers, (LANDED_EVENTS,), (model.EVENT,)),

@@ -31,8 +31,11 @@ def open_links(tables: Snapshot) -> DataFrame:
     return event_entries(tables).where(F.col("ref_column").isin([link.ledger_column for link in EVENT_LINKS]))
 
 
-def record_orphans(load: Load) -> None:
-    """Follow `merge_events`: a written event's entries become exactly its ids that found no row."""
+def record_orphans(load: Load, outdated_uids: DataFrame | None = None) -> None:
+    """Follow `merge_events`: a written event's entries become exactly its ids that found no row.
+
+    If events were removed as well, `outdated_uids` lists them together with the written ones.
+    """
     events = load.tables.written(EVENT).withColumnRenamed("src_event_uid", "pk_value")
     unknown = ", ".join(
         f"'{link.ledger_column}', IF({link.key_column} IS NULL, '{link.prefix}' || {link.sent_column}, NULL)"
@@ -44,22 +47,23 @@ def record_orphans(load: Load) -> None:
         "last_delivery AS delivery_id",
         f"stack({len(EVENT_LINKS)}, {unknown}) AS (ref_column, raw_value)",
     )
-    resent = events.select("pk_value")
+    resent = events.select("pk_value") if outdated_uids is None else outdated_uids.toDF("pk_value")
     outdated = event_entries(load.tables, near=resent).join(resent, "pk_value", "left_semi").select(*_LEDGER_KEY)
     changes = without_nulls(entries, "raw_value").join(outdated, _LEDGER_KEY, "full")
     load.tables.write(ORPHAN_LEDGER, changes.withColumn(DELETED, F.isnull("raw_value")))
 
 
-def repair_orphans(tables: Transaction, audit_id: int, now: datetime, only_written: bool = False) -> None:
+def repair_orphans(tables: Transaction, audit_id: int, now: datetime, among: DataFrame | None = None) -> None:
     """Fill the null keys whose row now exists, and retire every entry that its event now satisfies.
 
     A key that is already set never changes. Only repaired events are rewritten and stamped, and the
-    event table is not read at all while no entry can be resolved. `only_written` looks no further
-    than the teams, players and matches of this transaction, which keeps a stream's repairs small.
+    event table is not read at all while no entry can be resolved. `among` can name the only
+    `link_targets` to consider, which keeps a stream's repairs small.
     """
     if tables.is_blank(ORPHAN_LEDGER):
         return
-    targets = materialize(_targets(tables, tables.written if only_written else tables.read), tables.scratch_folder())
+    known = link_targets(tables.read) if among is None else among
+    targets = materialize(_targets(tables, known), tables.scratch_folder())
     if targets.isEmpty():
         return
     events = tables.read(EVENT, near=targets.select("src_event_uid")).join(targets, "src_event_uid")
@@ -80,9 +84,9 @@ def repair_orphans(tables: Transaction, audit_id: int, now: datetime, only_writt
     in_parallel(tables.spark, [lambda: tables.write(EVENT, repaired), lambda: tables.write(ORPHAN_LEDGER, retired)])
 
 
-def _targets(tables: Snapshot, rows_of: Callable[[Table], DataFrame]) -> DataFrame:
-    """One row per event with a resolvable entry, holding the key that each of its entries names."""
-    known = union_all(
+def link_targets(rows_of: Callable[[Table], DataFrame]) -> DataFrame:
+    """Teams, players and matches as the ledger names them: the `link`, the `uid` and the key to set, `target`."""
+    return union_all(
         rows_of(link.dimension).selectExpr(
             f"'{link.ledger_column}' AS link",
             f"{link.dimension.key[0]} AS uid",
@@ -90,6 +94,10 @@ def _targets(tables: Snapshot, rows_of: Callable[[Table], DataFrame]) -> DataFra
         )
         for link in EVENT_LINKS
     )
+
+
+def _targets(tables: Snapshot, known: DataFrame) -> DataFrame:
+    """One row per event with a resolvable entry, holding the key that each of its entries names."""
     resolved = without_nulls(lookup(open_links(tables), known, link="ref_column", uid="raw_value"), "target")
     return resolved.groupBy(F.col("pk_value").alias("src_event_uid")).agg(
         *(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.model import dimensions
 from pitchlake.model.audit import settled_runs
+from pitchlake.model.dimensions import read_dimension
 from pitchlake.model.facts import EVENT_COLUMNS, QUALIFIER_COLUMNS
 from pitchlake.model.load import to_landing
 from pitchlake.model.orphans import event_entries
@@ -28,13 +29,13 @@ _HISTORY = ("first_delivery AS inserted_by", "updated_by", "n_updates", "last_de
 
 
 def countries(tables: Snapshot) -> DataFrame:
-    return tables.read(model.COUNTRY).selectExpr(
+    return read_dimension(tables, model.COUNTRY).selectExpr(
         "name AS country_name", "country_id AS country_key", "code AS country_code", *_HISTORY
     )
 
 
 def competitions(tables: Snapshot) -> DataFrame:
-    return tables.read(model.COMPETITION).selectExpr(
+    return read_dimension(tables, model.COMPETITION).selectExpr(
         "competition_id AS competition_key",
         *to_landing(dimensions.COMPETITION_KEY | dimensions.COMPETITION_COLUMNS),
         *_HISTORY,
@@ -42,7 +43,7 @@ def competitions(tables: Snapshot) -> DataFrame:
 
 
 def teams(tables: Snapshot) -> DataFrame:
-    rows = _spelled_out(tables, tables.read(model.TEAM), dimensions.TEAM_LINKS, model.COUNTRY)
+    rows = _spelled_out(tables, read_dimension(tables, model.TEAM), dimensions.TEAM_LINKS, model.COUNTRY)
     return rows.selectExpr(
         "src_team_uid AS t_id",
         "team_id AS team_key",
@@ -54,7 +55,7 @@ def teams(tables: Snapshot) -> DataFrame:
 
 
 def players(tables: Snapshot) -> DataFrame:
-    rows = _spelled_out(tables, tables.read(model.PLAYER), dimensions.PLAYER_LINKS, model.COUNTRY)
+    rows = _spelled_out(tables, read_dimension(tables, model.PLAYER), dimensions.PLAYER_LINKS, model.COUNTRY)
     return rows.selectExpr(
         "src_player_uid AS p_id",
         "player_id AS player_key",
@@ -65,7 +66,7 @@ def players(tables: Snapshot) -> DataFrame:
 
 
 def memberships(tables: Snapshot) -> DataFrame:
-    rows = _spelled_out(tables, tables.read(model.PLAYER_TEAM), {"p_id": "player_id"}, model.PLAYER)
+    rows = _spelled_out(tables, read_dimension(tables, model.PLAYER_TEAM), {"p_id": "player_id"}, model.PLAYER)
     return _spelled_out(tables, rows, {"t_id": "team_id"}, model.TEAM).selectExpr(
         "p_id", "t_id", "src_season_id AS season_id", *to_landing(dimensions.MEMBERSHIP_COLUMNS), *_HISTORY
     )
@@ -73,7 +74,7 @@ def memberships(tables: Snapshot) -> DataFrame:
 
 def matches(tables: Snapshot) -> DataFrame:
     """Matches with their competition, and with the uid and name of each linked team."""
-    rows, team = tables.read(model.MATCH), tables.read(model.TEAM)
+    rows, team = read_dimension(tables, model.MATCH), tables.read(model.TEAM)
     for role, link in dimensions.MATCH_LINKS.items():
         side = team.selectExpr("team_id", f"src_team_uid AS {role}", f"name AS {role}_name")
         rows = lookup(rows, side, team_id=link)
@@ -111,6 +112,11 @@ def qualifiers(tables: Snapshot) -> DataFrame:
     )
 
 
+def qualifier_lists(tables: Snapshot) -> DataFrame:
+    """The sorted `uids` of each event's qualifiers. They all come from one file, which bounds the list."""
+    return qualifiers(tables).groupBy("event_key").agg(F.sort_array(F.collect_list("q_uid")).alias("uids"))
+
+
 def link_states(tables: Snapshot) -> DataFrame:
     """How each event came by its team, player and match.
 
@@ -119,7 +125,8 @@ def link_states(tables: Snapshot) -> DataFrame:
     """
     rows = tables.read(model.EVENT)
     for link in model.EVENT_LINKS:
-        known = tables.read(link.dimension).selectExpr(f"{link.dimension.surrogate} AS key", "first_delivery")
+        known = read_dimension(tables, link.dimension)
+        known = known.selectExpr(f"{link.dimension.surrogate} AS key", "first_delivery")
         state = (
             F.when(F.isnull(link.key_column), F.when(F.isnull(link.sent_column), "none").otherwise("orphan"))
             .when(F.col("first_delivery") > F.col("last_delivery"), "repaired")
@@ -139,10 +146,10 @@ def natural_keys(tables: Snapshot) -> DataFrame:
     listings = (
         ("country", countries(tables), "country_name", "last_delivery"),
         ("competition", competitions(tables), "competition_code, season_id", "last_delivery"),
-        ("team", tables.read(model.TEAM), "src_team_uid", "last_delivery"),
-        ("player", tables.read(model.PLAYER), "src_player_uid", "last_delivery"),
+        ("team", read_dimension(tables, model.TEAM), "src_team_uid", "last_delivery"),
+        ("player", read_dimension(tables, model.PLAYER), "src_player_uid", "last_delivery"),
         ("player_team", memberships(tables), "p_id, t_id, season_id", "last_delivery"),
-        ("match", tables.read(model.MATCH), "src_match_uid", "last_delivery"),
+        ("match", read_dimension(tables, model.MATCH), "src_match_uid", "last_delivery"),
         ("event", events(tables), "e_uid", "delivery_id"),
         ("qualifier", qualifiers(tables), "q_uid", "delivery_id"),
         ("orphan", event_entries(tables), "pk_value, raw_value", "delivery_id"),
@@ -153,13 +160,43 @@ def natural_keys(tables: Snapshot) -> DataFrame:
     )
 
 
+def model_listing(tables: Snapshot) -> DataFrame:
+    """`natural_keys` with one `shown` value of each row and the natural keys that it links to.
+
+    It holds no generated key or stamp, so two models that were loaded in different ways can be compared.
+    """
+    linked_events = tables.read(model.EVENT)
+    for link in model.EVENT_LINKS:
+        linked_events = _spelled_out(tables, linked_events, {link.dimension.name: link.key_column}, link.dimension)
+    linked_qualifiers = _spelled_out(tables, tables.read(model.QUALIFIER), {"event": "event_id"}, model.EVENT)
+    orphans = event_entries(tables).withColumnRenamed("delivery_id", "last_delivery")
+    listings = (
+        ("country", countries(tables), "country_name", "country_code"),
+        ("competition", competitions(tables), "competition_code, season_id", "competition_name"),
+        ("team", teams(tables), "t_id", "team_name", "country"),
+        ("player", players(tables), "p_id", "last_name", "player_country", "first_nationality"),
+        ("player_team", memberships(tables), "p_id, t_id, season_id", "jersey_num"),
+        ("match", matches(tables), "g_id", "venue", *dimensions.MATCH_LINKS),
+        ("event", linked_events, "src_event_uid", "version", *(table.name for table in model.LINKED_DIMENSIONS)),
+        ("qualifier", linked_qualifiers, "src_qualifier_uid", "value", "event"),
+        ("orphan", orphans, "pk_value, raw_value", "NULL"),
+    )
+    return union_all(
+        rows.selectExpr(
+            *(f"'{name}' AS model_table", f"concat_ws('|', {key}) AS natural_key", "last_delivery"),
+            *(f"{shown} AS shown", *(f"`{link}` AS link_{number}" for number, link in enumerate(links, 1))),
+        )
+        for name, rows, key, shown, *links in listings
+    )
+
+
 def delivery_outcomes(tables: Snapshot) -> DataFrame:
     """The settled run of each delivery, with how many of its records were new and how many resent."""
     editions = tables.read(model.EVENT_EDITION)
     records = {
         "events": editions.groupBy("src_event_uid").agg(F.min("delivery_id").alias("first_delivery")),
-        "results": tables.read(model.MATCH),
-        "squads": tables.read(model.PLAYER),
+        "results": read_dimension(tables, model.MATCH),
+        "squads": read_dimension(tables, model.PLAYER),
     }
     debuts = (rows.selectExpr(f"'{feed}' AS feed", "first_delivery AS delivery_id") for feed, rows in records.items())
     introduced = union_all(debuts).groupBy("feed", "delivery_id").agg(F.count("*").alias("n_new"))

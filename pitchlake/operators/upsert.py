@@ -29,6 +29,7 @@ _BOOKKEEPING = {
                             first_offer.delivery_id, stored.first_delivery)""",
     "last_delivery": "greatest(last_offer.delivery_id, stored.last_delivery)",
     "last_row_no": "IF(last_offer.delivery_id <= stored.last_delivery, stored.last_row_no, last_offer.row_no)",
+    "is_changed": "stored IS NULL OR n_new_updates > 0",
 }
 
 
@@ -60,16 +61,18 @@ def upsert(
     details: Sequence[str],
     now: datetime,
     split: bool = False,
+    notes: Sequence[str] = (),
 ) -> DataFrame:
     """Apply many deliveries at once, with the outcome of applying them one by one.
 
     `offers` has one row per key, delivery and `has_details`, with its `row_no` and `audit_id`. An
     offer overwrites the `values` columns, nulls included; it overwrites the `details` columns only
     if it `has_details`. An offer that changes nothing is no update, and one that is older than what
-    is stored overwrites nothing. Set `split` if one key has too many offers for a task.
+    is stored overwrites nothing. The `notes` columns are overwritten like values, but are never a
+    change. Set `split` if one key has too many offers for a task.
 
-    Returns the new state of every offered key. Other stored columns, such as the surrogate key,
-    are kept, and are null for new keys.
+    Returns the new state of every offered key, and whether it `is_changed` or new. Other stored
+    columns, such as the surrogate key, are kept, and are null for new keys.
     """
     declared = (
         _ColumnSet("values", values, offered="true", set_by="last_delivery"),
@@ -80,15 +83,18 @@ def upsert(
         offers = offers.withColumn("has_details", F.lit(False))
 
     steps = attach(offers, stored.selectExpr(*key, "struct(*) AS stored"), key).selectExpr(
-        *key, *_ORDER, "row_no", "audit_id", "stored", *(f"{each.in_effect()} AS new_{each.name}" for each in sets)
+        *(*key, *_ORDER, *notes, "row_no", "audit_id", "stored"),
+        *(f"{each.in_effect()} AS new_{each.name}" for each in sets),
     )
-    summary = _summarize(_mark_updates(Timeline.of(steps, key, _ORDER, split), sets), key, sets)
+    summary = _summarize(_mark_updates(Timeline.of(steps, key, _ORDER, split), sets), key, sets, notes)
 
     state = {column: f"stored.`{column}`" for column in stored.columns} | {column: column for column in key}
     for each in sets:
         last = f"last_{each.name}"
         state |= {column: f"IF({last} IS NULL, stored.`{column}`, {last}.new.`{column}`)" for column in each.columns}
         state[each.set_by] = f"coalesce({last}.delivery_id, stored.{each.set_by})"
+    for note in notes:
+        state[note] = f"IF(last_offer.delivery_id <= stored.last_delivery, stored.{note}, last_offer.{note})"
     projections = [f"{value} AS `{column}`" for column, value in (state | _BOOKKEEPING).items()]
     return summary.withColumn("now", utc_literal(now)).selectExpr(*projections)
 
@@ -105,13 +111,13 @@ def _mark_updates(steps: Timeline, sets: Sequence[_ColumnSet]) -> DataFrame:
     return compared.rows.selectExpr("*", f"({existed}) AND ({differs}) AS is_update")
 
 
-def _summarize(steps: DataFrame, key: Sequence[str], sets: Sequence[_ColumnSet]) -> DataFrame:
+def _summarize(steps: DataFrame, key: Sequence[str], sets: Sequence[_ColumnSet], notes: Sequence[str]) -> DataFrame:
     """Per key: its first and last offer, its updates, and the last values in effect of each set."""
     order = ", ".join(_ORDER)
     aggregates = [
         "any_value(stored) AS stored",
         f"min(struct({order}, audit_id)) AS first_offer",
-        f"max(struct({order}, row_no)) AS last_offer",
+        f"max(struct({', '.join([order, 'row_no', *notes])})) AS last_offer",
         f"max(struct({order}, audit_id)) FILTER (WHERE is_update) AS last_update",
         "count_if(is_update) AS n_new_updates",
     ]

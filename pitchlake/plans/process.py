@@ -8,22 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.feeds.faults import landed_verdicts
-from pitchlake.model.audit import DeliveryRuns, Run, accepted_rows, close_runs, named_run, settled_runs
+from pitchlake.model.audit import DeliveryRuns, Run, close_runs, named_run, settled_runs
 from pitchlake.model.load import Load, Merge
 from pitchlake.model.merge import merge_all
 from pitchlake.operators.joins import keep_listed, lookup
 from pitchlake.operators.rows import union_all, without_nulls
 from pitchlake.operators.tranches import in_tranches
 from pitchlake.plans.landing import landed_rows, purge
-from pitchlake.schemas.landing import Landed
-from pitchlake.schemas.model import QUARANTINED_ROWS
-from pitchlake.session import in_parallel, materialize
-from pitchlake.sources.warehouse import Transaction, Warehouse
+from pitchlake.schemas.landing import Landed, LandingTable
+from pitchlake.schemas.model import AUDIT, QUARANTINED_ROWS, UPLOAD
+from pitchlake.session import in_parallel, materialize, scratch_root
+from pitchlake.sources.drop_folder import number_uploads
+from pitchlake.sources.filesystem import OwnFolder
+from pitchlake.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # The name under which a bulk merge appears in the audit table.
 BULK_RUN_NAME = "bulk merge of landed rows"
 
 
+class DeliveryClash(RuntimeError):
+    """Two different files claim one delivery number."""
+
+
 def process_deliveries(
     warehouse: Warehouse,
     landed: Landed,
@@ -39,25 +45,31 @@ def process_deliveries(
     deliveries = _deliveries(landed)
     if only is not None:
         deliveries = deliveries.join(only, "delivery_id", "left_semi")
-    runs = DeliveryRuns.open(warehouse, deliveries)
-    if not runs.count:
-        return 0
-    with runs.transaction() as tables:
-        due = {table: keep_listed(rows, runs.rows, "delivery_id", runs.count) for table, rows in landed.items()}
-        checked = materialize(runs.with_verdicts(landed_verdicts(due, check_faults)), tables.scratch_folder())
-        load = Load(tables, accepted_rows(landed, checked), runs.count, runs.now)
-        in_parallel(tables.spark, [lambda: merge(load), lambda: _quarantine_rows(tables, landed, checked)])
-        close_runs(tables, checked)
-    return runs.count
+    return _process(warehouse, landed, deliveries, check_faults, merge)
 
 
 def process_landing(landing: Warehouse, warehouse: Warehouse) -> int:
-    """Process everything in a landing area, then purge it of the deliveries that are settled."""
-    landed = landed_rows(landing.snapshot())
-    if not landed:
+    """Process everything in a landing area, then purge it of its own deliveries that are settled.
+
+    Every location numbers its uploads itself, so those of the area first get their numbers in the model. A
+    delivery that came with a number keeps it. If the model knows that number as another file's, nothing is
+    processed or purged, and `DeliveryClash` is raised.
+    """
+    area = landing.snapshot()
+    if not (landed := landed_rows(area)):
         return 0
-    processed = process_deliveries(warehouse, landed)
-    purge(landing, settled_runs(warehouse.snapshot()))
+    with OwnFolder(area.spark, scratch_root(area.spark)) as scratch:
+        deliveries = materialize(_numbered_for(warehouse, area, _deliveries(landed)), scratch.path)
+        _check_numbers(warehouse.snapshot(), deliveries)
+        if not area.is_blank(UPLOAD):
+            numbers = deliveries.select("landed_as", "delivery_id").distinct()
+            landed = {
+                table: lookup(rows.withColumnRenamed("delivery_id", "own"), numbers, landed_as="own").drop("own")
+                for table, rows in landed.items()
+            }
+        processed = _process(warehouse, landed, deliveries, check_faults=True, merge=merge_all)
+        settled = deliveries.join(settled_runs(warehouse.snapshot()), ["feed", "delivery_id"], "left_semi")
+        purge(landing, settled.selectExpr("landed_as AS delivery_id"))
     return processed
 
 
@@ -80,6 +92,49 @@ def merge_trusted(tables: Transaction, run: Run, landed: Landed, merge: Merge) -
         merge(Load(tables, stamped, n_deliveries, run.now))
 
 
+def _process(warehouse: Warehouse, landed: Landed, deliveries: DataFrame, check_faults: bool, merge: Merge) -> int:
+    runs = DeliveryRuns.open(warehouse, deliveries)
+    if not runs.count:
+        return 0
+    with runs.transaction() as tables:
+
+        def narrowed(table: LandingTable) -> DataFrame:
+            """The due rows with their run. Checks and merge steps read this copy, not the wide landing table."""
+            own = runs.rows.where(F.col("feed") == table.feed).select("delivery_id", "audit_id")
+            due = keep_listed(landed[table].drop("landed_at", *table.landed_only), own, "delivery_id", runs.count)
+            return materialize(lookup(due, own, delivery_id="delivery_id"), tables.scratch_folder())
+
+        due = dict(zip(landed, in_parallel(tables.spark, [partial(narrowed, table) for table in landed]), strict=True))
+        checked = materialize(runs.with_verdicts(landed_verdicts(due, check_faults)), tables.scratch_folder())
+        refused = without_nulls(checked, "fault")
+        accepted = {
+            table: rows.join(refused.where(F.col("feed") == table.feed), "delivery_id", "left_anti")
+            for table, rows in due.items()
+        }
+        load = Load(tables, accepted, runs.count, runs.now)
+        in_parallel(tables.spark, [lambda: merge(load), lambda: _quarantine_rows(tables, landed, checked)])
+        close_runs(tables, checked)
+    return runs.count
+
+
+def _numbered_for(warehouse: Warehouse, area: Snapshot, deliveries: DataFrame) -> DataFrame:
+    """The area's deliveries with their `delivery_id` in the model, and the one that they were `landed_as`."""
+    deliveries = deliveries.withColumnRenamed("delivery_id", "landed_as")
+    if area.is_blank(UPLOAD):
+        return deliveries.withColumn("delivery_id", F.col("landed_as"))
+    uploads = area.read(UPLOAD).withColumnRenamed("delivery_id", "landed_as").join(deliveries, "landed_as", "left_semi")
+    numbers = number_uploads(warehouse, uploads).select("landed_as", "delivery_id")
+    numbered = deliveries.join(numbers, "landed_as", "left")
+    return numbered.withColumn("delivery_id", F.coalesce("delivery_id", "landed_as"))
+
+
+def _check_numbers(model: Snapshot, deliveries: DataFrame) -> None:
+    claims = union_all([deliveries, model.read(AUDIT, near=deliveries.select("delivery_id"))])
+    is_clash = F.expr("min(landed_as) != max(landed_as) OR count(landed_as) > 0 AND min(file_name) != max(file_name)")
+    if clash := claims.groupBy("feed", "delivery_id").agg(is_clash.alias("is_clash")).where("is_clash").first():
+        raise DeliveryClash(f"different {clash.feed} files have the delivery number {clash.delivery_id}")
+
+
 def _deliveries(landed: Landed) -> DataFrame:
     named = union_all(
         rows.select(F.lit(table.feed).alias("feed"), "delivery_id", "file_name") for table, rows in landed.items()

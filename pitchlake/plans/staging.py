@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.feeds import Feed, faults
@@ -19,10 +19,14 @@ from pitchlake.session import in_parallel, materialize
 from pitchlake.sources.warehouse import Transaction
 
 
+def feed_claiming(feeds: Sequence[Feed]) -> Column:
+    """The name of the first of `feeds` that claims `file_name`, else null."""
+    return F.coalesce(*(F.when(feed.claims(F.col("file_name")), feed.name) for feed in feeds))
+
+
 def routed(files: DataFrame, feeds: Sequence[Feed], keep_others: bool = False) -> DataFrame:
     """The `delivery_id` and `file_name` of each file, with the first `feed` that claims its name."""
-    feed = F.coalesce(*(F.when(feed.claims(F.col("file_name")), feed.name) for feed in feeds))
-    listing = files.select("delivery_id", "file_name", feed.alias("feed"))
+    listing = files.select("delivery_id", "file_name", feed_claiming(feeds).alias("feed"))
     return listing if keep_others else without_nulls(listing, "feed")
 
 

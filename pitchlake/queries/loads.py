@@ -7,25 +7,35 @@ from pyspark.sql import functions as F
 
 from pitchlake.analytics.operations import delivery_states
 from pitchlake.feeds import EVENTS, RESULTS, SQUADS
-from pitchlake.model import views
-from pitchlake.model.audit import FAIL, SUCCESS
+from pitchlake.model import clashes, views
+from pitchlake.model.audit import FAIL, SUCCESS, settled_runs
 from pitchlake.model.dimensions import MEMBERSHIP_COLUMNS
 from pitchlake.model.merge import merge_into
 from pitchlake.model.orphans import event_entries
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import union_all
-from pitchlake.plans import export, ingest, landing, migrate, process, reconcile, resume
+from pitchlake.plans import export, ingest, landing, migrate, process, reconcile, resume, sync, withdraw
 from pitchlake.queries.workspace import landing_copy, new_warehouse, warehouse_with
-from pitchlake.schemas.inputs import FEED_FILES, RUN_LOG
-from pitchlake.schemas.landing import LANDED_EVENTS, MATCH_FIELDS, PERSON_FIELDS, TEAM_FIELDS
-from pitchlake.schemas.model import AUDIT, CODE, EVENT, LINKED_DIMENSIONS, MODEL_TABLES, ORPHAN_LEDGER, QUALIFIER
+from pitchlake.schemas.inputs import FEED_FILES, FEED_UPLOADS, RUN_LOG
+from pitchlake.schemas.landing import EVENT_FIELDS, LANDED_EVENTS, MATCH_FIELDS, PERSON_FIELDS, TEAM_FIELDS
+from pitchlake.schemas.model import (
+    AUDIT,
+    CODE,
+    EVENT,
+    LINKED_DIMENSIONS,
+    MATCH_CLASH,
+    MODEL_TABLES,
+    ORPHAN_LEDGER,
+    QUALIFIER,
+)
 from pitchlake.schemas.table import names
 from pitchlake.session import materialize
 from pitchlake.sources.database import Database
 from pitchlake.sources.dataset import read_landed, read_table
+from pitchlake.sources.drop_folder import decoded
 
-# The session setting that names the database for `export_landing_to_database`.
-EXPORT_URL_SETTING = "spark.pitchlake.export.url"
+# `sync_model_to_database` starts from what had landed before this day.
+FIRST_SYNC_DAY = "2023-01-01"
 
 
 def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +105,55 @@ def backfill_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.natural_keys(warehouse.snapshot())
 
 
+def ingest_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the model from raw uploads, one commit per `load_no` and so not in the order of delivery.
+
+    Returns the model's listing, which is the same for any order of loading.
+    """
+    warehouse, uploads = warehouse_with(spark, data_dir, CODE), read_table(spark, data_dir, FEED_UPLOADS)
+    for (load_no,) in uploads.select("load_no").distinct().orderBy("load_no").collect():
+        ingest.ingest_files(warehouse, decoded(uploads.where(F.col("load_no") == load_no)))
+    reconcile.reconcile(warehouse)
+    return views.model_listing(warehouse.snapshot())
+
+
+def refuse_clashing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploaded results, refusing each file with a match id that equals another but for its first character.
+
+    Returns the outcome of every file that has no other fault, with its matches and how many of them clash.
+    """
+    warehouse, files = new_warehouse(spark), decoded(read_table(spark, data_dir, FEED_UPLOADS))
+    ingest.ingest_files(warehouse, files, [RESULTS], refuse=clashes.refuse_clashing_matches)
+    tables = warehouse.snapshot()
+    runs = settled_runs(tables).where(F.isnull("fault") | (F.col("fault") == clashes.CLASH))
+    return runs.join(tables.read(MATCH_CLASH), "delivery_id", "left").selectExpr(
+        "delivery_id",
+        "status AS run_status",
+        "coalesce(n_matches, n_keys) AS n_matches",
+        "coalesce(n_clashing, 0) AS n_clashing",
+    )
+
+
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed events, then take the deliveries that the run log marks as failed back out.
+
+    Returns every event of before, with its `fate` ('kept', 'restored' or 'removed') and what it holds afterwards.
+    """
+    landed, warehouse = read_landed(spark, data_dir, LANDED_EVENTS), new_warehouse(spark)
+    process.bulk_merge(warehouse, landed, merge_into(QUALIFIER))
+    before = views.events(warehouse.snapshot()).selectExpr("e_uid", "delivery_id AS old_delivery")
+    failed = delivery_states(read_table(spark, data_dir, RUN_LOG)).where(F.col("delivery_state") == FAIL)
+    withdraw.withdraw(warehouse, failed, landed[LANDED_EVENTS])
+
+    tables = warehouse.snapshot()
+    after = views.events(tables).join(views.qualifier_lists(tables), "event_key", "left")
+    fate = "IF(delivery_id IS NULL, 'removed', IF(delivery_id = old_delivery, 'kept', 'restored'))"
+    return before.join(after, "e_uid", "left").selectExpr(
+        *("e_uid", f"{fate} AS fate", "old_delivery", "delivery_id", *names(EVENT_FIELDS)),
+        "concat_ws(',', uids) AS q_uids",
+    )
+
+
 def process_landed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the landed deliveries into a new model, refusing faulty ones whole.
 
@@ -167,5 +226,18 @@ def export_landing_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is the JDBC address in `spark.pitchlake.export.url`. Without one, a local session
     uses an embedded database that only its own process sees.
     """
-    url = spark.conf.get(EXPORT_URL_SETTING, None)
-    return export.export_landed(read_landed(spark, data_dir), Database(url) if url else Database.embedded(spark))
+    return export.export_landed(read_landed(spark, data_dir), Database.configured(spark))
+
+
+def sync_model_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a database with the model as it stood on FIRST_SYNC_DAY, bring it up to date, and confirm that.
+
+    Returns what each of the three syncs changed in each table; the last has nothing left to do. The database
+    is chosen as for `export_landing_to_database`.
+    """
+    landed, database = read_landed(spark, data_dir), Database.configured(spark)
+    early = {table: rows.where(f"landed_at < TIMESTAMP_NTZ '{FIRST_SYNC_DAY}'") for table, rows in landed.items()}
+    return union_all(
+        sync.sync_model(rows, database).selectExpr(f"{number} AS sync_no", "*")
+        for number, rows in enumerate([early, landed, landed], 1)
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.analytics import consistency, constraints, operations, resends, sketches
 from pitchlake.functions.times import instant_to_utc, seconds_between
+from pitchlake.model.codes import from_code_list
 from pitchlake.queries.workspace import warehouse_with
 from pitchlake.schemas.inputs import FEED_CODES, RUN_LOG, STORED_EVENTS, STORED_KEYS, STORED_QUALIFIERS
 from pitchlake.schemas.landing import LANDED_EVENTS, LANDED_MATCHES, LANDED_PLAYERS, LANDED_TEAMS
@@ -19,6 +20,12 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.clashing_keys(read_landed(spark, data_dir), read_table(spark, data_dir, FEED_CODES))
 
 
+def find_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event and qualifier types that the code table lacks, which a load stores silently as null codes."""
+    events, codes = read_tables(spark, data_dir, LANDED_EVENTS, FEED_CODES)
+    return constraints.unknown_codes(events, from_code_list(codes))
+
+
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys of the stored events and qualifiers that point at no row."""
     events, qualifiers = read_tables(spark, data_dir, STORED_EVENTS, STORED_QUALIFIERS)

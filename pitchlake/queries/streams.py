@@ -58,12 +58,10 @@ def stream_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     tables = warehouse.snapshot()
     deliveries = tables.read(EVENT_EDITION).groupBy(F.col("src_event_uid").alias("e_uid")).count()
-    # An event's qualifiers all come from one file, so their list is no larger than that file.
-    qualifiers = views.qualifiers(tables).groupBy("event_key").agg(F.sort_array(F.collect_list("q_uid")).alias("uids"))
     return (
         views.events(tables)
         .join(deliveries, "e_uid")
-        .join(qualifiers, "event_key", "left")
+        .join(views.qualifier_lists(tables), "event_key", "left")
         .selectExpr(
             *("e_uid", "delivery_id", *names(EVENT_FIELDS), "count AS n_deliveries"),
             "bigint(coalesce(array_size(uids), 0)) AS n_qualifiers",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pitchlake.schemas.table import INTEGER, LONG, NUMBER, TEXT, TIME, Field, Table, fields_of
+from pitchlake.schemas.table import BYTES, INTEGER, LONG, NUMBER, TEXT, TIME, Field, Table, fields_of
 
 # One row per delivery, that is, per upload of a file. Ascending `delivery_id` is the order of arrival.
 FEED_FILES = Table(
@@ -10,6 +10,18 @@ FEED_FILES = Table(
     (Field("delivery_id", LONG), Field("file_name"), Field("arrived_at", TIME), Field("xml_text")),
 )
 
+# Deliveries as the bytes that were sent, each with the number of the load that picks it up.
+FEED_UPLOADS = Table(
+    "feed_uploads",
+    (
+        Field("delivery_id", LONG),
+        Field("file_name"),
+        Field("arrived_at", TIME),
+        Field("load_no", INTEGER),
+        Field("content", BYTES),
+    ),
+)
+
 # Queue messages that announce uploads. They may come twice, late or never.
 FILE_NOTICES = Table(
     "file_notices",

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pitchlake.schemas.inputs import FEED_FILES
 from pitchlake.schemas.landing import LANDING_TABLES
 from pitchlake.schemas.table import (
+    BYTES,
     DATE,
     FLAG,
     INSTANT,
@@ -116,6 +117,9 @@ PLAYER_TEAM = Table(
     key=("player_id", "team_id", "src_season_id"),
 )
 
+# A match's teams as sent, by which it is linked if an earlier delivery of a team is loaded after it.
+SENT_TEAMS = fields_of(TEXT, "src_home_uid", "src_away_uid", "src_winner_uid")
+
 MATCH = Table(
     "match",
     (
@@ -131,11 +135,22 @@ MATCH = Table(
         *_links("competition", "competition_id"),
         *STAMPS,
         *LINEAGE,
+        *SENT_TEAMS,
     ),
     key=("src_match_uid",),
     surrogate="match_id",
 )
 
+
+def _sightings(table: Table) -> Table:
+    tracked = (*LINEAGE, DETAILS_DELIVERY, *SENT_TEAMS)
+    fields = tuple(field for field in table.fields if field.name in table.key or field in tracked)
+    return Table(f"{table.name}_sighting", fields, key=table.key)
+
+
+# A resend that changes nothing leaves the dimension row alone, and only moves its lineage on in a narrow table.
+SIGHTINGS = {table: _sightings(table) for table in (COUNTRY, COMPETITION, TEAM, PLAYER, PLAYER_TEAM, MATCH)}
+
 # Events also keep their ids as sent, so that nothing is lost when a lookup finds no row.
 EVENT = Table(
     "event",
@@ -234,10 +249,21 @@ UPLOAD = Table(
 VERDICT_FIELDS = fields_of(TEXT, "feed", "fault", "message")
 
 # Files that a landing area has already landed or refused.
-RECEIPT = Table("receipt", (*fields_of(LONG, "delivery_id", "n_rows"), Field("file_name"), *VERDICT_FIELDS))
+RECEIPT = Table(
+    "receipt", (*_links("upload", "delivery_id"), Field("n_rows", LONG), Field("file_name"), *VERDICT_FIELDS)
+)
+
+# Uploads as exact text.
+ARCHIVED_FILES = Table("archived_files", (*FEED_FILES.fields, Field("encoding_name")), searched_by=("delivery_id",))
+
+# Result files that were refused for clashing match ids.
+MATCH_CLASH = Table("match_clash", (*fields_of(LONG, "delivery_id", "n_matches", "n_clashing"), Field("example")))
+
+# Deliveries that were taken back out of the model, and the run that did it.
+WITHDRAWAL = Table("withdrawal", (Field("delivery_id", LONG), *_links("audit", "audit_id")))
 
-# Refused input, kept as it came.
-QUARANTINED_FILES = Table("quarantined_files", (*FEED_FILES.fields, *VERDICT_FIELDS))
+# Refused input, kept as it came. A file that came as bytes has them as its `content`.
+QUARANTINED_FILES = Table("quarantined_files", (*FEED_FILES.fields, *VERDICT_FIELDS, Field("content", BYTES)))
 QUARANTINED_ROWS = {
     table: Table(f"quarantined_{table.name}", (*table.fields, *VERDICT_FIELDS)) for table in LANDING_TABLES
 }
@@ -263,8 +289,12 @@ EVENT_DETAILS = Table(
 BOOKKEEPING_TABLES = (
     ORPHAN_LEDGER,
     EVENT_EDITION,
+    *SIGHTINGS.values(),
     UPLOAD,
     RECEIPT,
+    ARCHIVED_FILES,
+    MATCH_CLASH,
+    WITHDRAWAL,
     QUARANTINED_FILES,
     *QUARANTINED_ROWS.values(),
 )

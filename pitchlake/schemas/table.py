@@ -15,6 +15,7 @@ FLAG = "boolean"
 DATE = "date"
 TIME = "timestamp_ntz"
 INSTANT = "timestamp_ltz"
+BYTES = "binary"
 
 
 @dataclass(frozen=True)

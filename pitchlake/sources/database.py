@@ -1,12 +1,15 @@
-"""Landing tables in a relational database, reached through JDBC."""
+"""Tables in a relational database, reached through JDBC."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field, replace
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.schemas.table import Table
@@ -15,6 +18,13 @@ from pitchlake.session import is_local, scratch_folder
 # Rows per insert statement batch.
 BATCH_ROWS = 2500
 
+# The column, of at most 64 characters, by which rows of a keyed table are replaced.
+ROW_KEY = "row_key"
+
+# The JDBC address, and the prefix of the session settings that hold further JDBC options.
+URL_SETTING = "spark.pitchlake.export.url"
+OPTION_SETTINGS = "spark.pitchlake.export.option."
+
 
 @dataclass(frozen=True)
 class Database:
@@ -27,6 +37,14 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def configured(cls, spark: SparkSession, url: str | None = None) -> Database:
+        """The database at `url` or else at URL_SETTING, with the session's JDBC options. Embedded if there is none."""
+        url = url or spark.conf.get(URL_SETTING, None)
+        settings = {name: value for name, value in spark.conf.getAll.items() if name.startswith(OPTION_SETTINGS)}
+        options = {name.removeprefix(OPTION_SETTINGS): value for name, value in settings.items()}
+        return cls(url, options) if url else cls.embedded(spark)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database inside this application's JVM, for trials. No other process can see it."""
@@ -40,12 +58,14 @@ class Database:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows, creating the typed table if it is absent. Each task commits all or nothing."""
-        writer = table.conform(rows).write.format("jdbc").options(**self._options(table))
+        writer = table.conform(rows).write.format("jdbc").options(**self._options(rows.sparkSession, table))
+        if ROW_KEY in table.columns:
+            writer = writer.option("createTableColumnTypes", f"{ROW_KEY} VARCHAR(64)")
         writer.options(batchsize=BATCH_ROWS, numPartitions=self.connections).mode("append").save()
 
     def read(self, spark: SparkSession, table: Table, column: str, low: int, high: int) -> DataFrame:
         """The rows whose integer `column` lies from `low` to `high`, fetched in parallel slices."""
-        reader = spark.read.format("jdbc").options(**self._options(table))
+        reader = spark.read.format("jdbc").options(**self._options(spark, table))
         return (
             reader.options(fetchsize=BATCH_ROWS, preferTimestampNTZ="true", numPartitions=self.connections)
             .options(partitionColumn=column, lowerBound=low, upperBound=high)
@@ -53,5 +73,60 @@ class Database:
             .where(f"{column} BETWEEN {low} AND {high}")
         )
 
-    def _options(self, table: Table) -> dict[str, str]:
-        return {**self.options, "url": self.url, "dbtable": table.name}
+    def create_keyed(self, spark: SparkSession, table: Table) -> None:
+        """Create the typed table with an index on ROW_KEY, unless it exists."""
+        with self._connection(spark, table) as connection:
+            name, key, index = (self._quoted(spark, each) for each in (table.name, ROW_KEY, f"{table.name}_key"))
+            if not _jdbc(spark).JdbcUtils.tableExists(connection, self._java_options(spark, table)):
+                self.append(table, table.empty(spark))
+                connection.createStatement().executeUpdate(f"CREATE INDEX {index} ON {name} ({key})")
+
+    def replace_rows(self, table: Table, changes: DataFrame, present: str) -> None:
+        """Replace the rows with the ROW_KEYs of `changes` by those changes whose column `present` is not null.
+
+        Tasks send the changes to a staging table of this call's own, and one transaction applies them. So
+        readers never see half of them, and a task that sent its rows twice cannot spoil the table.
+        """
+        spark, staging = changes.sparkSession, replace(table, name=f"changes_{uuid.uuid4().hex[:16]}")
+        target, source, key, mark = (self._quoted(spark, each) for each in (table.name, staging.name, ROW_KEY, present))
+        columns = ", ".join(self._quoted(spark, column) for column in table.columns)
+        self.create_keyed(spark, staging)
+        with self._connection(spark, table) as connection:
+            connection.setAutoCommit(False)
+            statement = connection.createStatement()
+            try:
+                self.append(staging, changes)
+                arrived = statement.executeQuery(f"SELECT count(*) FROM {source}")
+                if arrived.next() and arrived.getLong(1) != changes.count():
+                    raise RuntimeError(f"a repeated task sent rows twice; {table.name} is unchanged, so run it again")
+                statement.executeUpdate(f"DELETE FROM {target} WHERE {key} IN (SELECT {key} FROM {source})")
+                new = f"SELECT {columns} FROM {source} WHERE {mark} IS NOT NULL"
+                statement.executeUpdate(f"INSERT INTO {target} ({columns}) {new}")
+                connection.commit()
+            finally:
+                connection.rollback()
+                statement.executeUpdate(f"DROP TABLE {source}")
+                connection.commit()
+
+    @contextmanager
+    def _connection(self, spark: SparkSession, table: Table) -> Iterator[JavaObject]:
+        """A connection as Spark's own tasks open it, for the statements that its writer lacks."""
+        connect = self._dialect(spark).createConnectionFactory(self._java_options(spark, table))
+        with closing(connect.apply(-1)) as connection:
+            yield connection
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _quoted(self, spark: SparkSession, name: str) -> str:
+        return self._dialect(spark).quoteIdentifier(name)
+
+    def _options(self, spark: SparkSession, table: Table) -> dict[str, str]:
+        return {**self.options, "url": self.url, "dbtable": self._quoted(spark, table.name)}
+
+    def _java_options(self, spark: SparkSession, table: Table) -> JavaObject:
+        return _jdbc(spark).JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap(self._options(spark, table)))
+
+
+def _jdbc(spark: SparkSession) -> JavaObject:
+    return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc

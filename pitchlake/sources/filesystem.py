@@ -26,9 +26,6 @@ class Path:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def modified_millis(self) -> int:
-        return self._system.getFileStatus(self._path).getModificationTime()
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

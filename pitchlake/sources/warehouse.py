@@ -79,10 +79,11 @@ class Snapshot:
         limit = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(LARGE_TABLE_BYTES)))
         return sum(part["bytes"] for part in self.parts(table)) > limit
 
-    def highest_key(self, table: Table) -> int:
-        """The highest surrogate key that the table ever held or that any row ever pointed at."""
-        states = list(self._manifest["tables"].values())
-        return max((state["highest"].get(table.name, 0) for state in states), default=0)
+    def highest_key(self, table: Table, among: Iterable[Table] | None = None) -> int:
+        """The highest surrogate key of `table` that any table, or one of those `among`, ever held or pointed at."""
+        states = dict(self._manifest["tables"])
+        holders = states.keys() if among is None else states.keys() & {holder.name for holder in among}
+        return max((states[name]["highest"].get(table.name, 0) for name in holders), default=0)
 
     def last_batch(self, stream_id: str) -> int:
         """The last micro-batch of a stream that is part of this snapshot, or -1."""

@@ -23,7 +23,7 @@ DEPTH_ATTRIBUTE = "_depth"
 _SPACE = r"[ \t\r\n]"
 _COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
 _NAME = r"[A-Za-z][A-Za-z0-9_.-]*+"
-_DECLARATION = r'<\?xml version="1\.0"(?: encoding="(?i:utf-8)")?(?: standalone="(?:yes|no)")? ?\?>'
+_DECLARATION = rf'<\?xml version="1\.0"(?: encoding="{_NAME}")?(?: standalone="(?:yes|no)")? ?\?>'
 _SIMPLE_TEXT = rf"(?!{_SPACE}++<)(?:[^<&]++|&[a-z]++;|<!\[CDATA\[(?!{_SPACE}*+\])[^\]]*+\]\]>)*+"
 _UNSAFE_IN_ATTRIBUTE = re.compile(r'[&<"\t\r\n]')
 
@@ -81,8 +81,10 @@ def _attributes_pattern(known: tuple[str, ...]) -> str:
 
 
 def _parse(text: str | None, root_tag: str) -> ElementTree.Element | None:
+    """Comments and instructions stay in the tree: they end an element's text and count as its children."""
+    builder = ElementTree.TreeBuilder(insert_comments=True, insert_pis=True)
     try:
-        root = ElementTree.fromstring(text or "")
+        root = ElementTree.fromstring(text or "", ElementTree.XMLParser(target=builder))
     except (ElementTree.ParseError, ValueError):
         return None
     return root if root.tag == root_tag else None
@@ -143,6 +145,7 @@ def count_paths(text: str | None, root_tag: str) -> list[tuple[str, int]]:
         by_tag: dict[str, list[ElementTree.Element]] = {}
         for node in nodes:
             for child in node:
-                by_tag.setdefault(child.tag, []).append(child)
+                if isinstance(child.tag, str):
+                    by_tag.setdefault(child.tag, []).append(child)
         pending.extend((f"{path}/{tag}", children) for tag, children in by_tag.items())
     return list(counts.items())

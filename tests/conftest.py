@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from pitchlake.session import build_session
 from pitchlake.sources.warehouse import Warehouse
-from tests.support.query_runs import QueryRun, run_query
+from tests.support.query_runs import QueryRun, recording_write_plans, run_query
 from tests.support.tangled import write_tangled_data
 
 
@@ -49,18 +49,20 @@ def data_dirs(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathF
 
 
 @pytest.fixture(scope="session", autouse=True)
-def query_runs(request: pytest.FixtureRequest, spark, data_dirs) -> Iterator[dict[tuple[str, str], Future[QueryRun]]]:
+def query_runs(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, str], Future[QueryRun]]]:
     """Each query that the selected tests name, run once per data folder.
 
     Small Spark jobs leave most cores idle, so the queries run in the background from the start.
     """
     selected = [item.callspec.params for item in request.session.items if {"name", "data"} <= set(item.fixturenames)]
+    data_dirs = request.getfixturevalue("data_dirs") if selected else {}
     pool = ThreadPoolExecutor(4)
-    yield {
-        (name, data): pool.submit(run_query, spark, name, data_dirs[data], as_if_large=data == "tangled")
-        for name, data in dict.fromkeys((each["name"], each["data"]) for each in selected)
-    }
-    pool.shutdown(cancel_futures=True)
+    with recording_write_plans():
+        yield {
+            (name, data): pool.submit(run_query, spark, name, data_dirs[data], as_if_large=data == "tangled")
+            for name, data in dict.fromkeys((each["name"], each["data"]) for each in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

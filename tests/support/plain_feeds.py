@@ -251,6 +251,26 @@ class Delivery:
     timestamp: datetime | None = None
 
 
+def parse_xml(text: str) -> Element:
+    builder = ElementTree.TreeBuilder(insert_comments=True, insert_pis=True)
+    return ElementTree.fromstring(text, ElementTree.XMLParser(target=builder))
+
+
+def with_text(upload: dict) -> dict:
+    """A raw upload with its `encoding_name` and `xml_text`."""
+    content, name = upload["content"] or b"", "UTF-8"
+    if content.startswith(b"<?xml ") and b"encoding" in (declaration := content.partition(b"?>")[0]):
+        name = re.split(rb"[\"']", declaration.partition(b"encoding")[2])[1].decode().upper()
+    for marked in ("UTF-8", "UTF-16LE", "UTF-16BE"):
+        if content.startswith("\N{BOM}".encode(marked)):
+            name = marked
+    try:
+        text = upload["content"].decode(name).removeprefix("\N{BOM}")
+    except (AttributeError, LookupError, UnicodeError):
+        text = None
+    return upload | {"encoding_name": name, "xml_text": text}
+
+
 def read_file(file: dict) -> Delivery:
     routed = re.fullmatch(r"(events|results|squads)-.*\.xml", file["file_name"], re.DOTALL)
     delivery = Delivery(file["delivery_id"], file["file_name"], routed and routed[1], file.get("arrived_at"))
@@ -260,7 +280,7 @@ def read_file(file: dict) -> Delivery:
 
 def _fill(delivery: Delivery, text: str | None) -> str | None:
     try:
-        root = ElementTree.fromstring(text or "")
+        root = parse_xml(text or "")
     except ElementTree.ParseError:
         return "malformed"
     if root.tag != "Feed":

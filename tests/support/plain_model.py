@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import zip_longest
 
 from tests.support.plain_feeds import MATCH, MEMBERSHIP, PERSON, TEAM, Delivery
 
 LINKS = {"team": ("t", "team_id"), "player": ("p", "player_id"), "match": ("g", "g_uid")}
 
+# What the listing shows of each dimension row: one value, then its links.
+SHOWN = {
+    "country": ["country_iso"],
+    "competition": ["competition_name"],
+    "team": ["team_name", "country"],
+    "player": ["last_name", "player_country", "first_nationality"],
+    "player_team": ["jersey_num"],
+    "match": ["venue", "home", "away", "match_winner"],
+}
+
 
 def pick(row: dict, names: Iterable[str]) -> dict:
     return {name: row.get(name) for name in names}
@@ -64,6 +75,8 @@ class PlainModel:
     def _load_squads(self, players: list[dict]) -> None:
         for column in ("country", "player_country", "first_nationality"):
             self._upsert("country", [row | {"name": row[column]} for row in players], ["name"], [])
+        coded = sorted((row for row in players if row["country_iso"] is not None), key=lambda row: row["country_iso"])
+        self._upsert("country", [row | {"name": row["country"]} for row in coded], ["name"], ["country_iso"])
         self._upsert("team", players, ["t_id"], TEAM)
         self._upsert("player", players, ["p_id"], PERSON)
         flagged = [row | {"on_loan": row["loan_ind"] == 1} for row in players]
@@ -79,18 +92,18 @@ class PlainModel:
             if row["q_uid"] is not None:
                 self.attach(row)
 
-    def natural_keys(self) -> list[dict]:
+    def listing(self) -> list[dict]:
         listed = [
-            (table, "|".join(map(str, key)), row["last_delivery"])
+            (table, "|".join(map(str, key)), row["last_delivery"], *map(row.get, SHOWN[table]))
             for table, rows in self.dimensions.items()
             for key, row in rows.items()
         ]
-        listed += [("event", uid, row["delivery_id"]) for uid, row in self.events.items()]
-        listed += [("qualifier", uid, row["delivery_id"]) for uid, row in self.qualifiers.items()]
-        listed += [
-            ("orphan", f"{e_uid}|{uid}", event["delivery_id"])
-            for e_uid, event in self.events.items()
-            for dimension, uid in named_uids(event).items()
-            if (uid,) not in self.dimensions.get(dimension, {})
-        ]
-        return [dict(zip(("model_table", "natural_key", "last_delivery"), row, strict=True)) for row in listed]
+        for uid, row in self.qualifiers.items():
+            listed.append(("qualifier", uid, row["delivery_id"], row["q_value"], row["e_uid"]))
+        for e_uid, event in self.events.items():
+            named, delivery = named_uids(event), event["delivery_id"]
+            known = {name: uid for name, uid in named.items() if (uid,) in self.dimensions.get(name, {})}
+            listed.append(("event", e_uid, delivery, event["event_version"], *map(known.get, LINKS)))
+            listed += [("orphan", f"{e_uid}|{uid}", delivery) for name, uid in named.items() if name not in known]
+        columns = "model_table natural_key last_delivery shown link_1 link_2 link_3".split()
+        return [dict(zip_longest(columns, row)) for row in listed]

@@ -8,9 +8,12 @@ from functools import cache
 
 from pitchlake.queries import with_shared_sql
 from tests.support.plain_feeds import (
+    EVENT,
     FEED_OF_TABLE,
+    MATCH,
     MEMBERSHIP,
     PERSON,
+    QUALIFIER,
     TEAM,
     TIMING,
     Delivery,
@@ -18,6 +21,7 @@ from tests.support.plain_feeds import (
     fault_of_rows,
     read_file,
     squad_teams,
+    with_text,
 )
 from tests.support.plain_model import LINKS, PlainModel, named_uids, pick
 from tests.support.rows import read_rows, run_sql
@@ -239,7 +243,65 @@ def ingest_squad_files(data_dir):
 
 @brute_force
 def backfill_all_feeds(data_dir):
-    return PlainModel(_files(data_dir)).natural_keys()
+    return PlainModel(_files(data_dir)).listing()
+
+
+@brute_force
+def decode_uploads(data_dir):
+    return map(with_text, read_rows(data_dir, "feed_uploads"))
+
+
+@brute_force
+def ingest_out_of_order(data_dir):
+    return PlainModel(map(read_file, decode_uploads(data_dir))).listing()
+
+
+@brute_force
+def refuse_clashing_matches(data_dir):
+    stored = set()
+    for file in sorted(map(read_file, decode_uploads(data_dir)), key=lambda each: each.id):
+        if file.feed == "results" and not file.fault:
+            sent = {row["g_id"] for row in file.tables["matches"]}
+            clashing = {g_id for g_id in sent for other in sent | stored if other != g_id and other[1:] == g_id[1:]}
+            stored |= set() if clashing else sent
+            counts = {"n_matches": len(sent), "n_clashing": len(clashing)}
+            yield {"delivery_id": file.id, "run_status": "fail" if clashing else "success"} | counts
+
+
+@brute_force
+def sync_model_to_database(data_dir):
+    def current(table: str, key: list[str], before: int) -> dict[tuple, dict]:
+        rows = sorted(read_rows(data_dir, table), key=lambda row: (row["delivery_id"], row["row_no"]))
+        keyed = {tuple(pick(row, key).values()): row for row in rows if row["landed_at"].year < before}
+        return {values: row for values, row in keyed.items() if None not in values}
+
+    def tables(before: int) -> dict[str, dict]:
+        events = current("landed_events", ["e_uid"], before)
+        editions = {(row["e_uid"], row["delivery_id"]) for row in events.values()}
+        last = current("landed_events", ["q_uid"], before)
+        qualifiers = {key: row for key, row in last.items() if (row["e_uid"], row["delivery_id"]) in editions}
+        memberships = current("landed_players", ["p_id", "t_id", "season_id"], before)
+        rows = {
+            "match": (current("landed_matches", ["g_id"], before), MATCH),
+            "player": (current("landed_players", ["p_id"], before), PERSON),
+            "player_team": (memberships, ["loan_ind", *MEMBERSHIP]),
+            "event": (events, EVENT),
+            "qualifier": (qualifiers, QUALIFIER),
+        }
+        return {name: {key: pick(row, fields) for key, row in held.items()} for name, (held, fields) in rows.items()}
+
+    states = [defaultdict(dict), tables(before=2023), *[tables(before=9999)] * 2]
+    for sync_no, (earlier, later) in enumerate(zip(states, states[1:]), 1):
+        for name, new in later.items():
+            old = earlier[name]
+            yield {
+                "sync_no": sync_no,
+                "model_table": name,
+                "n_inserted": len(new.keys() - old),
+                "n_updated": sum(new[key] != old[key] for key in new.keys() & old),
+                "n_deleted": len(old.keys() - new),
+                "n_rows": len(new),
+            }
 
 
 @brute_force

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from contextlib import AbstractContextManager
 from typing import NamedTuple
+from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pitchlake.operators.propagation import TASK_GRAPH_SETTING
 from pitchlake.operators.timeline import HOT_GROUP_SETTING
@@ -20,16 +23,37 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Names the query that a session runs. The sessions of a stream's batches inherit it.
+_QUERY_SETTING = "spark.pitchlake.test.query"
+_write_plans: dict[str, list[str]] = defaultdict(list)
+
 
 class QueryRun(NamedTuple):
+    """`plan` is that of the result, and on the path for large inputs also that of every write before it."""
+
     rows: list[dict]
     plan: str
 
 
+def recording_write_plans() -> AbstractContextManager:
+    write = DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        if name := writer._df.sparkSession.conf.get(_QUERY_SETTING, None):
+            _write_plans[name].append(_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    return patch.object(DataFrameWriter, "parquet", record_and_write)
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, as_if_large: bool) -> QueryRun:
     """Run a query in a session of its own, so that it shares neither settings nor views."""
     session = spark.newSession()
-    for setting, value in AS_IF_LARGE.items() if as_if_large else ():
+    for setting, value in (AS_IF_LARGE | {_QUERY_SETTING: name}).items() if as_if_large else ():
         session.conf.set(setting, value)
     result = catalog()[name](session, data_dir)
-    return QueryRun(dicts(result), result._jdf.queryExecution().sparkPlan().toString())
+    return QueryRun(dicts(result), "\n".join([_plan(result), *(_write_plans.pop(name, ()) if as_if_large else ())]))
+
+
+def _plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()

@@ -24,6 +24,7 @@ _ARROW_TYPES = {
     types.FLAG: pa.bool_(),
     types.DATE: pa.date32(),
     types.TIME: pa.timestamp("us"),
+    types.BYTES: pa.binary(),
     types.INSTANT: pa.timestamp("us", "UTC"),
 }
 

@@ -309,6 +309,17 @@ def random_files(count: int, seed: int) -> list[dict]:
     return files
 
 
+def _uploads(dice: _Dice, files: list[dict]) -> list[dict]:
+    """The files as bytes in various encodings, for two loads. Some spell their match ids with a capital."""
+    uploads = []
+    for file in files:
+        text, encoding = file["xml_text"], dice.choice(["utf-8", "utf-8", "utf-8-sig", "utf-16", "latin-1"])
+        if text is not None:
+            text = text.replace('uID="g', dice.choice(['uID="g', 'uID="g', 'uID="G']), 1).encode(encoding, "replace")
+        uploads.append(file | {"content": text, "load_no": dice.choice([1, 2])})
+    return uploads
+
+
 def write_tangled_data(folder: Path, seed: int = 1) -> str:
     dice = _Dice(seed)
 
@@ -338,6 +349,7 @@ def write_tangled_data(folder: Path, seed: int = 1) -> str:
         landing.LANDED_MATCHES: _landed(dice, landing.LANDED_MATCHES, 15),
         landing.LANDED_TEAMS: _landed(dice, landing.LANDED_TEAMS, 2),
         landing.LANDED_PLAYERS: _landed(dice, landing.LANDED_PLAYERS, 6),
+        inputs.FEED_UPLOADS: _uploads(_Dice(seed), random_files(150, seed + 1)),
     }
     for table, rows in tables.items():
         pq.write_table(arrow_table(table, dice.sample(rows, len(rows))), folder / f"{table.name}.parquet")

@@ -32,6 +32,10 @@ def test_a_query_is_written_to_a_new_folder(run, spark, data_dirs, tmp_path):
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
 
 
+def test_a_result_is_printed_whole(run, tmp_path):
+    assert run("sql", tmp_path, "SELECT id FROM range(50)").split() == ["id", *map(str, range(50))]
+
+
 def test_an_unknown_query_lists_the_known_ones(run):
     with pytest.raises(SystemExit, match="league_standings"):
         run("query", "no_such_query", "anywhere")
