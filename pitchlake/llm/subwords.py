@@ -48,12 +48,16 @@ class Features:
 
 @dataclass(frozen=True)
 class Descent:
-    """Settings of stochastic gradient descent. A small sample is repeated until `min_steps` are made."""
+    """Settings of stochastic gradient descent. A small sample is repeated until `min_steps` are made.
+
+    `one_sided` is for a label 1 that some words show and none disproves: only such signs are then learned.
+    """
 
     dimensions: int = 8
     epochs: int = 3
     min_steps: int = 5_000
     learning_rate: float = 1.0
+    one_sided: bool = False
     seed: int = 0
 
 
@@ -112,7 +116,7 @@ def train(bags: Sequence[Bag], labels: np.ndarray, features: Features, descent:
 
     Steps are normalised, so a text of three words moves the model no farther than a long one.
     """
-    paces = _paces(bags, labels, features)
+    paces = _paces(bags, labels, features, descent.one_sided)
     bags = [bag.keeping(paces[bag.buckets] > 0) for bag in bags]
     paces /= _typical_reach(bags, labels, paces)
 
@@ -141,7 +145,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum()
 
 
-def _paces(bags: Sequence[Bag], labels: np.ndarray, features: Features) -> np.ndarray:
+def _paces(bags: Sequence[Bag], labels: np.ndarray, features: Features, one_sided: bool) -> np.ndarray:
     """A step size per bucket, which grows with the log ratio of its frequencies under the two labels.
 
     A few telling words are a sliver of a text's average. At one pace for all, descent would rather
@@ -152,7 +156,8 @@ def _paces(bags: Sequence[Bag], labels: np.ndarray, features: Features) -> np.nd
         seen[label, buckets] += shares / max(shares.min(initial=1), 1 / _MAX_EVIDENCE)
     totals = seen.sum(1, keepdims=True) + 1
     rates = (seen + _PRIOR_SIGHTINGS * totals / totals.sum()) / totals
-    return np.maximum(np.abs(np.log(rates[1] / rates[0])) - _CHANCE_LOG_RATIO, 0) ** 2
+    leanings = np.log(rates[1] / rates[0])
+    return np.maximum((leanings if one_sided else np.abs(leanings)) - _CHANCE_LOG_RATIO, 0) ** 2
 
 
 def _typical_reach(bags: Sequence[Bag], labels: np.ndarray, paces: np.ndarray) -> float:

@@ -10,9 +10,12 @@ from pitchlake.llm.subwords import Descent, Features
 # An insult that is shouted, inflected or misspelled keeps most of these n-grams, and so most of its vector.
 FEATURES = Features(char_ngrams=(3, 4, 5, 6), word_pairs=False, fold=True, padding=600)
 
+# No harmless word makes up for an insult.
+DESCENT = Descent(one_sided=True)
+
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, sample: Sample = Sample(), descent: Descent = Descent()
+    documents: DataFrame, labels: DataFrame, sample: Sample = Sample(), descent: Descent = DESCENT
 ) -> SubwordClassifier:
     """Learn `labels.toxic` (1 is toxic) as vectors of hashed words and their character n-grams, with no word list.
 
