@@ -6,13 +6,8 @@ as the folder's manifest. Readers follow the manifest, so what a lost or repeate
 
 from __future__ import annotations
 
-import posixpath
-import re
 import uuid
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,17 +15,6 @@ def fresh_stem(folder: str, name: str) -> str:
     return f"{folder}/{name}-{uuid.uuid4().hex}"
 
 
-def create(location: str) -> pa.NativeFile:
-    system, path = _resolve(location)
-    system.create_dir(posixpath.dirname(path))
-    return system.open_output_stream(path, compression=None)
-
-
-def open_file(location: str) -> pa.NativeFile:
-    system, path = _resolve(location)
-    return system.open_input_file(path)
-
-
 def commit_manifest(files: DataFrame, folder: str) -> DataFrame:
     """Run the job that writes and lists `files`, and return the list. A folder that has a manifest is refused."""
     files.write.parquet(f"{folder}/manifest")
@@ -44,8 +28,3 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def spread_files(files: DataFrame) -> DataFrame:
     """A list of files is tiny, but each row is much work: give them about a task each."""
     return files.repartitionByRange(max(files.count(), 1), files.columns[0])
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """From a qualified path as Hadoop spells it."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))

@@ -26,10 +26,11 @@ from pitchlake.llm.best_fit import best_fit_decreasing
 from pitchlake.llm.bpe import ID_TYPE
 from pitchlake.llm.packing import CAPACITY
 from pitchlake.llm.ragged import from_binary, offsets_of
-from pitchlake.llm.shared_files import commit_manifest, create, fresh_stem, open_file, spread_files
+from pitchlake.llm.shared_files import commit_manifest, fresh_stem, spread_files
 from pitchlake.llm.tokens import PIECE_COLUMNS, id_and_text, id_column, piece_batches
 from pitchlake.llm.vocabulary import Vocabulary
 from pitchlake.sources.filesystem import Path
+from pitchlake.sources.task_files import create, open_file
 
 SHARD_TOKENS = 8 << 20
 

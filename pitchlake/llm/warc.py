@@ -25,11 +25,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitchlake.llm.columns import whole_text
-from pitchlake.llm.shared_files import commit_manifest, create, fresh_stem, open_file, spread_files
+from pitchlake.llm.shared_files import commit_manifest, fresh_stem, spread_files
 from pitchlake.llm.warc_records import BrokenRecord, describe, page_record, read_block, read_header, whole_record
 from pitchlake.operators.joins import attach, broadcast_if_few
 from pitchlake.session import materialize
 from pitchlake.sources.filesystem import Path
+from pitchlake.sources.task_files import create, open_file
 
 # Bytes of records after which an archive is closed. One task has to inflate it.
 ARCHIVE_BYTES = 1 << 30
