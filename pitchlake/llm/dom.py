@@ -40,7 +40,7 @@ class Node:
     text, line = "", 0
     chars = link_chars = tags = link_tags = 0
     density = density_sum = 0.0
-    has_headline = has_main = in_link = in_article = False
+    has_headline = has_main = is_titled = in_link = in_article = False
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Node | None):
         self.tag, self.attributes, self.parent = tag, attributes, parent

@@ -37,8 +37,11 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# How much more a density sum counts inside <article> or <main>, and the share of the best that a further part needs.
-_MARKED_WEIGHT, _FURTHER_SHARE = 4, 0.5
+# How much more a density sum counts inside <article>, <main> or the element that the headline stands in.
+_MARKED_WEIGHT = 4
+
+# The share of the best sum that a further part of the article needs.
+_FURTHER_SHARE = 0.5
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -70,6 +73,7 @@ def main_text(html: str) -> str:
         node.density = composite_density(node, link_share)
         if node.parent:
             node.parent.density_sum += node.density
+            node.in_article |= node.is_titled or node.parent.in_article
 
     densest = _densest_below(nodes)
     best = _whole_part(densest[body])
@@ -110,6 +114,7 @@ def _count(nodes: list[Node]) -> None:
             parent.link_tags += node.link_tags + (node.tag == "a")
             parent.has_headline |= node.has_headline
             parent.has_main |= node.has_main
+            parent.is_titled |= node.tag == "h1" and parent.tag != "body"
 
 
 def _without(nodes: list[Node], unwanted: Callable[[Node], bool]) -> list[Node]:
@@ -161,7 +166,7 @@ def _densest_below(nodes: list[Node]) -> dict[Node, Node]:
 def _whole_part(node: Node) -> Node:
     """Widen a dense paragraph, list or section to the text that it belongs to."""
     containers = [each for each in _path(node) if each.tag in CONTAINERS]
-    return next((each for each in containers if each.tag == "article"), containers[0])
+    return max(containers, key=lambda each: 2 if each.tag == "article" else each.is_titled)
 
 
 def _further_parts(nodes: list[Node], best: Node, densest: dict[Node, Node], threshold: float) -> Iterator[Node]:

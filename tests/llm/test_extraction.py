@@ -24,6 +24,8 @@ SPLINTERS = [*"<p> </p> </a> <div> </div> <td> <h1> <li> <nav> < <! <!-- & &# x"
 
 LAYOUTS = {
     "unmarked": f"<div>{LINKS}</div><div>{OTHER}</div><div><div>{STORY}</div><div>{LINKS}</div></div><p>{OTHER}",
+    "unmarked comments": f"<div><div>{STORY}</div><div>{REMARKS.replace('article', 'div')[:1500]}</div></div>",
+    "uneven parts": f"<div><h1>Title</h1><div><p>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div><p>{OTHER}",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{OTHER}</table>",
     "marked": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{STORY}</main><footer>{OTHER}</footer>",
     "long comments": f'<article>{STORY}</article><section id="readerComments">{REMARKS}</section>',
