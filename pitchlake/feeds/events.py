@@ -33,7 +33,14 @@ _EVENT = Element(
     },
     (_QUALIFIER,),
 )
-_GAME = Element("Game", "games", {"id": "g_uid", **same_names(*names(GAME_FIELDS))}, (_EVENT,), any_depth=True)
+_GAME = Element(
+    "Game",
+    "games",
+    {"id": "g_uid", **same_names(*names(GAME_FIELDS))},
+    (_EVENT,),
+    any_depth=True,
+    usual_wrappers=("Round",),
+)
 LAYOUT = Element(ROOT_TAG, "document", {"timestamp": "file_timestamp"}, (_GAME,))
 
 

@@ -53,6 +53,7 @@ _TEAM = Element(
         *(Element(tag, f"{name}_children", has_text=True, childless=True) for tag, name in TEAM_COLUMNS.items()),
     ),
     any_depth=True,
+    usual_wrappers=("Wrapper", "Changes/Window"),
 )
 _SECTION = Element(
     "SoccerDocument",
@@ -138,7 +139,7 @@ def record_counts(files: DataFrame) -> DataFrame:
 def teams(files: DataFrame) -> DataFrame:
     """Every team of each well-formed file at any depth, with its fields merged but not masked or filled."""
     shown = "t_id", "team_name", "team_founded", "symid", "country", "region_name"
-    fields = "sections", "teams", "players", *shown, *(f"{name}_children" for name in shown)
+    fields = "sections", "teams", "n_wrappers", "players", *shown, *(f"{name}_children" for name in shown)
     listed = F.posexplode(descend(F.col("document.sections"), "teams")).alias("pos", "team")
     return (
         SQUADS.documents(files, fields=fields)

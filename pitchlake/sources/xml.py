@@ -55,8 +55,11 @@ def read_documents(files: DataFrame, layout: Element, fields: Collection[str] =
 
     A file is malformed if it is null, not well-formed, or has another root than the layout. Spark
     does not prune an XML schema by itself, so name the `fields` and child lists if only some are used.
+    A layout's usual wrappers are opened in the JVM, and count in `n_wrappers` only if that field is named.
     """
     read = layout.pruned(fields) if fields else layout
+    expected = layout if "n_wrappers" in fields else layout.with_wrappers()
+    wrappers = "|".join(sorted(expected.tags() - layout.tags()))
 
     @F.arrow_udf("string")
     def rewritten(texts: pa.Array) -> pa.Array:
@@ -64,7 +67,7 @@ def read_documents(files: DataFrame, layout: Element, fields: Collection[str] =
 
     text = F.col("xml_text")
     # Python receives a null in place of each plain file.
-    unusual = F.when(~_is_plain(text, layout), F.coalesce(F.try_validate_utf8(text), F.lit("")))
+    unusual = F.when(~_is_plain(text, expected, wrappers), F.coalesce(F.try_validate_utf8(text), F.lit("")))
     parsed = F.from_xml(
         F.when(text != "", text),
         schema_of(read, as_sent=True).add(_CORRUPT, StringType()),
@@ -72,7 +75,7 @@ def read_documents(files: DataFrame, layout: Element, fields: Collection[str] =
     ).cast(schema_of(read).add("corrupt", StringType()))
     document = F.col("document")
     return (
-        files.withColumn("xml_text", F.coalesce(rewritten(unusual), text))
+        files.withColumn("xml_text", F.coalesce(rewritten(unusual), _unwrapped(text, wrappers)))
         .withColumn("document", _once(parsed))
         .withColumn("document", F.when(document["corrupt"].isNull(), document))
         .drop("xml_text")
@@ -93,12 +96,19 @@ def read_path_counts(files: DataFrame, root_tag: str) -> DataFrame:
     return files.select("*", counts).drop("xml_text")
 
 
-def _is_plain(text: Column, layout: Element) -> Column:
+def _is_plain(text: Column, layout: Element, wrappers: str) -> Column:
     # XML forbids these two characters, but Spark's reader lets them pass.
     is_clean = F.is_valid_utf8(text) & ~text.contains("\ufffe") & ~text.contains("\uffff")
+    if wrappers:
+        is_clean &= ~text.rlike(rf"<!\[CDATA\[[^\]]*</?(?:{wrappers})")
     return is_clean & text.rlike(plain_pattern(layout))
 
 
+def _unwrapped(text: Column, wrappers: str) -> Column:
+    """Turn the wrappers' start and end tags into empty elements, which leaves their children in document order."""
+    return F.regexp_replace(text, rf'</?((?:{wrappers})(?:\s[^"/>]*"[^"]*")*+\s*)>', "<$1/>") if wrappers else text
+
+
 def _once(expensive: Column) -> Column:
     """Hide an expression in a generator, so that the optimizer cannot copy it into a filter."""
     return F.explode(F.array(expensive))

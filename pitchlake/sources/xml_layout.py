@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from xml.etree import ElementTree
 
 # Attributes that only rewritten files have: an element's text, and how deeply it was wrapped.
@@ -34,7 +35,8 @@ class Element:
 
     `attributes` maps attribute names to field names. `has_text` adds the field `text`. An element
     that is found at `any_depth` below its parent gets the field `n_wrappers`, null for a direct
-    child. One that must be `childless` is ignored if it has children.
+    child; its `usual_wrappers`, such as 'Outer/Inner', are only a hint for speed. One that must be
+    `childless` is ignored if it has children.
     """
 
     tag: str
@@ -44,10 +46,21 @@ class Element:
     has_text: bool = False
     any_depth: bool = False
     childless: bool = False
+    usual_wrappers: tuple[str, ...] = ()
 
     def tags(self) -> set[str]:
         return {self.tag}.union(*(child.tags() for child in self.children))
 
+    def with_wrappers(self) -> Element:
+        """The layout with the usual wrappers declared as elements of their own."""
+        children = [child.with_wrappers() for child in self.children]
+        wrapped = [
+            reduce(lambda inner, tag: Element(tag, tag, children=(inner,)), reversed(path.split("/")), child)
+            for child in children
+            for path in child.usual_wrappers
+        ]
+        return replace(self, children=(*children, *wrapped))
+
     def pruned(self, names: Collection[str]) -> Element:
         """The layout with only the fields and child lists that have one of `names`."""
         return replace(

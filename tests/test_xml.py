@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from random import Random
 from xml.etree import ElementTree
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pitchlake.feeds import FEEDS, faults
 from pitchlake.schemas.inputs import FEED_FILES
 from pitchlake.session import materialize
+from pitchlake.sources import xml
 from pitchlake.sources.xml import read_documents
 from pitchlake.sources.xml_layout import Element, plain_pattern
 from tests.support import samples
@@ -66,6 +68,19 @@ def test_bytes_that_are_no_utf8_are_malformed(spark):
     assert dicts(read_documents(files, LAYOUT)) == [{"document": None}]
 
 
+def test_usual_wrappers_are_opened_without_python_and_keep_the_order(spark, monkeypatch):
+    def items(*files: str) -> list[list[str] | None]:
+        documents = [row["document"] for row in dicts(read_documents(texts(spark, files), layout))]
+        return [each and [item["text"] for item in each["items"]] for each in documents]
+
+    layout = replace(LAYOUT, children=(replace(LAYOUT.children[0], usual_wrappers=("A", "B/C")),))
+    quoting, crossed = "<Feed><A><Item><![CDATA[</A>]]></Item></A></Feed>", "<Feed><B><C><Item/></B></C></Feed>"
+    assert items(quoting, crossed, '<Feed><A x="1" x="2"><Item/></A></Feed>') == [["</A>"], None, None]
+    monkeypatch.setattr(xml, "rewrite_plain", lambda *_: "")
+    wrapped = '<Feed><B x="/>"><C><Item>1</Item></C><C/></B><Item>2</Item><A ><Item>3</Item></A><Ab>.</Ab></Feed>'
+    assert items(wrapped) == [["1", "2", "3"]]
+
+
 def test_only_unusual_files_need_python(spark):
     flags = texts(spark, PLAIN | UNUSUAL).select(F.col("xml_text").rlike(plain_pattern(LAYOUT)).alias("is_plain"))
     assert [row["is_plain"] for row in dicts(flags)] == [True] * len(PLAIN) + [False] * len(UNUSUAL)
