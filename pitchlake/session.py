@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.sources.filesystem import OwnFolder
+
 K = TypeVar("K")
 T = TypeVar("T")
 
@@ -59,9 +61,10 @@ def materialize(rows: DataFrame, folder: str | None = None, spark: SparkSession
     """Compute `rows` once into shared storage and read them back, by default in their own session.
 
     This cuts the lineage, fixes non-deterministic columns and tells the planner the true size.
+    Without a `folder`, the rows go to a new one that is removed when the application ends.
     """
     spark = spark or rows.sparkSession
-    folder = folder or scratch_folder(spark, "step")
+    folder = folder or f"{OwnFolder(spark, scratch_root(spark)).until_exit()}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

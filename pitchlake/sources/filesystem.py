@@ -59,6 +59,13 @@ class OwnFolder:
         folder = Path(self._spark, self.path)
         folder._system.delete(folder._path, True)
 
+    def until_exit(self) -> str:
+        """Make the folder, have it removed when the application ends, and return its path."""
+        folder = Path(self._spark, self.path)
+        folder._system.mkdirs(folder._path)
+        folder._system.deleteOnExit(folder._path)
+        return self.path
+
     def __enter__(self) -> OwnFolder:
         return self
 

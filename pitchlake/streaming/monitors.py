@@ -66,7 +66,8 @@ def stream_notice_windows(notices: DataFrame, warehouse: Warehouse, trigger: Tri
         .groupBy(*NOTICE_WINDOW.key, "is_notice", "id")
         .agg(F.max("sent_at").alias("sent_at"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return start(seen.where("is_new"), warehouse, NOTICE_WINDOW.name, exactly_once(warehouse, _add_to_windows), trigger)
+    handle = exactly_once(warehouse, _add_to_windows, stateful=True)
+    return start(seen.where("is_new"), warehouse, NOTICE_WINDOW.name, handle, trigger)
 
 
 def _add_to_windows(tables: Transaction, new_ids: DataFrame) -> None:
