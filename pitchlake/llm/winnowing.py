@@ -23,8 +23,9 @@ WINDOW = 8
 _UNSPACED = r"\u0e00-\u0e7f\u3040-\u9fff"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
-# Appending to an array copies it, so the hash is seeded anew after this many steps. That changes no value.
-_ROLL = 32
+# Appending to an array copies it. So the hash is seeded every _LANE words, and all these lanes roll on together.
+_LANE_BITS = 4
+_LANE = 1 << _LANE_BITS
 
 
 def fingerprint_documents(documents: DataFrame, gram_words: int = GRAM_WORDS, window: int = WINDOW) -> DataFrame:
@@ -57,17 +58,22 @@ def gram_hashes(text: Column | str, gram_words: int = GRAM_WORDS) -> Column:
     def all_grams(words: Column) -> Column:
         last = F.size(words) - gram_words
 
-        def roll(grams: Column, at: Column) -> Column:
-            rest = F.element_at(grams, -1).bitwiseXOR(F.shiftleft(words[at - 1], gram_words - 1))
-            return F.concat(grams, F.array(enter(rest, words[at + (gram_words - 1)])))
+        def roll(lanes: Column, step: Column) -> Column:
+            def onward(state: Column, lane: Column) -> Column:
+                leaving = lane * _LANE + step
+                rest = state.bitwiseXOR(F.shiftleft(F.get(words, leaving), gram_words - 1))
+                return enter(rest, F.get(words, leaving + gram_words))
 
-        def stretch(start: Column) -> Column:
-            seed = F.array(reduce(enter, (words[start + step] for step in range(gram_words))))
-            rolled = F.aggregate(F.sequence(start + 1, F.least(start + (_ROLL - 1), last)), seed, roll)
-            return F.when(start < last, rolled).otherwise(seed)
+            return F.concat(lanes, F.array(F.transform(lanes[step], onward)))
 
+        def in_text_order(lanes: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), last), lambda at: lanes[at % _LANE][F.shiftright(at, _LANE_BITS)])
+
+        starts = F.sequence(F.lit(0), last, F.lit(_LANE))
+        seeds = F.transform(starts, lambda start: reduce(enter, (words[start + step] for step in range(gram_words))))
+        rolled = F.aggregate(F.lit(list(range(_LANE - 1))), F.array(seeds), roll, in_text_order)
         return (
-            F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_ROLL)), stretch)))
+            F.when(last >= 0, rolled)
             .when(F.size(words) > 0, F.array(F.aggregate(words, F.lit(0).cast("long"), enter)))
             .otherwise(words)
         )
