@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.columns import whole_text
 from pitchlake.llm.ragged import bounded_spans
-from pitchlake.llm.subwords import Descent, Features, Weights, bag_of, probabilities, train
+from pitchlake.llm.subwords import Descent, Features, Weights, probabilities, train
 
 # The score from which a text counts as label 1.
 THRESHOLD = 0.3
 
-# Text that is scored at once. Its n-grams take about thirty times as much memory.
-_BATCH_BYTES = 3 << 20
+# Text that is scored at once. Its n-grams take about forty times as much memory.
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,8 @@ class SubwordClassifier:
         examples every text scores 0.5; with one label only, every text gets that label.
         """
         examples = _examples(documents, labels, label, sample).collect()
-        bags = [bag_of(example.text, features) for example in examples]
         targets = np.array([example.label for example in examples], np.int64)
-        return cls(features, train(bags, targets, features, descent))
+        return cls(features, train([example.text for example in examples], targets, features, descent))
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The probability of label 1 given a whole text and nothing else. Null and empty texts score the bias alone."""

@@ -10,7 +10,7 @@ forest rather than its pairs, and connected components join the forests.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ def fingerprint_of(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     and a text without words gives zero.
     """
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _VOTE_BLOCK):

@@ -7,15 +7,16 @@ arithmetic on one batch of texts; `classifier.py` runs it on Spark.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pitchlake.llm.ragged import from_binary, offsets_of, positions_in_rows, row_sums
+from pitchlake.llm.ragged import bounded_spans, from_binary, offsets_of, positions_in_rows, row_sums
 
 # Odd multipliers that spread bits well.
 _SPREAD, _FINISH = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
@@ -30,6 +31,9 @@ _PRIOR_SIGHTINGS, _MAX_EVIDENCE, _CHANCE_LOG_RATIO = 20, 12_000, 0.5
 # The linear layer takes part in every step, so it moves more slowly than the embeddings.
 _LAYER_PACE = 0.1
 
+# Texts that are cut into bags together.
+_BAG_CHARACTERS = 1 << 16
+
 
 @dataclass(frozen=True)
 class Features:
@@ -67,7 +71,9 @@ class Bag(NamedTuple):
     buckets: np.ndarray
     shares: np.ndarray
 
-    def keeping(self, chosen: np.ndarray) -> Bag:
+    def moving(self, paces: np.ndarray) -> Bag:
+        """Without the buckets that have no step size, whose vectors stay zero."""
+        chosen = paces[self.buckets] > 0
         return Bag(self.buckets[chosen], self.shares[chosen])
 
 
@@ -83,15 +89,18 @@ class Weights(NamedTuple):
         return self.embeddings @ (self.output[:, 1] - self.output[:, 0]), float(self.bias[1] - self.bias[0])
 
 
-def bag_of(text: str, features: Features) -> Bag:
-    words, offsets = _words(pa.array([text], pa.large_string()))
-    hashes, ngrams, _ = _hash_words(words, features)
-    parts = [_buckets(hashes, features), ngrams.ravel()]
-    if features.word_pairs:
-        parts.append(_pair_buckets(hashes, offsets, features))
-    found = np.concatenate(parts)
-    buckets, counts = np.unique(found[found != _NOTHING], return_counts=True)
-    return Bag(buckets, (counts / (counts.sum() + features.padding)).astype(np.float32))
+def bags_of(texts: Sequence[str], features: Features) -> Iterator[Bag]:
+    for span in bounded_spans(np.array([len(text) for text in texts]), _BAG_CHARACTERS):
+        words, offsets = _words(pa.array(texts[span], pa.large_string()))
+        hashes, ngrams, char_offsets = _hash_words(words, features)
+        of_words = [_buckets(hashes, features)]
+        if features.word_pairs:
+            of_words.append(_pair_buckets(hashes, offsets, features))
+        for first, end in pairwise(offsets):
+            of_chars = ngrams[:, char_offsets[first] : char_offsets[end]]
+            found = np.concatenate([*(buckets[first:end] for buckets in of_words), *of_chars])
+            buckets, counts = np.unique(found[found != _NOTHING], return_counts=True)
+            yield Bag(buckets, (counts / (counts.sum() + features.padding)).astype(np.float32))
 
 
 def probabilities(texts: pa.Array, features: Features, margins: np.ndarray, bias: float) -> np.ndarray:
@@ -111,13 +120,14 @@ def probabilities(texts: pa.Array, features: Features, margins: np.ndarray, bias
     return 0.5 + 0.5 * np.tanh((row_sums(token_margins, offsets) / sizes + bias) / 2)
 
 
-def train(bags: Sequence[Bag], labels: np.ndarray, features: Features, descent: Descent) -> Weights:
+def train(texts: Sequence[str], labels: np.ndarray, features: Features, descent: Descent) -> Weights:
     """Learn embeddings and linear layer together, one text per step, at a rate that falls linearly to zero.
 
     Steps are normalised, so a text of three words moves the model no farther than a long one.
     """
-    paces = _paces(bags, labels, features, descent.one_sided)
-    bags = [bag.keeping(paces[bag.buckets] > 0) for bag in bags]
+    # Whole bags are ten times the size of their texts, so they are made twice rather than kept.
+    paces = _paces(bags_of(texts, features), labels, features, descent.one_sided)
+    bags = [bag.moving(paces) for bag in bags_of(texts, features)]
     paces /= _typical_reach(bags, labels, paces)
 
     random = np.random.default_rng(descent.seed)
@@ -145,7 +155,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum()
 
 
-def _paces(bags: Sequence[Bag], labels: np.ndarray, features: Features, one_sided: bool) -> np.ndarray:
+def _paces(bags: Iterable[Bag], labels: np.ndarray, features: Features, one_sided: bool) -> np.ndarray:
     """A step size per bucket, which grows with the log ratio of its frequencies under the two labels.
 
     A few telling words are a sliver of a text's average. At one pace for all, descent would rather

@@ -20,8 +20,8 @@ from pitchlake.llm.vocabulary import Vocabulary
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 
-# Each distinct word of a batch is merged once, so larger batches are faster. They take ten times this in memory.
-_BATCH_BYTES = 8 << 20
+# Text that is encoded at once. Each distinct word in it is merged once, in about twenty times as much memory.
+_BATCH_BYTES = 3 << 20
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:

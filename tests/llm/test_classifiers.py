@@ -73,7 +73,7 @@ def test_batch_scores_are_the_softmax_of_each_average(features):
     embeddings[0] = 0
     weights = subwords.Weights(embeddings, random.normal(size=(4, 2)), np.array([0.2, -0.1]))
     texts = [text or "" for _, text in ODD_ROWS] + ["so so  so", "so", "!!!", ""]
-    bags = [subwords.bag_of(text, features) for text in texts]
+    bags = subwords.bags_of(texts, features)
     odds = np.exp([shares @ embeddings[buckets] @ weights.output + weights.bias for buckets, shares in bags])
     scores = subwords.probabilities(pa.array(texts), features, *weights.margins())
     assert scores == pytest.approx(odds[:, 1] / odds.sum(1), abs=1e-5)
