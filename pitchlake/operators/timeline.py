@@ -22,6 +22,9 @@ HOT_GROUP_SETTING = "spark.pitchlake.hotGroupRows"
 # Groups up to this size are not worth splitting, whatever their share.
 SMALL_GROUP_ROWS = 50_000
 
+# So many that a bucket outgrows a task's share only if it holds a group of nearly that size.
+_BUCKETS_PER_TASK = 16
+
 _STRETCH = "_stretch"
 
 
@@ -76,15 +79,19 @@ def has_hot_group(rows: DataFrame, group: Sequence[str], at_most: int | None = N
 
     This counts `rows` unless `at_most`, a known bound on the group size, already settles it. Pass
     the cheapest frame whose groups are no smaller than those to be ordered, such as the raw input.
+    For the fair-share rule, rows are counted by hash bucket. That misses no hot group and shuffles no keys.
     """
     fixed = rows.sparkSession.conf.get(HOT_GROUP_SETTING, None)
     small = SMALL_GROUP_ROWS if fixed is None else int(fixed)
     if at_most is not None and at_most <= small:
         return False
-    largest, n_rows = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
+    n_tasks = _task_count(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*group), F.lit(_BUCKETS_PER_TASK * n_tasks))
+    counts = rows.groupBy(bucket if fixed is None else list(group)).count()
+    largest, n_rows = counts.agg(F.max("count"), F.sum("count")).first()
     if largest is None or largest <= small:
         return False
-    return fixed is not None or largest > n_rows / _task_count(rows.sparkSession)
+    return fixed is not None or largest > n_rows / n_tasks
 
 
 def _task_count(spark: SparkSession) -> int:

@@ -14,7 +14,7 @@ from pitchlake.operators.joins import attach, is_among, keep_listed, lookup, mat
 from pitchlake.operators.propagation import TASK_GRAPH_SETTING, propagate
 from pitchlake.operators.ranking import rank_by_count
 from pitchlake.operators.rows import count_once, last_rows
-from pitchlake.operators.timeline import Timeline, has_hot_group, latest, total, trail
+from pitchlake.operators.timeline import HOT_GROUP_SETTING, Timeline, has_hot_group, latest, total, trail
 from pitchlake.operators.tranches import in_tranches
 from pitchlake.session import in_dependency_order
 from tests.support.rows import final_plan, rows_scanned, settings, tuples
@@ -71,6 +71,16 @@ def test_a_group_is_hot_if_it_is_large_and_above_its_share(spark):
     assert not has_hot_group(spark.range(0), ["id"])
 
 
+def test_a_hot_null_key_is_found_among_many_small_groups(spark):
+    assert has_hot_group(spark.range(300_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key"), ["key"])
+
+
+def test_a_fixed_limit_applies_to_single_groups(spark):
+    with settings(spark, {HOT_GROUP_SETTING: 2}):
+        assert not has_hot_group(spark.range(3_000).selectExpr("id DIV 2 AS key"), ["key"])
+        assert has_hot_group(spark.range(3_000).selectExpr("id DIV 3 AS key"), ["key"])
+
+
 def test_a_split_timeline_gives_no_task_the_whole_hot_group(spark):
     rows = Timeline.of(spark.range(80_000).withColumn("key", F.lit(0)), ["key"], ["id"], split=True)
     counted = rows.look_back(n_before=total(F.lit(1))).rows.withColumn("task", F.spark_partition_id())
