@@ -33,7 +33,7 @@ _log = logging.getLogger(__name__)
 
 # Narrowing a smaller table to the keys of a batch costs more than it saves.
 LARGE_TABLE_SETTING = "spark.pitchlake.largeTableBytes"
-LARGE_TABLE_BYTES = 64 << 20
+LARGE_TABLE_BYTES = 16 << 20
 
 # Followed by a table's name: the location whose table this session's SQL knows by that name.
 _VIEW_SETTING = "spark.pitchlake.view."
