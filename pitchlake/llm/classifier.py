@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitchlake.llm.columns import whole_text
 from pitchlake.llm.ragged import bounded_spans
 from pitchlake.llm.subwords import Descent, Features, Weights, probabilities, train
+from pitchlake.session import materialize
 
 # The score from which a text counts as label 1.
 THRESHOLD = 0.3
@@ -78,14 +79,13 @@ def _examples(documents: DataFrame, labels: DataFrame, label: str, sample: Sampl
     draw = F.xxhash64("doc_id"), "doc_id"
     zeros, ones = (known.distinct().where(f"label = {value}").orderBy(*draw).limit(sample.per_label) for value in "01")
     texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(zeros.union(ones)), "doc_id")
-    so_far = Window.partitionBy("label").orderBy(*draw, "text")
-    return (
-        texts.where(F.octet_length("text") <= sample.bytes_per_label // 16)
-        .distinct()
-        .orderBy(*draw, "text", "label")
-        .limit(2 * sample.per_label)
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes") <= sample.bytes_per_label)
-        .orderBy(*draw, "text", "label")
-        .select("label", "text")
-    )
+    fitting = texts.withColumn("bytes", F.octet_length("text")).where(F.col("bytes") <= sample.bytes_per_label // 16)
+    drawn = materialize(fitting.distinct().withColumn("text_hash", F.xxhash64("text")))
+
+    # The drawn texts may far exceed the byte bound, so only their sizes are gathered to apply it.
+    order = *draw, "text_hash", "label"
+    sizes = drawn.drop("text").orderBy(*order).limit(2 * sample.per_label)
+    so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy(*order))
+    chosen = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= sample.bytes_per_label)
+    examples = drawn.join(F.broadcast(chosen), ["doc_id", "text_hash", "label"], "left_semi")
+    return examples.orderBy(*order).select("label", "text")

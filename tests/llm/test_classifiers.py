@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from random import Random
 
@@ -12,7 +13,7 @@ import pytest
 from pitchlake.llm import classifier, quality, queries, subwords, toxicity
 from pitchlake.llm.classifier import Sample
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support.rows import dicts, read_rows, tuples
+from tests.support.rows import dicts, final_plan, read_rows, tuples
 
 INSULTS = ["blockhead", "nincompoop", "scoundrel"]
 
@@ -103,6 +104,12 @@ def test_the_sample_is_bounded_in_rows_and_bytes(training):
     assert len(sizes) == 2 and all(9_000 < size <= 10_000 for (size,) in sizes)
 
 
+def test_the_byte_bound_is_applied_without_gathering_texts(training):
+    plan = final_plan(classifier._examples(*training, "toxic", Sample()))
+    gathered = re.findall(r"TakeOrderedAndProject.*output=(.*)", plan)
+    assert gathered and not any("text#" in columns for columns in gathered)
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     nothing = documents(spark, [])
     blank = quality.fit_quality(nothing, nothing.selectExpr("doc_id", "1 AS quality"))
