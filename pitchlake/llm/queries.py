@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitchlake.llm.classifier import SubwordClassifier
 from pitchlake.llm.exact_dedup import find_copies
 from pitchlake.llm.extraction import extract_main_text
+from pitchlake.llm.mixing import cycled_weights, mix_sources, word_count
 from pitchlake.llm.packing import CAPACITY, pack
 from pitchlake.llm.quality import fit_quality
 from pitchlake.llm.simhash import find_near_copies
@@ -108,6 +109,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_corpus_table(spark, data_dir, "documents"))
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes of each document, repeating none more than once.
+
+    The sources weigh 5, 2 and 1 in turn.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    sized = documents.select("doc_id", "source", word_count().alias("size"))
+    mix = mix_sources(sized, cycled_weights(documents, (5, 2, 1)), budget=1.5, max_epochs=2)
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Pack lower-case word tokens, with id 0 after each document. A checksum stands for each piece's ids."""
     return pack(_with_checksum(cut_pieces(documents, Vocabulary.load(WORD_VOCABULARY), CAPACITY, end_id=0))).placed
