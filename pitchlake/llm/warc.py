@@ -45,6 +45,10 @@ _GZIP_FRAME = zlib.MAX_WBITS | 16
 _BUFFER_BYTES, _BATCH_BYTES, _BATCH_ROWS = 1 << 20, 8 << 20, 4096
 
 
+class DamagedArchive(RuntimeError):
+    """An archive yields fewer records than it should hold."""
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -57,8 +61,8 @@ def write_archives(
 
     The payload is `html` in UTF-8, and null is empty. Of equal payloads of at least `min_revisit_bytes`,
     the rows with the smallest `page_id` are responses and the others revisit it. A null id ranks last, and
-    is never revisited. A null `url` is written as about:blank. Other columns are ignored, and an empty
-    table gives no archive.
+    is never revisited. A null `url` is written as about:blank, and urls and pages may have any length. Other
+    columns are ignored, and an empty table gives no archive.
     """
     folder = Path(pages.sparkSession, folder).qualified()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -91,20 +95,32 @@ def normalize_archives(archives: DataFrame, folder: str, level: int = 4) -> Data
     A source may be one gzip stream, several, or uncompressed. It is streamed: a task holds one compressed
     record at a time. Headers and blocks keep their bytes. The returned manifest has `source`, `archive`,
     `index`, `n_records` and `error`. A damaged source keeps the whole records before the damage, and
-    `error` says what it was. Null and repeated names are skipped.
+    `error` says what it was. Where `archives` lists `n_records`, any other number is damage too. Null and
+    repeated names are skipped.
     """
     folder = Path(archives.sparkSession, folder).qualified()
 
     def normalize(rows: Iterator[dict]) -> Iterator[dict]:
-        return (_normalize_file(row["archive"], folder, level) for row in rows)
+        for row in rows:
+            outcome = _normalize_file(row["archive"], folder, level)
+            if row["n_records"] not in (None, outcome["n_records"]):
+                outcome.setdefault("error", f"{row['n_records']} records were written")
+            yield outcome
 
-    sources = spread_files(archives.select("archive").dropna().distinct())
+    written = F.max("n_records" if "n_records" in archives.columns else F.lit(None)).cast("long").alias("n_records")
+    sources = spread_files(archives.where("archive IS NOT NULL").groupBy("archive").agg(written))
     columns = "source string, archive string, index string, n_records long, error string"
     return commit_manifest(_map_rows(sources, normalize, columns), folder)
 
 
-def read_index(manifest: DataFrame) -> DataFrame:
-    """Each record of normalized archives: `archive`, `offset`, `length`, `record_id`, `record_type` and `url`."""
+def read_index(manifest: DataFrame, salvage: bool = False) -> DataFrame:
+    """Each record of normalized archives: `archive`, `offset`, `length`, `record_id`, `record_type` and `url`.
+
+    A field that a record lacks is null, and an empty manifest gives no rows. If a source was damaged, this raises
+    `DamagedArchive`, unless the records before the damage are to be `salvage`d.
+    """
+    if not salvage and (damaged := manifest.where("error IS NOT NULL").first()):
+        raise DamagedArchive(f"{damaged.source} ends after {damaged.n_records} records: {damaged.error}")
 
     def entries(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
@@ -115,7 +131,10 @@ def read_index(manifest: DataFrame) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """Fetch and inflate just the records that `index` lists, which may be filtered or repartitioned at will."""
+    """Fetch and inflate just the records that `index` lists, which may be filtered or repartitioned at will.
+
+    A repeated entry is fetched again, one with a null place is skipped, and an empty index gives no rows.
+    """
 
     def fetch(entries: Iterator[dict]) -> Iterator[dict]:
         for archive, members in groupby(entries, itemgetter("archive")):
@@ -126,7 +145,7 @@ def read_records(index: DataFrame) -> DataFrame:
                     header = read_header(record)
                     yield member | describe(header, b"".join(read_block(record, header)))
 
-    in_file_order = index.select("archive", "offset", "length").sortWithinPartitions("archive", "offset")
+    in_file_order = index.select("archive", "offset", "length").dropna().sortWithinPartitions("archive", "offset")
     return _map_rows(in_file_order, fetch, _RECORDS)
 
 
@@ -176,7 +195,7 @@ def _map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]],
         held, held_bytes = [], 0
         for result in work(row for batch in batches for row in batch.to_pylist()):
             held.append(result)
-            held_bytes += len(result.get("payload") or b"")
+            held_bytes += len(result.get("payload") or b"") + len(result.get("url") or "")
             if len(held) >= _BATCH_ROWS or held_bytes >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(held, arrow_schema)
                 held, held_bytes = [], 0

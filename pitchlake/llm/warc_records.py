@@ -18,7 +18,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 # Signs that stand in a URI as they are. All others, line ends among them, are escaped.
 _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
 
-# Blocks are copied in chunks of this size, and longer headers mean that the input is no WARC.
+# Blocks are copied in chunks of this size.
 _CHUNK_BYTES = 1 << 20
 
 
@@ -60,7 +60,7 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 
 
 def read_header(stream: BinaryIO) -> Header | None:
-    """The next record's header, or None at the end of the stream. Blank lines before it are skipped."""
+    """The next record's header, however long, or None at the end of the stream. Blank lines before it are skipped."""
     while (first := stream.readline(_CHUNK_BYTES)).isspace():
         continue
     if not first:
@@ -68,9 +68,9 @@ def read_header(stream: BinaryIO) -> Header | None:
     if not first.startswith(b"WARC/"):
         raise BrokenRecord("no WARC version line")
     raw = bytearray(first)
-    while (line := stream.readline(_CHUNK_BYTES)) not in (b"\r\n", b"\n"):
+    while (line := stream.readline()) not in (b"\r\n", b"\n"):
         raw += line
-        if not line or len(raw) > _CHUNK_BYTES:
+        if not line:
             raise BrokenRecord("the header does not end")
     lines = re.sub(r"\r?\n[ \t]+", " ", raw.decode(errors="replace")).split("\n")
     fields = {name.lower(): value.strip() for name, colon, value in (each.partition(":") for each in lines) if colon}
