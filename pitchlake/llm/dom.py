@@ -6,7 +6,8 @@ import re
 from collections import defaultdict
 from html.parser import HTMLParser
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The headings with their ranks. A larger heading has a higher rank.
+HEADINGS = {f"h{level}": 7 - level for level in range(1, 7)}
 
 # Elements that divide a page, as opposed to those that structure one text.
 CONTAINERS = frozenset("body main article section div center td form header footer nav aside dialog".split())
@@ -38,15 +39,26 @@ class Node:
     """An element, or a run of text if `tag` is empty. Runs with the same `line` belong to one block of text."""
 
     text, line = "", 0
-    chars = link_chars = tags = link_tags = 0
-    density = density_sum = 0.0
-    has_headline = has_main = is_titled = in_link = in_article = False
+    in_link = in_code = in_article = in_own_article = False
+
+    # What lies below the node. `title_rank`, `paragraphs` and `first_tag` are about its own children.
+    chars = link_chars = tags = link_tags = first_line = last_line = 0
+    heading_rank = title_rank = paragraphs = last_paragraph_line = 0
+    has_main, first_tag = False, ""
+
+    # How it is judged. `worst_doubt` includes its ancestors'.
+    density = density_sum = score = 0.0
+    doubt = worst_doubt = 0
+    is_marked = False
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Node | None):
         self.tag, self.attributes, self.parent = tag, attributes, parent
         if parent:
             self.in_link = parent.in_link or tag == "a" and "href" in attributes
+        if parent and tag:
+            self.in_code = parent.in_code or tag in ("pre", "code")
             self.in_article = parent.in_article or tag in ("article", "main")
+            self.in_own_article = parent.in_own_article or tag == "article"
 
 
 def parse(html: str) -> list[Node]:

@@ -1,17 +1,17 @@
 """The main text of web pages, found by composite text density.
 
-After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR 2011). Every node gets a
+After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR 2011). Every shown node gets a
 density: its characters per tag, lowered by its links. The node whose children's densities have the largest
 sum holds the article. The lowest density on its path to the body is the threshold, by which further parts
 of the article are found and lists of links inside it are dropped. Density cannot tell an article from other
-prose, so what the markup itself calls a comment, notice or the like is taken out beforehand.
+prose, so a sum counts less where the markup suggests comments or the like, and more under a title.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -19,36 +19,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.columns import whole_text
-from pitchlake.llm.dom import CONTAINERS, Node, parse
+from pitchlake.llm.dom import CONTAINERS, HEADINGS, Node, parse
+from pitchlake.llm.furniture import Doubt, is_header, mark_furniture
 
-# Elements whose content is not shown as text, and elements and ARIA roles of a page's furniture.
-_UNSHOWN_TAGS = frozenset("script style title noscript template iframe object svg canvas video audio".split())
-_FURNITURE_TAGS = frozenset("nav menu header footer aside dialog form button select textarea".split())
-_FURNITURE_ROLES = frozenset(
-    "navigation menu menubar banner contentinfo complementary search form dialog alertdialog alert".split()
+# Elements whose content is not shown as text.
+_UNSHOWN_TAGS = frozenset(
+    "script style title noscript template iframe object svg canvas video audio button select textarea".split()
 )
-
-# Words by which classes and ids commonly name that furniture.
-_FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead topbar footer sidebar related
-    share sharing social notice cookie cookies consent popup modal newsletter subscribe signup banner
-    ad ads advert adverts advertisement promo sponsor sponsored comment comments reply replies""".split()
-)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# How much more a density sum counts inside <article>, <main> or the element that the headline stands in.
+# How much a density sum counts inside <article>, <main> or an element with a title, and inside seeming furniture.
 _MARKED_WEIGHT = 4
+_DOUBTED_WEIGHTS = {Doubt.NONE: 1, Doubt.HINTED: 0.5, Doubt.NAMED: 0.03, Doubt.COMMENT: 0.03, Doubt.DECLARED: 0.001}
 
 # The share of the best sum that a further part of the article needs.
 _FURTHER_SHARE = 0.5
 
+# Seeming furniture that wins for want of a rival needs a heading or this many characters.
+_ARTICLE_CHARS = 200
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Every row with the `text` of its whole `html` and that text's `n_chars`, which replace columns so named.
 
-    A null or empty page, or one with nothing but furniture, gives an empty text. Broken markup is mended.
-    Rows are handled one by one and without a shuffle, so repeated rows and null ids pass through.
+    A null or empty page, or one with nothing but furniture, gives an empty text. Broken markup is mended, and a
+    page may have any length and depth. Rows are handled one by one and without a shuffle, so repeated rows and null
+    ids pass through, and an empty table stays empty.
     """
 
     @F.arrow_udf("string")
@@ -63,29 +59,41 @@ def main_text(html: str) -> str:
 
     Of subtrees with equal density sums, the first leads.
     """
-    nodes = _without(parse(html), _is_unshown)
-    _count(nodes)
-    body = nodes[0]
-    link_share = body.link_chars / max(body.chars, 1)
-    nodes = _without(nodes, lambda node: _is_furniture(node) and not _frames_article(node, body))
-    _count(nodes)
-    for node in nodes:
-        node.density = composite_density(node, link_share)
-        if node.parent:
-            node.parent.density_sum += node.density
-            node.in_article |= node.is_titled or node.parent.in_article
-
+    nodes = scored_nodes(html)
     densest = _densest_below(nodes)
-    best = _whole_part(densest[body])
+    core = densest[nodes[0]]
+    best, trunk = _whole_part(core), set(_path(core))
+    if _is_mere_furniture(core, best):
+        return ""
     threshold = min(node.density for node in _path(best))
-    parts = {best, *_further_parts(nodes, best, densest, threshold), *_headline_before(nodes, best)}
+    parts = {best, *_further_parts(nodes, best, densest, threshold)}
 
     shown: set[Node] = set()
     for node in nodes:
-        if node in parts or node.parent in shown and not _is_link_list(node, threshold):
+        if node in parts or node.parent in shown and (node in trunk or not _is_left_out(node, core, threshold)):
             shown.add(node)
-    blocks = groupby((node for node in nodes if node.text and node in shown), lambda run: run.line)
-    return "\n".join(filter(None, (" ".join("".join(run.text for run in runs).split()) for _, runs in blocks)))
+    runs = [node for node in nodes if node.text and node in shown]
+    blocks = groupby([*_title_before(runs, nodes, best), *runs], lambda run: run.line)
+    return "\n".join(filter(None, (" ".join("".join(run.text for run in own).split()) for _, own in blocks)))
+
+
+def scored_nodes(html: str) -> list[Node]:
+    """The shown nodes in page order, with their `density`, their `density_sum` and that sum as weighed, `score`."""
+    nodes = _shown(parse(html))
+    _count(nodes)
+    mark_furniture(nodes)
+    link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
+    for node in nodes:
+        node.density = composite_density(node, link_share)
+        if parent := node.parent:
+            parent.density_sum += node.density if node.doubt < Doubt.NAMED else 0
+            if node.tag:
+                node.is_marked = parent.is_marked or node.in_article or node.title_rank > 0
+                node.worst_doubt = max(node.doubt, parent.worst_doubt)
+    for node in nodes:
+        if node.tag:
+            node.score = node.density_sum * _DOUBTED_WEIGHTS[node.worst_doubt] * _MARKED_WEIGHT**node.is_marked
+    return nodes
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -98,30 +106,10 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(node.chars / link_chars * tags / link_tags, base)
 
 
-def _count(nodes: list[Node]) -> None:
-    """Total the characters and tags below each node."""
-    for node in nodes:
-        node.chars = len(node.text.strip())
-        node.link_chars = node.chars * node.in_link
-        node.tags = node.link_tags = 0
-        node.has_headline, node.has_main = node.tag == "h1", node.tag == "main"
-    for node in nodes[:0:-1]:
-        parent = node.parent
-        parent.chars += node.chars
-        parent.link_chars += node.link_chars
-        if node.tag:
-            parent.tags += node.tags + 1
-            parent.link_tags += node.link_tags + (node.tag == "a")
-            parent.has_headline |= node.has_headline
-            parent.has_main |= node.has_main
-            parent.is_titled |= node.tag == "h1" and parent.tag != "body"
-
-
-def _without(nodes: list[Node], unwanted: Callable[[Node], bool]) -> list[Node]:
-    """Leave out the unwanted elements and all below them."""
+def _shown(nodes: list[Node]) -> list[Node]:
     kept = {nodes[0]: None}
     for node in nodes[1:]:
-        if node.parent in kept and not (node.tag and unwanted(node)):
+        if node.parent in kept and not (node.tag and _is_unshown(node)):
             kept[node] = None
     return list(kept)
 
@@ -131,17 +119,29 @@ def _is_unshown(node: Node) -> bool:
     return node.tag in _UNSHOWN_TAGS or "hidden" in node.attributes or bool(style and _INVISIBLE.search(style))
 
 
-def _is_furniture(node: Node) -> bool:
-    if node.tag in _FURNITURE_TAGS or not node.attributes:
-        return node.tag in _FURNITURE_TAGS
-    names = _NAME_WORD.findall(f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}")
-    return node.attributes.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(map(str.lower, names))
-
-
-def _frames_article(node: Node, body: Node) -> bool:
-    """Whether seeming furniture is the article's own heading or a wrapper around it, like class="has-sidebar"."""
-    holds_most = 2 * (node.chars - node.link_chars) > body.chars - body.link_chars
-    return node.has_main or node.has_headline and (holds_most or node.in_article)
+def _count(nodes: list[Node]) -> None:
+    """Total the characters and tags below each node, and note its lines, headings and paragraphs."""
+    for node in nodes[:0:-1]:
+        parent = node.parent
+        if node.tag:
+            rank = HEADINGS.get(node.tag, 0) if node.chars else 0
+            node.heading_rank, node.has_main = max(node.heading_rank, rank), node.has_main or node.tag == "main"
+            parent.tags += node.tags + 1
+            parent.link_tags += node.link_tags + (node.tag == "a")
+            parent.heading_rank, parent.first_tag = max(parent.heading_rank, node.heading_rank), node.tag
+            parent.has_main |= node.has_main
+            if rank >= HEADINGS["h2"] and parent.parent:
+                parent.title_rank = max(parent.title_rank, rank)
+            elif node.tag == "p" and node.chars:
+                parent.paragraphs += 1
+                parent.last_paragraph_line = max(parent.last_paragraph_line, node.last_line)
+        else:
+            node.chars, node.first_line, node.last_line = len(node.text.strip()), node.line, node.line
+            node.link_chars = node.chars * node.in_link
+        if node.chars:
+            parent.first_line, parent.last_line = node.first_line, max(parent.last_line, node.last_line)
+            parent.chars += node.chars
+            parent.link_chars += node.link_chars
 
 
 def _path(node: Node | None) -> Iterator[Node]:
@@ -150,23 +150,34 @@ def _path(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
-def _weight(node: Node) -> float:
-    return node.density_sum * (_MARKED_WEIGHT if node.in_article else 1)
-
-
 def _densest_below(nodes: list[Node]) -> dict[Node, Node]:
-    """For each element, the one with the largest density sum in its subtree."""
+    """For each element, the one with the highest score in its subtree."""
     densest = {node: node for node in nodes if node.tag}
     for node in nodes[:0:-1]:
-        if node.tag and _weight(densest[node]) >= _weight(densest[node.parent]):
+        if node.tag and densest[node].score >= densest[node.parent].score:
             densest[node.parent] = densest[node]
     return densest
 
 
 def _whole_part(node: Node) -> Node:
-    """Widen a dense paragraph, list or section to the text that it belongs to."""
+    """Widen a dense paragraph, list or section to the text that it belongs to, and a comment to its thread."""
+    if node.worst_doubt == Doubt.COMMENT:
+        node = [each for each in _path(node) if each.doubt == Doubt.COMMENT][-1].parent
     containers = [each for each in _path(node) if each.tag in CONTAINERS]
-    return max(containers, key=lambda each: 2 if each.tag == "article" else each.is_titled)
+    return max(containers, key=lambda each: (each.tag == "article", each.title_rank, _is_titled_whole(each)))
+
+
+def _is_titled_whole(node: Node) -> bool:
+    return node.title_rank > 0 and node.tag != "section"
+
+
+def _is_mere_furniture(core: Node, best: Node) -> bool:
+    if core.worst_doubt == Doubt.DECLARED:
+        return best.tag != "article" or best.worst_doubt != Doubt.DECLARED
+    doubted = [each for each in _path(core) if each.doubt >= Doubt.NAMED]
+    if not doubted or best.tag == "article" and best.worst_doubt >= Doubt.NAMED:
+        return False
+    return not (doubted[0].heading_rank or doubted[0].chars >= _ARTICLE_CHARS)
 
 
 def _further_parts(nodes: list[Node], best: Node, densest: dict[Node, Node], threshold: float) -> Iterator[Node]:
@@ -174,9 +185,11 @@ def _further_parts(nodes: list[Node], best: Node, densest: dict[Node, Node], thr
     above = set(_path(best.parent))
     for node in nodes:
         if node.tag and node.parent in above and node not in above and node.density >= threshold:
+            if densest[node].worst_doubt > max(best.worst_doubt, Doubt.HINTED):
+                continue
             if node.parent is best.parent and _are_twins(node, best):
                 yield node
-            elif _weight(densest[node]) > _FURTHER_SHARE * _weight(densest[best]):
+            elif densest[node].score > _FURTHER_SHARE * densest[best].score:
                 part = _whole_part(densest[node])
                 yield node if part in above else part
 
@@ -188,10 +201,32 @@ def _are_twins(node: Node, other: Node) -> bool:
     return is_telling and kind == (other.tag, other.attributes.get("class"))
 
 
-def _headline_before(nodes: list[Node], best: Node) -> list[Node]:
-    return [] if best.has_headline else [node for node in nodes[: nodes.index(best)] if node.tag == "h1"][-1:]
-
-
-def _is_link_list(node: Node, threshold: float) -> bool:
+def _is_left_out(node: Node, core: Node, threshold: float) -> bool:
+    """Whether a node inside the article is furniture that lost to it, or a list of links."""
+    if node.doubt >= Doubt.NAMED:
+        return not node.doubt == core.worst_doubt == Doubt.COMMENT
     lists = node.tag in CONTAINERS and node.tag != "td" or node.tag in ("ul", "ol", "table")
-    return lists and node.density < threshold and 2 * node.link_chars > node.chars
+    is_bare = node.doubt == Doubt.HINTED and not (node.heading_rank or node.paragraphs)
+    return lists and node.density < threshold and (is_bare or 2 * node.link_chars > node.chars)
+
+
+def _title_before(runs: list[Node], nodes: list[Node], best: Node) -> list[Node]:
+    """The runs of the last large heading before the text, unless it is the site's or the text has its own."""
+    if not (first := next((run for run in runs if run.chars), None)):
+        return []
+    earlier = nodes[: nodes.index(first)]
+    titles = [node for node in earlier if node.tag in ("h1", "h2") and node.chars and node.last_line < first.line]
+    if not titles:
+        return []
+    title, around = titles[-1], set(_path(first))
+    wrappers = [each for each in _path(title.parent) if each not in around]
+    is_adjacent = not any(run.chars for run in earlier if not run.tag and run.line > title.last_line)
+    if own_rank := max(HEADINGS.get(each.tag, 0) for each in around):
+        is_above = best.tag != "article" and (not wrappers or title.in_article)
+        belongs = title.heading_rank > own_rank and is_above
+    else:
+        belongs = title.tag == "h1" or is_adjacent
+    doubted = (each for each in wrappers if each.doubt >= Doubt.NAMED)
+    if belongs and all(is_adjacent and is_header(each) and each.parent.parent for each in doubted):
+        return [run for run in earlier if run.text and title.first_line <= run.line <= title.last_line]
+    return []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from pitchlake.llm import queries
 from pitchlake.llm.dom import Node
-from pitchlake.llm.extraction import composite_density, extract_main_text, main_text
+from pitchlake.llm.extraction import composite_density, extract_main_text, main_text, scored_nodes
 from tests.llm.support import ODD_ROWS, in_order, pages, prose, with_clashing_columns
 from tests.support.rows import read_rows, tuples
 
@@ -20,11 +21,32 @@ FIRST, SECOND, OTHER = prose(1, 80), prose(2, 60), prose(3, 12)
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{i}">{prose(i, 3)}</a></li>' for i in range(12)) + "</ul>"
 REMARKS = "".join(f"<article><b>Reader</b><p>{prose(i, 90)}</p></article>" for i in range(9))
+UNMARKED_REMARKS = REMARKS.replace("article", "div")
+UNSIGNED_REMARKS = UNMARKED_REMARKS.replace("<b>Reader</b>", "")
+BODY, POST = STORY.removeprefix("<h1>Title</h1>"), STORY.replace("h1", "h2")
 SPLINTERS = [*"<p> </p> </a> <div> </div> <td> <h1> <li> <nav> < <! <!-- & &# x".split(), "<a href=x>", "\n"]
 
 LAYOUTS = {
     "unmarked": f"<div>{LINKS}</div><div>{OTHER}</div><div><div>{STORY}</div><div>{LINKS}</div></div><p>{OTHER}",
-    "unmarked comments": f"<div><div>{STORY}</div><div>{REMARKS.replace('article', 'div')[:1500]}</div></div>",
+    "unmarked comments": f"<div><div>{STORY}</div><div>{UNMARKED_REMARKS}</div></div>",
+    "unmarked comments, small title": f"<div>{LINKS}</div><div>{POST}</div><div>{UNMARKED_REMARKS}</div>",
+    "unmarked comments beside the text": f"<div>{POST}{UNMARKED_REMARKS}</div>",
+    "unmarked comments in the body": f"{POST}<div>{UNMARKED_REMARKS}</div>",
+    "unsigned comments": f"<div>{POST}</div><div><h3>Responses</h3>{UNSIGNED_REMARKS}</div>",
+    "comments in the article": f"<article>{POST}<section>{REMARKS}</section></article>",
+    "one long comment": f'<div>{POST}</div><div id="comments"><h2>Comments</h2><p>{prose(9, 900)}</p></div>',
+    "topic class": f'<nav>{LINKS}</nav><article class="post tag-social">{POST}</article><p>{OTHER}',
+    "furniture class": f'<article class="post sponsored">{POST}</article><footer>{prose(9, 900)}</footer>',
+    "layout class": f'<header><h1>Site</h1></header><div class="layout with-sidebar"><article>{POST}</article></div>',
+    "misnamed wrapper": f'<header><h1>Site</h1></header><div class="sidebar-left"><div>{POST}</div></div>',
+    "page in a form": f"<form><div>{LINKS}</div><div>{POST}</div><button>Send</button></form><p>{OTHER}",
+    "state class": f'<h1>Title</h1><article class="post has-comments">{BODY}</article>',
+    "anchors": f"""<article><h2 id="market-share">Title</h2><p>{FIRST}</p>
+        <section id="related-work"><h3>Yes.</h3><p>{SECOND}</p></section></article>""",
+    "own small header": f"<article><header><h2>Title</h2></header>{BODY}</article>",
+    "header of a post": f'<nav>{LINKS}</nav><div><div class="entry-header"><h2>Title</h2></div><div>{BODY}</div></div>',
+    "logo": f'<div id="logo"><h1>Site</h1></div><article>{POST}</article>',
+    "unmarked logo": f"<div><h1>Site</h1></div><div>{POST}</div>",
     "uneven parts": f"<div><h1>Title</h1><div><p>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div><p>{OTHER}",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{OTHER}</table>",
     "marked": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{STORY}</main><footer>{OTHER}</footer>",
@@ -54,8 +76,9 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p>a<![if x]>b<![bogus[c]]>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "ab\ufffdA"),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>bye</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<pre>a <span class=comment>b</span></pre>", "a b"),
     ],
-    ids=["white space", "references", "implied ends", "oddities", "only furniture", "deep"],
+    ids=["white space", "references", "implied ends", "oddities", "only furniture", "deep", "code"],
 )
 def test_markup_becomes_plain_text(markup, text):
     assert main_text(markup) == text
@@ -68,6 +91,88 @@ def test_density_follows_the_published_formula():
     assert composite_density(node, 0.25) == pytest.approx(100 / 4 * math.log(100 / 20 * 4 / 2) / math.log(base))
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><h1>Title</h1><p>{FIRST}</p>{f'<section><h2>Part</h2><p>{SECOND}</p></section>' * 4}</div>",
+        f"<div><h2>Title</h2><p>{OTHER}</p>{f'<section><h2>Part</h2><p>{FIRST}<p>{SECOND}</section>' * 2}</div>",
+        f"<article>{STORY}{UNMARKED_REMARKS}</article>",
+        f"<div>{STORY}<div>{UNMARKED_REMARKS}</div><p>{OTHER}</p></div>",
+        f"<div>{STORY}<ul>{f'<li><b>Term</b> {OTHER}</li>' * 5}</ul></div>",
+        f"<div><h1>Title</h1>{UNMARKED_REMARKS}</div>",
+    ],
+    ids=["sections", "small titles", "questions", "steps inside", "closing list", "nothing but posts"],
+)
+def test_repeated_parts_of_a_text_are_no_comments(page):
+    assert main_text(page).split() == re.sub("<[^>]*>", " ", page).split()
+
+
+def random_tree(dice: Random, depth: int) -> tuple[str, list]:
+    """An unmarked part of a page, as a tag and its children."""
+    kind = dice.choice(["p", "p", "ul"] + ["div"] * depth)
+    if kind == "ul":
+        return "ul", [("li", [("a", [prose(dice.random(), 2)])]) for _ in range(dice.randint(1, 6))]
+    if kind == "p":
+        return "p", [prose(dice.random(), dice.randint(25, 120)), *[("a", ["link"])] * dice.randint(0, 1)]
+    return "div", [random_tree(dice, depth - 1) for _ in range(dice.randint(1, 4))]
+
+
+def markup(node: tuple | str) -> str:
+    return node if isinstance(node, str) else f"<{node[0]} href=x>{''.join(map(markup, node[1]))}</{node[0]}>"
+
+
+class PlainNode:
+    """The method by recursion, for pages that no tag or name marks."""
+
+    def __init__(self, tree: tuple | str, above: tuple = ()):
+        self.tag, below = ("", []) if isinstance(tree, str) else tree
+        self.path = (self, *above)
+        self.children = [PlainNode(child, self.path) for child in below]
+        self.all = [self, *(node for child in self.children for node in child.all)]
+        self.text = "".join(child.text for child in self.children) if self.tag else tree
+        self.linked = sum(len(each.text) for each in self.all if not each.tag and each.path[1].tag == "a")
+
+    def density(self) -> float:
+        chars, body, tags = len(self.text), self.path[-1], [each.tag for each in self.all[1:] if each.tag]
+        linked, n_tags, n_links = self.linked or 1, len(tags) or 1, tags.count("a") or 1
+        base = math.log(chars / (chars - self.linked or 1) * linked + body.linked / len(body.text) * chars + math.e)
+        return chars / n_tags * math.log(chars / linked * n_tags / n_links, base)
+
+    def density_sum(self) -> float:
+        return sum(child.density() for child in self.children)
+
+    def densest(self) -> PlainNode:
+        return max([*(child.densest() for child in self.children if child.tag), self], key=PlainNode.density_sum)
+
+    def part(self) -> PlainNode:
+        return next(each for each in self.densest().path if each.tag in ("div", "body"))
+
+    def lines(self, parts: list, threshold: float, inside: bool = False) -> list[str]:
+        is_links = self.tag in ("div", "ul") and self.density() < threshold and 2 * self.linked > len(self.text)
+        inside = self in parts or inside and not is_links
+        if self.tag in ("p", "li"):
+            return [self.text] * inside
+        return [line for child in self.children for line in child.lines(parts, threshold, inside)]
+
+    def main_text(self) -> str:
+        best = self.part()
+        threshold, parts = min(each.density() for each in best.path), [best]
+        for other in (child for each in best.path[1:] for child in each.children if child not in best.path):
+            if other.density() >= threshold and 2 * other.densest().density_sum() > best.densest().density_sum():
+                parts.append(other if other.part() in best.path else other.part())
+        return "\n".join(self.lines(parts, threshold))
+
+
+def test_generated_pages_agree_with_a_plain_recursive_version():
+    for dice in map(Random, range(300)):
+        parts = [random_tree(dice, 3) for _ in range(3)]
+        page, plain = "".join(map(markup, parts)), PlainNode(("body", parts))
+        nodes = scored_nodes(page)
+        assert [node.density for node in nodes] == pytest.approx([node.density() for node in plain.all])
+        assert [node.score for node in nodes] == pytest.approx([node.density_sum() for node in plain.all])
+        assert main_text(page) == plain.main_text()
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(SPLINTERS)))
 def test_any_markup_gives_trimmed_lines(pieces):
