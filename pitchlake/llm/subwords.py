@@ -24,9 +24,8 @@ _SPREAD, _FINISH = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 # Reserved buckets: one that stays zero, for places where no n-gram fits, and one shared by all doubled words.
 _NOTHING, _DOUBLED_WORD, _FIRST_HASHED = range(3)
 
-# For step sizes: each bucket starts with some neutral sightings, a long text weighs no more than one of
-# this many features, and a small ratio between the labels is put down to chance.
-_PRIOR_SIGHTINGS, _MAX_EVIDENCE, _CHANCE_LOG_RATIO = 20, 12_000, 0.5
+# For step sizes: each bucket starts with some neutral sightings, and a small ratio between the labels is chance.
+_PRIOR_SIGHTINGS, _CHANCE_LOG_RATIO = 20, 0.5
 
 # The linear layer takes part in every step, so it moves more slowly than the embeddings.
 _LAYER_PACE = 0.1
@@ -160,10 +159,11 @@ def _paces(bags: Iterable[Bag], labels: np.ndarray, features: Features, one_side
 
     A few telling words are a sliver of a text's average. At one pace for all, descent would rather
     memorise each text's rare n-grams. The ratio is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012).
+    This also selects features: a bucket whose ratio could be chance has no step size, and its vector stays zero.
     """
     seen = np.zeros((2, 1 << features.bucket_bits), np.float32)
     for (buckets, shares), label in zip(bags, labels):
-        seen[label, buckets] += shares / max(shares.min(initial=1), 1 / _MAX_EVIDENCE)
+        seen[label, buckets] += shares / shares.min(initial=1)
     totals = seen.sum(1, keepdims=True) + 1
     rates = (seen + _PRIOR_SIGHTINGS * totals / totals.sum()) / totals
     leanings = np.log(rates[1] / rates[0])

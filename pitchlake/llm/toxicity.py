@@ -10,7 +10,7 @@ from pitchlake.llm.subwords import Descent, Features
 # An insult that is shouted, inflected or misspelled keeps most of these n-grams, and so most of its vector.
 FEATURES = Features(char_ngrams=(3, 4, 5, 6), word_pairs=False, fold=True, padding=600)
 
-# No harmless word makes up for an insult.
+# Harmless words get no vector of their own. They still count in the average, so much clean text dilutes an insult.
 DESCENT = Descent(one_sided=True)
 
 

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
+import string
 import zlib
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pitchlake.llm import classifier, quality, queries, subwords, toxicity
@@ -55,6 +60,66 @@ def test_held_out_labels_are_predicted(spark, corpus_dir, corpus, query, label,
         assert np.mean([rows[row["doc_id"]]["predicted"] == value for row in unseen if row[label] == value]) >= least
 
 
+@pytest.mark.parametrize(
+    ("fit", "label", "n_folds", "fold"),
+    [(queries.quality_model, "quality", 5, 0), (queries.toxicity_model, "toxic", 4, 2)],
+)
+def test_flipping_the_held_out_labels_changes_no_weight(spark, corpus_dir, tmp_path, fit, label, n_folds, fold):
+    labels = read_rows(corpus_dir, "labels")
+    for row in labels:
+        row[label] ^= zlib.crc32(str(row["doc_id"]).encode()) % n_folds == fold
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(Path(corpus_dir, "documents.parquet"))
+    assert all(map(np.array_equal, fit(spark, corpus_dir).weights, fit(spark, str(tmp_path)).weights))
+
+
+def plain_features(text: str, features: subwords.Features) -> Counter:
+    """The parts of a text as they are, without hashing."""
+    words = [word.lower().strip(string.punctuation) if features.fold else word for word in text.split()]
+    found = Counter(("word", word) for word in words)
+    found.update(f" {w} "[at : at + n] for w in words for n in features.char_ngrams for at in range(len(w) + 3 - n))
+    found.update(("pair", *(() if one == two else (one, two))) for one, two in pairwise(words) if features.word_pairs)
+    return found
+
+
+@pytest.mark.parametrize("features", [quality.FEATURES, toxicity.FEATURES])
+def test_bags_overlap_as_the_unhashed_words_and_ngrams_do(features):
+    texts = ["Größe GRÖSSE, größe!", "so so so big", "big so", "a \U0001f600 b b", "", prose(1, 12), prose(2, 12)]
+    plain = [plain_features(text, features) for text in texts]
+    shares = [{part: n / (counts.total() + features.padding) for part, n in counts.items()} for counts in plain]
+    hashed = [dict(zip(*bag)) for bag in subwords.bags_of(texts, features)]
+
+    def overlaps(bags: list[dict]) -> list[float]:
+        return [sum(share * other.get(part, 0) for part, share in one.items()) for one in bags for other in bags]
+
+    assert overlaps(hashed) == pytest.approx(overlaps(shares), rel=1e-4)
+
+
+def test_descent_equals_plain_steps_down_numerical_gradients():
+    texts, labels = ["good " * 90 + "day", "bad " * 90 + "day"], np.array([1, 0])
+    features, descent = subwords.Features((3,), False, False, 0, 10), subwords.Descent(2, min_steps=6)
+    bags = list(subwords.bags_of(texts, features))
+    paces = subwords._paces(bags, labels, features, False).astype(float)
+    paces /= subwords._typical_reach(bags, labels, paces)
+    inputs = [np.bincount(bag.buckets, bag.shares, 1 << 10) for bag in bags]
+
+    random = np.random.default_rng(descent.seed)
+    embeddings, output, bias = np.zeros((1 << 10, 2)), random.normal(0, 2**-0.5, (2, 2)), np.log([2.0, 2.0])
+    order = random.permuted(np.tile([0, 1], (3, 1)), axis=1).ravel()
+    for index, rate in zip(order, np.linspace(1, 0, 6)):
+        average = inputs[index] @ embeddings
+        point = np.concatenate([average, output.ravel(), bias])
+        logits = np.array([at[:2] @ at[2:6].reshape(2, 2) + at[6:] for at in [point, *(point + 1e-7 * np.eye(8))]])
+        losses = np.log(np.exp(logits).sum(1)) - logits[:, labels[index]]
+        slope, steps = rate * (losses[1:] - losses[0]) / 1e-7, inputs[index] * paces
+        embeddings -= np.outer(steps, slope[:2]) / max(steps @ inputs[index], 1)
+        output -= 0.1 * slope[2:6].reshape(2, 2) / max(average @ average, 1)
+        bias -= 0.1 * slope[6:]
+    assert embeddings.any()
+    for learned, plain in zip(subwords.train(texts, labels, features, descent), (embeddings, output, bias)):
+        assert learned == pytest.approx(plain, abs=1e-4)
+
+
 def test_unseen_misspellings_are_caught_and_clean_texts_stay(spark, model):
     misspelled = [(i, insulting(i, ["BLOCKHEEAD!!", "nincomp00p", "skoundrels,"])) for i in range(20)]
     clean = [(i, prose(i, 5 * i - 97)) for i in range(20, 60)]
