@@ -2,12 +2,14 @@
 
 Pieces are dealt at random to partitions of bounded size, and each is packed by best-fit decreasing. A
 partition that meets its lower bound is certified and final. The others are paired off, pool the pieces of
-their unfilled sequences and pack them again. Only lengths take part; the pieces themselves move once.
+their unfilled sequences and pack them again, for as long as that saves a sequence or certifies a partition.
+Only lengths take part; the pieces themselves move once.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.llm.best_fit import best_fit_decreasing, lower_bound
-from pitchlake.operators.joins import broadcast_if_few
+from pitchlake.operators.joins import broadcast_if_few, lookup
 from pitchlake.session import materialize
 
 CAPACITY = 2048
 PARTITION_PIECES = 20_000
-EXCHANGE_ROUNDS = 3
 
 _PACKED = "item long, length long, part long, bin long, offset long, n_bins long, lower_bound long"
 
@@ -39,15 +40,21 @@ class Packing(NamedTuple):
     placed: DataFrame
     certificates: DataFrame
 
+    def with_certificates(self) -> DataFrame:
+        """`placed` with each piece's `part`, and that partition's `n_sequences` and `lower_bound`."""
+        certificates = self.certificates.drop("n_tokens")
+        placed = self.placed.drop(*certificates.columns).withColumn("part", F.shiftright("sequence_id", 32))
+        return lookup(placed, certificates, part="part")
+
 
 def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PARTITION_PIECES, rounds: int = EXCHANGE_ROUNDS
+    pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PARTITION_PIECES, rounds: int | None = None
 ) -> Packing:
     """Place each row by its `length`, so that sequences are gapless from offset 0 and hold at most `capacity`.
 
     Repeated rows are separate pieces. A row without a positive length is in no sequence and gets nulls,
     and a length above `capacity` is an error. All columns stay, except that `sequence_id` and `offset` are
-    replaced. An empty table gives an empty packing. More `rounds` never give more sequences.
+    replaced. An empty table gives an empty packing. `rounds` can end the exchanges before they stop gaining.
     """
     numbering = F.monotonically_increasing_id().alias("item")
     items = materialize(pieces.select(numbering, F.col("length").cast("long"), F.struct("*").alias("piece")))
@@ -63,11 +70,14 @@ def pack(
 
     dealt = sizes.withColumn("part", F.pmod(F.xxhash64("item"), F.lit(1 + n_items // partition_pieces)))
     packed, certified = materialize(dealt.groupBy("part").applyInArrow(first_packing, _PACKED)), []
-    for number in range(rounds):
+    before = None
+    for number in islice(count(), rounds):
         with_gap = packed.where("n_bins > lower_bound")
-        parts = with_gap.where("bin = 0 AND offset = 0").select("part")
-        if (n_parts := parts.count()) < 2:
+        parts = with_gap.where("bin = 0 AND offset = 0")
+        n_parts, n_bins = parts.agg(F.count("*"), F.sum("n_bins")).first()
+        if n_parts < 2 or (n_parts, n_bins) == before:
             break
+        before = n_parts, n_bins
         certified.append(packed.where("n_bins = lower_bound"))
         couples = with_gap.join(broadcast_if_few(_couples(parts, n_parts, number), n_parts), "part").groupBy("couple")
         packed = materialize(couples.applyInArrow(lambda couple: _exchange(couple, capacity), _PACKED))
@@ -82,6 +92,20 @@ def pack(
     )
 
 
+def join_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
+    """One row per `sequence_id` of placed pieces that have `doc_id` and `ids`. Unplaced pieces are left out.
+
+    Its `ids` are padded to `capacity`, so the column is an id matrix. `doc_ids` and `lengths` describe its pieces.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.rpad(joined, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
+    sequences = placed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(in_order)
+    return sequences.withColumn("ids", padded).selectExpr(
+        "sequence_id", "ids", "pieces.doc_id AS doc_ids", "pieces.length AS lengths"
+    )
+
+
 def _couples(parts: DataFrame, n_parts: int, round_number: int) -> DataFrame:
     """Give each `part` a `couple` that it shares with at most one other, differently in every round."""
     draw = F.xxhash64("part", F.lit(round_number))

@@ -13,7 +13,7 @@ from pitchlake.llm.classifier import SubwordClassifier
 from pitchlake.llm.exact_dedup import find_copies
 from pitchlake.llm.extraction import extract_main_text
 from pitchlake.llm.mixing import cycled_weights, mix_sources, word_count
-from pitchlake.llm.packing import CAPACITY, pack
+from pitchlake.llm.packing import CAPACITY, join_sequences, pack
 from pitchlake.llm.quality import fit_quality
 from pitchlake.llm.simhash import find_near_copies
 from pitchlake.llm.token_shards import read_segments, write_token_shards
@@ -21,6 +21,7 @@ from pitchlake.llm.tokens import cut_pieces, encode_documents
 from pitchlake.llm.toxicity import fit_toxicity
 from pitchlake.llm.vocabulary import Vocabulary
 from pitchlake.llm.warc import normalize_archives, read_index, read_records, write_archives
+from pitchlake.operators.joins import attach
 from pitchlake.session import scratch_folder
 
 # A vocabulary that keeps every byte, and one of lower-case words.
@@ -121,8 +122,24 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(documents: DataFrame) -> DataFrame:
-    """Pack lower-case word tokens, with id 0 after each document. A checksum stands for each piece's ids."""
-    return pack(_with_checksum(cut_pieces(documents, Vocabulary.load(WORD_VOCABULARY), CAPACITY, end_id=0))).placed
+    """Pack lower-case word tokens, with id 0 after each document. A checksum stands for each piece's ids.
+
+    Each piece also shows its partition's `n_sequences` and `lower_bound`; the difference is all that could be saved.
+    """
+    return pack(_with_checksum(_word_pieces(documents))).with_certificates()
+
+
+def planned_sequences(documents: DataFrame, plan: DataFrame) -> DataFrame:
+    """The training sequences that the `packing_plan` of these documents describes. Other documents are an error."""
+    pieces = _word_pieces(documents).withColumn("ids_crc32", F.crc32("ids"))
+    identity = ["doc_id", "piece", "length", "ids_crc32"]
+    filled = attach(plan, pieces.select(*identity, "ids").dropDuplicates(identity), identity)
+    lacking = F.raise_error("the plan has a piece that the documents lack")
+    return join_sequences(filled.withColumn("ids", F.coalesce("ids", lacking)))
+
+
+def _word_pieces(documents: DataFrame) -> DataFrame:
+    return cut_pieces(documents, Vocabulary.load(WORD_VOCABULARY), CAPACITY, end_id=0)
 
 
 def _with_checksum(pieces: DataFrame) -> DataFrame:

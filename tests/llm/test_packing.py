@@ -56,13 +56,13 @@ def test_the_bound_sees_what_volume_does_not(lengths, bound):
 def test_exchanges_between_partitions_with_gaps_save_sequences(spark):
     pieces = spark.createDataFrame(pa.table({"length": np.random.default_rng(2).integers(150, 700, 3000)}))
     counts = []
-    for rounds in (0, 3):
+    for rounds in (0, 3, None):
         placed, certificates = pack(pieces, 1000, partition_pieces=100, rounds=rounds)
         assert tuples(placed, "length") == tuples(pieces, "length")
         counts.append(assert_gapless(tuples(placed, "sequence_id", "offset", "length"), 1000))
         sound = "bool_and(lower_bound BETWEEN n_tokens / 1000 AND n_sequences)"
         assert tuples(certificates, "sum(n_sequences)", sound) == [(counts[-1], True)]
-    assert counts[1] < counts[0]
+    assert counts[2] < counts[1] < counts[0]
 
 
 def test_odd_rows(spark):
@@ -82,3 +82,4 @@ def test_the_corpus_is_packed_whole_and_tightly(spark, corpus_dir, corpus):
     assert tuples(placed, "doc_id", "piece", "start", "length", "ids_crc32") == pieces
     n_sequences = assert_gapless(tuples(placed, "sequence_id", "offset", "length"), 2048)
     assert n_sequences <= 1 + 1.005 * sum(piece[3] for piece in pieces) / 2048
+    assert tuples(placed.select("part", "n_sequences").distinct(), "sum(n_sequences)") == [(n_sequences,)]

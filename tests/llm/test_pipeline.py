@@ -2,12 +2,23 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 
 import corpus_pipeline
+from pitchlake.llm import queries
+from pitchlake.llm.subwords import probabilities
 from pitchlake.session import materialize
-from tests.llm.support import ODD_ROWS, assert_gapless, documents, with_clashing_columns
+from tests.llm.support import (
+    CLASHING,
+    ODD_ROWS,
+    assert_gapless,
+    documents,
+    expected_pieces,
+    in_order,
+    with_clashing_columns,
+)
 from tests.support.rows import read_rows, tuples
 
 
@@ -26,14 +37,50 @@ def test_clean_documents_are_packed_once_and_others_go(spark, corpus_dir, corpus
     assert sum(unwanted) <= 0.1 * len(unwanted)
 
 
-@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
-def test_every_stage_takes_odd_rows_and_passes_them_on_unchanged(spark, corpus_dir, rows):
-    docs: DataFrame = with_clashing_columns(documents(spark, rows))
-    *filters, (_, last) = corpus_pipeline.STAGES
-    for _, stage in filters:
-        kept = materialize(stage(spark, docs, corpus_dir))
-        assert kept.dtypes == docs.dtypes
-        assert set(tuples(kept, "*")) <= set(tuples(docs, "*"))
-        docs = kept
-    assert docs.isEmpty() == (not rows)
-    assert tuples(last(spark, docs, corpus_dir).where("piece = 0"), "doc_id") == tuples(docs, "doc_id")
+def test_the_written_sequences_hold_the_ids_of_the_planned_documents(spark):
+    docs = materialize(documents(spark, ODD_ROWS))
+    sequences = tuples(queries.planned_sequences(docs, queries.packing_plan(docs)), "ids", "doc_ids", "lengths")
+    found = []
+    for ids, doc_ids, lengths in sequences:
+        *pieces, padding = np.split(np.frombuffer(ids, "<u4"), np.cumsum(lengths))
+        assert len(ids) == 4 * 2048 and not padding.any()
+        found += [(doc_id, piece.tobytes()) for doc_id, piece in zip(doc_ids, pieces, strict=True)]
+    expected = expected_pieces(queries.WORD_VOCABULARY, ODD_ROWS, 2048, 0)
+    assert in_order(found) == in_order((piece[0], piece[-1]) for piece in expected)
+
+
+def scoring(fit, keeps_label: int):
+    def expected(spark, corpus_dir: str) -> list[tuple]:
+        model = fit(spark, corpus_dir)
+        scores = probabilities(pa.array([text for _, text in ODD_ROWS]), model.features, *model.weights.margins())
+        return [row for row, score in zip(ODD_ROWS, scores) if (score >= 0.3) == keeps_label]
+
+    return expected
+
+
+def without(*places: int):
+    return lambda *_: [row for place, row in enumerate(ODD_ROWS) if place not in places]
+
+
+KEPT_OF_ODD_ROWS = {
+    "toxicity": scoring(queries.toxicity_model, keeps_label=0),
+    "quality": scoring(queries.quality_model, keeps_label=1),
+    "exact_dedup": without(1, 5, 7),
+    "near_dedup": without(1, 2, 5, 7),
+}
+
+
+@pytest.mark.parametrize(("stage_name", "stage"), corpus_pipeline.STAGES[:-1])
+def test_each_filter_alone_passes_on_exactly_its_odd_rows_unchanged(spark, corpus_dir, stage_name, stage):
+    docs = materialize(with_clashing_columns(documents(spark, ODD_ROWS)))
+    kept = stage(spark, docs, corpus_dir)
+    assert kept.dtypes == docs.dtypes
+    assert tuples(kept, "*") == in_order((*row, *CLASHING) for row in KEPT_OF_ODD_ROWS[stage_name](spark, corpus_dir))
+    assert stage(spark, docs.limit(0), corpus_dir).isEmpty()
+
+
+def test_the_last_stage_alone_packs_every_odd_row(spark, corpus_dir):
+    docs, (_, stage) = with_clashing_columns(documents(spark, ODD_ROWS)), corpus_pipeline.STAGES[-1]
+    expected = [piece[:4] for piece in expected_pieces(queries.WORD_VOCABULARY, ODD_ROWS, 2048, 0)]
+    assert tuples(stage(spark, docs, corpus_dir), "doc_id", "piece", "start", "length") == expected
+    assert stage(spark, docs.limit(0), corpus_dir).isEmpty()
