@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <output folder>
 
 The data folder holds `documents.parquet` and `labels.parquet`. Each stage's result is written as Parquet
-and read again, so a lost executor never costs more than its own tasks of one stage.
+and read again, so a lost executor never costs more than its own tasks of one stage. The last stage gives a plan,
+which places every piece of every document. The output folder gets that `plan` and the `sequences` filled from it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.llm.exact_dedup import drop_copies
 from pitchlake.llm.quality import drop_low_quality
-from pitchlake.llm.queries import packing_plan, quality_model, read_corpus_table, toxicity_model
+from pitchlake.llm.queries import packing_plan, planned_sequences, quality_model, read_corpus_table, toxicity_model
 from pitchlake.llm.simhash import drop_near_copies
 from pitchlake.llm.toxicity import drop_toxic
 from pitchlake.session import build_session, materialize, scratch_root
@@ -22,27 +23,42 @@ from pitchlake.sources.filesystem import OwnFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic. A null text is judged as an empty one."""
+    """Drop what a model of the folder's labels finds toxic. A null text is judged as an empty one.
+
+    A text of any length is judged by its average, so a few insults in a very long clean one pass.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds to be junk. A null text is judged as an empty one."""
+    """Drop what a model of the folder's labels finds to be junk. A text of any length is judged whole.
+
+    A null or empty text shows no sign of junk and scores the model's bias alone, which usually keeps it.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, keep one row with the smallest id. Null texts equal empty ones."""
+    """Of texts that are equal but for white space, keep one row with the smallest id, also of a repeated row.
+
+    Texts of any length are compared whole, and null ones equal empty ones.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that close SimHashes connect, keep one row with the smallest id. Texts without words are alike."""
+    """Of documents that close SimHashes connect, keep one row with the smallest id, also of a repeated row.
+
+    Every shingle of a text of any length counts, and texts without words are alike.
+    """
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. A null or empty text is one closing token."""
+    """Give every piece of every row, repeated or not, its place in a sequence.
+
+    A very long text is cut into pieces without loss, and a null or empty one is one closing token.
+    """
     return packing_plan(docs)
 
 
@@ -57,15 +73,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. A stage's result is removed once the next one is written."""
-    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    """Apply the stages to the folder's documents, and return the plan of the sequences."""
+    return _apply_stages(spark, sf_dir)[-1]
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Write the `plan`, and the `sequences`: one row of 2048 ids each, with the documents and lengths in it."""
+    kept, plan = _apply_stages(spark, data_dir)
+    plan.write.parquet(f"{output}/plan")
+    planned_sequences(kept, plan).write.parquet(f"{output}/sequences")
+
+
+def _apply_stages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The input and the result of the last stage. Earlier results are removed as soon as they are used up."""
+    given = result = read_corpus_table(spark, data_dir, "documents")
+    folders: list[OwnFolder] = []
     for _, stage in STAGES:
-        folder = OwnFolder(spark, scratch_root(spark))
-        docs = materialize(stage(spark, docs, sf_dir), folder.path)
-        if previous:
-            previous.remove()
-        previous = folder
-    return docs
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        folders.append(OwnFolder(spark, scratch_root(spark)))
+        given, result = result, materialize(stage(spark, result, data_dir), folders[-1].path)
+    return given, result
 
 
 if __name__ == "__main__":
@@ -73,4 +101,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir")
     parser.add_argument("output")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    write_sequences(build_session(), arguments.data_dir, arguments.output)
