@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchlake.schemas.table import Table
+from pitchlake.schemas.table import LONG, Table, fields_of
 from pitchlake.session import is_local, scratch_folder
 
 # Rows per insert statement batch.
 BATCH_ROWS = 2500
 
+# Keys per IN list. Some databases take no more.
+LISTED_KEYS = 1000
+
 # The column, of at most 64 characters, by which rows of a keyed table are replaced.
 ROW_KEY = "row_key"
 
@@ -25,6 +31,26 @@ ROW_KEY = "row_key"
 URL_SETTING = "spark.pitchlake.export.url"
 OPTION_SETTINGS = "spark.pitchlake.export.option."
 
+_PARTITION, _ATTEMPT = "sent_partition", "sent_attempt"
+
+
+@dataclass(frozen=True)
+class _StagedRows:
+    """An open transaction, with names in the database's SQL. `chosen` is a condition for one copy of each row."""
+
+    connection: JavaObject
+    target: str
+    source: str
+    columns: str
+    chosen: str
+
+    def run(self, statement: str) -> None:
+        self.connection.createStatement().executeUpdate(statement)
+
+    def insert_where(self, condition: str) -> None:
+        rows = f"SELECT {self.columns} FROM {self.source} WHERE ({self.chosen}) AND {condition}"
+        self.run(f"INSERT INTO {self.target} ({self.columns}) {rows}")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -57,7 +83,7 @@ class Database:
         return cls(f"jdbc:derby:{folder}/landing;create=true")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows, creating the typed table if it is absent. Each task commits all or nothing."""
+        """Insert rows, creating the typed table if it is absent. A task that is repeated inserts its rows again."""
         writer = table.conform(rows).write.format("jdbc").options(**self._options(rows.sparkSession, table))
         if ROW_KEY in table.columns:
             writer = writer.option("createTableColumnTypes", f"{ROW_KEY} VARCHAR(64)")
@@ -73,39 +99,85 @@ class Database:
             .where(f"{column} BETWEEN {low} AND {high}")
         )
 
-    def create_keyed(self, spark: SparkSession, table: Table) -> None:
-        """Create the typed table with an index on ROW_KEY, unless it exists."""
+    def create(self, spark: SparkSession, table: Table) -> None:
+        """Create the typed table, with an index on its ROW_KEY if it has one, unless it exists."""
         with self._connection(spark, table) as connection:
             name, key, index = (self._quoted(spark, each) for each in (table.name, ROW_KEY, f"{table.name}_key"))
             if not _jdbc(spark).JdbcUtils.tableExists(connection, self._java_options(spark, table)):
                 self.append(table, table.empty(spark))
-                connection.createStatement().executeUpdate(f"CREATE INDEX {index} ON {name} ({key})")
+                if ROW_KEY in table.columns:
+                    connection.createStatement().executeUpdate(f"CREATE INDEX {index} ON {name} ({key})")
+
+    def insert_once(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert the stored `rows` into an existing table, each exactly once and all in one transaction."""
+        with self._staged(table, rows, key) as staged:
+            staged.insert_where("1 = 1")
 
     def replace_rows(self, table: Table, changes: DataFrame, present: str) -> None:
-        """Replace the rows with the ROW_KEYs of `changes` by those changes whose column `present` is not null.
+        """Replace the rows with the ROW_KEYs of the stored `changes` by those whose column `present` is not null.
 
-        Tasks send the changes to a staging table of this call's own, and one transaction applies them. So
-        readers never see half of them, and a task that sent its rows twice cannot spoil the table.
+        One transaction applies them, so readers never see half of them.
         """
-        spark, staging = changes.sparkSession, replace(table, name=f"changes_{uuid.uuid4().hex[:16]}")
-        target, source, key, mark = (self._quoted(spark, each) for each in (table.name, staging.name, ROW_KEY, present))
-        columns = ", ".join(self._quoted(spark, column) for column in table.columns)
-        self.create_keyed(spark, staging)
+        key, mark = (self._quoted(changes.sparkSession, name) for name in (ROW_KEY, present))
+        with self._staged(table, changes, [ROW_KEY]) as staged:
+            staged.run(f"DELETE FROM {staged.target} WHERE {key} IN (SELECT {key} FROM {staged.source})")
+            staged.insert_where(f"{mark} IS NOT NULL")
+
+    def key_slices(self, spark: SparkSession, table: Table, column: str) -> list[str]:
+        """Conditions for `read_where` that share the values of an integer column out among the connections."""
+        key, name = self._quoted(spark, column), self._quoted(spark, table.name)
+        with self._connection(spark, table) as connection:
+            ((low, high),) = _integers(connection, f"SELECT min({key}), max({key}) FROM {name}")
+        step = (high - low) // self.connections + 1
+        return [f"{key} BETWEEN {start} AND {min(start + step - 1, high)}" for start in range(low, high + 1, step)]
+
+    def key_lists(self, spark: SparkSession, column: str, keys: Sequence[int]) -> list[str]:
+        """Conditions for `read_where` that together name `keys`."""
+        lists = (", ".join(map(str, keys[start : start + LISTED_KEYS])) for start in range(0, len(keys), LISTED_KEYS))
+        return [f"{self._quoted(spark, column)} IN ({listed})" for listed in lists]
+
+    def is_after(self, spark: SparkSession, column: str, time: str | None) -> str:
+        """A condition for times after `time`, or for any time if there is none."""
+        return f"{self._quoted(spark, column)} " + ("IS NOT NULL" if time is None else f"> {{ts '{time}'}}")
+
+    def read_where(self, spark: SparkSession, table: Table, conditions: Sequence[str]) -> DataFrame:
+        """The rows that meet each of the disjoint `conditions`, which are in the database's SQL."""
+        options = self._options(spark, table) | {"fetchsize": str(BATCH_ROWS), "preferTimestampNTZ": "true"}
+        rows = spark.read.jdbc(self.url, options["dbtable"], predicates=[*conditions] or ["1 = 0"], properties=options)
+        return table.conform(rows).coalesce(self.connections)
+
+    @contextmanager
+    def _staged(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Iterator[_StagedRows]:
+        """Send rows to a staging table of this call's own, and commit what the block does with them.
+
+        A task can die after its commit and be run again. So rows are dealt to partitions by their `key`, which gives
+        every attempt the same ones, and are tagged with partition and attempt. One attempt per partition counts.
+        """
+
+        @F.arrow_udf(LONG)
+        def attempt_of(partitions: pa.Array) -> pa.Array:
+            return pa.repeat(TaskContext.get().taskAttemptId(), len(partitions))
+
+        spark = rows.sparkSession
+        staging = Table(f"staged_{uuid.uuid4().hex[:16]}", (*table.fields, *fields_of(LONG, _PARTITION, _ATTEMPT)))
+        dealt = rows.repartition(self.connections, *key).withColumn(_PARTITION, F.spark_partition_id())
+        names = table.name, staging.name, _PARTITION, _ATTEMPT, *table.columns
+        target, source, partition, attempt, *columns = (self._quoted(spark, name) for name in names)
+        self.create(spark, staging)
         with self._connection(spark, table) as connection:
             connection.setAutoCommit(False)
-            statement = connection.createStatement()
             try:
-                self.append(staging, changes)
-                arrived = statement.executeQuery(f"SELECT count(*) FROM {source}")
-                if arrived.next() and arrived.getLong(1) != changes.count():
-                    raise RuntimeError(f"a repeated task sent rows twice; {table.name} is unchanged, so run it again")
-                statement.executeUpdate(f"DELETE FROM {target} WHERE {key} IN (SELECT {key} FROM {source})")
-                new = f"SELECT {columns} FROM {source} WHERE {mark} IS NOT NULL"
-                statement.executeUpdate(f"INSERT INTO {target} ({columns}) {new}")
+                self.append(staging, dealt.withColumn(_ATTEMPT, attempt_of.asNondeterministic()(_PARTITION)))
+                tally = f"SELECT count(*), {partition}, {attempt} FROM {source} GROUP BY {partition}, {attempt}"
+                fullest = {sent[1]: sent for sent in sorted(_integers(connection, tally))}.values()
+                if sum(n_rows for n_rows, _, _ in fullest) != rows.count():
+                    raise RuntimeError(f"not all rows reached the database; {table.name} is unchanged")
+                chosen = " OR ".join(f"{partition} = {number} AND {attempt} = {task}" for _, number, task in fullest)
+                yield _StagedRows(connection, target, source, ", ".join(columns), chosen or "1 = 0")
                 connection.commit()
             finally:
                 connection.rollback()
-                statement.executeUpdate(f"DROP TABLE {source}")
+                connection.createStatement().executeUpdate(f"DROP TABLE {source}")
                 connection.commit()
 
     @contextmanager
@@ -128,5 +200,14 @@ class Database:
         return _jdbc(spark).JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap(self._options(spark, table)))
 
 
+def _integers(connection: JavaObject, query: str) -> list[tuple[int, ...]]:
+    """The few rows of a query that returns only integers. Null is 0."""
+    with closing(connection.createStatement()) as statement:
+        found, rows = statement.executeQuery(query), []
+        while found.next():
+            rows.append(tuple(found.getLong(1 + place) for place in range(found.getMetaData().getColumnCount())))
+        return rows
+
+
 def _jdbc(spark: SparkSession) -> JavaObject:
     return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
