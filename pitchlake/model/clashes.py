@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.names import bare_id
 from pitchlake.model.load import Load
+from pitchlake.operators.first_claims import refused_claimants
 from pitchlake.operators.joins import attach
 from pitchlake.schemas.landing import LANDED_MATCHES
 from pitchlake.schemas.model import MATCH, MATCH_CLASH
@@ -18,19 +19,13 @@ CLASH = "clash"
 def refuse_clashing_matches(load: Load) -> DataFrame:
     """The deliveries to refuse because a match id clashes with one of their own, a stored one or an earlier one.
 
-    A refused delivery blocks no later one, so verdicts are revised until they stand. Each pass settles at
-    least one more link of the longest chain of clashing files, and reads only the ids that have two spellings.
+    A refused delivery blocks no later one. Only the ids that have two spellings take part in settling that.
     """
     tables = load.tables
     if LANDED_MATCHES in load.landed:
         sent = load.landed[LANDED_MATCHES].select("delivery_id", "g_id").distinct()
         claims = materialize(_contested(sent, tables.read(MATCH)), tables.scratch_folder())
-        refused = claims.select("delivery_id").limit(0)
-        while True:
-            before, refused = refused, materialize(_clashing(claims, refused), tables.scratch_folder())
-            either = before.select("delivery_id").union(refused.select("delivery_id"))
-            if either.groupBy("delivery_id").count().where("count = 1").isEmpty():
-                break
+        refused = _clashing(claims, _refused(claims))
         sizes = sent.groupBy("delivery_id").agg(F.count("*").alias("n_matches"))
         tables.write(MATCH_CLASH, refused.join(sizes, "delivery_id"))
     message = "'the match id ' || example || ' differs from another only in its first character' AS message"
@@ -45,6 +40,14 @@ def _contested(sent: DataFrame, stored: DataFrame) -> DataFrame:
     return attach(claims, rivalry, ["bare"]).where("is_contested")
 
 
+def _refused(claims: DataFrame) -> DataFrame:
+    """The deliveries that clash with themselves or the stored ids, and then those that an earlier one forestalls."""
+    sent = claims.where("delivery_id IS NOT NULL")
+    hopeless = materialize(_clashing(claims, refused=sent.select("delivery_id")).select("delivery_id"))
+    rivals = sent.join(hopeless, "delivery_id", "left_anti")
+    return hopeless.union(refused_claimants(rivals.selectExpr("delivery_id claimant", "bare item", "g_id variant")))
+
+
 def _clashing(claims: DataFrame, refused: DataFrame) -> DataFrame:
     """The deliveries that clash if each bare id belongs to its first claimant outside `refused`."""
     first = F.min(F.struct("delivery_id", "g_id", "n_spellings")).alias("owner")

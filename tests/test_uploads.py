@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import codecs
+from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from pitchlake.feeds import RESULTS
 from pitchlake.model.clashes import refuse_clashing_matches
+from pitchlake.operators import components
+from pitchlake.operators.first_claims import refused_claimants
 from pitchlake.plans import ingest
 from pitchlake.plans.archive import archive_uploads
 from pitchlake.schemas import model
@@ -73,3 +77,21 @@ def test_a_refused_file_blocks_no_later_one(spark, warehouse, cuts):
     assert tuples(tables.read(model.MATCH_CLASH), "delivery_id", "n_clashing") == [(2, 1), (4, 1), (6, 2)]
     assert [uid for (uid,) in tuples(tables.read(model.MATCH), "src_match_uid")] == "g1 g3 h2 h4 x5 x6".split()
     assert tables.read(model.AUDIT).where("status = 'fail' AND message != ''").count() == 3
+
+
+def test_a_long_chain_of_clashes_is_settled_in_a_few_passes_as_one_by_one(spark):
+    dice, session = Random(1), spark.newSession()
+    wishes = {number: {f"link {number}": "g", f"link {number + 1}": "h"} for number in range(200)}
+    wishes |= {number: {str(dice.randrange(12)): dice.choice("ghx") for _ in range(2)} for number in range(200, 600)}
+    held, expected = {}, []
+    for claimant, wish in wishes.items():
+        if all(held.get(item, variant) == variant for item, variant in wish.items()):
+            held |= wish
+        else:
+            expected.append((claimant,))
+
+    rows = [(claimant, *claim) for claimant, wish in wishes.items() for claim in wish.items()]
+    with patch.object(components, "materialize", wraps=components.materialize) as passes:
+        refused = refused_claimants(session.createDataFrame(rows, "claimant long, item string, variant string"))
+    assert tuples(refused, "*") == expected
+    assert sum(call.args[0].sparkSession is session for call in passes.call_args_list) <= 10
