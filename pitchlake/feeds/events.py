@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.feeds.feed import ROOT_TAG, Feed, holds, typed, undated_root
+from pitchlake.feeds.feed import FILE_COLUMNS, ROOT_TAG, Feed, holds, typed, undated_root
 from pitchlake.functions.arrays import descend, flat_map, offsets, or_blank
 from pitchlake.functions.conversions import null_if
 from pitchlake.schemas.landing import GAME_FIELDS, LANDED_EVENTS
@@ -62,7 +62,7 @@ def _flatten(documents: DataFrame) -> DataFrame:
 
     games = F.filter("document.games", lambda game: game["events"].isNotNull())
     rows = documents.withColumn("n_sole_keys", _sole_keys(F.col("document"))).select(
-        *("delivery_id", "file_name", "finding", "n_sole_keys", "document.file_timestamp"),
+        *(*FILE_COLUMNS, "n_sole_keys", "document.file_timestamp"),
         with_offsets(games, rows_per_game).alias("game", "before_game"),
     )
     rows = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.conversions import as_integer
 from pitchlake.operators.rows import count_once, union_all, without_nulls
-from pitchlake.schemas.landing import FILE_TIMESTAMP, LANDED_TEAMS, Entity, Landed, LandingTable
+from pitchlake.schemas.landing import FILE_TIMESTAMP, LANDED_TEAMS, Entity, Landed, LandingTable, Limits
 from pitchlake.schemas.table import TEXT, TIME, Field, names
 
 
@@ -49,11 +49,10 @@ def bad_codes(columns: Iterable[str]) -> list[Column]:
     ]
 
 
-def overlong_values(fields: Iterable[Field]) -> list[Column]:
+def overlong_values(fields: Iterable[Field], limits: Limits) -> list[Column]:
     return [
-        Fault.TOO_LONG.when(F.expr(f"length({f.name}) > {f.limit}"), f"{f.name} exceeds {f.limit} characters")
-        for f in fields
-        if f.limit
+        Fault.TOO_LONG.when(F.expr(f"length({name}) > {limits[name]}"), f"{name} exceeds {limits[name]} characters")
+        for name in names(field for field in fields if field.limit)
     ]
 
 
@@ -84,7 +83,7 @@ def verdicts(findings: Iterable[DataFrame], up_to: Fault = Fault.CONFLICT) -> Da
     """Combine partial findings into one verdict per feed and delivery, ignoring faults beyond `up_to`.
 
     A verdict has `fault` and `message`, both null for a sound delivery, and `n_rows`,
-    `n_team_rows`, `n_keys` and `file_tms`.
+    `n_team_rows`, `n_keys`, `file_tms` and the `digest` of what was judged.
     """
     found = union_all(findings)
     counts = [
@@ -92,7 +91,8 @@ def verdicts(findings: Iterable[DataFrame], up_to: Fault = Fault.CONFLICT) -> Da
         for name in ("n_rows", "n_team_rows", "n_keys")
     ]
     charged = f"min(finding) FILTER (WHERE left(finding, 1) <= '{up_to.value}')"
-    aggregates = [*counts, "max(file_tms) AS file_tms", f"split({charged}, '[|]', 3) AS finding"]
+    described = "max(file_tms) AS file_tms", "max(digest) AS digest"
+    aggregates = [*counts, *described, f"split({charged}, '[|]', 3) AS finding"]
     return (
         found.groupBy("feed", "delivery_id")
         .agg(*map(F.expr, aggregates))
@@ -100,11 +100,11 @@ def verdicts(findings: Iterable[DataFrame], up_to: Fault = Fault.CONFLICT) -> Da
     )
 
 
-def landed_verdicts(landed: Landed, check_faults: bool = True) -> DataFrame:
-    """The verdict on every delivery of the landing tables. Rows appended twice count once."""
+def landed_findings(landed: Landed, check_faults: bool, limits: Limits) -> list[DataFrame]:
+    """What `verdicts` needs to know of landed deliveries, but for their digests. Rows appended twice count once."""
     findings = []
     for table, rows in landed.items():
-        checks = *missing_values(table.required), *bad_codes(table.code_columns), *overlong_values(table.fields)
+        checks = missing_values(table.required) + bad_codes(table.code_columns) + overlong_values(table.fields, limits)
         finding = F.coalesce(*checks) if check_faults else F.lit(None).cast(TEXT)
         dated = F.col("file_timestamp") if FILE_TIMESTAMP in table.fields else F.lit(None).cast(TIME)
         # Copies of a row show the same finding, so counting by finding still counts them once.
@@ -119,4 +119,4 @@ def landed_verdicts(landed: Landed, check_faults: bool = True) -> DataFrame:
         )
         if check_faults:
             findings.extend(conflict_findings(table, rows))
-    return verdicts(findings)
+    return findings

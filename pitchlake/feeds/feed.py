@@ -13,13 +13,16 @@ from pitchlake.feeds.faults import Fault
 from pitchlake.functions.conversions import as_date, as_integer, as_number, as_time
 from pitchlake.functions.names import matches_glob
 from pitchlake.operators.rows import without_nulls
-from pitchlake.schemas.landing import FILE_NAME, Landed, LandingTable
+from pitchlake.schemas.landing import DECLARED_LIMITS, FILE_NAME, Landed, LandingTable, Limits
 from pitchlake.schemas.table import DATE, INTEGER, LONG, NUMBER, TEXT, TIME, names
 from pitchlake.sources.xml import read_documents, spread
 from pitchlake.sources.xml_layout import Element
 
 ROOT_TAG = "Feed"
 
+# What every flattened row keeps of its file.
+FILE_COLUMNS = ("delivery_id", "file_name", "digest", "finding")
+
 Conversion = Callable[[Column], Column]
 _CONVERSIONS = {INTEGER: as_integer, LONG: as_integer, NUMBER: as_number, TIME: as_time, DATE: as_date}
 
@@ -29,11 +32,17 @@ def holds(table: LandingTable) -> str:
     return f"in_{table.name}"
 
 
+def file_digest(files: DataFrame) -> Column:
+    """SHA-256 over a file's name and its text, or its bytes if it has no text."""
+    contents = [F.col(name).cast("binary") for name in ("xml_text", "content") if name in files.columns]
+    return F.sha2(F.concat_ws("/", F.sha2(F.coalesce(*contents, F.lit(b"")), 256), "file_name"), 256)
+
+
 @dataclass(frozen=True, eq=False)
 class Feed:
     """A kind of file.
 
-    `flatten` turns documents into rows with `delivery_id`, `file_name`, `row_no`, one `holds` flag
+    `flatten` turns documents into rows with the FILE_COLUMNS, `row_no`, one `holds` flag
     per table, and the landing columns and `finding` as `typed` leaves them. Every file gives at
     least one row, so that an empty or broken file is still heard of. A feed that can tell that a
     file repeats no key may add `n_sole_keys`, its number of records; such a file cannot hold a
@@ -67,17 +76,23 @@ class Feed:
             *(count.cast(LONG).alias(name) for name, count in counts.items()),
         )
 
-    def stage(self, files: DataFrame) -> DataFrame:
+    def stage(self, files: DataFrame, limits: Limits = DECLARED_LIMITS) -> DataFrame:
         """Flatten, type and check this feed's files. `finding` is the gravest fault that a row shows.
 
         Write the result down before using it twice, so that the XML is parsed only once.
         """
         document = F.col("document")
         malformed = Fault.MALFORMED.when(document.isNull(), f"no well-formed XML with the root {self.layout.tag}")
-        finding = F.coalesce(malformed, *self.structure_faults(document), *faults.overlong_values([FILE_NAME]))
-        rows = self.flatten(self.documents(files).withColumn("finding", finding))
-        return rows.selectExpr(
+        finding = F.coalesce(malformed, *self.structure_faults(document), *faults.overlong_values([FILE_NAME], limits))
+        documents = self.documents(files.withColumn("digest", file_digest(files)))
+        rows = self.flatten(documents.withColumn("finding", finding))
+        overlong = [
+            F.when(F.col(holds(table)), F.coalesce(*faults.overlong_values(table.payload, limits)))
+            for table in self.tables
+        ]
+        return rows.withColumn("finding", F.least("finding", *overlong)).selectExpr(
             *("delivery_id", "row_no", "file_name", "finding", *map(holds, self.tables)),
+            "IF(row_no = 1, digest, NULL) AS digest",
             "n_sole_keys" if "n_sole_keys" in rows.columns else "int(NULL) AS n_sole_keys",
             *(name for table in self.tables for name in names(table.payload)),
         )
@@ -93,7 +108,7 @@ class Feed:
     def findings(self, staged: DataFrame, up_to: Fault = Fault.CONFLICT) -> list[DataFrame]:
         """What `faults.verdicts` needs to know of the staged files."""
         found = [
-            staged.groupBy("delivery_id", "finding")
+            staged.groupBy("delivery_id", "finding", "digest")
             .agg(
                 F.expr("max(IF(row_no = 1, file_timestamp, NULL)) AS file_tms"),
                 F.expr("max(IF(row_no = 1, n_sole_keys, NULL)) AS n_keys"),
@@ -121,7 +136,6 @@ def typed(rows: DataFrame, table: LandingTable, columns: Collection[str] = (), *
         # A date that is not real is no fault: it lands as null.
         *(faults.unreadable_value(field, prefix="sent_") for field in converted if field.type != DATE),
         *faults.bad_codes(name for name in table.code_columns if name in names(fields)),
-        *faults.overlong_values(fields),
     ]
     as_sent = {f"sent_{name}": F.col(name) for name in (*required, *values)}
     finding = F.least("finding", F.when(F.col(holds(table)), F.coalesce(*in_order_of_gravity)))
@@ -140,6 +154,6 @@ def undated_root(document: Column) -> list[Column]:
 def numbered(documents: DataFrame, items: Column, *shared: Column | str) -> DataFrame:
     """One row per `item`, numbered from 1 in document order; a file without items keeps a null one."""
     # The shared columns are computed first. Beside the generator, they would drag the document into every row.
-    listed = documents.select("delivery_id", "file_name", "finding", *shared, items.alias("items"))
+    listed = documents.select(*FILE_COLUMNS, *shared, items.alias("items"))
     rows = listed.selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (place, item)")
     return rows.selectExpr("* EXCEPT (place)", "coalesce(place, 0) + 1 AS row_no")

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.times import utc_now
+from pitchlake.model.identity import Digests, check_repeats
 from pitchlake.operators.joins import lookup
-from pitchlake.operators.rows import without_nulls
+from pitchlake.operators.rows import last_rows, without_nulls
 from pitchlake.schemas.landing import Landed
-from pitchlake.schemas.model import AUDIT
+from pitchlake.schemas.model import AUDIT, OFFER, TEXT_LIMIT
+from pitchlake.session import in_parallel
 from pitchlake.sources.warehouse import Snapshot, Transaction, Warehouse
 
 RUNNING = "running"
@@ -27,9 +29,10 @@ def is_settled() -> Column:
     return (F.col("status") == SUCCESS) | F.isnotnull("fault")
 
 
-def settled_runs(tables: Snapshot) -> DataFrame:
-    """One run for each delivery that needs no further work."""
-    return without_nulls(tables.read(AUDIT), "feed", "delivery_id").where(is_settled())
+def settled_runs(tables: Snapshot, near: DataFrame | None = None) -> DataFrame:
+    """The last run of each delivery that needs no further work. Only wider limits lead to a second verdict."""
+    settled = without_nulls(tables.read(AUDIT, near), "feed", "delivery_id").where(is_settled())
+    return settled if tables.is_blank(TEXT_LIMIT) else last_rows(settled, ["feed", "delivery_id"], ["audit_id"])
 
 
 @dataclass(frozen=True)
@@ -62,33 +65,36 @@ def named_run(warehouse: Warehouse, name: str) -> Iterator[tuple[Transaction, Ru
 
 @dataclass(frozen=True)
 class DeliveryRuns:
-    """One open run for each delivery that is still to be loaded."""
+    """One open run for each delivery that is still to be loaded. `has_repeats` if one was offered twice at once."""
 
     warehouse: Warehouse
     rows: DataFrame
     count: int
     now: datetime
+    has_repeats: bool = False
 
     @classmethod
-    def open(cls, warehouse: Warehouse, deliveries: DataFrame) -> DeliveryRuns:
-        """Commit a 'running' row for each unsettled `feed` and `delivery_id`, with its `file_name`.
+    def open(cls, warehouse: Warehouse, offers: DataFrame, key: list[str], digests: Digests) -> DeliveryRuns:
+        """Commit a 'running' row for each of the `offers` whose `key` is not settled.
 
-        A run that a killed job left open is taken over, so that its file still has a single run.
+        One whose key is settled must have the same content, or else `DeliveryClash` is raised and no run is opened.
         """
         now = utc_now()
         with warehouse.transaction() as tables:
-            history = (
-                tables.read(AUDIT, near=deliveries.select("delivery_id"))
-                .groupBy("feed", "delivery_id")
-                .agg(
-                    F.bool_or(is_settled()).alias("is_settled"),
-                    F.max(F.when(F.col("status") == RUNNING, F.col("audit_id"))).alias("audit_id"),
-                )
-            )
-            due = deliveries.join(history, ["feed", "delivery_id"], "left").where("is_settled IS NOT TRUE")
-            opened = due.withColumns({"status": F.lit(RUNNING), "start_tms": F.lit(now)})
-            tables.write(AUDIT, tables.with_new_keys(AUDIT, opened))
-        rows = tables.written(AUDIT).select("audit_id", "feed", "delivery_id", "file_name", "start_tms")
+            runs = without_nulls(tables.read(AUDIT, near=offers.select("delivery_id")), "feed")
+            settled = runs.where(is_settled())
+            due = offers.join(settled, key, "left_anti").dropDuplicates(key)
+            steps = [lambda: check_repeats(offers, settled, key, digests), lambda: _start(tables, due, runs, now)]
+            has_repeats, rows = in_parallel(tables.spark, steps)
+        return cls(warehouse, rows, tables.n_written(AUDIT), now, has_repeats)
+
+    @classmethod
+    def retry(cls, warehouse: Warehouse, refusals: DataFrame) -> DeliveryRuns:
+        """Commit a new 'running' row for the delivery of each of these ended runs."""
+        now = utc_now()
+        with warehouse.transaction() as tables:
+            runs = tables.read(AUDIT, near=refusals.select("delivery_id"))
+            rows = _start(tables, OFFER.conform(refusals), runs, now)
         return cls(warehouse, rows, tables.n_written(AUDIT), now)
 
     @contextmanager
@@ -102,15 +108,18 @@ class DeliveryRuns:
             yield tables
 
     def with_verdicts(self, verdicts: DataFrame) -> DataFrame:
-        return self.rows.join(verdicts, ["feed", "delivery_id"])
+        """The runs with their verdicts. Rows that came out of a file stay known by its digest."""
+        judged = self.rows.join(verdicts.withColumnRenamed("digest", "judged"), ["feed", "delivery_id"])
+        return judged.withColumn("digest", F.coalesce("digest", "judged")).drop("judged")
 
 
 def accepted_rows(landed: Landed, checked_runs: DataFrame) -> Landed:
-    """The landed rows of the runs without a fault, each with the `audit_id` of its run."""
+    """The landed rows of the runs without a fault, each with its run's `audit_id` and `arrived_at`."""
 
     def accepted(feed: str, rows: DataFrame) -> DataFrame:
-        runs = checked_runs.where((F.col("feed") == feed) & F.isnull("fault")).select("delivery_id", "audit_id")
-        return without_nulls(lookup(rows, runs, delivery_id="delivery_id"), "audit_id")
+        runs = checked_runs.where((F.col("feed") == feed) & F.isnull("fault"))
+        stamped = lookup(rows, runs.select("delivery_id", "audit_id", "arrived_at"), delivery_id="delivery_id")
+        return without_nulls(stamped, "audit_id")
 
     return {table: accepted(table.feed, rows) for table, rows in landed.items()}
 
@@ -122,6 +131,15 @@ def close_runs(tables: Transaction, checked_runs: DataFrame) -> None:
     tables.write(AUDIT, _ended(closed, F.when(sound, SUCCESS).otherwise(FAIL)))
 
 
+def _start(tables: Transaction, offers: DataFrame, runs: DataFrame, now: datetime) -> DataFrame:
+    """Write a run per offer. One of `runs` that a killed job left open is taken over, so that its file has just one."""
+    left_open = runs.where(F.col("status") == RUNNING).groupBy("feed", "delivery_id")
+    due = offers.join(left_open.agg(F.max("audit_id").alias("audit_id")), ["feed", "delivery_id"], "left")
+    opened = due.withColumns({"status": F.lit(RUNNING), "start_tms": F.lit(now)})
+    tables.write(AUDIT, tables.with_new_keys(AUDIT, opened))
+    return tables.written(AUDIT).select("audit_id", "start_tms", *OFFER.columns)
+
+
 def _started(tables: Snapshot, run: Run, name: str) -> DataFrame:
     values = {"audit_id": run.audit_id, "start_tms": run.now, "file_name": name}
     return tables.spark.sql("SELECT :audit_id AS audit_id, :start_tms AS start_tms, :file_name AS file_name", values)

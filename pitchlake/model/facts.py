@@ -14,7 +14,8 @@ from pitchlake.functions.times import utc_literal
 from pitchlake.model.codes import EVENT_TYPE, QUALIFIER_TYPE, with_code
 from pitchlake.model.load import Load, to_model
 from pitchlake.operators.changes import DELETED
-from pitchlake.operators.joins import is_among, lookup
+from pitchlake.operators.joins import lookup
+from pitchlake.operators.key_ranges import in_ranges, keep_near
 from pitchlake.operators.rows import last_rows, without_nulls
 from pitchlake.schemas.landing import LANDED_EVENTS
 from pitchlake.schemas.model import CODE, EVENT, EVENT_EDITION, EVENT_LINKS, QUALIFIER
@@ -51,7 +52,7 @@ def merge_events(load: Load) -> None:
     """Write each event's last edition under a new key."""
     landed = load.landed[LANDED_EVENTS]
     stored = load.tables.read(EVENT, near=landed.selectExpr("e_uid AS src_event_uid")).selectExpr(
-        "src_event_uid", "event_id AS replaced_event_id", "last_delivery AS stored_delivery"
+        "src_event_uid", "event_id AS replaced_event_id", "last_delivery AS stored_delivery", "was_imported"
     )
     insert_events(load, offered_events(landed).join(stored, "src_event_uid", "left").where(_IS_NEWER))
 
@@ -110,12 +111,12 @@ def _stored_qualifiers(load: Load) -> DataFrame:
 
     affected = None
     if tables.is_large(QUALIFIER):
-        nearby = tables.scan(QUALIFIER, tables.parts(QUALIFIER)).where(is_among(replacing, "src_event_uid"))
+        nearby = keep_near(tables.scan(QUALIFIER, tables.parts(QUALIFIER)), replacing.select("src_event_uid"))
         carried = load.landed[LANDED_EVENTS].selectExpr("q_uid AS src_qualifier_uid")
         bereft = nearby.join(replaced, "event_id", "left_semi").select("src_qualifier_uid")
         affected = materialize(carried.union(bereft), tables.scratch_folder())
     stored = lookup(tables.read(QUALIFIER, near=affected, with_deleted=True), replaced, event_id="event_id")
-    return stored.selectExpr("src_qualifier_uid", "last_delivery AS stored_delivery", "lost_event")
+    return stored.selectExpr("src_qualifier_uid", "last_delivery AS stored_delivery", "was_imported", "lost_event")
 
 
 def record_editions(load: Load) -> None:
@@ -125,6 +126,7 @@ def record_editions(load: Load) -> None:
 
 
 def _insert(load: Load, table: Table, rows: DataFrame) -> None:
-    """Write in the order of the uids. A match's rows then lie together, and its resend reads few row groups."""
-    stamped = rows.withColumn("insert_tms", utc_literal(load.now)).orderBy(*table.key)
+    """Write in the order of the uids. A match's rows then lie together, and its resend reads little else."""
+    uids = load.landed[LANDED_EVENTS].selectExpr("e_uid AS src_event_uid", "q_uid AS src_qualifier_uid")
+    stamped = in_ranges(rows.withColumn("insert_tms", utc_literal(load.now)), uids.select(*table.ranged_by))
     load.tables.write(table, load.tables.with_new_keys(table, stamped))

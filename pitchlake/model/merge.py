@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pitchlake.model import dimensions, facts, orphans
+from pitchlake.model import dimensions, facts, history, orphans
 from pitchlake.model.load import Load, Merge
 from pitchlake.schemas import model
 from pitchlake.schemas.landing import LANDED_EVENTS, LANDED_MATCHES, LANDED_PLAYERS, LANDED_TEAMS, LandingTable
@@ -36,7 +36,9 @@ _STEPS = {
     model.EVENT_EDITION: _Step(facts.record_editions, (LANDED_EVENTS,)),
     model.QUALIFIER: _Step(facts.merge_qualifiers, (LANDED_EVENTS,), (model.EVENT,)),
     model.ORPHAN_LEDGER: _Step(orphans.record_orphans, (LANDED_EVENTS,), (model.EVENT,)),
+    **{kept: _Step(partial(history.archive_rows, table), (table,)) for table, kept in model.ARCHIVED_ROWS.items()},
 }
+MERGED_TABLES = tuple(_STEPS)
 
 
 def merge_into(*tables: Table) -> Merge:
@@ -57,4 +59,4 @@ def merge_into(*tables: Table) -> Merge:
     return merge
 
 
-merge_all = merge_into(*_STEPS)
+merge_all = merge_into(*MERGED_TABLES)

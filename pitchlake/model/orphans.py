@@ -12,8 +12,9 @@ from pitchlake.functions.times import utc_literal
 from pitchlake.model.load import Load
 from pitchlake.operators.changes import DELETED
 from pitchlake.operators.joins import lookup
+from pitchlake.operators.key_ranges import in_ranges
 from pitchlake.operators.rows import union_all, without_nulls
-from pitchlake.schemas.model import EVENT, EVENT_LINKS, ORPHAN_LEDGER
+from pitchlake.schemas.model import EVENT, EVENT_LINKS, ORPHAN_LEDGER, ORPHANS_BY_UID
 from pitchlake.schemas.table import Table
 from pitchlake.session import in_parallel, materialize
 from pitchlake.sources.warehouse import Snapshot, Transaction
@@ -48,9 +49,9 @@ def record_orphans(load: Load, outdated_uids: DataFrame | None = None) -> None:
         f"stack({len(EVENT_LINKS)}, {unknown}) AS (ref_column, raw_value)",
     )
     resent = events.select("pk_value") if outdated_uids is None else outdated_uids.toDF("pk_value")
-    outdated = event_entries(load.tables, near=resent).join(resent, "pk_value", "left_semi").select(*_LEDGER_KEY)
-    changes = without_nulls(entries, "raw_value").join(outdated, _LEDGER_KEY, "full")
-    load.tables.write(ORPHAN_LEDGER, changes.withColumn(DELETED, F.isnull("raw_value")))
+    outdated = event_entries(load.tables, near=resent).join(resent, "pk_value", "left_semi")
+    old = outdated.selectExpr(*_LEDGER_KEY, "raw_value AS old_value")
+    _change_ledger(load.tables, without_nulls(entries, "raw_value").join(old, _LEDGER_KEY, "full"), resent)
 
 
 def repair_orphans(tables: Transaction, audit_id: int, now: datetime, among: DataFrame | None = None) -> None:
@@ -58,12 +59,14 @@ def repair_orphans(tables: Transaction, audit_id: int, now: datetime, among: Dat
 
     A key that is already set never changes. Only repaired events are rewritten and stamped, and the
     event table is not read at all while no entry can be resolved. `among` can name the only
-    `link_targets` to consider, which keeps a stream's repairs small.
+    `link_targets` to consider; of a large ledger, only the entries near their uids are then read.
     """
     if tables.is_blank(ORPHAN_LEDGER):
         return
-    known = link_targets(tables.read) if among is None else among
-    targets = materialize(_targets(tables, known), tables.scratch_folder())
+    known, waiting = link_targets(tables.read) if among is None else among, open_links(tables)
+    if among is not None and tables.exists(ORPHANS_BY_UID):
+        waiting = tables.read(ORPHANS_BY_UID, near=among.selectExpr("uid AS raw_value"))
+    targets = materialize(_targets(waiting, known), tables.scratch_folder())
     if targets.isEmpty():
         return
     events = tables.read(EVENT, near=targets.select("src_event_uid")).join(targets, "src_event_uid")
@@ -75,13 +78,22 @@ def repair_orphans(tables: Transaction, audit_id: int, now: datetime, among: Dat
         | {"update_tms": utc_literal(now), "update_audit_id": F.lit(audit_id)}
     )
 
-    settled = ", ".join(f"'{link.ledger_column}', {key} = target_{link.key_column}" for link, key in found.items())
+    settled = ", ".join(
+        f"'{link.ledger_column}', IF({key} = target_{link.key_column}, awaited_{link.key_column}, NULL)"
+        for link, key in found.items()
+    )
     retired = events.selectExpr(
         f"'{EVENT.name}' AS ref_table",
         "src_event_uid AS pk_value",
-        f"stack({len(found)}, {settled}) AS (ref_column, {DELETED})",
-    ).where(DELETED)
-    in_parallel(tables.spark, [lambda: tables.write(EVENT, repaired), lambda: tables.write(ORPHAN_LEDGER, retired)])
+        f"stack({len(found)}, {settled}) AS (ref_column, old_value)",
+        "string(NULL) AS raw_value",
+    )
+    uids = targets.select("src_event_uid")
+    writes = [
+        lambda: tables.write(EVENT, in_ranges(repaired, uids)),
+        lambda: _change_ledger(tables, without_nulls(retired, "old_value"), uids.toDF("pk_value")),
+    ]
+    in_parallel(tables.spark, writes)
 
 
 def link_targets(rows_of: Callable[[Table], DataFrame]) -> DataFrame:
@@ -96,12 +108,30 @@ def link_targets(rows_of: Callable[[Table], DataFrame]) -> DataFrame:
     )
 
 
-def _targets(tables: Snapshot, known: DataFrame) -> DataFrame:
-    """One row per event with a resolvable entry, holding the key that each of its entries names."""
-    resolved = without_nulls(lookup(open_links(tables), known, link="ref_column", uid="raw_value"), "target")
+def _targets(entries: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per event with a resolvable entry, holding the uid that each of its entries awaited and its key."""
+    resolved = without_nulls(lookup(entries, known, link="ref_column", uid="raw_value"), "target")
     return resolved.groupBy(F.col("pk_value").alias("src_event_uid")).agg(
         *(
-            F.expr(f"min(IF(ref_column = '{link.ledger_column}', target, NULL)) AS target_{link.key_column}")
+            F.expr(f"min(IF(ref_column = '{link.ledger_column}', {column}, NULL)) AS {role}_{link.key_column}")
             for link in EVENT_LINKS
+            for role, column in (("target", "target"), ("awaited", "raw_value"))
         )
     )
+
+
+def _change_ledger(tables: Transaction, changes: DataFrame, events: DataFrame) -> None:
+    """Give entries of `events` a `raw_value` in place of their `old_value`, where null stands for no entry.
+
+    The ledger lies in the order of its events, as a resend needs it. Once it is large, it is kept by uid as well.
+    """
+    if is_inverted := tables.exists(ORPHANS_BY_UID):
+        changes = materialize(changes, tables.scratch_folder())
+    tables.write(ORPHAN_LEDGER, in_ranges(changes.withColumn(DELETED, F.isnull("raw_value")), events))
+    if is_inverted:
+        sides = f"stack(2, raw_value, false, old_value, true) AS (raw_value, {DELETED})"
+        moved = changes.where("NOT raw_value <=> old_value").selectExpr("pk_value", "ref_column", sides)
+        tables.write(ORPHANS_BY_UID, in_ranges(without_nulls(moved, "raw_value"), moved.select("raw_value")))
+    elif tables.is_large(ORPHAN_LEDGER):
+        entries = open_links(tables)
+        tables.replace(ORPHANS_BY_UID, in_ranges(entries, entries.select("raw_value")))

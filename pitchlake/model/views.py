@@ -204,6 +204,17 @@ def delivery_outcomes(tables: Snapshot) -> DataFrame:
     return runs.withColumn("n_resent", F.col("n_keys") - F.col("n_new"))
 
 
+def current_records(tables: Snapshot) -> DataFrame:
+    """Per `feed` and `delivery_id`, `n_current`: the events, matches or players that no higher delivery carried."""
+    records = {
+        "events": tables.read(model.EVENT),
+        "results": read_dimension(tables, model.MATCH),
+        "squads": read_dimension(tables, model.PLAYER),
+    }
+    lasts = (rows.selectExpr(f"'{feed}' AS feed", "last_delivery AS delivery_id") for feed, rows in records.items())
+    return union_all(lasts).groupBy("feed", "delivery_id").agg(F.count("*").alias("n_current"))
+
+
 def _spelled_out(tables: Snapshot, rows: DataFrame, links: Mapping[str, str], parent: Table) -> DataFrame:
     """Add, under each name of `links`, the natural key of the `parent` row that the link points at."""
     parents = tables.read(parent)

@@ -60,11 +60,11 @@ def filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def is_among(keys: DataFrame, column: str) -> Column:
     """An IN list of the texts or integers in `column`, which Spark pushes into a scan as it cannot a join.
 
-    For more than LISTED_KEYS values it is simply true, and the join has to do all the work.
+    More than LISTED_KEYS values are stood for by the span from their least to their greatest.
     """
     values = [value for (value,) in keys.select(column).distinct().take(LISTED_KEYS + 1)]
     if len(values) > LISTED_KEYS:
-        return F.lit(True)
+        return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first()) | F.isnull(column)
     literals = [f"string(X'{v.encode().hex()}')" if isinstance(v, str) else str(v) for v in values if v is not None]
     listed = F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
     return listed | F.isnull(column) if None in values else listed

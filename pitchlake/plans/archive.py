@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.feeds import FEEDS
 from pitchlake.feeds.faults import Fault
+from pitchlake.feeds.feed import file_digest
 from pitchlake.functions.names import feed_of
-from pitchlake.plans.staging import quarantine_files
-from pitchlake.schemas.model import ARCHIVED_FILES
+from pitchlake.model.identity import check_repeats
+from pitchlake.plans.staging import file_digests, quarantine_files, routed
+from pitchlake.schemas.model import ARCHIVED_FILES, OFFER
 from pitchlake.sources.drop_folder import decoded
 from pitchlake.sources.warehouse import Warehouse
 
@@ -17,11 +20,15 @@ def archive_uploads(warehouse: Warehouse, uploads: DataFrame) -> int:
     """Append the new uploads to `archived_files`, and return their number.
 
     One that cannot be decoded is listed without a text, so that a load refuses it with an audit run, and its
-    bytes are kept in the quarantine.
+    bytes are kept in the quarantine. Another upload under a taken number raises `DeliveryClash`.
     """
     with warehouse.transaction() as tables:
         known = tables.read(ARCHIVED_FILES, near=uploads.select("delivery_id"))
-        tables.write(ARCHIVED_FILES, decoded(uploads.join(known, "delivery_id", "left_anti")))
+        offers = routed(uploads, FEEDS, keep_others=True)
+        if check_repeats(offers, OFFER.conform(known), ["delivery_id"], file_digests(decoded(uploads))):
+            uploads = uploads.dropDuplicates(["delivery_id"])
+        new = decoded(uploads.join(known, "delivery_id", "left_anti"))
+        tables.write(ARCHIVED_FILES, new.withColumn("digest", file_digest(new)))
         verdicts = tables.written(ARCHIVED_FILES).where("xml_text IS NULL").withColumns(
             {
                 "feed": feed_of(F.col("file_name")),

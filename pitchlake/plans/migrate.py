@@ -14,6 +14,7 @@ from pitchlake.functions.times import utc_to_instant
 from pitchlake.model.codes import from_code_list
 from pitchlake.model.keys import supplied_uids
 from pitchlake.operators.joins import lookup
+from pitchlake.operators.key_ranges import in_ranges
 from pitchlake.schemas import inputs, model
 from pitchlake.schemas.inputs import STORED_KEYS
 from pitchlake.schemas.landing import Landed
@@ -27,8 +28,13 @@ from pitchlake.sources.warehouse import Warehouse
 def import_tables(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> None:
     """Create the given tables with the given rows, keys included. Existing tables are left alone."""
     with warehouse.transaction() as tables:
+
+        def create(table: Table, rows: DataFrame) -> None:
+            rows = rows.withColumn(model.WAS_IMPORTED.name, F.lit(True))
+            tables.replace(table, in_ranges(rows, rows.select(*table.ranged_by)) if table.ranged_by else rows)
+
         new = {table: rows for table, rows in contents.items() if not tables.exists(table)}
-        in_parallel(tables.spark, [partial(tables.replace, table, rows) for table, rows in new.items()])
+        in_parallel(tables.spark, [partial(create, table, rows) for table, rows in new.items()])
 
 
 def create_model(warehouse: Warehouse, contents: Mapping[Table, DataFrame] | None = None) -> None:
@@ -61,7 +67,7 @@ def exported_dimension(stored_keys: DataFrame, table: Table) -> DataFrame:
 
 
 def _exported_events(stored_events: DataFrame) -> DataFrame:
-    return stored_events.orderBy("e_uid").selectExpr(
+    return stored_events.selectExpr(
         "* EXCEPT (event_id)",
         "event_key AS event_id",
         "e_uid AS src_event_uid",
@@ -76,8 +82,7 @@ def _exported_events(stored_events: DataFrame) -> DataFrame:
 
 def _exported_qualifiers(stored_qualifiers: DataFrame, stored_events: DataFrame) -> DataFrame:
     uids = stored_events.selectExpr("event_key", "e_uid AS src_event_uid")
-    in_order = lookup(stored_qualifiers, uids, event_key="event_key").orderBy("q_uid")
-    return in_order.selectExpr(
+    return lookup(stored_qualifiers, uids, event_key="event_key").selectExpr(
         "* EXCEPT (qualifier_id)",
         "qualifier_key AS qualifier_id",
         "q_uid AS src_qualifier_uid",

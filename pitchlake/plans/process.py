@@ -7,27 +7,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.feeds.faults import landed_verdicts
+from pitchlake.feeds.faults import landed_findings, verdicts
 from pitchlake.model.audit import DeliveryRuns, Run, close_runs, named_run, settled_runs
+from pitchlake.model.identity import number_uploads, on_route, row_digests
+from pitchlake.model.limits import text_limits
 from pitchlake.model.load import Load, Merge
 from pitchlake.model.merge import merge_all
-from pitchlake.operators.joins import keep_listed, lookup
+from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import union_all, without_nulls
 from pitchlake.operators.tranches import in_tranches
 from pitchlake.plans.landing import landed_rows, purge
+from pitchlake.plans.staging import renumbered
 from pitchlake.schemas.landing import Landed, LandingTable
-from pitchlake.schemas.model import AUDIT, QUARANTINED_ROWS, UPLOAD
+from pitchlake.schemas.model import OFFER, QUARANTINED_ROWS, RECEIPT, UPLOAD
 from pitchlake.session import in_parallel, materialize, scratch_root
-from pitchlake.sources.drop_folder import number_uploads
 from pitchlake.sources.filesystem import OwnFolder
 from pitchlake.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # The name under which a bulk merge appears in the audit table.
 BULK_RUN_NAME = "bulk merge of landed rows"
 
-
-class DeliveryClash(RuntimeError):
-    """Two different files claim one delivery number."""
+_KEY = ["feed", "delivery_id"]
 
 
 def process_deliveries(
@@ -36,40 +36,35 @@ def process_deliveries(
     only: DataFrame | None = None,
     check_faults: bool = True,
     merge: Merge = merge_all,
+    route: str | None = None,
 ) -> int:
     """Load the landed deliveries that are not yet loaded or refused, and return how many there were.
 
     Each gets an audit run. The rows of a faulty one are quarantined and change no model table.
-    `only` can list the `delivery_id` values to consider.
+    `only` can list the `delivery_id` values to consider. Name a `route` if the sender counts for itself.
+    Other rows under a taken number raise `DeliveryClash`.
     """
-    deliveries = _deliveries(landed)
+    offers = _offers(landed)
     if only is not None:
-        deliveries = deliveries.join(only, "delivery_id", "left_semi")
-    return _process(warehouse, landed, deliveries, check_faults, merge)
+        offers = offers.join(only, "delivery_id", "left_semi")
+    return _process(warehouse, landed, on_route(warehouse, offers, route), check_faults, merge)
 
 
-def process_landing(landing: Warehouse, warehouse: Warehouse) -> int:
+def process_landing(landing: Warehouse, warehouse: Warehouse, route: str | None = None) -> int:
     """Process everything in a landing area, then purge it of its own deliveries that are settled.
 
-    Every location numbers its uploads itself, so those of the area first get their numbers in the model. A
-    delivery that came with a number keeps it. If the model knows that number as another file's, nothing is
-    processed or purged, and `DeliveryClash` is raised.
+    What the area took from a drop folder is the same delivery as in a direct load from there. What came with a
+    number is handled as by `process_deliveries`. After a `DeliveryClash`, nothing is processed or purged.
     """
     area = landing.snapshot()
     if not (landed := landed_rows(area)):
         return 0
     with OwnFolder(area.spark, scratch_root(area.spark)) as scratch:
-        deliveries = materialize(_numbered_for(warehouse, area, _deliveries(landed)), scratch.path)
-        _check_numbers(warehouse.snapshot(), deliveries)
-        if not area.is_blank(UPLOAD):
-            numbers = deliveries.select("landed_as", "delivery_id").distinct()
-            landed = {
-                table: lookup(rows.withColumnRenamed("delivery_id", "own"), numbers, landed_as="own").drop("own")
-                for table, rows in landed.items()
-            }
-        processed = _process(warehouse, landed, deliveries, check_faults=True, merge=merge_all)
-        settled = deliveries.join(settled_runs(warehouse.snapshot()), ["feed", "delivery_id"], "left_semi")
-        purge(landing, settled.selectExpr("landed_as AS delivery_id"))
+        waiting = materialize(_with_receipts(area, _offers(landed)), scratch.path)
+        offers = _numbered_for(warehouse, area, waiting, route)
+        processed = _process(warehouse, landed, offers, check_faults=True, merge=merge_all)
+        settled = offers.join(settled_runs(warehouse.snapshot(), offers.select("delivery_id")), _KEY, "left_semi")
+        purge(landing, settled.selectExpr("upload_no AS delivery_id"))
     return processed
 
 
@@ -92,54 +87,77 @@ def merge_trusted(tables: Transaction, run: Run, landed: Landed, merge: Merge) -
         merge(Load(tables, stamped, n_deliveries, run.now))
 
 
-def _process(warehouse: Warehouse, landed: Landed, deliveries: DataFrame, check_faults: bool, merge: Merge) -> int:
-    runs = DeliveryRuns.open(warehouse, deliveries)
-    if not runs.count:
-        return 0
-    with runs.transaction() as tables:
-
-        def narrowed(table: LandingTable) -> DataFrame:
-            """The due rows with their run. Checks and merge steps read this copy, not the wide landing table."""
-            own = runs.rows.where(F.col("feed") == table.feed).select("delivery_id", "audit_id")
-            due = keep_listed(landed[table].drop("landed_at", *table.landed_only), own, "delivery_id", runs.count)
-            return materialize(lookup(due, own, delivery_id="delivery_id"), tables.scratch_folder())
-
-        due = dict(zip(landed, in_parallel(tables.spark, [partial(narrowed, table) for table in landed]), strict=True))
-        checked = materialize(runs.with_verdicts(landed_verdicts(due, check_faults)), tables.scratch_folder())
-        refused = without_nulls(checked, "fault")
-        accepted = {
-            table: rows.join(refused.where(F.col("feed") == table.feed), "delivery_id", "left_anti")
-            for table, rows in due.items()
-        }
-        load = Load(tables, accepted, runs.count, runs.now)
-        in_parallel(tables.spark, [lambda: merge(load), lambda: _quarantine_rows(tables, landed, checked)])
-        close_runs(tables, checked)
+def load_rows(
+    tables: Transaction,
+    runs: DeliveryRuns,
+    landed: Landed,
+    merge: Merge,
+    check_faults: bool = True,
+    numbered_by: str = "upload_no",
+) -> None:
+    """Judge the rows of each open run, merge or quarantine them, and end the run.
+
+    `numbered_by` is the column of the runs that the landed rows have as their `delivery_id`.
+    """
+
+    def narrowed(table: LandingTable) -> DataFrame:
+        """The due rows with their run. Checks and merge steps read this copy, not the whole landing table."""
+        own = runs.rows.where(F.col("feed") == table.feed).withColumn("upload_no", F.col(numbered_by))
+        due = renumbered(landed[table], own, runs.count, "audit_id", "arrived_at")
+        return materialize(due, tables.scratch_folder())
+
+    due = dict(zip(landed, in_parallel(tables.spark, [partial(narrowed, table) for table in landed]), strict=True))
+    findings = [*landed_findings(due, check_faults, text_limits(tables)), row_digests(due)]
+    checked = materialize(runs.with_verdicts(verdicts(findings)), tables.scratch_folder())
+    refused = without_nulls(checked, "fault")
+    accepted = {
+        table: rows.join(refused.where(F.col("feed") == table.feed), "delivery_id", "left_anti")
+        for table, rows in due.items()
+    }
+    load = Load(tables, accepted, runs.count, runs.now)
+    in_parallel(tables.spark, [lambda: merge(load), lambda: _quarantine_rows(tables, due, checked)])
+    close_runs(tables, checked)
+
+
+def _process(warehouse: Warehouse, landed: Landed, offers: DataFrame, check_faults: bool, merge: Merge) -> int:
+    def digests(doubtful: DataFrame, counted: int) -> DataFrame:
+        listed = offers.join(doubtful.select(*_KEY), _KEY, "left_semi")
+        unread = {table: listed.where(F.isnull("digest") & (F.col("feed") == table.feed)) for table in landed}
+        read = row_digests({table: renumbered(rows, unread[table], counted) for table, rows in landed.items()})
+        return read.union(without_nulls(listed, "digest").select(*read.columns))
+
+    runs = DeliveryRuns.open(warehouse, offers, _KEY, digests)
+    if runs.count:
+        with runs.transaction() as tables:
+            load_rows(tables, runs, landed, merge, check_faults)
     return runs.count
 
 
-def _numbered_for(warehouse: Warehouse, area: Snapshot, deliveries: DataFrame) -> DataFrame:
-    """The area's deliveries with their `delivery_id` in the model, and the one that they were `landed_as`."""
-    deliveries = deliveries.withColumnRenamed("delivery_id", "landed_as")
-    if area.is_blank(UPLOAD):
-        return deliveries.withColumn("delivery_id", F.col("landed_as"))
-    uploads = area.read(UPLOAD).withColumnRenamed("delivery_id", "landed_as").join(deliveries, "landed_as", "left_semi")
-    numbers = number_uploads(warehouse, uploads).select("landed_as", "delivery_id")
-    numbered = deliveries.join(numbers, "landed_as", "left")
-    return numbered.withColumn("delivery_id", F.coalesce("delivery_id", "landed_as"))
+def _offers(landed: Landed) -> DataFrame:
+    named = union_all(
+        rows.select(F.lit(table.feed).alias("feed"), "delivery_id", "file_name", "landed_at")
+        for table, rows in landed.items()
+    )
+    firsts = F.min("file_name").alias("file_name"), F.min("landed_at").alias("arrived_at")
+    return OFFER.conform(named.distinct().groupBy(*_KEY).agg(*firsts))
 
 
-def _check_numbers(model: Snapshot, deliveries: DataFrame) -> None:
-    claims = union_all([deliveries, model.read(AUDIT, near=deliveries.select("delivery_id"))])
-    is_clash = F.expr("min(landed_as) != max(landed_as) OR count(landed_as) > 0 AND min(file_name) != max(file_name)")
-    if clash := claims.groupBy("feed", "delivery_id").agg(is_clash.alias("is_clash")).where("is_clash").first():
-        raise DeliveryClash(f"different {clash.feed} files have the delivery number {clash.delivery_id}")
+def _with_receipts(area: Snapshot, offers: DataFrame) -> DataFrame:
+    """Rows that the area took from a file are known by that file, and arrived with it."""
+    receipts = area.read(RECEIPT, near=offers.select("delivery_id")).where("fault IS NULL")
+    files = receipts.select(*_KEY, "landed_at", F.struct("arrived_at", "origin", "digest").alias("file"))
+    own = {name: F.coalesce(f"file.{name}", name) for name in ("arrived_at", "origin", "digest")}
+    found = lookup(offers, files, feed="feed", delivery_id="delivery_id", landed_at="arrived_at")
+    return found.withColumns(own).drop("file")
 
 
-def _deliveries(landed: Landed) -> DataFrame:
-    named = union_all(
-        rows.select(F.lit(table.feed).alias("feed"), "delivery_id", "file_name") for table, rows in landed.items()
-    )
-    return named.distinct().groupBy("feed", "delivery_id").agg(F.min("file_name").alias("file_name"))
+def _numbered_for(warehouse: Warehouse, area: Snapshot, offers: DataFrame, route: str | None) -> DataFrame:
+    if area.is_blank(UPLOAD):
+        return on_route(warehouse, offers, route)
+    from_folder = area.read(UPLOAD, near=offers.select("delivery_id")).selectExpr("identity", "identity AS origin")
+    uploads = offers.join(from_folder, "origin").withColumn("upload_no", F.col("delivery_id")).drop("delivery_id")
+    others = offers.join(from_folder, "origin", "left_anti")
+    return OFFER.conform(union_all([number_uploads(warehouse, uploads), on_route(warehouse, others, route)]))
 
 
 def _quarantine_rows(tables: Transaction, landed: Landed, checked_runs: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from pitchlake.feeds import FEEDS, Feed
 from pitchlake.functions.times import utc_now
 from pitchlake.model.audit import close_runs, settled_runs
 from pitchlake.operators.rows import union_all, without_nulls
-from pitchlake.plans.staging import Staged, quarantine_files, routed
+from pitchlake.plans.staging import Staged, fetched_uploads, quarantine_files, routed
 from pitchlake.schemas.model import AUDIT, QUARANTINED_FILES
-from pitchlake.sources.drop_folder import read_drop_folder
+from pitchlake.sources.drop_folder import list_uploads
 from pitchlake.sources.warehouse import Snapshot, Warehouse
 
 UNROUTED = "unrouted"
@@ -27,7 +28,8 @@ def screen_files(warehouse: Warehouse, files: DataFrame, feeds: Sequence[Feed] =
     """
     started = utc_now()
     with warehouse.transaction() as tables:
-        new = routed(files, feeds, keep_others=True).join(_dealt_with(tables), "delivery_id", "left_anti")
+        offers = routed(files, feeds, keep_others=True).drop("digest")
+        new = offers.join(_dealt_with(tables, offers.select("delivery_id")), "delivery_id", "left_anti")
         staged = Staged.of(tables, files, feeds, new)
         if staged.by_feed:
             refused = new.join(without_nulls(staged.verdicts(), "fault"), ["feed", "delivery_id"])
@@ -42,9 +44,10 @@ def screen_files(warehouse: Warehouse, files: DataFrame, feeds: Sequence[Feed] =
 def screen_folder(spark: SparkSession, folder: str, location: str) -> int:
     """Run `screen_files` on all files below `folder`, for the model at `location`."""
     warehouse = Warehouse(spark, location)
-    with read_drop_folder(warehouse, folder, done=_dealt_with(warehouse.snapshot())) as files:
+    with fetched_uploads(warehouse, list_uploads(spark, folder), partial(_dealt_with, warehouse.snapshot())) as files:
         return screen_files(warehouse, files)
 
 
-def _dealt_with(tables: Snapshot) -> DataFrame:
-    return union_all(rows.select("delivery_id") for rows in (settled_runs(tables), tables.read(QUARANTINED_FILES)))
+def _dealt_with(tables: Snapshot, near: DataFrame) -> DataFrame:
+    both = settled_runs(tables, near), tables.read(QUARANTINED_FILES, near)
+    return union_all(rows.select(*near.columns) for rows in both)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,12 +12,18 @@ from pyspark.sql import functions as F
 
 from pitchlake.feeds import Feed, faults
 from pitchlake.feeds.faults import Fault
-from pitchlake.operators.joins import broadcast_if_few, is_among, keep_listed
+from pitchlake.feeds.feed import file_digest
+from pitchlake.model.identity import Digests, number_uploads
+from pitchlake.model.limits import text_limits
+from pitchlake.operators.joins import broadcast_if_few, is_among, keep_listed, lookup
 from pitchlake.operators.rows import without_nulls
 from pitchlake.schemas.landing import Landed
-from pitchlake.schemas.model import QUARANTINED_FILES
-from pitchlake.session import in_parallel, materialize
-from pitchlake.sources.warehouse import Transaction
+from pitchlake.schemas.model import OFFER, QUARANTINED_FILES, VERDICT_FIELDS
+from pitchlake.schemas.table import names
+from pitchlake.session import in_parallel, materialize, scratch_root
+from pitchlake.sources.drop_folder import decoded, with_contents
+from pitchlake.sources.filesystem import OwnFolder
+from pitchlake.sources.warehouse import Transaction, Warehouse
 
 
 def feed_claiming(feeds: Sequence[Feed]) -> Column:
@@ -25,9 +32,44 @@ def feed_claiming(feeds: Sequence[Feed]) -> Column:
 
 
 def routed(files: DataFrame, feeds: Sequence[Feed], keep_others: bool = False) -> DataFrame:
-    """The `delivery_id` and `file_name` of each file, with the first `feed` that claims its name."""
-    listing = files.select("delivery_id", "file_name", feed_claiming(feeds).alias("feed"))
-    return listing if keep_others else without_nulls(listing, "feed")
+    """What is known of each file without opening it, with the first `feed` that claims its name."""
+    offers = OFFER.conform(files.withColumns({"feed": feed_claiming(feeds), "upload_no": F.col("delivery_id")}))
+    return offers if keep_others else without_nulls(offers, "feed")
+
+
+@contextmanager
+def fetched_uploads(
+    warehouse: Warehouse, listing: DataFrame, done: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """The files of a drop folder's `listing` as deliveries of `warehouse`, for the length of a `with` block.
+
+    `done` is given origins and lists at least those that were dealt with; their files are not opened. The others are
+    opened once and copied, so what is judged is also what is loaded or quarantined, whatever is uploaded meanwhile.
+    """
+    spark = warehouse.spark
+    with OwnFolder(spark, scratch_root(spark)) as scratch:
+        listing = materialize(listing, f"{scratch.path}/listing", spark)
+        due = listing.join(done(listing.select("origin")), "origin", "left_anti")
+        if due.isEmpty():
+            yield QUARANTINED_FILES.empty(spark).drop(*names(VERDICT_FIELDS))
+        else:
+            numbered = number_uploads(warehouse, due.withColumn("identity", F.col("origin")))
+            sent = with_contents(numbered).select("delivery_id", "file_name", "arrived_at", "origin", "content")
+            yield decoded(materialize(sent, f"{scratch.path}/sent"))
+
+
+def renumbered(rows: DataFrame, offers: DataFrame, counted: int, *carried: str) -> DataFrame:
+    """The rows that came under the `upload_no` of one of the `counted` offers, with its `delivery_id` and `carried`."""
+    numbers = broadcast_if_few(offers.select("upload_no", "delivery_id", *carried), counted)
+    as_sent = rows.drop(*carried).withColumnRenamed("delivery_id", "upload_no")
+    return lookup(keep_listed(as_sent, offers, "upload_no", counted), numbers, upload_no="upload_no").drop("upload_no")
+
+
+def file_digests(files: DataFrame) -> Digests:
+    def digests(offers: DataFrame, counted: int) -> DataFrame:
+        return renumbered(files, offers, counted).select("delivery_id", file_digest(files).alias("digest"))
+
+    return digests
 
 
 @dataclass(frozen=True)
@@ -37,20 +79,14 @@ class Staged:
     by_feed: dict[Feed, DataFrame]
 
     @classmethod
-    def of(
-        cls, tables: Transaction, files: DataFrame, feeds: Sequence[Feed], due: DataFrame, all_columns: bool = False
-    ) -> Staged:
-        """Parse, once, the files that `due` lists by `feed` and `delivery_id`.
-
-        Columns that no model table takes are checked, but kept only if `all_columns` is set.
-        """
-        counts = dict(due.groupBy("feed").count().collect())
+    def of(cls, tables: Transaction, files: DataFrame, feeds: Sequence[Feed], due: DataFrame) -> Staged:
+        """Parse, once, the files that `due` lists by `feed` and `delivery_id`, under the limits of `tables`."""
+        counts, limits = dict(due.groupBy("feed").count().collect()), text_limits(tables)
 
         def stage(feed: Feed) -> DataFrame:
             named, listed = files.where(feed.claims(F.col("file_name"))), due.where(F.col("feed") == feed.name)
-            rows = feed.stage(keep_listed(named, listed, "delivery_id", counts[feed.name]))
-            unused = [] if all_columns else [name for table in feed.tables for name in table.landed_only]
-            return materialize(rows.drop(*unused), tables.scratch_folder())
+            rows = feed.stage(keep_listed(named, listed, "delivery_id", counts[feed.name]), limits)
+            return materialize(rows, tables.scratch_folder())
 
         present = [feed for feed in feeds if feed.name in counts]
         staged = in_parallel(tables.spark, [partial(stage, feed) for feed in present])

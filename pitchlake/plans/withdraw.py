@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from pitchlake.model import facts
 from pitchlake.model.audit import named_run
+from pitchlake.model.history import IncompleteHistory, check_archive, standing_rows
 from pitchlake.model.load import Load
 from pitchlake.model.orphans import record_orphans
 from pitchlake.operators.changes import DELETED
 from pitchlake.operators.joins import is_among, lookup
 from pitchlake.operators.rows import union_all, without_nulls
 from pitchlake.schemas.landing import LANDED_EVENTS
-from pitchlake.schemas.model import AUDIT, EVENT, EVENT_EDITION, QUALIFIER, WITHDRAWAL
+from pitchlake.schemas.model import EVENT, EVENT_EDITION, QUALIFIER, WITHDRAWAL
 from pitchlake.session import in_parallel, materialize
 from pitchlake.sources.warehouse import Warehouse
 
@@ -23,26 +24,25 @@ from pitchlake.sources.warehouse import Warehouse
 RUN_NAME = "withdrawal of deliveries"
 
 
-def withdraw(warehouse: Warehouse, deliveries: DataFrame, landed_events: DataFrame) -> int:
-    """Undo the `deliveries` that are not yet withdrawn, in one commit, and return how many there were.
+def withdraw(warehouse: Warehouse, deliveries: DataFrame) -> int:
+    """Undo the `deliveries` that loaded events and are not yet withdrawn, in one commit, and return their number.
 
-    The model keeps no replaced values, so `landed_events` must hold the rows that were loaded into it. What
-    the withdrawn ones overwrote or dropped is restored from the others. Rows that they never touched keep
-    their keys and stamps.
+    What they overwrote or dropped is restored from the archived rows of the others. Rows that they never touched keep
+    their keys and stamps. If the archive lacks rows, or an imported row would have to come back, `IncompleteHistory`
+    is raised and no delivery counts as withdrawn.
     """
-    due = deliveries.select("delivery_id").distinct()
-    due = without_nulls(due, "delivery_id").join(warehouse.snapshot().read(WITHDRAWAL), "delivery_id", "left_anti")
-    if due.isEmpty():
+    before = warehouse.snapshot()
+    check_archive(before, [LANDED_EVENTS])
+    standing = standing_rows(before, [LANDED_EVENTS])[LANDED_EVENTS]
+    undone = _rows_of(standing, without_nulls(deliveries, "delivery_id"), "delivery_id")
+    if undone.isEmpty():
         return 0
     with named_run(warehouse, RUN_NAME) as (tables, run):
-        tables.write(WITHDRAWAL, due.withColumn("audit_id", F.lit(run.audit_id)))
-        withdrawn, refused = tables.written(WITHDRAWAL), without_nulls(tables.read(AUDIT), "fault")
-        void = union_all(rows.select("delivery_id") for rows in (tables.read(WITHDRAWAL), refused))
-        remaining = landed_events.join(void, "delivery_id", "left_anti").withColumn("audit_id", F.lit(run.audit_id))
-        undone = _rows_of(landed_events, withdrawn, "delivery_id").select("delivery_id", "e_uid", "q_uid")
-        undone = materialize(undone, tables.scratch_folder())
-
-        load = Load(tables, {}, tables.n_written(WITHDRAWAL), run.now)
+        undone = materialize(undone.select("delivery_id", "e_uid", "q_uid"), tables.scratch_folder())
+        tables.write(WITHDRAWAL, undone.select("delivery_id", F.lit(run.audit_id).alias("audit_id")).distinct())
+        remaining = standing_rows(tables, [LANDED_EVENTS])[LANDED_EVENTS].withColumn("audit_id", F.lit(run.audit_id))
+
+        load = Load(tables, {LANDED_EVENTS: undone}, tables.n_written(WITHDRAWAL), run.now)
         affected = _restore_events(load, undone, remaining)
         editions = without_nulls(undone, "e_uid").selectExpr("e_uid AS src_event_uid", "delivery_id").distinct()
         corrections = [
@@ -59,11 +59,12 @@ def _restore_events(load: Load, undone: DataFrame, remaining: DataFrame) -> Data
     tables = load.tables
     sent = undone.selectExpr("e_uid AS src_event_uid", "delivery_id AS last_delivery")
     standing = tables.read(EVENT, near=sent.select("src_event_uid")).join(sent, sent.columns, "left_semi")
-    affected = standing.selectExpr("src_event_uid", "event_id AS replaced_event_id")
+    affected = standing.selectExpr("src_event_uid", "event_id AS replaced_event_id", "was_imported")
     affected = materialize(affected, tables.scratch_folder())
     uids = affected.selectExpr("src_event_uid AS e_uid")
-    editions = _rows_of(remaining, uids, "e_uid")
+    editions = materialize(_rows_of(remaining, uids, "e_uid").drop(*LANDED_EVENTS.landed_only), tables.scratch_folder())
     events = affected.join(facts.offered_events(editions), "src_event_uid", "left")
+    _check_restorable(events, EVENT)
     restoring = replace(load, landed={LANDED_EVENTS: editions})
     facts.insert_events(restoring, events.withColumn(DELETED, F.isnull("last_delivery")))
     return uids
@@ -81,13 +82,17 @@ def _restore_qualifiers(load: Load, undone: DataFrame, remaining: DataFrame, eve
     owners = owners.select("src_event_uid", "last_delivery", "event_id")
     attached = lookup(offered, owners, src_event_uid="src_event_uid", last_delivery="last_delivery")
     stored = tables.read(QUALIFIER, near=uids, with_deleted=True)
-    changed = (
-        uids.join(attached, "src_qualifier_uid", "left")
-        .join(stored.selectExpr("src_qualifier_uid", "(last_delivery, event_id) AS was"), "src_qualifier_uid", "left")
-        .where("NOT was <=> (last_delivery, event_id)")
-    )
+    stored = stored.selectExpr("src_qualifier_uid", "was_imported", "(last_delivery, event_id) AS was")
+    settled = uids.join(attached, "src_qualifier_uid", "left").join(stored, "src_qualifier_uid", "left")
+    changed = materialize(settled.where("NOT was <=> (last_delivery, event_id)"), tables.scratch_folder())
+    _check_restorable(changed, QUALIFIER)
     facts.insert_qualifiers(load, changed)
 
 
+def _check_restorable(rows: DataFrame, table: Table) -> None:
+    if lost := rows.where("was_imported AND last_delivery IS NULL").select(*table.key).first():
+        raise IncompleteHistory(f"the {table.name} {lost[0]} was imported, and its values of then are in no archive")
+
+
 def _rows_of(landed: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return landed.where(is_among(keys, column)).join(keys.select(column), column, "left_semi")

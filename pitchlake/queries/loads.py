@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,20 @@ from pitchlake.model.orphans import event_entries
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.rows import union_all
 from pitchlake.plans import export, ingest, landing, migrate, process, reconcile, resume, sync, withdraw
+from pitchlake.plans.release import release
+from pitchlake.plans.restore import restore
 from pitchlake.queries.workspace import landing_copy, new_warehouse, warehouse_with
 from pitchlake.schemas.inputs import FEED_FILES, FEED_UPLOADS, RUN_LOG
-from pitchlake.schemas.landing import EVENT_FIELDS, LANDED_EVENTS, MATCH_FIELDS, PERSON_FIELDS, TEAM_FIELDS
+from pitchlake.schemas.landing import (
+    DECLARED_LIMITS,
+    EVENT_FIELDS,
+    LANDED_EVENTS,
+    MATCH_FIELDS,
+    PERSON_FIELDS,
+    TEAM_FIELDS,
+)
 from pitchlake.schemas.model import (
+    ARCHIVED_ROWS,
     AUDIT,
     CODE,
     EVENT,
@@ -29,7 +42,7 @@ from pitchlake.schemas.model import (
     QUALIFIER,
 )
 from pitchlake.schemas.table import names
-from pitchlake.session import materialize
+from pitchlake.session import in_parallel, materialize
 from pitchlake.sources.database import Database
 from pitchlake.sources.dataset import read_landed, read_table
 from pitchlake.sources.drop_folder import decoded
@@ -37,6 +50,9 @@ from pitchlake.sources.drop_folder import decoded
 # `sync_model_to_database` starts from what had landed before this day.
 FIRST_SYNC_DAY = "2023-01-01"
 
+# The times to which `restore_model_as_of` goes back.
+RESTORED_TIMES = (datetime(2025, 1, 1), datetime(2025, 7, 1))
+
 
 def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the event files into a copy of the stored model, replacing resent events.
@@ -140,10 +156,10 @@ def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns every event of before, with its `fate` ('kept', 'restored' or 'removed') and what it holds afterwards.
     """
     landed, warehouse = read_landed(spark, data_dir, LANDED_EVENTS), new_warehouse(spark)
-    process.bulk_merge(warehouse, landed, merge_into(QUALIFIER))
+    process.bulk_merge(warehouse, landed, merge_into(QUALIFIER, ARCHIVED_ROWS[LANDED_EVENTS]))
     before = views.events(warehouse.snapshot()).selectExpr("e_uid", "delivery_id AS old_delivery")
     failed = delivery_states(read_table(spark, data_dir, RUN_LOG)).where(F.col("delivery_state") == FAIL)
-    withdraw.withdraw(warehouse, failed, landed[LANDED_EVENTS])
+    withdraw.withdraw(warehouse, failed)
 
     tables = warehouse.snapshot()
     after = views.events(tables).join(views.qualifier_lists(tables), "event_key", "left")
@@ -154,6 +170,43 @@ def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restore_model_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all uploads, then rebuild from the archived rows alone the model as it stood at each of RESTORED_TIMES.
+
+    Returns the listing of each restored model.
+    """
+    warehouse = warehouse_with(spark, data_dir, CODE)
+    ingest.ingest_files(warehouse, decoded(read_table(spark, data_dir, FEED_UPLOADS)))
+
+    def restored(as_of: datetime) -> DataFrame:
+        target = new_warehouse(spark)
+        restore(warehouse, as_of, target)
+        return views.model_listing(target.snapshot()).selectExpr(f"TIMESTAMP_NTZ '{as_of}' AS as_of", "*")
+
+    return union_all(in_parallel(spark, [partial(restored, as_of) for as_of in RESTORED_TIMES]))
+
+
+def release_quarantined_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files, double every length limit, and retry the files that were quarantined as too long.
+
+    Returns each file's fault before and after, its number of runs, and how many final records and qualifiers are its.
+    """
+    warehouse = warehouse_with(spark, data_dir, CODE)
+    ingest.ingest_files(warehouse, read_table(spark, data_dir, FEED_FILES))
+    release(warehouse, {column: 2 * limit for column, limit in DECLARED_LIMITS.items()})
+
+    tables = warehouse.snapshot()
+    verdicts = F.min_by("fault", "audit_id").alias("first_fault"), F.max_by("fault", "audit_id").alias("fault")
+    runs = tables.read(AUDIT).where("feed IS NOT NULL").groupBy("delivery_id", "feed")
+    qualifiers = views.qualifiers(tables).groupBy("delivery_id").agg(F.count("*").alias("n_qualifiers"))
+    return (
+        runs.agg(*verdicts, F.count("*").alias("n_runs"))
+        .join(views.current_records(tables), ["delivery_id", "feed"], "left")
+        .join(qualifiers, "delivery_id", "left")
+        .fillna(0)
+    )
+
+
 def process_landed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the landed deliveries into a new model, refusing faulty ones whole.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -189,3 +190,7 @@ LANDED_PLAYERS = LandingTable(
 )
 
 LANDING_TABLES = (LANDED_EVENTS, LANDED_MATCHES, LANDED_TEAMS, LANDED_PLAYERS)
+
+# The greatest length of each bounded column. Columns of one name have one limit in all tables.
+Limits = Mapping[str, int]
+DECLARED_LIMITS: Limits = {field.name: field.limit for table in LANDING_TABLES for field in table.fields if field.limit}

@@ -151,6 +151,9 @@ def _sightings(table: Table) -> Table:
 # A resend that changes nothing leaves the dimension row alone, and only moves its lineage on in a narrow table.
 SIGHTINGS = {table: _sightings(table) for table in (COUNTRY, COMPETITION, TEAM, PLAYER, PLAYER_TEAM, MATCH)}
 
+# Whether a row, or one that it replaced, came from another model and so is in no archive.
+WAS_IMPORTED = Field("was_imported", FLAG)
+
 # Events also keep their ids as sent, so that nothing is lost when a lookup finds no row.
 EVENT = Table(
     "event",
@@ -169,11 +172,12 @@ EVENT = Table(
         *fields_of(TEXT, "src_type_id", "src_team_id", "src_player_id", "src_match_id"),
         LAST_DELIVERY,
         Field("replaced_event_id", LONG),
+        WAS_IMPORTED,
     ),
     key=("src_event_uid",),
     surrogate="event_id",
     searched_by=("src_event_uid",),
-)
+).with_key_ranges()
 
 # A qualifier also keeps its event's uid, by which a resend of that event finds it.
 QUALIFIER = Table(
@@ -186,12 +190,13 @@ QUALIFIER = Table(
         *STAMPS,
         Field("src_event_uid"),
         LAST_DELIVERY,
+        WAS_IMPORTED,
     ),
     key=("src_qualifier_uid",),
     surrogate="qualifier_id",
     remembers_deletes=True,
     searched_by=("src_qualifier_uid", "src_event_uid"),
-)
+).with_key_ranges()
 
 CODE = Table(
     "code",
@@ -206,6 +211,20 @@ CODE = Table(
     surrogate="code_id",
 )
 
+# A delivery on its way into a model. It came by a `route`, if the sender counts for itself, under its `upload_no`.
+# `origin` stamps the place that it was read from and `digest` its content, as far as they are known.
+OFFER = Table(
+    "offer",
+    (
+        *fields_of(TEXT, "file_name", "feed"),
+        *_links("upload", "delivery_id"),
+        Field("route"),
+        Field("upload_no", LONG),
+        Field("arrived_at", TIME),
+        *fields_of(TEXT, "origin", "digest"),
+    ),
+)
+
 # One row per run. A run that refused its delivery names the `fault`; one hit by an outage does not.
 AUDIT = Table(
     "audit",
@@ -214,8 +233,8 @@ AUDIT = Table(
         Field("status"),
         *fields_of(INSTANT, "start_tms", "end_tms"),
         Field("file_tms", TIME),
-        *fields_of(TEXT, "file_name", "message", "feed", "fault"),
-        *_links("upload", "delivery_id"),
+        *OFFER.fields,
+        *fields_of(TEXT, "message", "fault"),
         *fields_of(LONG, "n_rows", "n_team_rows", "n_keys"),
     ),
     key=("audit_id",),
@@ -230,7 +249,24 @@ ORPHAN_LEDGER = Table(
     (*fields_of(TEXT, "ref_table", "ref_column", "pk_value", "raw_value"), Field("delivery_id", LONG)),
     key=("pk_value", "ref_table", "ref_column"),
     searched_by=("pk_value",),
-)
+).with_key_ranges()
+
+# The events' entries once more, in the order of the uids that they wait for. Only a large ledger has it.
+ORPHANS_BY_UID = Table(
+    "orphans_by_uid",
+    fields_of(TEXT, "raw_value", "pk_value", "ref_column"),
+    key=("raw_value", "pk_value", "ref_column"),
+    searched_by=("raw_value",),
+).with_key_ranges()
+
+# The rows that each loaded delivery landed, with the time of its arrival and the run that loaded it.
+ARCHIVED_ROWS = {
+    table: Table(
+        table.name.replace("landed", "archived"),
+        (*table.fields, Field("arrived_at", TIME), *_links("audit", "audit_id")),
+    )
+    for table in LANDING_TABLES
+}
 
 # Every delivery that carried an event, including those whose values were replaced since.
 EVENT_EDITION = Table(
@@ -239,22 +275,23 @@ EVENT_EDITION = Table(
     key=("src_event_uid", "delivery_id"),
 )
 
-# Files seen in a drop folder, with the delivery number that each was given.
-UPLOAD = Table(
-    "upload",
-    (*fields_of(LONG, "delivery_id", "length"), Field("path"), Field("modified_at", INSTANT)),
-    surrogate="delivery_id",
-)
+# The uploads of drop folders and of routes that count for themselves, with the number that each was given here.
+UPLOAD = Table("upload", (Field("delivery_id", LONG), Field("identity")), surrogate="delivery_id")
 
 VERDICT_FIELDS = fields_of(TEXT, "feed", "fault", "message")
 
 # Files that a landing area has already landed or refused.
 RECEIPT = Table(
-    "receipt", (*_links("upload", "delivery_id"), Field("n_rows", LONG), Field("file_name"), *VERDICT_FIELDS)
+    "receipt", (*OFFER.fields, Field("landed_at", TIME), Field("n_rows", LONG), *fields_of(TEXT, "fault", "message"))
 )
 
+# The deliveries in each folder of a landing table.
+LANDED_BATCH = Table("landed_batch", (Field("batch"), *_links("upload", "delivery_id")))
+
 # Uploads as exact text.
-ARCHIVED_FILES = Table("archived_files", (*FEED_FILES.fields, Field("encoding_name")), searched_by=("delivery_id",))
+ARCHIVED_FILES = Table(
+    "archived_files", (*FEED_FILES.fields, *fields_of(TEXT, "encoding_name", "digest")), searched_by=("delivery_id",)
+)
 
 # Result files that were refused for clashing match ids.
 MATCH_CLASH = Table("match_clash", (*fields_of(LONG, "delivery_id", "n_matches", "n_clashing"), Field("example")))
@@ -263,11 +300,25 @@ MATCH_CLASH = Table("match_clash", (*fields_of(LONG, "delivery_id", "n_matches",
 WITHDRAWAL = Table("withdrawal", (Field("delivery_id", LONG), *_links("audit", "audit_id")))
 
 # Refused input, kept as it came. A file that came as bytes has them as its `content`.
-QUARANTINED_FILES = Table("quarantined_files", (*FEED_FILES.fields, *VERDICT_FIELDS, Field("content", BYTES)))
+QUARANTINED_FILES = Table(
+    "quarantined_files",
+    (*FEED_FILES.fields, *VERDICT_FIELDS, Field("content", BYTES), Field("origin")),
+    key=("delivery_id",),
+)
 QUARANTINED_ROWS = {
     table: Table(f"quarantined_{table.name}", (*table.fields, *VERDICT_FIELDS)) for table in LANDING_TABLES
 }
 
+# The text limits that were widened, and the run that last did so.
+TEXT_LIMIT = Table(
+    "text_limit",
+    (Field("column_name"), Field("max_length", INTEGER), *_links("audit", "audit_id")),
+    key=("column_name",),
+)
+
+# The files of the newest edition of republished events.
+PUBLISHED_FILE = Table("published_file", (*fields_of(TEXT, "file_name", "path"), Field("length", LONG)))
+
 # One wide, readable row per event, for analysts.
 EVENT_DETAILS = Table(
     "event_details",
@@ -288,10 +339,15 @@ EVENT_DETAILS = Table(
 
 BOOKKEEPING_TABLES = (
     ORPHAN_LEDGER,
+    ORPHANS_BY_UID,
     EVENT_EDITION,
+    *ARCHIVED_ROWS.values(),
     *SIGHTINGS.values(),
     UPLOAD,
     RECEIPT,
+    LANDED_BATCH,
+    TEXT_LIMIT,
+    PUBLISHED_FILE,
     ARCHIVED_FILES,
     MATCH_CLASH,
     WITHDRAWAL,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,9 @@ TIME = "timestamp_ntz"
 INSTANT = "timestamp_ltz"
 BYTES = "binary"
 
+# The key range of rows that were not sorted into narrower ones. The name of every range begins with it.
+WHOLE_RANGE = "x"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -35,8 +38,8 @@ class Table:
     A table with a `key` holds one row per key, and a row written later replaces the earlier one.
     A table without one only grows. `surrogate` names the column of generated keys, if any.
     A table that `remembers_deletes` keeps the marks of deleted rows when it is compacted.
-    One with `folders_by` has a folder per value of these columns, and is only ever replaced whole.
-    `searched_by` names the columns by which small batches look rows up in it.
+    One with `folders_by` has a folder per value of these columns. `searched_by` names the columns by which
+    batches look rows up in it.
     """
 
     name: str
@@ -64,9 +67,20 @@ class Table:
             options |= {f"parquet.bloom.filter.{name}#{column}": value for name, value in per_column.items()}
         return options if self.searched_by else {}
 
+    @property
+    def ranged_by(self) -> list[str]:
+        return [column for column in self.searched_by if range_column(column) in self.folders_by]
+
+    def with_key_ranges(self) -> Table:
+        """The table with a folder per range of the columns that it is searched by. See `operators/key_ranges.py`."""
+        ranges = tuple(map(range_column, self.searched_by))
+        return replace(self, fields=(*self.fields, *fields_of(TEXT, *ranges)), folders_by=ranges)
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Give `rows` this table's columns and types, then the `extra` expressions; gaps become null."""
         present = {name: f"`{name}`" for name in rows.columns}
+        for name in map(range_column, self.ranged_by):
+            present[name] = f"coalesce({present.get(name, 'NULL')}, '{WHOLE_RANGE}')"
         return rows.selectExpr(
             *(f"CAST({present.get(f.name, 'NULL')} AS {f.type}) AS `{f.name}`" for f in self.fields), *extra
         )
@@ -80,6 +94,10 @@ def names(fields: Iterable[Field]) -> list[str]:
     return [field.name for field in fields]
 
 
+def range_column(column: str) -> str:
+    return f"{column}_range"
+
+
 def fields_of(type_: str, *columns: str, limit: int | None = None) -> tuple[Field, ...]:
     """Several fields of one type."""
     return tuple(Field(column, type_, limit) for column in columns)

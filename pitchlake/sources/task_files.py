@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import codecs
+import os
 import posixpath
 import re
 import sys
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import islice
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +27,22 @@ _DECLARED = re.compile(rb"""<\?xml(?=\s)[^>]*?\sencoding\s*=\s*(["'])([^>]*?)\1"
 _PYTHON_NAMES = {"UTF-16": "utf-16-be", "UTF-32": "utf-32-be", "WINDOWS-874": "cp874", "WINDOWS-31J": "cp932"}
 _NO_CHARACTER_SETS = {"charmap", "idna", "punycode", "raw-unicode-escape", "unicode-escape", "utf-8-sig"}
 
+ENTRY_COLUMNS = "path string, millis long, length long"
+_ENTRY_SCHEMA = pa.schema({"path": pa.string(), "millis": pa.int64(), "length": pa.int64()})
+_BATCH_ENTRIES = 10_000
+
+
+class Entry(NamedTuple):
+    """A file with the time of its last change, or a folder, which has neither time nor length."""
+
+    path: str
+    millis: int | None = None
+    length: int | None = None
+
+    @property
+    def is_file(self) -> bool:
+        return self.length is not None
+
 
 def create(location: str) -> pa.NativeFile:
     system, path = _resolve(location)
@@ -29,6 +50,16 @@ def create(location: str) -> pa.NativeFile:
     return system.open_output_stream(path, compression=None)
 
 
+def write_whole(location: str, chunks: Iterable[bytes]) -> int:
+    """Write a file under a hidden name, give it its own once it is complete, and return its length."""
+    draft = f"{posixpath.dirname(location)}/.{uuid.uuid4().hex}"
+    with create(draft) as file:
+        length = sum(map(file.write, chunks))
+    system, path = _resolve(location)
+    system.move(_resolve(draft)[1], path)
+    return length
+
+
 def open_file(location: str) -> pa.NativeFile:
     system, path = _resolve(location)
     return system.open_input_file(path)
@@ -43,20 +74,27 @@ def read_bytes(location: str) -> bytes | None:
         return None
 
 
-def list_folder(folder: str, recursive: bool) -> Iterator[dict]:
-    """The files below `folder`, empty ones included, and its subfolders unless they are searched too.
-
-    As in Spark, names that begin with '_' or '.' are hidden.
-    """
-    system, base = _resolve(folder)
-    for entry in system.get_file_info(fs.FileSelector(base, recursive=recursive, allow_not_found=recursive)):
-        below = entry.path.removeprefix(base)
-        if re.search("/[_.]", below):
+def list_folder(folder: str) -> Iterator[Entry]:
+    """The files in `folder`, empty ones included, and its subfolders. As in Spark, '_' and '.' begin hidden names."""
+    for found in _children(*_resolve(folder)):
+        if found.base_name.startswith(("_", ".")):
             continue
-        if entry.is_file:
-            yield {"path": folder + below, "millis": entry.mtime_ns // 1_000_000, "length": entry.size}
-        elif entry.type == fs.FileType.Directory and not recursive:
-            yield {"path": folder + below}
+        if found.is_file:
+            yield Entry(f"{folder}/{found.base_name}", found.mtime_ns // 1_000_000, found.size)
+        elif found.type == fs.FileType.Directory:
+            yield Entry(f"{folder}/{found.base_name}")
+
+
+def walk_folder(folder: str) -> Iterator[Entry]:
+    """The files at any depth below `folder`, one folder at a time. A folder that has gone has none."""
+    with suppress(FileNotFoundError):
+        for entry in list_folder(folder):
+            yield from [entry] if entry.is_file else walk_folder(entry.path)
+
+
+def entry_batches(entries: Iterator[Entry]) -> Iterator[pa.RecordBatch]:
+    while batch := list(islice(entries, _BATCH_ENTRIES)):
+        yield pa.record_batch(list(zip(*batch, strict=True)), _ENTRY_SCHEMA)
 
 
 def decode_xml(content: bytes | None) -> tuple[str, str | None]:
@@ -78,6 +116,15 @@ def decode_xml(content: bytes | None) -> tuple[str, str | None]:
         return name, None
 
 
+def _children(system: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry. Of other file systems, PyArrow only gives a folder at a time."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(fs.FileSelector(path))
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     """From a qualified path as Hadoop spells it."""
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))

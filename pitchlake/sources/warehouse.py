@@ -24,17 +24,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators.changes import DELETED, newest, overlay
-from pitchlake.operators.joins import filter_by, is_among
+from pitchlake.operators.key_ranges import keep_near, large_table_bytes
 from pitchlake.schemas.table import Table
 from pitchlake.session import scratch_root
 from pitchlake.sources.filesystem import OwnFolder, Path
 
 _log = logging.getLogger(__name__)
 
-# Narrowing a smaller table to the keys of a batch costs more than it saves.
-LARGE_TABLE_SETTING = "spark.pitchlake.largeTableBytes"
-LARGE_TABLE_BYTES = 16 << 20
-
 # Followed by a table's name: the location whose table this session's SQL knows by that name.
 _VIEW_SETTING = "spark.pitchlake.view."
 
@@ -76,8 +72,7 @@ class Snapshot:
         return not self.parts(table)
 
     def is_large(self, table: Table) -> bool:
-        limit = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(LARGE_TABLE_BYTES)))
-        return sum(part["bytes"] for part in self.parts(table)) > limit
+        return sum(part["bytes"] for part in self.parts(table)) > large_table_bytes(self.spark)
 
     def highest_key(self, table: Table, among: Iterable[Table] | None = None) -> int:
         """The highest surrogate key of `table` that any table, or one of those `among`, ever held or pointed at."""
@@ -98,7 +93,7 @@ class Snapshot:
         parts = self.parts(table)
         rows, has_changes = self.scan(table, parts), table.key and len(parts) > 1
         if near is not None and self.is_large(table):
-            rows = filter_by(rows.where(is_among(near, near.columns[0])), near.distinct(), "left_semi")
+            rows = keep_near(rows, near)
             rows = newest(rows, table.key) if has_changes else rows
         elif has_changes:
             # The first part is by far the largest, so it is only filtered and not sorted.
@@ -123,7 +118,8 @@ class Snapshot:
         if not parts:
             return table.empty(self.spark, f"false AS {DELETED}", "0L AS write_no")
         paths = [part["path"] if ":" in part["path"] else f"{self.location}/{part['path']}" for part in parts]
-        rows = self.spark.read.schema(f"{table.ddl}, {DELETED} boolean, write_no bigint").parquet(*paths)
+        reader = self.spark.read.schema(f"{table.ddl}, {DELETED} boolean, write_no bigint")
+        rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
         # Spark moves the columns that it takes from folder names to the end.
         return rows.select(*table.columns, DELETED, "write_no") if table.folders_by else rows
 
@@ -146,9 +142,9 @@ class Transaction(Snapshot):
         if added := self._write_part(table, rows):
             self._state(table)["parts"] = self.parts(table) + added
 
-    def replace(self, table: Table, rows: DataFrame, keep: int = 0) -> None:
-        """Make `rows` the whole table, apart from its first `keep` folders."""
-        self._state(table)["parts"] = self.parts(table)[:keep] + self._write_part(table, rows, keep_empty=True)
+    def replace(self, table: Table, rows: DataFrame, keep: Iterable[Part] = ()) -> None:
+        """Make `rows` the whole table, apart from the folders to `keep`."""
+        self._state(table)["parts"] = [*keep, *self._write_part(table, rows, keep_empty=True)]
 
     def adopt(self, table: Table, path: str) -> None:
         """Start the table from existing Parquet data, which is only ever read."""

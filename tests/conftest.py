@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pitchlake.session import build_session
 from pitchlake.sources.warehouse import Warehouse
 from tests.support.query_runs import QueryRun, recording_write_plans, run_query
+from tests.support.stories import Story, play
 from tests.support.tangled import write_tangled_data
 
 
@@ -67,6 +68,11 @@ def query_runs(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="module")
+def played(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory) -> dict[Story, Future]:
+    return play(request, spark, tmp_path_factory)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "model"))

@@ -218,8 +218,8 @@ def _lacks_values(tables: dict[str, list[dict]]) -> bool:
     return any(row[name] is None for table, rows in tables.items() for row in rows for name in _REQUIRED[table])
 
 
-def fault_of_rows(tables: dict[str, list[dict]]) -> str | None:
-    """The fault that the typed rows of one delivery show."""
+def fault_of_rows(tables: dict[str, list[dict]], stretch: int = 1) -> str | None:
+    """The fault that the typed rows of one delivery show, if every limit is multiplied by `stretch`."""
     if _lacks_values(tables):
         return "missing"
     codes = [row[name] for row in tables.get("events", []) for name in ("type_id", "qualifier_id")]
@@ -227,7 +227,7 @@ def fault_of_rows(tables: dict[str, list[dict]]) -> str | None:
         return "bad_value"
     for table, rows in tables.items():
         for limit, names in _LIMITS[table].items():
-            if any(len(row[name] or "") > limit for name in names.split() for row in rows):
+            if any(len(row[name] or "") > stretch * limit for name in names.split() for row in rows):
                 return "too_long"
     for table, rows in tables.items():
         for key, fields in _UNIQUE[table].items():
@@ -271,14 +271,14 @@ def with_text(upload: dict) -> dict:
     return upload | {"encoding_name": name, "xml_text": text}
 
 
-def read_file(file: dict) -> Delivery:
+def read_file(file: dict, stretch: int = 1) -> Delivery:
     routed = re.fullmatch(r"(events|results|squads)-.*\.xml", file["file_name"], re.DOTALL)
     delivery = Delivery(file["delivery_id"], file["file_name"], routed and routed[1], file.get("arrived_at"))
-    delivery.fault = _fill(delivery, file["xml_text"]) if routed else "unrouted"
+    delivery.fault = _fill(delivery, file["xml_text"], stretch) if routed else "unrouted"
     return delivery
 
 
-def _fill(delivery: Delivery, text: str | None) -> str | None:
+def _fill(delivery: Delivery, text: str | None, stretch: int) -> str | None:
     try:
         root = parse_xml(text or "")
     except ElementTree.ParseError:
@@ -301,7 +301,9 @@ def _fill(delivery: Delivery, text: str | None) -> str | None:
             delivery.timestamp = tables["matches"][0]["file_timestamp"]
     except ValueError:
         return "bad_value"
-    fault = fault_of_rows(tables) or ("too_long" if len(delivery.name) > 50 else None)
+    fault = fault_of_rows(tables, stretch)
+    if fault in (None, "conflict") and len(delivery.name) > stretch * 50:
+        fault = "too_long"
     if fault != "bad_value":
         delivery.tables = tables
     return fault

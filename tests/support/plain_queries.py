@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import cache
 
 from pitchlake.queries import with_shared_sql
@@ -257,6 +258,29 @@ def ingest_out_of_order(data_dir):
     return PlainModel(map(read_file, decode_uploads(data_dir))).listing()
 
 
+@brute_force
+def restore_model_as_of(data_dir):
+    files = list(map(read_file, decode_uploads(data_dir)))
+    for as_of in (datetime(2025, 1, 1), datetime(2025, 7, 1)):
+        model = PlainModel(file for file in files if file.arrived_at < as_of)
+        yield from (row | {"as_of": as_of} for row in model.listing())
+
+
+@brute_force
+def release_quarantined_files(data_dir):
+    widened = {row["delivery_id"]: read_file(row, stretch=2) for row in read_rows(data_dir, "feed_files")}
+    model = PlainModel(widened.values())
+    current = Counter(row["delivery_id"] for row in model.events.values())
+    current.update(row["last_delivery"] for table in ("match", "player") for row in model.dimensions[table].values())
+    qualifiers = Counter(row["delivery_id"] for row in model.qualifiers.values())
+    for file in _files(data_dir):
+        if file.feed:
+            n_runs = 2 if file.fault == "too_long" else 1
+            faults = {"first_fault": file.fault, "fault": widened[file.id].fault, "n_runs": n_runs}
+            counts = {"n_current": current[file.id], "n_qualifiers": qualifiers[file.id]}
+            yield {"delivery_id": file.id, "feed": file.feed} | faults | counts
+
+
 @brute_force
 def refuse_clashing_matches(data_dir):
     stored = set()

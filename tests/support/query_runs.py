@@ -9,10 +9,10 @@ from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from pitchlake.operators.key_ranges import LARGE_TABLE_SETTING
 from pitchlake.operators.propagation import TASK_GRAPH_SETTING
 from pitchlake.operators.timeline import HOT_GROUP_SETTING
 from pitchlake.queries import catalog
-from pitchlake.sources.warehouse import LARGE_TABLE_SETTING
 from tests.support.rows import dicts
 
 # On the tangled data every operator takes the path that it would take on a very large input.

@@ -92,6 +92,12 @@ CODES = [
 ]
 
 
+def event_file(version: str, *e_uids: str) -> str:
+    """Events in one version, each with one qualifier that only this version has."""
+    events = (f'<Event id="{uid}" version="{version}"><Q id="{uid}{version[0]}"/></Event>' for uid in e_uids)
+    return f'<Feed timestamp="2024-08-10T16:00:00"><Game>{"".join(events)}</Game></Feed>'
+
+
 def deliveries(*files: tuple[str, str | None], first: int = 1) -> list[dict]:
     """Rows of the delivery table for files given as name and text, in order of arrival."""
     return [
