@@ -8,6 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +17,13 @@ from pitchlake.analytics.constraints import dangling_model_keys
 from pitchlake.feeds import FEEDS, Feed
 from pitchlake.functions.names import FEED_NAMES
 from pitchlake.model.clashes import refuse_clashing_matches
+from pitchlake.model.history import check_archive, standing_rows
 from pitchlake.plans import export, ingest, landing, maintenance, migrate, process, reconcile, resume, screen
 from pitchlake.plans.archive import archive_uploads
+from pitchlake.plans.pull import COPIES, pull
+from pitchlake.plans.release import release
+from pitchlake.plans.republish import republish
+from pitchlake.plans.restore import restore
 from pitchlake.plans.sync import sync_model
 from pitchlake.plans.withdraw import withdraw
 from pitchlake.queries import catalog
@@ -36,6 +42,7 @@ ALL_TABLES = (
     *BOOKKEEPING_TABLES,
     *LANDING_TABLES,
     EVENT_DETAILS,
+    *COPIES.values(),
     match_changes.MATCH_CHANGE,
     live_totals.MATCH_TOTALS,
     monitors.NOTICE_WINDOW,
@@ -49,6 +56,7 @@ _OPTIONS = {
     "refuse_clashes": {"action": "store_true", "help": "refuse files whose match ids clash without their prefix"},
     "tranches": {"type": int, "help": "commit this many times along the way"},
     "once": {"action": "store_true", "help": "stop when everything that has arrived is done"},
+    "route": {"metavar": "NAME", "help": "the sender counts for itself; rank its deliveries after all earlier ones"},
     "from_export": {"metavar": "DATA_DIR", "help": "fill the new tables from this export of a model"},
 }
 
@@ -96,19 +104,28 @@ class Commands:
         """Flatten the new XML files below FOLDER into landing tables."""
         return landing.land_folder(self._spark, folder, landing_area, _feeds(feed))
 
-    def process(self, landing_area: str, model: str) -> int:
+    def process(self, landing_area: str, model: str, route: str | None = None) -> int:
         """Move the landed deliveries into the model and purge them."""
-        return process.process_landing(self._at(landing_area), self._at(model))
+        return process.process_landing(self._at(landing_area), self._at(model), route)
 
     def resume(self, data_dir: str, model: str) -> int:
         """Load the landed deliveries of DATA_DIR that its run log shows as unfinished."""
         run_log = read_table(self._spark, data_dir, RUN_LOG)
         return resume.resume(self._at(model), read_landed(self._spark, data_dir), run_log)
 
-    def withdraw(self, delivery_ids: str, data_dir: str, model: str) -> int:
-        """Take the comma-separated event deliveries back out, restoring from the landed rows of DATA_DIR."""
+    def withdraw(self, delivery_ids: str, model: str) -> int:
+        """Take the comma-separated event deliveries back out, and restore what they replaced."""
         deliveries = self._spark.createDataFrame([(int(each),) for each in delivery_ids.split(",")], "delivery_id long")
-        return withdraw(self._at(model), deliveries, read_table(self._spark, data_dir, LANDED_EVENTS))
+        return withdraw(self._at(model), deliveries)
+
+    def restore(self, model: str, as_of: str, target: str) -> None:
+        """Rebuild at TARGET the model as it stood at the ISO time AS_OF, which is UTC unless it names a zone."""
+        restore(self._at(model), datetime.fromisoformat(as_of), self._at(target))
+
+    def release(self, limits: str, model: str) -> int:
+        """Widen LIMITS, such as venue=400,symid=20, and retry what was quarantined as too long."""
+        widened = (each.partition("=") for each in limits.split(","))
+        return release(self._at(model), {column: int(length) for column, _, length in widened})
 
     def archive(self, uploads: str, location: str) -> int:
         """Decode the new rows of the Parquet table of raw UPLOADS into the table archived_files."""
@@ -128,6 +145,16 @@ class Commands:
         """Make a relational database hold the current rows of the landing tables in DATA_DIR."""
         return sync_model(read_landed(self._spark, data_dir), Database.configured(self._spark, jdbc_url))
 
+    def pull(self, jdbc_url: str, location: str) -> int:
+        """Bring the copy at LOCATION of a relational database's events and qualifiers up to date."""
+        return pull(Database.configured(self._spark, jdbc_url), self._at(location))
+
+    def republish(self, model: str, folder: str) -> int:
+        """Write the events that the model has loaded below FOLDER, as one XML file per match."""
+        tables = self._at(model).snapshot()
+        check_archive(tables, [LANDED_EVENTS])
+        return republish(standing_rows(tables, [LANDED_EVENTS])[LANDED_EVENTS], folder)
+
     def publish(self, data_dir: str, model: str) -> None:
         """Replace the analysts' table of event details by one made from the landed rows of DATA_DIR."""
         warehouse = self._at(model)
@@ -157,15 +184,19 @@ class Commands:
         """Load XML files as they appear below FOLDER."""
         return loads.watch_folder(self._spark, folder, model, _trigger(once))
 
-    def follow(self, notices: str, archive: str, model: str, once: bool = False) -> StreamingQuery:
+    def follow(
+        self, notices: str, archive: str, model: str, once: bool = False, route: str | None = None
+    ) -> StreamingQuery:
         """Load the files of ARCHIVE as notices announce them."""
         stream = read_stream(self._spark, notices, FILE_NOTICES)
-        return loads.follow_notices(stream, archive, self._at(model), _trigger(once))
+        return loads.follow_notices(stream, archive, self._at(model), _trigger(once), route=route)
 
-    def stream_files(self, inbox: str, model: str, feed: str | None = None, once: bool = False) -> StreamingQuery:
+    def stream_files(
+        self, inbox: str, model: str, feed: str | None = None, once: bool = False, route: str | None = None
+    ) -> StreamingQuery:
         """Load deliveries as Parquet bundles of them appear in INBOX."""
         stream = read_stream(self._spark, inbox, FEED_FILES)
-        return loads.stream_files(stream, self._at(model), _feeds(feed), _trigger(once))
+        return loads.stream_files(stream, self._at(model), _feeds(feed), _trigger(once), route)
 
     def stream_landed(self, inbox: str, model: str, once: bool = False) -> StreamingQuery:
         """Merge landed deliveries as they appear in the four folders INBOX/<landing table>."""
