@@ -66,7 +66,8 @@ class Feed:
 
     def documents(self, files: DataFrame, fields: Collection[str] = ()) -> DataFrame:
         """This feed's files, each with its parsed `document`, or only these `fields` of it; null if malformed."""
-        return read_documents(spread(files.where(self.claims(F.col("file_name")))), self.layout, fields)
+        own = spread(files.where(self.claims(F.col("file_name"))))
+        return read_documents(own, self.layout, fields, count_wrappers="n_wrappers" in fields)
 
     def counted(self, files: DataFrame, fields: Collection[str], **counts: Column) -> DataFrame:
         """One row per well-formed file, with `counts` that are taken from these `fields` of its document."""

@@ -53,7 +53,6 @@ _TEAM = Element(
         *(Element(tag, f"{name}_children", has_text=True, childless=True) for tag, name in TEAM_COLUMNS.items()),
     ),
     any_depth=True,
-    usual_wrappers=("Wrapper", "Changes/Window"),
 )
 _SECTION = Element(
     "SoccerDocument",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from pitchlake.functions.arrays import offsets
 from pitchlake.sources import xml_layout
 from pitchlake.sources.xml_layout import (
     DEPTH_ATTRIBUTE,
@@ -18,6 +19,7 @@ from pitchlake.sources.xml_layout import (
     count_paths,
     plain_pattern,
     rewrite_plain,
+    unknown_name_pattern,
 )
 
 # Executors then need no copy of this package.
@@ -33,6 +35,13 @@ _READER_OPTIONS = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 
+# Wrappers of any name are opened in the JVM while they nest no deeper than this.
+WRAPPER_LEVELS = 6
+
+# The attributes of a tag in a plain file, and a comment or CDATA section with something in it that looks like a tag.
+_ATTRIBUTES = r'(?:\s[^"/>]*+"[^"]*+")*+\s*+'
+_QUOTED_TAG = r"<!(?:--(?:[^<-]|-(?!-))*+|\[CDATA\[[^\]<]*+)<"
+
 
 def schema_of(element: Element, as_sent: bool = False) -> StructType:
     """The all-text schema of a layout, under its field names or under the names in the file."""
@@ -50,16 +59,16 @@ def schema_of(element: Element, as_sent: bool = False) -> StructType:
     )
 
 
-def read_documents(files: DataFrame, layout: Element, fields: Collection[str] = ()) -> DataFrame:
+def read_documents(
+    files: DataFrame, layout: Element, fields: Collection[str] = (), count_wrappers: bool = True
+) -> DataFrame:
     """Replace `xml_text` by the struct `document`, which is null for a malformed file.
 
     A file is malformed if it is null, not well-formed, or has another root than the layout. Spark
     does not prune an XML schema by itself, so name the `fields` and child lists if only some are used.
-    A layout's usual wrappers are opened in the JVM, and count in `n_wrappers` only if that field is named.
+    `n_wrappers` can be relied on only with `count_wrappers`.
     """
     read = layout.pruned(fields) if fields else layout
-    expected = layout if "n_wrappers" in fields else layout.with_wrappers()
-    wrappers = "|".join(sorted(expected.tags() - layout.tags()))
 
     @F.arrow_udf("string")
     def rewritten(texts: pa.Array) -> pa.Array:
@@ -67,7 +76,7 @@ def read_documents(files: DataFrame, layout: Element, fields: Collection[str] =
 
     text = F.col("xml_text")
     # Python receives a null in place of each plain file.
-    unusual = F.when(~_is_plain(text, expected, wrappers), F.coalesce(F.try_validate_utf8(text), F.lit("")))
+    unusual = F.when(~_is_plain(text, layout), F.coalesce(F.try_validate_utf8(text), F.lit("")))
     parsed = F.from_xml(
         F.when(text != "", text),
         schema_of(read, as_sent=True).add(_CORRUPT, StringType()),
@@ -75,7 +84,7 @@ def read_documents(files: DataFrame, layout: Element, fields: Collection[str] =
     ).cast(schema_of(read).add("corrupt", StringType()))
     document = F.col("document")
     return (
-        files.withColumn("xml_text", F.coalesce(rewritten(unusual), _unwrapped(text, wrappers)))
+        files.withColumn("xml_text", F.coalesce(rewritten(unusual), _unwrapped(text, layout, count_wrappers)))
         .withColumn("document", _once(parsed))
         .withColumn("document", F.when(document["corrupt"].isNull(), document))
         .drop("xml_text")
@@ -96,17 +105,43 @@ def read_path_counts(files: DataFrame, root_tag: str) -> DataFrame:
     return files.select("*", counts).drop("xml_text")
 
 
-def _is_plain(text: Column, layout: Element, wrappers: str) -> Column:
+def _is_plain(text: Column, layout: Element) -> Column:
     # XML forbids these two characters, but Spark's reader lets them pass.
     is_clean = F.is_valid_utf8(text) & ~text.contains("\ufffe") & ~text.contains("\uffff")
-    if wrappers:
-        is_clean &= ~text.rlike(rf"<!\[CDATA\[[^\]]*</?(?:{wrappers})")
-    return is_clean & text.rlike(plain_pattern(layout))
+    without_wrappers, with_wrappers = (text.rlike(plain_pattern(layout, levels)) for levels in (0, WRAPPER_LEVELS))
+    return is_clean & F.when(_can_unwrap(text, layout), with_wrappers).otherwise(without_wrappers)
+
 
+def _can_unwrap(text: Column, layout: Element) -> Column:
+    return ~(text.contains("<!") & text.rlike(_QUOTED_TAG)) if layout.searched_tags() else F.lit(False)
 
-def _unwrapped(text: Column, wrappers: str) -> Column:
-    """Turn the wrappers' start and end tags into empty elements, which leaves their children in document order."""
-    return F.regexp_replace(text, rf'</?((?:{wrappers})(?:\s[^"/>]*"[^"]*")*+\s*)>', "<$1/>") if wrappers else text
+
+def _unwrapped(text: Column, layout: Element, count_wrappers: bool) -> Column:
+    """Turn the wrappers' start and end tags into empty elements, which leaves their children in document order.
+
+    Unknown elements without children stay as they are, so that Spark's reader checks them.
+    """
+    name = unknown_name_pattern(layout)
+    unknown = rf"(?=<)(?:(<{name}{_ATTRIBUTES}>[^<]*+</[^>]*+>)|</?{name}({_ATTRIBUTES})>)"
+    opened = F.regexp_replace(_with_depths(text, layout) if count_wrappers else text, unknown, "$1<_$2/>")
+    return F.when(_can_unwrap(text, layout) & text.rlike(f"</{name}"), opened).otherwise(text)
+
+
+def _with_depths(text: Column, layout: Element) -> Column:
+    """Note on each searched element how many unknown ones are open around it."""
+    name, searched = unknown_name_pattern(layout), "|".join(sorted(layout.searched_tags()))
+    stretches = F.split(text, f"(?=</?{name}{_ATTRIBUTES}>)")
+    # Each stretch but the first begins with a start tag, which counts 3, or an end tag, which counts 1.
+    steps = F.transform(stretches, lambda stretch: F.when(stretch.startswith("</"), 1).otherwise(3))
+
+    def noted(zipped: Column, place: Column) -> Column:
+        depth = zipped["before"] + zipped["step"] - 2 * place - 3
+        tag = F.format_string(f'$0 {DEPTH_ATTRIBUTE}="%d"', depth)
+        marked = F.regexp_replace(zipped["stretch"], rf"<(?:{searched})(?=[\s/>])", tag)
+        return F.when(depth > 0, marked).otherwise(zipped["stretch"])
+
+    zipped = F.arrays_zip(stretches.alias("stretch"), steps.alias("step"), offsets(steps).alias("before"))
+    return F.array_join(F.transform(zipped, noted), "")
 
 
 def _once(expensive: Column) -> Column:

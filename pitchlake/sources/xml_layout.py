@@ -3,7 +3,8 @@
 Spark reads XML against a fixed schema. It cannot find an element under an unknown wrapper, ignores
 the case of names, drops blank text, keeps only the last piece of text that a comment splits, and
 checks neither the root's name nor what follows its end. A file that shows none of these is *plain*.
-Plain files go straight to Spark's reader; the others are first rewritten into plain ones.
+Plain files go straight to Spark's reader, and so do those that are plain but for wrappers, once the
+JVM has opened these. The others are first rewritten into plain ones.
 
 This module uses only the standard library, because it is shipped to executors by value.
 """
@@ -14,7 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from itertools import count, islice
 from xml.etree import ElementTree
 
 # Attributes that only rewritten files have: an element's text, and how deeply it was wrapped.
@@ -35,8 +36,7 @@ class Element:
 
     `attributes` maps attribute names to field names. `has_text` adds the field `text`. An element
     that is found at `any_depth` below its parent gets the field `n_wrappers`, null for a direct
-    child; its `usual_wrappers`, such as 'Outer/Inner', are only a hint for speed. One that must be
-    `childless` is ignored if it has children.
+    child. One that must be `childless` is ignored if it has children.
     """
 
     tag: str
@@ -46,20 +46,13 @@ class Element:
     has_text: bool = False
     any_depth: bool = False
     childless: bool = False
-    usual_wrappers: tuple[str, ...] = ()
 
     def tags(self) -> set[str]:
         return {self.tag}.union(*(child.tags() for child in self.children))
 
-    def with_wrappers(self) -> Element:
-        """The layout with the usual wrappers declared as elements of their own."""
-        children = [child.with_wrappers() for child in self.children]
-        wrapped = [
-            reduce(lambda inner, tag: Element(tag, tag, children=(inner,)), reversed(path.split("/")), child)
-            for child in children
-            for path in child.usual_wrappers
-        ]
-        return replace(self, children=(*children, *wrapped))
+    def searched_tags(self) -> set[str]:
+        """The tags of the elements that are found at any depth."""
+        return set([self.tag] * self.any_depth).union(*(child.searched_tags() for child in self.children))
 
     def pruned(self, names: Collection[str]) -> Element:
         """The layout with only the fields and child lists that have one of `names`."""
@@ -75,19 +68,28 @@ def same_names(*names: str) -> dict[str, str]:
     return {name: name for name in names}
 
 
-def plain_pattern(root: Element) -> str:
-    """A Java regular expression that only plain files match. It never backtracks."""
-    other = rf"<(?!(?i:{'|'.join(sorted(root.tags()))})[^A-Za-z0-9_.-]){_NAME}{_attributes_pattern(())}"
-    ignored = rf"{_SPACE}++|{_COMMENT}|{other}(?:/>|>[^<]*+</{_NAME}>)"
+def plain_pattern(root: Element, wrapper_levels: int = 0) -> str:
+    """A Java regular expression that only plain files match, or those with so many wrappers. It never backtracks."""
+    name, attributes = unknown_name_pattern(root), _attributes_pattern(())
+    ignored = rf"{_SPACE}++|{_COMMENT}|<{name}{attributes}(?:/>|>[^<]*+</{_NAME}>)"
+    groups = (f"w{number}" for number in count())
 
     def pattern(element: Element) -> str:
         children = "|".join([*map(pattern, element.children), ignored])
         content = _SIMPLE_TEXT if element.has_text else f"(?:{children})*+"
+        if element.children and all(child.any_depth for child in element.children):
+            for group in islice(groups, wrapper_levels):
+                content = rf"(?:{children}|<(?<{group}>{name}){attributes}>{content}</\k<{group}>>)*+"
         return f"<{element.tag}{_attributes_pattern(tuple(element.attributes))}(?:/>|>{content}</{element.tag}>)"
 
     return rf"\A(?:{_DECLARATION})?+(?:{_SPACE}++|{_COMMENT})*+{pattern(root)}{_SPACE}*+\z"
 
 
+def unknown_name_pattern(root: Element) -> str:
+    """A Java regular expression for the name in a tag that the layout does not have, in any case."""
+    return rf"(?!(?i:{'|'.join(sorted(root.tags()))})[^A-Za-z0-9_.-]){_NAME}"
+
+
 def _attributes_pattern(known: tuple[str, ...]) -> str:
     unknown = f"(?!(?i:{'|'.join((*known, 'xmlns'))})=){_NAME}"
     return f'(?:{_SPACE}++(?:{"|".join((*known, unknown))})="[^"<]*+")*+{_SPACE}*+'
@@ -153,8 +155,8 @@ def count_paths(text: str | None, root_tag: str) -> list[tuple[str, int]]:
     while pending:
         path, nodes = pending.pop()
         counts[path] += len(nodes)
-        for name, count in Counter(name for node in nodes for name in node.attrib).items():
-            counts[f"{path}/@{name}"] += count
+        for name, n_uses in Counter(name for node in nodes for name in node.attrib).items():
+            counts[f"{path}/@{name}"] += n_uses
         by_tag: dict[str, list[ElementTree.Element]] = {}
         for node in nodes:
             for child in node:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from dataclasses import replace
 from random import Random
 from xml.etree import ElementTree
 
@@ -41,6 +40,7 @@ UNUSUAL = {
     "\ufeff<!DOCTYPE Feed [<!ENTITY e 'z'>]><Feed><Item id='a&#10;b'>&e;</Item></Feed><?x y?>": [("a\nb", "z", None)],
     "<Feed>" + "<W>" * 5000 + "<Item/>" + "</W>" * 5000 + "</Feed>": [(None, None, "5000")],
 }
+WRAPPED = '<Feed><B x="/>"><C><Item>1</Item></C><C/></B><Item>2</Item><A ><Item>3</Item></A><Ab>.</Ab></Feed>'
 MALFORMED = [
     *(None, "", " ", "<Feed>", "<Other/>", "<feed/>", "<Feed/><Feed/>", "<Feed/>x", ' <?xml version="1.0"?><Feed/>'),
     *('<Feed><Item id="1" id="2"/></Feed>', "<Feed><Item>&nbsp;</Item></Feed>", "<Feed><Item>\x01</Item></Feed>"),
@@ -68,17 +68,17 @@ def test_bytes_that_are_no_utf8_are_malformed(spark):
     assert dicts(read_documents(files, LAYOUT)) == [{"document": None}]
 
 
-def test_usual_wrappers_are_opened_without_python_and_keep_the_order(spark, monkeypatch):
-    def items(*files: str) -> list[list[str] | None]:
-        documents = [row["document"] for row in dicts(read_documents(texts(spark, files), layout))]
-        return [each and [item["text"] for item in each["items"]] for each in documents]
+def test_any_wrappers_are_opened_without_python_and_keep_order_and_depth(spark, monkeypatch):
+    def items(*files: str, field: str = "text") -> list[list[str] | None]:
+        documents = [row["document"] for row in dicts(read_documents(texts(spark, files), LAYOUT))]
+        return [each and [item[field] for item in each["items"]] for each in documents]
 
-    layout = replace(LAYOUT, children=(replace(LAYOUT.children[0], usual_wrappers=("A", "B/C")),))
     quoting, crossed = "<Feed><A><Item><![CDATA[</A>]]></Item></A></Feed>", "<Feed><B><C><Item/></B></C></Feed>"
     assert items(quoting, crossed, '<Feed><A x="1" x="2"><Item/></A></Feed>') == [["</A>"], None, None]
     monkeypatch.setattr(xml, "rewrite_plain", lambda *_: "")
-    wrapped = '<Feed><B x="/>"><C><Item>1</Item></C><C/></B><Item>2</Item><A ><Item>3</Item></A><Ab>.</Ab></Feed>'
-    assert items(wrapped) == [["1", "2", "3"]]
+    assert items(WRAPPED) == [["1", "2", "3"]]
+    nested = "<Feed>" + "<Items><Item/>" * 6 + "<Note>n</Note><!-- - -->" + "</Items><Item/>" * 6 + "</Feed>"
+    assert items(WRAPPED, nested, field="n_wrappers") == [["2", None, "1"], [*"12345654321", None]]
 
 
 def test_only_unusual_files_need_python(spark):
@@ -132,6 +132,7 @@ def test_damaged_files_are_read_as_a_tree_parser_reads_them(spark):
 
     dice, short = Random(5), [text for text in PLAIN if len(text) < 200]
     files = list({damaged(dice.choice(short), dice): None for _ in range(40_000)})
+    files += sorted({damaged(WRAPPED, dice) for _ in range(15_000)})
     documents = [row["document"] for row in dicts(read_documents(texts(spark, files), LAYOUT))]
     read = [each and [(item["id"], item["text"]) for item in each["items"] or []] for each in documents]
     assert [(text, got) for text, got in zip(files, read, strict=True) if got != items(text)] == []
