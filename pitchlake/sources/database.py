@@ -123,6 +123,10 @@ class Database:
             staged.run(f"DELETE FROM {staged.target} WHERE {key} IN (SELECT {key} FROM {staged.source})")
             staged.insert_where(f"{mark} IS NOT NULL")
 
+    def count(self, spark: SparkSession, table: Table) -> int:
+        with self._connection(spark, table) as connection:
+            return _integers(connection, f"SELECT count(*) FROM {self._quoted(spark, table.name)}")[0][0]
+
     def key_slices(self, spark: SparkSession, table: Table, column: str) -> list[str]:
         """Conditions for `read_where` that share the values of an integer column out among the connections."""
         key, name = self._quoted(spark, column), self._quoted(spark, table.name)
