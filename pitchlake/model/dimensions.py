@@ -213,6 +213,9 @@ def _apply(
 ) -> None:
     """Write the new and changed rows whole, and of the others only that they were seen."""
     tables = load.tables
+    if tables.is_large(table) or tables.is_large(SIGHTINGS[table]):
+        # Narrowing a table to the offers' keys reads them several times.
+        offers = materialize(offers, tables.scratch_folder())
     stored = read_dimension(tables, table, near=offers.select(*table.key))
     split = has_hot_group(offers, table.key, at_most=2 * load.n_deliveries)
     rows = upsert(stored, offers, table.key, values, details, load.now, split, notes)
