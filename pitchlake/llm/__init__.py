@@ -1,4 +1,4 @@
-"""Operators that turn crawled text into training data: extraction, filtering, deduplication, tokens and packing.
+"""Operators that turn crawled text into training data: extraction, filtering, deduplication, mixing and packing.
 
 Documents are DataFrames with an integer `doc_id` and a `text`; pages have `page_id`, `url` and `html`.
 Nothing else in the library depends on this package.

@@ -73,7 +73,10 @@ def load_shard(shard: str) -> dict[str, np.ndarray]:
 
 
 def read_segments(manifest: DataFrame) -> DataFrame:
-    """The segments in the listed shards: the columns of `tokens.cut_pieces`, and `shard`, `row` and `offset`."""
+    """The segments in the listed shards: the columns of `tokens.cut_pieces`, and `shard`, `row` and `offset`.
+
+    A document that was written without an id has none here, and an empty manifest gives no rows.
+    """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_segments(shard) for batch in batches for shard in batch["shard"].to_pylist())
