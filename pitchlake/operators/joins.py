@@ -62,9 +62,18 @@ def is_among(keys: DataFrame, column: str) -> Column:
 
     More than LISTED_KEYS values are stood for by the span from their least to their greatest.
     """
+    if (values := few_values(keys, column)) is not None:
+        return is_one_of(column, values)
+    return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first()) | F.isnull(column)
+
+
+def few_values(keys: DataFrame, column: str) -> list | None:
+    """The distinct values of `column`, or None if there are more than LISTED_KEYS."""
     values = [value for (value,) in keys.select(column).distinct().take(LISTED_KEYS + 1)]
-    if len(values) > LISTED_KEYS:
-        return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first()) | F.isnull(column)
+    return values if len(values) <= LISTED_KEYS else None
+
+
+def is_one_of(column: str, values: Sequence[str | int | None]) -> Column:
     literals = [f"string(X'{v.encode().hex()}')" if isinstance(v, str) else str(v) for v in values if v is not None]
     listed = F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
     return listed | F.isnull(column) if None in values else listed

@@ -2,27 +2,31 @@
 
 A range is a prefix of the key. A small write has the one range of the empty prefix, and a large one takes the longest
 prefixes that give it no more folders than it can fill. A search joins with all prefixes of its keys, which lets
-Spark's dynamic partition pruning pick the folders, whatever length each write chose.
+Spark's dynamic partition pruning pick the folders, whatever length each write chose. A search for few keys simply
+lists the prefixes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators.joins import BROADCAST_ROWS, filter_by, is_among
+from pitchlake.operators.joins import BROADCAST_ROWS, few_values, filter_by, is_among, is_one_of
 from pitchlake.schemas.table import WHOLE_RANGE, range_column
 
 # Narrowing a smaller table to the keys of a batch costs more than it saves, and so does splitting a smaller write.
 LARGE_TABLE_SETTING = "spark.pitchlake.largeTableBytes"
-LARGE_TABLE_BYTES = 16 << 20
+LARGE_TABLE_BYTES = 8 << 20
 
+# The longest prefix, and the length of a range's name for each length of prefix.
 PREFIX_BYTES = 8
+_WIDTHS = [len(WHOLE_RANGE) + 2 * length for length in range(PREFIX_BYTES + 1)]
 
-# A large write makes a folder per so many rows, within these bounds.
-RANGE_ROWS, MIN_RANGES, MAX_RANGES = 10_000, 4, 2_000
+# A large write makes a folder per so many rows, and at most so many folders.
+RANGE_ROWS, MAX_RANGES = 10_000, 2_000
 
 
 def large_table_bytes(spark: SparkSession) -> int:
@@ -32,40 +36,67 @@ def large_table_bytes(spark: SparkSession) -> int:
 def in_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """`rows` in key order, with a range column for each column of `keys`, which is a cheap stand-in for their keys.
 
-    Rows that come from few bytes are only sorted where they are. A large range is written by many tasks.
+    Few rows are only sorted where they are. A large range is written by many tasks.
     """
     columns, ranges = keys.columns, [range_column(name) for name in keys.columns]
-    if _source_bytes(keys) <= large_table_bytes(rows.sparkSession):
+    is_large = _source_bytes(keys) > large_table_bytes(rows.sparkSession)
+    if not is_large or (n_ranges := min(keys.count() // RANGE_ROWS, MAX_RANGES)) < 2:
         return rows.drop(*ranges).sortWithinPartitions(*columns)
-    length = _prefix_length(keys)
-    return rows.withColumns({range_column(name): _prefix(name, length) for name in columns}).orderBy(*ranges, *columns)
+    prefixes = (F.expr(_named(prefix)) for prefix in _prefixes(columns, _finest_step(keys, n_ranges)))
+    return rows.withColumns(dict(zip(ranges, prefixes, strict=True))).orderBy(*ranges, *columns)
 
 
 def keep_near(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """A semi-join on all columns of `keys` that skips the folders and row groups without a value of the first."""
     column = keys.columns[0]
-    if (ranges := range_column(column)) in rows.columns:
-        prefixes = F.explode(F.array(*(_prefix(column, length) for length in range(PREFIX_BYTES + 1))))
-        # Spark prunes by a join only if its other side has a filter.
-        wanted = keys.select(prefixes.alias(ranges)).where(F.col(ranges).startswith(WHOLE_RANGE)).distinct()
-        if wanted.count() <= BROADCAST_ROWS:
-            rows = rows.join(F.broadcast(wanted), ranges, "left_semi").select(*rows.columns)
-    return filter_by(rows.where(is_among(keys, column)), keys.distinct(), "left_semi")
+    if range_column(column) not in rows.columns:
+        nearby = rows.where(is_among(keys, column))
+    elif (values := few_values(keys, column)) is not None:
+        nearby = rows.where(_is_range_of(column, values) & is_one_of(column, values))
+    else:
+        nearby = _joined_with_ranges(rows, keys, column)
+    return filter_by(nearby, keys.distinct(), "left_semi")
 
 
-def _prefix(column: str, length: int) -> Column:
+def _is_range_of(column: str, values: list[str | None]) -> Column:
+    names = {WHOLE_RANGE + (value or "").encode()[:PREFIX_BYTES].hex().upper() for value in values}
+    levels = [{name[:width] for name in names} for width in _WIDTHS]
+    n_levels = bisect_right(list(accumulate(map(len, levels))), MAX_RANGES)
+    listed = ", ".join(f"'{name}'" for name in sorted({WHOLE_RANGE}.union(*levels[:n_levels])))
+    return F.expr(f"left({range_column(column)}, {_WIDTHS[n_levels - 1]}) IN ({listed})")
+
+
+def _joined_with_ranges(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Join with the keys' prefixes, up to the length at which they are few enough to broadcast."""
+    lengths = keys.select(column).distinct().selectExpr("*", f"explode(sequence(0, {PREFIX_BYTES})) AS _length")
+    prefixed = lengths.selectExpr("*", f"{_named(*_prefixes([column], '_length'))} AS _wanted")
+    figures = prefixed.groupBy("_length").agg(F.count_distinct("_wanted"), F.min(column), F.max(column))
+    _, n_prefixes, lowest, highest = zip(*sorted(figures.collect()), strict=True)
+    longest = bisect_right(list(accumulate(n_prefixes)), BROADCAST_ROWS) - 1
+
+    wanted = F.broadcast(prefixed.where(F.col("_length") <= longest).select("_wanted").distinct())
+    nearby = rows.join(wanted, F.expr(f"left({range_column(column)}, {_WIDTHS[longest]}) = _wanted"), "left_semi")
+    return nearby.where(F.col(column).between(lowest[0], highest[0]) | F.isnull(column))
+
+
+def _named(prefix: str) -> str:
     """In hexadecimal, so that it can name a folder on any file system."""
-    return F.concat_ws("", F.lit(WHOLE_RANGE), F.hex(F.substring(F.col(column).cast("binary"), 1, length)))
+    return f"concat_ws('', '{WHOLE_RANGE}', hex({prefix}))"
+
 
+def _prefixes(columns: list[str], step: int | str) -> list[str]:
+    """The first bytes of each column. Each step adds one to one of them, in turn."""
+    lengths = (f"int(({step} + {len(columns) - 1 - place}) DIV {len(columns)})" for place in range(len(columns)))
+    return [f"substring(binary(`{name}`), 1, {length})" for name, length in zip(columns, lengths, strict=True)]
 
-def _prefix_length(keys: DataFrame) -> int:
-    def folders(columns: Sequence[str], length: int) -> Column:
-        return F.approx_count_distinct(F.xxhash64(*(_prefix(name, length) for name in columns)), 0.1)
 
-    lengths = range(1, PREFIX_BYTES + 1)
-    n_rows, *n_folders = keys.agg(F.count("*"), *(folders(keys.columns, length) for length in lengths)).first()
-    allowed = min(max(n_rows // RANGE_ROWS, MIN_RANGES), MAX_RANGES)
-    return max((length for length, count in zip(lengths, n_folders, strict=True) if count <= allowed), default=0)
+def _finest_step(keys: DataFrame, n_ranges: int) -> int:
+    """The last step whose prefixes have at most `n_ranges` combinations."""
+    columns = keys.columns
+    longest = keys.selectExpr(*(f"substring(binary(`{name}`), 1, {PREFIX_BYTES}) AS `{name}`" for name in columns))
+    steps = longest.distinct().selectExpr("*", f"explode(sequence(0, {len(columns) * PREFIX_BYTES})) AS _step")
+    n_folders = F.expr(f"approx_count_distinct(xxhash64({', '.join(_prefixes(columns, '_step'))}), 0.1) AS n_folders")
+    return max(step for step, count in steps.groupBy("_step").agg(n_folders).collect() if count <= n_ranges)
 
 
 def _source_bytes(rows: DataFrame) -> int:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pitchlake.model import views
 from pitchlake.model.merge import merge_into
 from pitchlake.model.orphans import open_links
-from pitchlake.operators.key_ranges import LARGE_TABLE_SETTING
+from pitchlake.operators import key_ranges
+from pitchlake.operators.key_ranges import LARGE_TABLE_SETTING, in_ranges
 from pitchlake.plans.maintenance import compact
 from pitchlake.plans.process import bulk_merge
 from pitchlake.plans.reconcile import then_repair
@@ -14,7 +15,7 @@ from pitchlake.schemas.landing import LANDED_EVENTS, LANDED_PLAYERS, LANDED_TEAM
 from pitchlake.session import materialize
 from pitchlake.sources.warehouse import Warehouse
 from tests.support.event_log import measured
-from tests.support.rows import final_plan, frame, tuples
+from tests.support.rows import final_plan, frame, rows_scanned, tuples
 from tests.support.samples import landed
 from tests.support.stories import each_story
 
@@ -34,7 +35,7 @@ def a_resend_too_large_to_list_reads_only_its_own_ranges(spark, home):
     bulk_merge(warehouse, {LANDED_EVENTS: events(spark.range(N_EVENTS), 1)}, merge)
     resent = events(spark.range(6_000).union(spark.range(N_EVENTS - 6_000, N_EVENTS)), 2)
     near = warehouse.snapshot().read(model.EVENT, near=resent.selectExpr("e_uid AS src_event_uid"))
-    assert "dynamicpruningexpression(src_event_uid_range" in final_plan(near.select("event_id"))
+    assert "SubqueryBroadcast dynamicpruning" in final_plan(near.select("event_id"))
 
     without_odd_qualifiers = resent.selectExpr("* EXCEPT (q_uid)", "IF(row_no % 2 = 0, q_uid, NULL) AS q_uid")
     with measured(spark, home) as work:
@@ -83,3 +84,14 @@ def both_layouts_of_the_ledger_follow_resends_repairs_and_compaction(spark, home
 )
 def test_that(played, story):
     played[story].result()
+
+
+def test_a_batch_with_too_many_prefixes_to_broadcast_is_pruned_by_shorter_ones(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(LARGE_TABLE_SETTING, 0)
+    uids = session.range(100_000, 400_000).selectExpr("string(id) AS src_event_uid")
+    with Warehouse(session, str(tmp_path)).transaction() as tables:
+        tables.write(model.EVENT, in_ranges(uids, uids))
+    monkeypatch.setattr(key_ranges, "BROADCAST_ROWS", 3)
+    near = tables.read(model.EVENT, near=uids.where("src_event_uid RLIKE '^(10|39)'"))
+    assert (near.count(), rows_scanned(near.select("src_event_uid"))) == (20_000, 200_000)
