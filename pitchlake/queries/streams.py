@@ -87,7 +87,7 @@ def stream_squad_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         spark,
         in_tranches(loads.merged_columns(read_landed(spark, data_dir, LANDED_PLAYERS)), TRANCHES),
-        lambda streams, trigger: loads.stream_landed(streams, warehouse, trigger=trigger),
+        lambda streams, trigger: loads.stream_landed(loads.merged_columns(streams), warehouse, trigger=trigger),
     )
     tables = warehouse.snapshot()
     careers = views.memberships(tables).groupBy("p_id").agg(
@@ -112,7 +112,7 @@ def stream_late_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         spark,
         in_tranches(loads.merged_columns(read_landed(spark, data_dir)), TRANCHES),
-        lambda streams, trigger: loads.stream_landed(streams, warehouse, merge, trigger),
+        lambda streams, trigger: loads.stream_landed(loads.merged_columns(streams), warehouse, merge, trigger),
     )
     return views.link_states(warehouse.snapshot())
 
