@@ -33,7 +33,7 @@ def row_digests(landed: Landed) -> DataFrame:
     """A `digest` per `feed` and `delivery_id` of rows that came without a file. Rows appended twice count once."""
     hashes = union_all(
         table.conform(rows).select(
-            F.lit(table.feed).alias("feed"), "delivery_id", _row_hash(["file_name", *names(table.payload)])
+            F.lit(table.feed).alias("feed"), "delivery_id", row_hash(["file_name", *names(table.payload)])
         )
         for table, rows in landed.items()
     )
@@ -73,7 +73,7 @@ def unseen_rows(table: LandingTable, rows: DataFrame, stored: DataFrame) -> Data
     taken = earlier.select("delivery_id").distinct()
     compared = [name for name in names(table.payload) if name not in (FILE_TIMESTAMP.name, *table.landed_only)]
     sides = (earlier, rows.join(taken, "delivery_id", "left_semi"))
-    hashes = union_all(table.conform(side).select("delivery_id", _row_hash(compared)).distinct() for side in sides)
+    hashes = union_all(table.conform(side).select("delivery_id", row_hash(compared)).distinct() for side in sides)
     if clash := hashes.groupBy("delivery_id", "row_hash").count().where("count = 1").first():
         raise DeliveryClash(clash.delivery_id)
     return rows.join(taken, "delivery_id", "left_anti")
@@ -102,6 +102,6 @@ def number_uploads(warehouse: Warehouse, uploads: DataFrame, order: Sequence[str
     return uploads.join(tables.read(UPLOAD, near=identities), "identity")
 
 
-def _row_hash(columns: Sequence[str]) -> Column:
+def row_hash(columns: Sequence[str]) -> Column:
     """The hash skips nulls, so where they stand is hashed too."""
     return F.expr(f"xxhash64(row_no, {', '.join(f'`{name}`, isnull(`{name}`)' for name in columns)}) AS row_hash")

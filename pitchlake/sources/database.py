@@ -123,6 +123,10 @@ class Database:
             staged.run(f"DELETE FROM {staged.target} WHERE {key} IN (SELECT {key} FROM {staged.source})")
             staged.insert_where(f"{mark} IS NOT NULL")
 
+    def clear(self, spark: SparkSession, table: Table) -> None:
+        with self._connection(spark, table) as connection:
+            connection.createStatement().executeUpdate(f"DELETE FROM {self._quoted(spark, table.name)}")
+
     def count(self, spark: SparkSession, table: Table) -> int:
         with self._connection(spark, table) as connection:
             return _integers(connection, f"SELECT count(*) FROM {self._quoted(spark, table.name)}")[0][0]
@@ -135,9 +139,9 @@ class Database:
         step = (high - low) // self.connections + 1
         return [f"{key} BETWEEN {start} AND {min(start + step - 1, high)}" for start in range(low, high + 1, step)]
 
-    def key_lists(self, spark: SparkSession, column: str, keys: Sequence[int]) -> list[str]:
-        """Conditions for `read_where` that together name `keys`."""
-        lists = (", ".join(map(str, keys[start : start + LISTED_KEYS])) for start in range(0, len(keys), LISTED_KEYS))
+    def key_lists(self, spark: SparkSession, column: str, keys: Sequence[int | str]) -> list[str]:
+        """Conditions for `read_where` that together name `keys`, which are integers or hexadecimal digests."""
+        lists = (", ".join(map(_literal, keys[at : at + LISTED_KEYS])) for at in range(0, len(keys), LISTED_KEYS))
         return [f"{self._quoted(spark, column)} IN ({listed})" for listed in lists]
 
     def is_after(self, spark: SparkSession, column: str, time: str | None) -> str:
@@ -204,6 +208,10 @@ class Database:
         return _jdbc(spark).JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap(self._options(spark, table)))
 
 
+def _literal(key: int | str) -> str:
+    return f"'{bytes.fromhex(key).hex()}'" if isinstance(key, str) else str(key)
+
+
 def _integers(connection: JavaObject, query: str) -> list[tuple[int, ...]]:
     """The few rows of a query that returns only integers. Null is 0."""
     with closing(connection.createStatement()) as statement:
