@@ -54,17 +54,32 @@ def record_orphans(load: Load, outdated_uids: DataFrame | None = None) -> None:
     _change_ledger(load.tables, without_nulls(entries, "raw_value").join(old, _LEDGER_KEY, "full"), resent)
 
 
-def repair_orphans(tables: Transaction, audit_id: int, now: datetime, among: DataFrame | None = None) -> None:
+def reopen_entries(tables: Transaction, entries: DataFrame) -> None:
+    """Put the earlier ledger `entries` of events that now have none back. Those of other tables never left."""
+    own = entries.where(F.col("ref_table") == EVENT.name).selectExpr("*", "string(NULL) AS old_value")
+    _change_ledger(tables, own.withColumn(DELETED, F.lit(False)), own.select("pk_value"))
+
+
+def repair_orphans(
+    tables: Transaction,
+    audit_id: int,
+    now: datetime,
+    among: DataFrame | None = None,
+    of_events: DataFrame | None = None,
+) -> None:
     """Fill the null keys whose row now exists, and retire every entry that its event now satisfies.
 
     A key that is already set never changes. Only repaired events are rewritten and stamped, and the
     event table is not read at all while no entry can be resolved. `among` can name the only
     `link_targets` to consider; of a large ledger, only the entries near their uids are then read.
+    `of_events` can name the uids of the only events to consider.
     """
     if tables.is_blank(ORPHAN_LEDGER):
         return
     known, waiting = link_targets(tables.read) if among is None else among, open_links(tables)
-    if among is not None and tables.exists(ORPHANS_BY_UID):
+    if of_events is not None:
+        waiting = event_entries(tables, near := of_events.toDF("pk_value")).join(near, "pk_value", "left_semi")
+    elif among is not None and tables.exists(ORPHANS_BY_UID):
         waiting = tables.read(ORPHANS_BY_UID, near=among.selectExpr("uid AS raw_value"))
     targets = materialize(_targets(waiting, known), tables.scratch_folder())
     if targets.isEmpty():
@@ -96,6 +111,12 @@ def repair_orphans(tables: Transaction, audit_id: int, now: datetime, among: Dat
     in_parallel(tables.spark, writes)
 
 
+def invert_ledger(tables: Transaction) -> None:
+    """Write the entries that await a uid once more, in the order of those uids."""
+    entries = without_nulls(open_links(tables), "raw_value")
+    tables.replace(ORPHANS_BY_UID, in_ranges(entries, entries.select("raw_value")))
+
+
 def link_targets(rows_of: Callable[[Table], DataFrame]) -> DataFrame:
     """Teams, players and matches as the ledger names them: the `link`, the `uid` and the key to set, `target`."""
     return union_all(
@@ -121,17 +142,17 @@ def _targets(entries: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _change_ledger(tables: Transaction, changes: DataFrame, events: DataFrame) -> None:
-    """Give entries of `events` a `raw_value` in place of their `old_value`, where null stands for no entry.
+    """Give entries of `events` a `raw_value` in place of their `old_value`, where null by default deletes one.
 
     The ledger lies in the order of its events, as a resend needs it. Once it is large, it is kept by uid as well.
     """
     if is_inverted := tables.exists(ORPHANS_BY_UID):
         changes = materialize(changes, tables.scratch_folder())
-    tables.write(ORPHAN_LEDGER, in_ranges(changes.withColumn(DELETED, F.isnull("raw_value")), events))
+    marked = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.isnull("raw_value"))
+    tables.write(ORPHAN_LEDGER, in_ranges(marked, events))
     if is_inverted:
         sides = f"stack(2, raw_value, false, old_value, true) AS (raw_value, {DELETED})"
         moved = changes.where("NOT raw_value <=> old_value").selectExpr("pk_value", "ref_column", sides)
         tables.write(ORPHANS_BY_UID, in_ranges(without_nulls(moved, "raw_value"), moved.select("raw_value")))
     elif tables.is_large(ORPHAN_LEDGER):
-        entries = open_links(tables)
-        tables.replace(ORPHANS_BY_UID, in_ranges(entries, entries.select("raw_value")))
+        invert_ledger(tables)

@@ -12,6 +12,7 @@ from pitchlake.analytics.operations import run_status
 from pitchlake.functions.names import feed_of
 from pitchlake.functions.times import utc_to_instant
 from pitchlake.model.codes import from_code_list
+from pitchlake.model.imported import remember_import
 from pitchlake.model.keys import supplied_uids
 from pitchlake.operators.joins import lookup
 from pitchlake.operators.key_ranges import in_ranges
@@ -26,12 +27,16 @@ from pitchlake.sources.warehouse import Warehouse
 
 
 def import_tables(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> None:
-    """Create the given tables with the given rows, keys included. Existing tables are left alone."""
+    """Create the given tables with the given rows, keys included. Existing tables are left alone.
+
+    The rows stay queryable as `imported_<table>`, from where a withdrawal or a restoration brings them back.
+    """
     with warehouse.transaction() as tables:
 
         def create(table: Table, rows: DataFrame) -> None:
             rows = rows.withColumn(model.WAS_IMPORTED.name, F.lit(True))
             tables.replace(table, in_ranges(rows, rows.select(*table.ranged_by)) if table.ranged_by else rows)
+            remember_import(tables, table)
 
         new = {table: rows for table, rows in contents.items() if not tables.exists(table)}
         in_parallel(tables.spark, [partial(create, table, rows) for table, rows in new.items()])

@@ -11,6 +11,7 @@ from pitchlake.functions.times import utc_literal
 from pitchlake.model.audit import named_run
 from pitchlake.model.history import IncompleteHistory, check_archive, standing_rows
 from pitchlake.model.merge import MERGED_TABLES, merge_into
+from pitchlake.model.orphans import invert_ledger, repair_orphans
 from pitchlake.operators.rows import union_all
 from pitchlake.plans.process import merge_trusted
 from pitchlake.schemas.model import (
@@ -18,10 +19,12 @@ from pitchlake.schemas.model import (
     AUDIT,
     CODE,
     EVENT,
+    IMPORTED,
     LINKED_DIMENSIONS,
     MODEL_TABLES,
     ORPHAN_LEDGER,
     ORPHANS_BY_UID,
+    QUALIFIER,
     SIGHTINGS,
 )
 from pitchlake.session import in_parallel
@@ -39,9 +42,11 @@ def restore(warehouse: Warehouse, as_of: datetime, target: Warehouse) -> None:
     Later corrections are undone, and events whose team, player or match came later are orphans again. Withdrawn
     deliveries stay out, and surrogate keys and stamps are new. `warehouse` is only read. Nothing is written if its
     archive is incomplete, or if `target` holds anything but an earlier restoration, which one commit replaces.
+
+    The rows that a migrated model began with count as older than any time, and keep their keys.
     """
     source = warehouse.snapshot()
-    in_parallel(warehouse.spark, [partial(check_archive, source), partial(_check_nothing_imported, source)])
+    in_parallel(warehouse.spark, [partial(check_archive, source), partial(_check_import_kept, source)])
     _check_replaceable(target.snapshot())
     cut = utc_literal(as_of.astimezone(UTC) if as_of.tzinfo else as_of.replace(tzinfo=UTC))
     landed = {table: rows.where(F.col("arrived_at") < cut) for table, rows in standing_rows(source).items()}
@@ -49,19 +54,28 @@ def restore(warehouse: Warehouse, as_of: datetime, target: Warehouse) -> None:
     with named_run(target, RUN_NAME) as (tables, run):
         outdated = [table for table in (*_RESTORED, *SIGHTINGS.values(), ORPHANS_BY_UID) if tables.parts(table)]
         contents = {table: table.empty(tables.spark) for table in outdated} | {CODE: source.read(CODE)}
+        contents |= {table: source.read(kept) for table, kept in IMPORTED.items() if not source.is_blank(kept)}
         in_parallel(tables.spark, [partial(tables.replace, table, rows) for table, rows in contents.items()])
+        if tables.exists(ORPHANS_BY_UID) and not tables.is_blank(ORPHAN_LEDGER):
+            invert_ledger(tables)
 
-        # One merge writes events after all dimensions, so it leaves no orphan that could be repaired.
+        # One merge writes events after all dimensions, so only imported ones can be left to repair.
         merge_trusted(tables, run, landed, merge_into(*_RESTORED))
+        if not source.is_blank(IMPORTED[ORPHAN_LEDGER]):
+            repair_orphans(tables, run.audit_id, run.now)
         lacking = [table for table in (*MODEL_TABLES, ORPHAN_LEDGER) if not tables.exists(table)]
         in_parallel(tables.spark, [partial(tables.replace, table, table.empty(tables.spark)) for table in lacking])
 
 
-def _check_nothing_imported(source: Snapshot) -> None:
-    imported = [source.read(EVENT).where("was_imported").select("insert_tms")]
-    imported += [source.read(table).where("first_delivery IS NULL").select("insert_tms") for table in LINKED_DIMENSIONS]
-    if not union_all(imported).isEmpty():
-        raise IncompleteHistory("the model began with imported rows, which no archived delivery brought")
+def _check_import_kept(source: Snapshot) -> None:
+    signs = dict.fromkeys(LINKED_DIMENSIONS, "first_delivery IS NULL")
+    signs |= dict.fromkeys((EVENT, QUALIFIER), "was_imported")
+    lost = union_all(
+        source.read(table).where(sign).join(source.read(IMPORTED[table]), [*table.key], "left_anti").select()
+        for table, sign in signs.items()
+    )
+    if not lost.isEmpty():
+        raise IncompleteHistory("the model began with imported rows that were not kept")
 
 
 def _check_replaceable(target: Snapshot) -> None:

@@ -7,16 +7,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.model import facts
+from pitchlake.model import facts, imported
 from pitchlake.model.audit import named_run
-from pitchlake.model.history import IncompleteHistory, check_archive, standing_rows
+from pitchlake.model.history import check_archive, standing_rows
 from pitchlake.model.load import Load
 from pitchlake.model.orphans import record_orphans
 from pitchlake.operators.changes import DELETED
 from pitchlake.operators.joins import is_among, lookup
 from pitchlake.operators.rows import union_all, without_nulls
 from pitchlake.schemas.landing import LANDED_EVENTS
-from pitchlake.schemas.model import EVENT, EVENT_EDITION, QUALIFIER, WITHDRAWAL
+from pitchlake.schemas.model import EVENT, EVENT_EDITION, IMPORTED, QUALIFIER, WITHDRAWAL
 from pitchlake.session import in_parallel, materialize
 from pitchlake.sources.warehouse import Warehouse
 
@@ -27,9 +27,9 @@ RUN_NAME = "withdrawal of deliveries"
 def withdraw(warehouse: Warehouse, deliveries: DataFrame) -> int:
     """Undo the `deliveries` that loaded events and are not yet withdrawn, in one commit, and return their number.
 
-    What they overwrote or dropped is restored from the archived rows of the others. Rows that they never touched keep
-    their keys and stamps. If the archive lacks rows, or an imported row would have to come back, `IncompleteHistory`
-    is raised and no delivery counts as withdrawn.
+    What they overwrote or dropped is restored from the archived rows of the others, or else as it was imported, under
+    its key of then. Rows that they never touched keep their keys and stamps. If a needed row is in neither place,
+    `IncompleteHistory` is raised and no delivery counts as withdrawn.
     """
     before = warehouse.snapshot()
     check_archive(before, [LANDED_EVENTS])
@@ -43,19 +43,26 @@ def withdraw(warehouse: Warehouse, deliveries: DataFrame) -> int:
         remaining = standing_rows(tables, [LANDED_EVENTS])[LANDED_EVENTS].withColumn("audit_id", F.lit(run.audit_id))
 
         load = Load(tables, {LANDED_EVENTS: undone}, tables.n_written(WITHDRAWAL), run.now)
-        affected = _restore_events(load, undone, remaining)
+        affected, unsent_events = _restore_events(load, undone, remaining)
         editions = without_nulls(undone, "e_uid").selectExpr("e_uid AS src_event_uid", "delivery_id").distinct()
         corrections = [
             lambda: _restore_qualifiers(load, undone, remaining, affected),
             lambda: record_orphans(load, outdated_uids=affected),
             lambda: tables.write(EVENT_EDITION, editions.withColumn(DELETED, F.lit(True))),
         ]
-        in_parallel(tables.spark, corrections)
+        unsent_qualifiers, *_ = in_parallel(tables.spark, corrections)
+        if not tables.is_blank(IMPORTED[EVENT]):
+            imported.bring_back_events(tables, unsent_events, run.audit_id, run.now)
+        if not tables.is_blank(IMPORTED[QUALIFIER]):
+            imported.bring_back_qualifiers(tables, unsent_qualifiers)
         return load.n_deliveries
 
 
-def _restore_events(load: Load, undone: DataFrame, remaining: DataFrame) -> DataFrame:
-    """Give the events that stand as a withdrawn delivery sent them their last remaining edition, or remove them."""
+def _restore_events(load: Load, undone: DataFrame, remaining: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the events that stand as a withdrawn delivery sent them their last remaining edition, or remove them.
+
+    Returns the uids of all these events, and of the removed ones.
+    """
     tables = load.tables
     sent = undone.selectExpr("e_uid AS src_event_uid", "delivery_id AS last_delivery")
     standing = tables.read(EVENT, near=sent.select("src_event_uid")).join(sent, sent.columns, "left_semi")
@@ -64,16 +71,20 @@ def _restore_events(load: Load, undone: DataFrame, remaining: DataFrame) -> Data
     uids = affected.selectExpr("src_event_uid AS e_uid")
     editions = materialize(_rows_of(remaining, uids, "e_uid").drop(*LANDED_EVENTS.landed_only), tables.scratch_folder())
     events = affected.join(facts.offered_events(editions), "src_event_uid", "left")
-    _check_restorable(events, EVENT)
+    imported.check_imported(tables, EVENT, events)
     restoring = replace(load, landed={LANDED_EVENTS: editions})
     facts.insert_events(restoring, events.withColumn(DELETED, F.isnull("last_delivery")))
-    return uids
+    return uids, events.where("last_delivery IS NULL").select("src_event_uid")
+
 
+def _restore_qualifiers(load: Load, undone: DataFrame, remaining: DataFrame, events: DataFrame) -> DataFrame:
+    """Settle anew each qualifier that a withdrawn delivery carried, or that ever belonged to one of `events`.
 
-def _restore_qualifiers(load: Load, undone: DataFrame, remaining: DataFrame, events: DataFrame) -> None:
-    """Settle anew each qualifier that a withdrawn delivery carried, or that ever belonged to one of `events`."""
+    Returns the uids of those that no remaining delivery carried.
+    """
     tables = load.tables
-    uids = union_all(rows.select("q_uid") for rows in (undone, _rows_of(remaining, events, "e_uid")))
+    first = imported.imported_rows(tables, QUALIFIER, events.toDF("src_event_uid")).select("src_qualifier_uid")
+    uids = union_all(rows.select("q_uid") for rows in (undone, _rows_of(remaining, events, "e_uid"))).union(first)
     uids = materialize(without_nulls(uids, "q_uid").distinct(), tables.scratch_folder())
     offered = materialize(facts.offered_qualifiers(_rows_of(remaining, uids, "q_uid")), tables.scratch_folder())
     uids = uids.toDF("src_qualifier_uid")
@@ -85,13 +96,9 @@ def _restore_qualifiers(load: Load, undone: DataFrame, remaining: DataFrame, eve
     stored = stored.selectExpr("src_qualifier_uid", "was_imported", "(last_delivery, event_id) AS was")
     settled = uids.join(attached, "src_qualifier_uid", "left").join(stored, "src_qualifier_uid", "left")
     changed = materialize(settled.where("NOT was <=> (last_delivery, event_id)"), tables.scratch_folder())
-    _check_restorable(changed, QUALIFIER)
+    imported.check_imported(tables, QUALIFIER, changed)
     facts.insert_qualifiers(load, changed)
-
-
-def _check_restorable(rows: DataFrame, table: Table) -> None:
-    if lost := rows.where("was_imported AND last_delivery IS NULL").select(*table.key).first():
-        raise IncompleteHistory(f"the {table.name} {lost[0]} was imported, and its values of then are in no archive")
+    return uids.join(offered, "src_qualifier_uid", "left_anti")
 
 
 def _rows_of(landed: DataFrame, keys: DataFrame, column: str) -> DataFrame:

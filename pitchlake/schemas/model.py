@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pitchlake.schemas.inputs import FEED_FILES
 from pitchlake.schemas.landing import LANDING_TABLES
@@ -268,6 +268,12 @@ ARCHIVED_ROWS = {
     for table in LANDING_TABLES
 }
 
+# The rows that a migrated model began with, whatever has replaced them since.
+IMPORTED = {
+    table: replace(table, name=f"imported_{table.name}")
+    for table in (COUNTRY, COMPETITION, TEAM, PLAYER, PLAYER_TEAM, MATCH, EVENT, QUALIFIER, ORPHAN_LEDGER)
+}
+
 # Every delivery that carried an event, including those whose values were replaced since.
 EVENT_EDITION = Table(
     "event_edition",
@@ -342,6 +348,7 @@ BOOKKEEPING_TABLES = (
     ORPHANS_BY_UID,
     EVENT_EDITION,
     *ARCHIVED_ROWS.values(),
+    *IMPORTED.values(),
     *SIGHTINGS.values(),
     UPLOAD,
     RECEIPT,

@@ -148,8 +148,8 @@ class Transaction(Snapshot):
 
     def adopt(self, table: Table, path: str) -> None:
         """Start the table from existing Parquet data, which is only ever read."""
-        source = Path(self.spark, path)
-        self._state(table)["parts"] = [Part(path=source.qualified(), bytes=source.size(), write_no=0)]
+        data, home = Path(self.spark, path), Path(self.spark, self.location).qualified() + "/"
+        self._state(table)["parts"] = [Part(path=data.qualified().removeprefix(home), bytes=data.size(), write_no=0)]
 
     def written(self, table: Table) -> DataFrame:
         """The rows of this transaction's last write to the table, read back from their files."""
