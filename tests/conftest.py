@@ -10,14 +10,31 @@ from pyspark.sql import SparkSession
 from pitchlake.session import build_session
 from pitchlake.sources.warehouse import Warehouse
 from tests.support.query_runs import QueryRun, recording_write_plans, run_query
-from tests.support.stories import Story, play
+from tests.support.samples import Inbox
+from tests.support.side_by_side import OWN_FIXTURES, is_self_contained, run_alone, turn_of
 from tests.support.tangled import write_tangled_data
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--scale", default="sf0.01", help="the folder of TEST_DATA_DIR that whole queries are run on")
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=turn_of)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """A test that was started in the background only reports how it ended."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
@@ -68,11 +85,20 @@ def query_runs(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="module")
-def played(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory) -> dict[Story, Future]:
-    return play(request, spark, tmp_path_factory)
+@pytest.fixture(scope="session", autouse=True)
+def self_contained_tests(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory) -> Iterator[None]:
+    pool = ThreadPoolExecutor(5)
+    for item in filter(is_self_contained, request.session.items):
+        item.stash[_OUTCOME] = pool.submit(run_alone, item, spark, tmp_path_factory.mktemp("alone"))
+    yield
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "model"))
+    return OWN_FIXTURES["warehouse"](spark, tmp_path)
+
+
+@pytest.fixture
+def inbox(spark: SparkSession, tmp_path) -> Inbox:
+    return OWN_FIXTURES["inbox"](spark, tmp_path)

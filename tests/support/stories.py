@@ -1,9 +1,8 @@
-"""Long scenarios of many small jobs. Each leaves most cores idle, so those of a module are played side by side."""
+"""Long scenarios of many small jobs, each played in a session and a folder of its own."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,11 +13,3 @@ Story = Callable[[SparkSession, Path], None]
 
 def each_story(stories: list[Story]) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("story", stories, ids=lambda story: story.__name__)
-
-
-def play(request: pytest.FixtureRequest, spark: SparkSession, folders: pytest.TempPathFactory) -> dict[Story, Future]:
-    """Run the module's selected stories, each in a session and a folder of its own."""
-    own = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
-    selected = [item.callspec.params["story"] for item in own if "story" in item.callspec.params]
-    with ThreadPoolExecutor(5) as pool:
-        return {story: pool.submit(story, spark.newSession(), folders.mktemp("story")) for story in selected}

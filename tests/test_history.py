@@ -11,6 +11,7 @@ from pitchlake.model import views
 from pitchlake.model.history import IncompleteHistory
 from pitchlake.model.merge import merge_into
 from pitchlake.plans import ingest, landing, migrate, process
+from pitchlake.plans.reconcile import reconcile
 from pitchlake.plans.release import release
 from pitchlake.plans.restore import restore
 from pitchlake.plans.withdraw import withdraw
@@ -23,7 +24,8 @@ from pitchlake.streaming.runner import UNTIL_CAUGHT_UP
 from tests.support import samples
 from tests.support.plain_feeds import read_file
 from tests.support.plain_model import PlainModel
-from tests.support.rows import assert_same_rows, dicts, frame, tuples
+from tests.support.query_runs import AS_IF_LARGE
+from tests.support.rows import assert_same_rows, dicts, frame, settings, tuples
 from tests.support.samples import deliveries, event_file, landed, upload
 from tests.support.stories import each_story
 
@@ -79,6 +81,8 @@ def an_imported_event_is_not_removed_for_want_of_its_old_values(spark, home):
     migrate.import_tables(warehouse, {model.EVENT: frame(spark, model.EVENT, [{"event_id": 1, "src_event_uid": "a"}])})
     rows = frame(spark, LANDED_EVENTS, landed(1, {"e_uid": "a"}) + landed(2, {"e_uid": "a"}))
     process.bulk_merge(warehouse, {LANDED_EVENTS: rows}, merge_into(model.EVENT, ARCHIVED_EVENTS))
+    with warehouse.transaction() as tables:
+        tables.replace(model.IMPORTED[model.EVENT], model.EVENT.empty(spark))
     assert withdraw(warehouse, numbers(spark, 2)) == 1
     with pytest.raises(IncompleteHistory, match="imported"):
         withdraw(warehouse, numbers(spark, 1))
@@ -87,6 +91,80 @@ def an_imported_event_is_not_removed_for_want_of_its_old_values(spark, home):
     assert tuples(warehouse.snapshot().read(model.WITHDRAWAL), "delivery_id") == [(2,)]
 
 
+def migrated_and_overwritten(spark, home) -> Warehouse:
+    """Delivery 1 replaces the events a and c, and takes qualifiers from b, c and nowhere. Delivery 2 replaces c."""
+    warehouse, keys = Warehouse(spark, f"{home}/model"), {"a": 1, "b": 2, "c": 3, None: 9}
+    owners = {"dropped": "a", "moved on": "a", "taken": "b", "untouched": "b", "outlived": "c", "dangling": None}
+    contents = {
+        model.EVENT: [{"event_id": keys[uid], "src_event_uid": uid, "version": "0"} for uid in "abc"],
+        model.QUALIFIER: [
+            {"qualifier_id": key, "src_qualifier_uid": uid, "event_id": keys[owner], "src_event_uid": owner}
+            for key, (uid, owner) in enumerate(owners.items())
+        ],
+        model.ORPHAN_LEDGER: [
+            {"ref_table": "event", "pk_value": uid, "ref_column": column, "raw_value": awaited}
+            for uid in "ab"
+            for column, awaited in (("team_id", "t1"), ("player_id", "p1"), ("match_id", None))
+        ],
+        model.TEAM: [{"team_id": 5, "src_team_uid": "t1"}],
+    }
+    migrate.import_tables(warehouse, {table: frame(spark, table, rows) for table, rows in contents.items()})
+    taken = ({"e_uid": "a", "q_uid": uid} for uid in ("taken", "outlived", "dangling", "new"))
+    rows = landed(1, *taken, {"e_uid": "c"}, {"e_uid": "new"}) + landed(2, {"e_uid": "c", "q_uid": "moved on"})
+    rows = [row | {"landed_at": datetime(2024, 8, row["delivery_id"])} for row in rows]
+    process.bulk_merge(warehouse, {LANDED_EVENTS: frame(spark, LANDED_EVENTS, rows)})
+    return warehouse
+
+
+def a_withdrawal_brings_imported_rows_back_under_their_keys(spark, home):
+    warehouse = migrated_and_overwritten(spark, home)
+    assert withdraw(warehouse, numbers(spark, 1)) == 1
+    tables = warehouse.snapshot()
+    events = tuples(tables.read(model.EVENT), "src_event_uid", "last_delivery", "event_team_id", "event_id")
+    resent = events[2][-1]
+    assert events == [("a", None, 5, 1), ("b", None, None, 2), ("c", 2, None, resent)]
+    imported_key = "IF(last_delivery IS NULL, qualifier_id, NULL)"
+    assert tuples(tables.read(model.QUALIFIER), "src_qualifier_uid", imported_key, "event_id") == [
+        ("dangling", 5, 9),
+        ("dropped", 0, 1),
+        ("moved on", None, resent),
+        ("taken", 2, 2),
+        ("untouched", 3, 2),
+    ]
+    ledger = tuples(tables.read(model.ORPHAN_LEDGER), "pk_value", "nvl(raw_value, '')")
+    assert ledger == [("a", ""), ("a", "p1"), ("b", ""), ("b", "p1"), ("b", "t1")]
+
+
+def withdrawing_all_from_a_large_model_leaves_what_was_imported(spark, home):
+    with settings(spark, AS_IF_LARGE):
+        warehouse = migrated_and_overwritten(spark, home)
+        assert withdraw(warehouse, numbers(spark, 1, 2)) == 2
+    tables = warehouse.snapshot()
+    assert tuples(tables.read(model.EVENT), "event_id", "version") == [(1, "0"), (2, "0"), (3, "0")]
+    kept = tuples(tables.read(model.IMPORTED[model.QUALIFIER]), "qualifier_id", "src_qualifier_uid", "event_id")
+    assert tuples(tables.read(model.QUALIFIER), "qualifier_id", "src_qualifier_uid", "event_id") == kept
+    assert len(kept) == 6
+    awaited = tuples(tables.read(model.ORPHANS_BY_UID), "pk_value", "raw_value")
+    assert awaited == [("a", "p1"), ("b", "p1"), ("b", "t1")]
+
+
+def a_migrated_model_is_restored_on_top_of_what_was_imported(spark, home):
+    def listing(tables) -> list[list[tuple]]:
+        return [
+            tuples(tables.read(model.EVENT), "src_event_uid", "version", "last_delivery", "event_team_id"),
+            tuples(tables.read(model.QUALIFIER), "src_qualifier_uid", "src_event_uid", "last_delivery"),
+            tuples(tables.read(model.ORPHAN_LEDGER), "pk_value", "ref_column"),
+        ]
+
+    warehouse, target = migrated_and_overwritten(spark, home), Warehouse(spark, f"{home}/target")
+    reconcile(warehouse)
+    restore(warehouse, datetime(2030, 1, 1), target)
+    assert listing(target.snapshot()) == listing(warehouse.snapshot())
+    restore(warehouse, datetime(2024, 8, 1), target)
+    events, qualifiers, _ = listing(target.snapshot())
+    assert (events, len(qualifiers)) == ([("a", "0", None, 5), ("b", "0", None, 5), ("c", "0", None, None)], 6)
+
+
 def a_restored_model_knows_only_what_had_arrived_strictly_before(spark, home):
     warehouse, target = Warehouse(spark, f"{home}/model"), Warehouse(spark, f"{home}/target")
     sent = ("events-1.xml", samples.EVENTS), ("events-1.xml", samples.EVENTS_RESENT), ("squads-1.xml", samples.SQUADS)
@@ -142,11 +220,14 @@ def wider_limits_release_landed_rows_too(spark, home):
         wider_limits_release_files_without_undoing_later_ones,
         an_incomplete_archive_stops_every_way_back_and_marks_nothing,
         an_imported_event_is_not_removed_for_want_of_its_old_values,
+        a_withdrawal_brings_imported_rows_back_under_their_keys,
+        withdrawing_all_from_a_large_model_leaves_what_was_imported,
+        a_migrated_model_is_restored_on_top_of_what_was_imported,
         wider_limits_release_landed_rows_too,
     ]
 )
-def test_that(played, story):
-    played[story].result()
+def test_that(spark, tmp_path, story):
+    story(spark, tmp_path)
 
 
 def test_a_column_has_one_limit_in_all_tables():

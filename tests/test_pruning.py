@@ -82,8 +82,8 @@ def both_layouts_of_the_ledger_follow_resends_repairs_and_compaction(spark, home
         both_layouts_of_the_ledger_follow_resends_repairs_and_compaction,
     ]
 )
-def test_that(played, story):
-    played[story].result()
+def test_that(spark, tmp_path, story):
+    story(spark, tmp_path)
 
 
 def test_a_batch_with_too_many_prefixes_to_broadcast_is_pruned_by_shorter_ones(spark, tmp_path, monkeypatch):
