@@ -15,11 +15,12 @@ from pyspark.sql import SparkSession
 @dataclass
 class Work:
     rows_read: int = 0
+    bytes_shuffled: int = 0
 
 
 @contextmanager
 def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
-    """Count the rows that the block's tasks read from files. Other tests' jobs, which run meanwhile, are left out."""
+    """Count what the block's tasks read and shuffle. Other tests' jobs, which run meanwhile, are left out."""
     context, java, group, work = spark.sparkContext, spark._jvm, uuid.uuid4().hex, Work()
     options = context._jsc.sc().getConf().set("spark.eventLog.compress", "false")
     options.set("spark.eventLog.rolling.enabled", "false")
@@ -43,3 +44,4 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
                 stages.update(event["Stage IDs"])
             elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages:
                 work.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
+                work.bytes_shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
