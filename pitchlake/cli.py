@@ -191,6 +191,11 @@ class Commands:
         stream = read_stream(self._spark, notices, FILE_NOTICES)
         return loads.follow_notices(stream, archive, self._at(model), _trigger(once), route=route)
 
+    def follow_folder(self, notices: str, folder: str, model: str, once: bool = False) -> StreamingQuery:
+        """Load the XML files below FOLDER as notices name them, without listing it."""
+        stream = read_stream(self._spark, notices, FILE_NOTICES)
+        return loads.follow_uploads(stream, folder, self._at(model), _trigger(once))
+
     def stream_files(
         self, inbox: str, model: str, feed: str | None = None, once: bool = False, route: str | None = None
     ) -> StreamingQuery:

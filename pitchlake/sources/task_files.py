@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+import errno
 import os
 import posixpath
 import re
@@ -30,6 +31,7 @@ _NO_CHARACTER_SETS = {"charmap", "idna", "punycode", "raw-unicode-escape", "unic
 ENTRY_COLUMNS = "path string, millis long, length long"
 _ENTRY_SCHEMA = pa.schema({"path": pa.string(), "millis": pa.int64(), "length": pa.int64()})
 _BATCH_ENTRIES = 10_000
+_HIDDEN = ("_", ".")
 
 
 class Entry(NamedTuple):
@@ -77,7 +79,7 @@ def read_bytes(location: str) -> bytes | None:
 def list_folder(folder: str) -> Iterator[Entry]:
     """The files in `folder`, empty ones included, and its subfolders. As in Spark, '_' and '.' begin hidden names."""
     for found in _children(*_resolve(folder)):
-        if found.base_name.startswith(("_", ".")):
+        if found.base_name.startswith(_HIDDEN):
             continue
         if found.is_file:
             yield Entry(f"{folder}/{found.base_name}", found.mtime_ns // 1_000_000, found.size)
@@ -92,6 +94,23 @@ def walk_folder(folder: str) -> Iterator[Entry]:
             yield from [entry] if entry.is_file else walk_folder(entry.path)
 
 
+def find_files(folder: str, paths: Iterable[str]) -> Iterator[Entry]:
+    """Those of the relative `paths` that `walk_folder` would give, found without listing anything."""
+    system, root = _resolve(folder)
+    for path in paths:
+        # '..' counts as a hidden name, so no path leads out of the folder.
+        if "\0" in path or any(not name or name.startswith(_HIDDEN) for name in path.split("/")):
+            continue
+        try:
+            found = system.get_file_info(f"{root}/{path}")
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
+            continue
+        if found.is_file:
+            yield Entry(f"{folder}/{path}", found.mtime_ns // 1_000_000, found.size)
+
+
 def entry_batches(entries: Iterator[Entry]) -> Iterator[pa.RecordBatch]:
     while batch := list(islice(entries, _BATCH_ENTRIES)):
         yield pa.record_batch(list(zip(*batch, strict=True)), _ENTRY_SCHEMA)
