@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.joins import BROADCAST_ROWS
+from pitchlake.operators.joins import BROADCAST_ROWS, attach
 from pitchlake.session import materialize
 
 # The most keys, or blocks of a filter, that are sent to every executor.
@@ -39,8 +39,14 @@ def filter_in_place(bulky: DataFrame, values: Sequence[Column], keys: DataFrame,
     if counted > limit * MOST_KEYS_PER_BLOCK:
         return _joined(bulky, values, keys, how)
     likely, absent = sift(bulky, values, keys, min(-(-counted // KEYS_PER_BLOCK), limit))
-    checked = _joined(likely, values, keys, how)
-    return checked if how == "left_semi" else absent.union(checked)
+
+    # An outer join, since the optimizer would move a filtering one in front of the Bloom filter.
+    packed = likely.select(F.struct("*").alias("row"), *(value.alias(f"key_{n}") for n, value in enumerate(values)))
+    key = packed.columns[1:]
+    checked = attach(packed, keys.toDF(*key).distinct().withColumn("is_listed", F.lit(True)), key)
+    if how == "left_semi":
+        return checked.where("is_listed").select("row.*")
+    return absent.union(checked.where("is_listed IS NULL").select("row.*"))
 
 
 def sift(rows: DataFrame, values: Sequence[Column], keys: DataFrame, n_blocks: int) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.operators.bloom import BROADCAST_SETTING, KEYS_PER_BLOCK, filter_in_place, sift
+from pitchlake.session import materialize
 from tests.support.event_log import measured
 from tests.support.rows import final_plan
 
@@ -45,15 +46,16 @@ def test_values_of_another_type_than_the_keys_are_refused(spark):
         sift(spark.range(9), [F.col("id").cast("int")], spark.range(3), 1)
 
 
-def test_only_the_listed_rows_and_few_others_are_shuffled(spark, tmp_path):
+@pytest.mark.parametrize(("how", "n_found"), [("left_semi", 2_000), ("left_anti", 38_000)])
+def test_only_the_listed_rows_and_few_others_are_shuffled(spark, tmp_path, how, n_found):
     session, shuffled = spark.newSession(), {}
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     payload = "concat(" + ", ".join(f"sha2(string(id * 4 + {piece}), 512)" for piece in range(4)) + ") AS payload"
-    bulky, keys = session.range(40_000).selectExpr("id", payload), session.range(0, 40_000, 20)
+    bulky, keys = materialize(session.range(40_000).selectExpr("id", payload)), session.range(0, 40_000, 20)
     for limit in (0, 100):
         session.conf.set(BROADCAST_SETTING, limit)
         with measured(session, tmp_path) as work:
-            staying = filter_in_place(bulky, [F.col("id")], keys, 2_000, "left_anti")
-            assert staying.agg(F.count("*"), F.max("payload")).first()[0] == 38_000
+            found = filter_in_place(bulky, [F.col("id")], keys, 2_000, how)
+            assert found.agg(F.count("*"), F.max("payload")).first()[0] == n_found
         shuffled[limit] = work.bytes_shuffled
     assert 0 < shuffled[100] < shuffled[0] / 10
