@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.columns import whole_text
 from pitchlake.llm.survivors import surviving, text_hash
-from pitchlake.operators.joins import broadcast_if_few
+from pitchlake.operators.bloom import filter_in_place
 from pitchlake.session import materialize
 
 FAN_IN = 8
@@ -120,10 +120,8 @@ def _merge_round(runs: DataFrame, fan_in: int, n_ranges: int) -> DataFrame:
 
 def _compare_texts(documents: DataFrame, copies: DataFrame) -> None:
     """Equal texts collapse inside their tasks, so a large group is compared without being gathered."""
-    ids = materialize(copies.select(F.col("doc_id").alias("copy_id")))
-    texts = documents.select("doc_id", "text").join(
-        broadcast_if_few(ids, ids.count()), F.expr("doc_id <=> copy_id"), "left_semi"
-    )
+    ids = materialize(copies.select("doc_id"))
+    texts = filter_in_place(documents.select("doc_id", "text"), [F.col("doc_id")], ids, ids.count(), "left_semi")
     versions = texts.select(_normalized().alias("normalized")).distinct().groupBy(*_identity("normalized")).count()
     if clash := versions.where("count > 1").agg(F.min(F.hex("digest"))).first()[0]:
         raise DigestCollision(f"different texts have the digest {clash.lower()}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.joins import broadcast_if_few
+from pitchlake.operators.bloom import filter_in_place
 from pitchlake.session import materialize
 
 
@@ -18,16 +18,15 @@ def surviving(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `documents` that `verdicts` keeps, given one `doc_id`, `text_hash` and `kept` for each row.
 
     Of rows that agree in id and text, one stays if any is kept. Only the contested rows are looked up, so
-    the texts are not shuffled while those are few.
+    no text is shuffled while those are few, and hardly any other while they fit a Bloom filter.
     """
     per_key = verdicts.groupBy("doc_id", "text_hash").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     contested = materialize(per_key.where("NOT kept OR n > 1"))
     n_contested, n_repeated = contested.agg(F.count("*"), F.count_if("kept")).first()
 
     def matched(listed: DataFrame, counted: int, how: str) -> DataFrame:
-        same = F.expr("document.doc_id <=> listed.doc_id") & (text_hash() == F.col("listed.text_hash"))
-        keys = broadcast_if_few(listed.select("doc_id", "text_hash"), counted)
-        return documents.alias("document").join(keys.alias("listed"), same, how)
+        keys = listed.select("doc_id", "text_hash")
+        return filter_in_place(documents, [F.col("doc_id"), text_hash()], keys, counted, how)
 
     uncontested = matched(contested, n_contested, "left_anti")
     if not n_repeated:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm import exact_dedup, queries
 from pitchlake.llm.exact_dedup import DigestCollision, drop_copies, find_copies
+from pitchlake.operators.bloom import BROADCAST_SETTING
 from tests.llm.support import CLASHING, ODD_ROWS, documents, in_order, with_clashing_columns
 from tests.support.rows import assert_same_rows, dicts, final_plan, run_sql, tuples
 
@@ -65,6 +66,16 @@ def test_odd_rows(spark):
     assert tuples(drop_copies(rows), "*") == in_order(staying)
 
 
+@pytest.mark.parametrize("limit", [1, 0], ids=["filter", "shuffle"])
+def test_the_same_rows_stay_when_the_copies_are_too_many_to_broadcast(spark, limit):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, limit)
+    others = [(100 + i, f"text {i % 200}") for i in range(250)]
+    rows = with_clashing_columns(documents(session, [*ODD_ROWS, *others]))
+    staying = [row for place, row in enumerate(ODD_ROWS) if place not in (1, 5, 7)] + others[:200]
+    assert tuples(drop_copies(rows), "*") == in_order([row + tuple(CLASHING) for row in staying])
+
+
 def test_an_empty_table(spark):
     assert find_copies(documents(spark, [])).isEmpty()
     assert drop_copies(documents(spark, [])).isEmpty()
