@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load generates more classes than the default cache holds, and a stream repeats them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The library adds no jars or files to a session. So sessions can share generated classes and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -48,8 +48,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # Each query has a session of its own. This lets them share Python workers and generated classes.
-            "spark.sql.artifact.isolation.enabled": "false",
             # The jobs here end long before the optimizing compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         },
