@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.times import seconds_between
 from pitchlake.model.keys import supplied_uids
+from pitchlake.operators.bloom import KEYS_PER_BLOCK, sift
 from pitchlake.operators.components import component_roots
-from pitchlake.operators.joins import attach, lookup, match_large
+from pitchlake.operators.joins import BROADCAST_ROWS, attach, lookup, match_large
 from pitchlake.operators.rows import editions, union_all, without_nulls
 from pitchlake.operators.timeline import Timeline, has_hot_group, previous, total
 from pitchlake.schemas.landing import (
@@ -126,14 +127,29 @@ def stale_overwrites(landed: Landed) -> DataFrame:
 
 
 def orphan_waits(landed: Landed) -> DataFrame:
-    """Teams, players and matches that events named before any delivery supplied them, and the wait."""
+    """Teams, players and matches that events named before any delivery supplied them, and the wait.
+
+    The late ones are found first, from each uid's first mention. A Bloom filter of them then keeps the other
+    mentions out of the exact join, and an event enters it once per delivery, not once per qualifier.
+    """
     uids = ", ".join(f"'{link.dimension.name}', '{link.prefix}' || {link.landed_column}" for link in EVENT_LINKS)
-    mentions = landed[LANDED_EVENTS].selectExpr(
-        "e_uid", "delivery_id", "landed_at", f"stack({len(EVENT_LINKS)}, {uids}) AS (dim_name, src_uid)"
-    )
+    uid, is_early = ["dim_name", "src_uid"], "(first_delivery IS NULL OR first_delivery > delivery_id)"
+
+    def mentions(rows: DataFrame, *kept: str) -> DataFrame:
+        stacked = rows.selectExpr(*kept, f"stack({len(EVENT_LINKS)}, {uids}) AS (dim_name, src_uid)")
+        return without_nulls(stacked, "src_uid")
+
+    events, earliest = landed[LANDED_EVENTS], F.min("delivery_id").alias("delivery_id")
+    line_ups = events.groupBy(*(link.landed_column for link in EVENT_LINKS)).agg(earliest)
+    firsts = mentions(line_ups, "delivery_id").groupBy(*uid).agg(earliest)
+    late = materialize(firsts.join(supplied_uids(landed), uid, "left").where(is_early).drop("delivery_id"))
+
+    n_blocks = min(1 + late.count() // KEYS_PER_BLOCK, BROADCAST_ROWS)
+    named = mentions(events, "e_uid", "delivery_id", "landed_at")
+    likely, _ = sift(named, [F.col(name) for name in uid], late.select(*uid), n_blocks)
     return (
-        attach(without_nulls(mentions, "src_uid"), supplied_uids(landed), ["dim_name", "src_uid"])
-        .where("first_delivery IS NULL OR first_delivery > delivery_id")
+        attach(likely.distinct(), late.withColumn("is_late", F.lit(True)), uid)
+        .where(f"is_late AND {is_early}")
         .groupBy("dim_name", "src_uid")
         .agg(
             F.count_distinct("e_uid").alias("n_events"),
