@@ -12,6 +12,7 @@ from pitchlake.model.audit import named_run
 from pitchlake.model.history import check_archive, standing_rows
 from pitchlake.model.load import Load
 from pitchlake.model.orphans import record_orphans
+from pitchlake.operators.bloom import filter_in_place
 from pitchlake.operators.changes import DELETED
 from pitchlake.operators.joins import is_among, lookup
 from pitchlake.operators.rows import union_all, without_nulls
@@ -34,7 +35,7 @@ def withdraw(warehouse: Warehouse, deliveries: DataFrame) -> int:
     before = warehouse.snapshot()
     check_archive(before, [LANDED_EVENTS])
     standing = standing_rows(before, [LANDED_EVENTS])[LANDED_EVENTS]
-    undone = _rows_of(standing, without_nulls(deliveries, "delivery_id"), "delivery_id")
+    undone = _rows_of(standing, deliveries, "delivery_id")
     if undone.isEmpty():
         return 0
     with named_run(warehouse, RUN_NAME) as (tables, run):
@@ -102,4 +103,6 @@ def _restore_qualifiers(load: Load, undone: DataFrame, remaining: DataFrame, eve
 
 
 def _rows_of(landed: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    return landed.where(is_among(keys, column)).join(keys.select(column), column, "left_semi")
+    """The archived rows with one of `keys`. The others, which are nearly all, are dropped before any shuffle."""
+    keys = without_nulls(keys, column).select(F.col(column).cast(landed.schema[column].dataType))
+    return filter_in_place(landed.where(is_among(keys, column)), [F.col(column)], keys, keys.count(), "left_semi")
