@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from pitchlake.operators.components import component_roots
 from pitchlake.operators.joins import attach, lookup
 from pitchlake.session import materialize
 
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def refused_claimants(claims: DataFrame) -> DataFrame:
     """Given rows of `claimant`, `item` and `variant`, list those that are refused when served in ascending order.
@@ -30,17 +35,18 @@ def refused_claimants(claims: DataFrame) -> DataFrame:
     rivals = attach(wanted, wanted.groupBy("item").agg(F.min("claimant").alias("earliest")), ["item"])
     placed = lookup(speakers, component_roots(rivals.select("claimant", "earliest")), node="claimant")
     queues = placed.withColumn("root", F.coalesce("root", "claimant")).repartition("root")
-
-    def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        component, held = None, {}
-        for batch in batches:
-            is_refused = []
-            for root, wish in zip(batch["root"].to_pylist(), batch["wish"].to_pylist(), strict=True):
-                component, held = root, held if root == component else {}
-                is_refused.append(any(held.get(each["item"], each["variant"]) != each["variant"] for each in wish))
-                if not is_refused[-1]:
-                    held.update((each["item"], each["variant"]) for each in wish)
-            yield batch.select(["kind"]).filter(pa.array(is_refused, pa.bool_()))
-
-    refused = queues.sortWithinPartitions("root", "claimant").mapInArrow(serve, "kind string")
+    refused = queues.sortWithinPartitions("root", "claimant").mapInArrow(serve_in_order, "kind string")
     return wishes.join(refused, "kind", "left_semi").select("claimant")
+
+
+def serve_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `kind` of each refused row of a task's components. Only one row's `wish` is a Python object at a time."""
+    component, held = None, {}
+    for batch in batches:
+        is_refused = []
+        for root, packed in zip(batch["root"].to_pylist(), batch["wish"], strict=True):
+            component, held, wish = root, held if root == component else {}, packed.as_py()
+            is_refused.append(any(held.get(each["item"], each["variant"]) != each["variant"] for each in wish))
+            if not is_refused[-1]:
+                held.update((each["item"], each["variant"]) for each in wish)
+        yield batch.select(["kind"]).filter(pa.array(is_refused, pa.bool_()))
