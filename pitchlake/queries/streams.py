@@ -6,6 +6,8 @@ the table that the job has kept.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,10 +111,11 @@ def stream_squad_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store events at once and link them whenever their team, player or match turns up; return each link."""
     warehouse, merge = new_warehouse(spark), merge_into(*LINKED_DIMENSIONS, ORPHAN_LEDGER)
+    narrowed = partial(loads.merged_columns, with_qualifiers=False)
     replay(
         spark,
-        in_tranches(loads.merged_columns(read_landed(spark, data_dir)), TRANCHES),
-        lambda streams, trigger: loads.stream_landed(loads.merged_columns(streams), warehouse, merge, trigger),
+        in_tranches(narrowed(read_landed(spark, data_dir)), TRANCHES),
+        lambda streams, trigger: loads.stream_landed(narrowed(streams), warehouse, merge, trigger),
     )
     return views.link_states(warehouse.snapshot())
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pitchlake.model.merge import merge_into
 from pitchlake.operators.key_ranges import LARGE_TABLE_SETTING, in_ranges
+from pitchlake.plans.process import bulk_merge
 from pitchlake.schemas import model
+from pitchlake.schemas.landing import LANDED_EVENTS
 from pitchlake.session import materialize
 from tests.support.event_log import measured
 
@@ -24,3 +27,19 @@ def test_keys_with_one_long_prefix_are_put_in_a_total_order(spark):
     in_order = in_ranges(uids, uids).toArrow()["uid"].to_pylist()
     assert len(in_order) == 200_000
     assert in_order == sorted(in_order)
+
+
+def test_ranges_are_chosen_in_one_pass_over_the_keys(spark, tmp_path):
+    spark.conf.set(LARGE_TABLE_SETTING, 0)
+    uids = materialize(spark.range(10_000, 50_000).selectExpr("string(id) AS uid"))
+    with measured(spark, tmp_path) as work:
+        in_ranges(uids, uids)
+    assert work.rows_read == 40_000
+
+
+def test_events_get_folders_by_their_own_number_and_not_by_that_of_their_qualifiers(spark, warehouse):
+    spark.conf.set(LARGE_TABLE_SETTING, 0)
+    rows = spark.range(260_000).selectExpr("1 delivery_id", "id row_no", "10000 + id DIV 13 AS e_uid", "id q_uid")
+    bulk_merge(warehouse, {LANDED_EVENTS: LANDED_EVENTS.conform(rows)}, merge_into(model.EVENT))
+    events = warehouse.snapshot().read(model.EVENT)
+    assert (events.count(), events.select(*model.EVENT.folders_by).distinct().count()) == (20_000, 2)
