@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 class Work:
     rows_read: int = 0
     bytes_shuffled: int = 0
+    n_tasks: int = 0
 
 
 @contextmanager
@@ -43,5 +44,6 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
             if event["Event"] == "SparkListenerJobStart" and event["Properties"].get("measured") == group:
                 stages.update(event["Stage IDs"])
             elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages:
+                work.n_tasks += 1
                 work.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
                 work.bytes_shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
