@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pitchlake.operators.key_ranges import LARGE_TABLE_SETTING, in_ranges
+from pitchlake.operators.key_ranges import LARGE_TABLE_SETTING, in_ranges, keep_near
 from pitchlake.schemas import model
+from pitchlake.session import materialize
 from tests.support.event_log import measured
 
 
@@ -17,3 +18,12 @@ def test_a_batch_as_large_as_the_table_is_not_joined_with_it_to_narrow_it(spark,
     with measured(spark, tmp_path) as work:
         assert near.count() == 100_000
     assert work.bytes_shuffled < 10_000
+
+
+def test_keys_that_are_far_too_many_to_list_are_read_once_and_not_shuffled(spark, tmp_path):
+    spark.conf.set(LARGE_TABLE_SETTING, 0)
+    uids = materialize(spark.range(100_000, 200_000).selectExpr("string(id) AS uid"))
+    with measured(spark, tmp_path) as work:
+        near = keep_near(uids, uids)
+    assert work.rows_read == near.count() == 100_000
+    assert work.bytes_shuffled < 10_000
