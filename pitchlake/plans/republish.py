@@ -16,7 +16,7 @@ from pitchlake.operators.rows import last_rows, union_all
 from pitchlake.schemas.landing import LANDED_EVENTS
 from pitchlake.schemas.model import PUBLISHED_FILE
 from pitchlake.session import materialize
-from pitchlake.sources.drop_folder import decoded, with_contents
+from pitchlake.sources.drop_folder import decoded_in_python, with_contents
 from pitchlake.sources.filesystem import OwnFolder
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.sources.xml_writer import DECLARATION, end_tag, start_tag, write_files
@@ -54,7 +54,8 @@ def republish(landed_events: DataFrame, folder: str) -> int:
 def published_files(spark: SparkSession, folder: str) -> DataFrame:
     """The newest edition below `folder` as deliveries. Its files share no event, so their numbers say nothing."""
     listed = Warehouse(spark, folder).snapshot().read(PUBLISHED_FILE)
-    return decoded(with_contents(listed.withColumn("delivery_id", F.shiftrightunsigned(F.xxhash64("path"), 2))))
+    numbered = listed.withColumn("delivery_id", F.shiftrightunsigned(F.xxhash64("path"), 2))
+    return decoded_in_python(with_contents(numbered))
 
 
 def _file_name() -> Column:
