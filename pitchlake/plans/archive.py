@@ -22,10 +22,15 @@ def archive_uploads(warehouse: Warehouse, uploads: DataFrame) -> int:
     One that cannot be decoded is listed without a text, so that a load refuses it with an audit run, and its
     bytes are kept in the quarantine. Another upload under a taken number raises `DeliveryClash`.
     """
+
+    def digests(offers: DataFrame, counted: int) -> DataFrame:
+        # `decoded` reads the uploads, so it waits until some number is in doubt.
+        return file_digests(decoded(uploads))(offers, counted)
+
     with warehouse.transaction() as tables:
         known = tables.read(ARCHIVED_FILES, near=uploads.select("delivery_id"))
         offers = routed(uploads, FEEDS, keep_others=True)
-        if check_repeats(offers, OFFER.conform(known), ["delivery_id"], file_digests(decoded(uploads))):
+        if check_repeats(offers, OFFER.conform(known), ["delivery_id"], digests):
             uploads = uploads.dropDuplicates(["delivery_id"])
         new = decoded(uploads.join(known, "delivery_id", "left_anti"))
         tables.write(ARCHIVED_FILES, new.withColumn("digest", file_digest(new)))

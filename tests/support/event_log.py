@@ -17,6 +17,7 @@ class Work:
     rows_read: int = 0
     bytes_shuffled: int = 0
     n_tasks: int = 0
+    n_python_tasks: int = 0
 
 
 @contextmanager
@@ -45,5 +46,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
                 stages.update(event["Stage IDs"])
             elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages:
                 work.n_tasks += 1
+                counters = {counter.get("Name") for counter in event["Task Info"]["Accumulables"]}
+                work.n_python_tasks += "data sent to Python workers" in counters
                 work.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
                 work.bytes_shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
